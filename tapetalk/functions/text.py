@@ -32,6 +32,11 @@ def lower_tokens(text: Column | str) -> Column:
     return tokens(F.lower(text))
 
 
+def words(text: Column | str) -> Column:
+    """The runs of letters, numbers and underscores."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+
+
 def cashtags(text: Column | str) -> Column:
     """The symbols written as ``$`` and one to ten capitals, without the sign."""
     return F.regexp_extract_all(text, F.lit(_CASHTAG), 1)

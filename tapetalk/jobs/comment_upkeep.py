@@ -11,6 +11,7 @@ from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.mentions import MATCH_COLUMNS, per_stock, with_matches
 from tapetalk.operators.scoring import score_comments
 from tapetalk.operators.sentiment import DAY_KEY, DAILY_TOTALS, TOTALS, add_totals, mention_totals, with_average
+from tapetalk.operators.sizes import on_all_cores
 from tapetalk.stores.batches import BatchId
 from tapetalk.stores.scratch import stored
 from tapetalk.stores.versioned import VersionedTable
@@ -104,7 +105,7 @@ class SentimentHistory:
         texts = first_fetches.unionByName(edited, allowMissingColumns=True).select(
             "comment_id", "comment_date", F.col("fetched_at").alias("updated_at"), "is_first_fetch", "body"
         )
-        scored = score_comments(with_matches(texts, self._watchlist), self._lexicon)
+        scored = score_comments(with_matches(on_all_cores(texts), self._watchlist), self._lexicon)
         incoming = scored.unionByName(texts.drop("body"), allowMissingColumns=True).select(
             "comment_id",
             "comment_date",

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from tapetalk.functions.numbers import is_finite
 from tapetalk.functions.times import in_utc, utc_date
 from tapetalk.operators.joins import join_lookup
+from tapetalk.operators.sizes import on_all_cores
 
 
 def forum_posts(posts: DataFrame, forum: str) -> DataFrame:
@@ -47,6 +48,11 @@ def dated(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("comment_date").isNotNull())
 
 
+def texts_of(comments: DataFrame, *keep: str) -> DataFrame:
+    """Just ``comment_id``, the ``keep`` columns and ``body``, ready for the work on the text."""
+    return on_all_cores(comments.select("comment_id", *keep, "body"))
+
+
 def flatten_threads(threads: DataFrame) -> DataFrame:
     """One row per comment of each post's latest successful fetch, at every depth.
 

@@ -7,29 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.operators.sizes import is_small
 from tapetalk.session import shuffle_partitions
 from tapetalk.stores.scratch import checkpointed
 
-BROADCAST_LIMIT = "spark.tapetalk.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 _ROWS_PER_SALT = 100
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a table's size, which runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is within the limit; otherwise it is shuffled."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

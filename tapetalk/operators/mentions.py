@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.text import WORD_CHARACTER, fold_case, whole_terms
+from tapetalk.operators.comments import texts_of
 from tapetalk.stores.scratch import stored
 
 PATTERN_LIMIT = "spark.tapetalk.patternLimitEntries"
@@ -82,7 +83,7 @@ def find_mentions(comments: DataFrame, watchlist: DataFrame, *keep: str) -> Data
 
     Repeated comments count once. They are merged after matching, so no text is shuffled.
     """
-    matched = with_matches(comments.select("comment_id", *keep, "body"), watchlist)
+    matched = with_matches(texts_of(comments, *keep), watchlist)
     return per_stock(matched.drop("body").distinct())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import mean_score
-from tapetalk.operators.comments import real_comments
+from tapetalk.operators.comments import real_comments, texts_of
 from tapetalk.operators.graphs import find_roots, page_rank, subtree_totals
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.scoring import score_comments
@@ -58,7 +58,7 @@ def tree_positions(comments: DataFrame) -> DataFrame:
 
 def subtree_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each answered comment's own score next to the mean score of everything below it."""
-    scored = stored(score_comments(real_comments(comments).select(*_LINK_COLUMNS, "body"), lexicon))
+    scored = stored(score_comments(texts_of(real_comments(comments), "post_id", "parent_id"), lexicon))
     nodes = _with_parents(scored).select(
         F.col("comment_id").alias("node"),
         F.col("parent.comment_id").alias("parent"),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import SCORE_UNITS, clamp, is_finite, mean_score
 from tapetalk.functions.text import count_of, is_all_capitals, tokens
-from tapetalk.operators.joins import broadcast_if_small
+from tapetalk.operators.comments import texts_of
 from tapetalk.operators.mentions import per_stock, with_matches
+from tapetalk.operators.sizes import broadcast_if_small
 
 # The published weights of the scoring rules.
 CAPITALS_BOOST = 0.733
@@ -93,7 +94,7 @@ def scored_mentions(
 
     Only comments that name a stock are scored. ``keep`` lists further columns to carry along.
     """
-    matched = with_matches(comments.select("comment_id", *keep, "body"), watchlist)
+    matched = with_matches(texts_of(comments, *keep), watchlist)
     return per_stock(score_comments(matched, lexicon))
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tapetalk.functions.numbers import mean_score
 from tapetalk.functions.text import lower_tokens
 from tapetalk.functions.times import month_text
-from tapetalk.operators.comments import dated, latest_listings, real_comments
-from tapetalk.operators.joins import broadcast_if_small, join_lookup
+from tapetalk.operators.comments import dated, latest_listings, real_comments, texts_of
+from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
 from tapetalk.operators.scoring import (
@@ -22,6 +22,7 @@ from tapetalk.operators.scoring import (
     score_comments,
     scored_mentions,
 )
+from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.stores.scratch import checkpointed
 
 DAY_KEY = ["stock", "comment_date"]
@@ -184,7 +185,7 @@ def weightiest_words(
     """The lexicon words that weigh most, on each side, in the comments about each stock."""
     words = broadcast_if_small(lexicon_entries(lexicon, "word").select("token", "valence"))
     uses = (
-        with_matches(real_comments(comments).select("comment_id", "body"), watchlist)
+        with_matches(texts_of(real_comments(comments)), watchlist)
         .select("comment_id", named_stocks().alias("stocks"), "body")
         .select("comment_id", "stocks", F.posexplode(lower_tokens("body")).alias("place", "token"))
         .join(words, "token")
@@ -210,7 +211,7 @@ def post_summaries(
 ) -> DataFrame:
     """Each listed post's number of comments and authors, mean score and most named stock."""
     comments = real_comments(comments)
-    scored = score_comments(comments.select("comment_id", "post_id", "author_id", "body"), lexicon)
+    scored = score_comments(texts_of(comments, "post_id", "author_id"), lexicon)
     discussion = scored.groupBy("post_id").agg(
         F.count("*").alias("comment_count"),
         F.count_distinct("author_id").alias("author_count"),
@@ -238,7 +239,7 @@ def labelled(comments: DataFrame, labels: DataFrame, how: str = "inner") -> Data
 
 def label_agreement(comments: DataFrame, labels: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Cross readers' stances with the leaning of the lexicon score."""
-    texts = labelled(real_comments(comments).select("comment_id", "body"), labels)
+    texts = labelled(texts_of(real_comments(comments)), labels)
     units = F.col("score_units")
     scored_as = (
         F.when(units >= LEANING_UNITS, "bullish")

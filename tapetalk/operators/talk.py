@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.text import cashtags, lower_tokens
 from tapetalk.functions.times import month_of, month_text
-from tapetalk.operators.comments import dated, real_comments
-from tapetalk.operators.joins import broadcast_if_small
+from tapetalk.operators.comments import dated, real_comments, texts_of
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
 from tapetalk.operators.sentiment import labelled
+from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.stores.scratch import checkpointed
 
 # 2**14 registers give a standard error of 0.8%, in at most 8 KB per sketch.
@@ -64,7 +64,7 @@ def co_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     Comments are first reduced to their distinct sets of stocks, so a set is paired up once
     however many comments have it, and every pair made is part of the result.
     """
-    matched = with_matches(real_comments(comments).select("comment_id", "body"), watchlist)
+    matched = with_matches(texts_of(real_comments(comments)), watchlist)
     stock_sets = checkpointed(
         matched.select("comment_id", F.sort_array(named_stocks()).alias("stocks"))
         .distinct()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.jobs.comment_upkeep import CommentStore, SentimentHistory
 from tapetalk.operators import quality, replies, scoring, sentiment, talk
-from tapetalk.operators.comments import flatten_threads, real_comments
+from tapetalk.operators.comments import flatten_threads, real_comments, texts_of
+from tapetalk.operators.full_scoring import score_comments_fully
 from tapetalk.operators.mentions import find_mentions
 from tapetalk.plans.workspace import Workspace
 from tapetalk.sources.replay import between_cuts
@@ -39,11 +40,18 @@ def comment_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def comment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every comment's sentiment from -1 to 1, and how many lexicon words it holds."""
     tables = Tables(spark, folder)
-    texts = real_comments(tables.comments).select("comment_id", "body")
+    texts = texts_of(real_comments(tables.comments))
     scored = scoring.with_score(scoring.score_comments(texts, tables.lexicon))
     return scored.select("comment_id", "score", "hit_count")
 
 
+def comment_scores_full_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment's sentiment under the complete published rules, emoji and idioms included."""
+    tables = Tables(spark, folder)
+    scored = score_comments_fully(texts_of(real_comments(tables.comments)), tables.lexicon)
+    return scoring.with_score(scored).select("comment_id", "score", "positive", "neutral", "negative")
+
+
 def daily_sentiment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sentiment of every tracked stock over all forums and all time."""
     return sentiment.daily_sentiment(*talk_inputs(Tables(spark, folder)))

@@ -28,7 +28,7 @@ def quote_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     messages = work.replay(work.tables.quote_messages, "sent_at", DELIVERIES)
     writers = table.writers(messages.stream(), work.path("rejects"), work.path("checkpoints"))
     for _ in messages:
-        run(*writers)
+        run(spark, *writers)
     return table.read()
 
 
@@ -39,7 +39,7 @@ def sentiment_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     messages = work.replay(work.tables.sentiment_messages, "sent_at", DELIVERIES)
     writers = table.writers(messages.stream(), work.path("rejects"), work.path("checkpoints"))
     for _ in messages:
-        run(*writers)
+        run(spark, *writers)
     return table.read()
 
 
@@ -51,7 +51,7 @@ def stream_quote_sentiment_join(spark: SparkSession, folder: str) -> DataFrame:
     sentiment = work.replay(work.tables.sentiment_messages, "sent_at", DELIVERIES, "sentiment")
     writer = table.writer(quotes.stream(), sentiment.stream(), work.path("checkpoint"))
     for _ in zip_longest(quotes, sentiment):
-        run(writer)
+        run(spark, writer)
     return table.read()
 
 
@@ -61,7 +61,7 @@ def stream_quote_dedup(spark: SparkSession, folder: str) -> DataFrame:
     messages = work.replay(work.tables.quote_messages, "sent_at", DELIVERIES)
     sends = distinct_sends(messages.stream())
     for _ in messages:
-        run(to_parquet(sends, work.path("sends"), work.path("checkpoint")))
+        run(spark, to_parquet(sends, work.path("sends"), work.path("checkpoint")))
     return spark.read.schema(sends.schema).parquet(work.path("sends"))
 
 
@@ -71,7 +71,7 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     closes = work.replay(stored(daily_closes(work.tables.bars)), "trade_date", DELIVERIES)
     quotes = live_quotes(closes.stream())
     for _ in closes:
-        run(to_parquet(quotes, work.path("quotes"), work.path("checkpoint")))
+        run(spark, to_parquet(quotes, work.path("quotes"), work.path("checkpoint")))
     return spark.read.schema(quotes.schema).parquet(work.path("quotes"))
 
 
@@ -82,7 +82,7 @@ def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     bars = work.replay(work.tables.bars, "ts", DELIVERIES)
     writer = alerts.writer(bars.stream(), work.path("checkpoint"))
     for _ in bars:
-        run(writer)
+        run(spark, writer)
     return alerts.read()
 
 
@@ -93,7 +93,7 @@ def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     comments = work.replay(tables.comments, "fetched_at", DELIVERIES)
     writer = view.writer(comments.stream(), tables.watchlist, tables.lexicon, work.path("checkpoint"))
     for _ in comments:
-        run(writer)
+        run(spark, writer)
     return view.read()
 
 
@@ -104,7 +104,7 @@ def stream_sliding_mentions(spark: SparkSession, folder: str) -> DataFrame:
     comments = work.replay(work.tables.comments, "fetched_at", DELIVERIES)
     writer = view.writer(comments.stream(), work.tables.watchlist, work.path("checkpoint"))
     for _ in comments:
-        run(writer)
+        run(spark, writer)
     return view.read()
 
 
@@ -115,7 +115,7 @@ def stream_thread_bursts(spark: SparkSession, folder: str) -> DataFrame:
     comments = work.replay(work.tables.comments, "fetched_at", DELIVERIES)
     writer = view.writer(comments.stream())
     for _ in comments:
-        run(writer)
+        run(spark, writer)
     return view.read()
 
 
@@ -127,5 +127,5 @@ def stream_post_first_hour(spark: SparkSession, folder: str) -> DataFrame:
     comments = work.replay(work.tables.comments, "fetched_at", posts.cuts, "comments")
     writer = view.writer(posts.stream(), comments.stream(), work.path("checkpoint"))
     for _ in zip_longest(posts, comments):
-        run(writer)
+        run(spark, writer)
     return view.read()

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapetalk.session import is_local, with_defaults
 from tapetalk.stores.batches import BatchId
 
 _POLL_SECONDS = 0.05
 
+# On a local disk without Hadoop's native library, the default checkpoint manager starts several
+# processes for every file that it renames. That costs far more than a small batch itself.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def to_parquet(
     rows: DataFrame, path: str, checkpoint: str, partitions: Sequence[str] = ()
@@ -35,7 +44,7 @@ def for_each_batch(
     return rows.writeStream.foreachBatch(deliver).outputMode(mode).option("checkpointLocation", checkpoint)
 
 
-def run(*writers: DataStreamWriter, follow: bool = False) -> list[StreamingQuery]:
+def run(spark: SparkSession, *writers: DataStreamWriter, follow: bool = False) -> list[StreamingQuery]:
     """Run queries side by side until they have caught up, or for good if they ``follow``.
 
     The first failure stops them all and is raised. The stopped queries are returned for the sake
@@ -43,8 +52,9 @@ def run(*writers: DataStreamWriter, follow: bool = False) -> list[StreamingQuery
     """
     queries: list[StreamingQuery] = []
     try:
-        for writer in writers:
-            queries.append((writer if follow else writer.trigger(availableNow=True)).start())
+        with with_defaults(spark, _LOCAL_DEFAULTS if is_local(spark) else {}):
+            for writer in writers:
+                queries.append((writer if follow else writer.trigger(availableNow=True)).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
