@@ -46,11 +46,6 @@ def is_all_capitals(token: Column) -> Column:
     return (token == F.upper(token)) & (token != F.lower(token))
 
 
-def count_of(text: Column | str, mark: str) -> Column:
-    """How often a one-byte character occurs in a text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))
-
-
 def fold_case(text: Column | str) -> Column:
     """Lower case, one letter for one: dotted capital I and final sigma get no special form."""
     lowered = F.lower(F.replace(as_column(text), F.lit("İ"), F.lit("I")))

@@ -10,7 +10,14 @@ from tapetalk.operators.comments import apply_edits, dated, latest_edits, real_c
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.mentions import MATCH_COLUMNS, per_stock, with_matches
 from tapetalk.operators.scoring import score_comments
-from tapetalk.operators.sentiment import DAY_KEY, DAILY_TOTALS, TOTALS, add_totals, mention_totals, with_average
+from tapetalk.operators.sentiment import (
+    DAILY_TOTALS,
+    DAY_KEY,
+    TOTALS,
+    add_totals,
+    mention_totals,
+    with_average,
+)
 from tapetalk.operators.sizes import on_all_cores
 from tapetalk.stores.batches import BatchId
 from tapetalk.stores.scratch import stored
@@ -87,9 +94,7 @@ class SentimentHistory:
             changes = self._changes(comments, edits).withColumn("load", F.lit(load).cast("bigint"))
             self.ledger.append(changes, batch)
 
-        entries = self.ledger.read([str(load)])
-        gained, lost = self._totals(entries, "current"), self._totals(entries, "replaced")
-        difference = gained.unionByName(lost.withColumns({name: -F.col(name) for name in TOTALS}))
+        difference = self._difference(self.ledger.read([str(load)]))
         self.days.merge(
             difference, lambda rows: add_totals(rows, *DAY_KEY).where(F.col("comment_count") > 0), batch
         )
@@ -98,6 +103,7 @@ class SentimentHistory:
         return with_average(self.days.read())
 
     def _changes(self, comments: DataFrame, edits: DataFrame) -> DataFrame:
+        """The ledger entries of the comments whose current version a load changes."""
         first_fetches = dated(real_comments(comments)).withColumn("is_first_fetch", F.lit(True))
         edited = edits.withColumns(
             {"body": F.when(~F.col("is_removed"), F.col("body")), "is_first_fetch": F.lit(False)}
@@ -128,7 +134,9 @@ class SentimentHistory:
         )
 
     @staticmethod
-    def _totals(entries: DataFrame, side: str) -> DataFrame:
-        scored = entries.select(f"{side}.comment_date", f"{side}.version.*")
-        counted = dated(scored).where(F.col("score_units").isNotNull())
-        return mention_totals(per_stock(counted), *DAY_KEY)
+    def _difference(entries: DataFrame) -> DataFrame:
+        """Daily totals of the current versions, and negated ones of the versions that they replace."""
+        signed = entries.selectExpr("stack(2, 1, current, -1, replaced) AS (sign, entry)")
+        versions = dated(signed.select("sign", "entry.comment_date", "entry.version.*"))
+        totals = mention_totals(per_stock(versions.where("score_units IS NOT NULL")), "sign", *DAY_KEY)
+        return totals.withColumns({name: F.col(name) * F.col("sign") for name in TOTALS})

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tapetalk.functions.text import lower_tokens
 from tapetalk.functions.times import moment_literal
 from tapetalk.operators.comments import real_comments, texts_of
+from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.scoring import score_comments
 from tapetalk.operators.sentiment import labelled
-from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.stores.scratch import checkpointed
 
 # Every comment has this term, so its weights are the prior of each stance. No token is empty.
@@ -47,7 +47,8 @@ def _terms(comments: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
     units = F.col("score_units")
     band = F.concat(F.lit("score "), (F.signum(units) * F.ceil(F.abs(units) / _SCORE_BAND_UNITS)).cast("int"))
     bands = score_comments(texts, lexicon).select("comment_id", *keep, F.array(band, F.lit(_PRIOR_TERM)))
-    return words.union(bands).select("comment_id", *keep, F.explode_outer("terms").alias("term"))
+    terms = words.union(bands).select("comment_id", *keep, F.explode_outer("terms").alias("term"))
+    return terms.where(F.col("term").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -61,25 +62,24 @@ class StanceModel:
         cls,
         examples: DataFrame,
         lexicon: DataFrame,
-        vocabulary: int = 200_000,
+        min_comments: int = 2,
         smoothing: float = 50.0,
         damping: float = 0.7,
     ) -> StanceModel:
         """Learn from comments with a ``stance``.
 
-        Each term starts with ``smoothing`` imaginary comments in the overall proportions, so rare
-        words say little. ``damping`` offsets the overconfidence of taking words as independent.
+        Every word of at least ``min_comments`` comments is a term. Each starts with ``smoothing``
+        imaginary comments in the overall proportions, so rare words say little. ``damping`` offsets
+        the overconfidence of taking words as independent.
         """
+        by_stance = F.map_from_entries(F.collect_list(F.struct("stance", "count")))
         counts = checkpointed(
             _terms(examples, lexicon, "stance")
-            .where(F.col("term").isNotNull())
             .groupBy("term", "stance")
             .count()
             .groupBy("term")
-            .agg(F.map_from_entries(F.collect_list(F.struct("stance", "count"))).alias("counts"),
-                 F.sum("count").alias("total"))
-            .orderBy(F.desc("total"), "term")
-            .limit(vocabulary)
+            .agg(by_stance.alias("counts"), F.sum("count").alias("total"))
+            .where((F.col("total") >= min_comments) | (F.col("term") == _PRIOR_TERM))
         )
         overall = counts.where(F.col("term") == _PRIOR_TERM)
         shares = overall.select(F.transform_values("counts", lambda _, n: n / F.col("total"))).scalar()
@@ -111,8 +111,8 @@ class StanceModel:
         """Each comment's ``predicted_stance`` and its ``confidence``; null if nothing was learnt."""
         stances = self.stances()
         if not stances:
-            unknown = {"predicted_stance": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return comments.select("comment_id", *keep).distinct().withColumns(unknown)
+            unknown = ["string(NULL) AS predicted_stance", "double(NULL) AS confidence"]
+            return comments.selectExpr("comment_id", *keep, *unknown).distinct()
 
         sums = [F.sum(F.col("weights")[stance]).alias(f"_sum{i}") for i, stance in enumerate(stances)]
         totals = [F.col(f"_sum{i}") for i in range(len(stances))]
@@ -120,9 +120,9 @@ class StanceModel:
             F.array(*(F.struct(t.alias("sum"), F.lit(s).alias("stance")) for t, s in zip(totals, stances)))
         )
         odds = reduce(add, (F.exp((total - F.col("_best.sum")) / _WEIGHT_UNITS) for total in totals))
+        terms = _terms(comments, lexicon, *keep)
         return (
-            _terms(comments, lexicon, *keep)
-            .join(broadcast_if_small(self.weights), "term")
+            join_lookup(terms, self.weights, ["term"], "left", spread_by="comment_id")
             .groupBy("comment_id", *keep)
             .agg(*sums)
             .withColumn("_best", best)

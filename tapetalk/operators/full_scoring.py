@@ -9,12 +9,12 @@ scorer. Emoji get their Unicode names, which differ from its descriptions in a f
 
 from __future__ import annotations
 
-import json
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.functions.constants import constant, look_up
 from tapetalk.functions.text import is_all_capitals
 from tapetalk.operators.scoring import (
     CAPITALS_BOOST,
@@ -70,17 +70,12 @@ _WORD += rf"({_EDGE}\P{{IsWhite_Space}}+{_EDGE}|\P{{IsWhite_Space}}+)\p{{Punct}}
 _NEIGHBOURS = {-3: "_back3", -2: "_back2", -1: "_back1", 1: "_next1", 2: "_next2"}
 
 
-def _json_literal(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def spell_out_emoji(text: Column) -> Column:
     """Replace each emoji with its name in lower case."""
     characters = (chr(code) for first, last in EMOJI_BLOCKS for code in range(first, last + 1))
     names = {c: " " + unicodedata.name(c).lower() for c in characters if unicodedata.name(c, "")}
-    name_of = _json_literal(names, "map<string, string>")
     runs = F.regexp_extract_all(text, F.lit(f"[{_EMOJI}]|[^{_EMOJI}]+"), 0)
-    spelt = F.transform(runs, lambda run: F.coalesce(F.when(F.length(run) == 1, name_of[run]), run))
+    spelt = F.transform(runs, lambda run: F.coalesce(look_up(run, names), run))
     return F.when(text.rlike(f"[{_EMOJI}]"), F.array_join(spelt, "")).otherwise(text)
 
 
@@ -93,7 +88,7 @@ def _vocabulary(lexicon: DataFrame) -> DataFrame:
         *((token, "word", valence) for token, valence in EMOTICONS.items()),
     ]
     rows = [dict(zip(("token", "kind", "valence"), entry)) for entry in built_in]
-    defaults = F.inline(_json_literal(rows, "array<struct<token string, kind string, valence double>>"))
+    defaults = F.inline(constant(rows, "array<struct<token string, kind string, valence double>>"))
     own = lexicon_entries(lexicon, "word", "degree", "negation").withColumn("is_own", F.lit(True))
     entries = own.unionByName(lexicon.sparkSession.range(1).select(defaults, F.lit(False).alias("is_own")))
 
@@ -151,12 +146,12 @@ def _after_neighbour(valence: Column, distance: int) -> Column:
         factor = factor.when(stressed | stresses[0] if distance == 3 else stressed, NEVER_SO_FACTOR)
         factor = factor.when((far == "without") & F.lit("doubt").isin(*between), 1.0)
     factor = factor.when(_entry(-distance)["negates"] | far.contains("n't"), NEGATION_FACTOR).otherwise(1.0)
-    return (valence + boost * DEGREE_WEIGHTS[distance - 1]) * factor
+    return (valence + boost * DEGREE_WEIGHTS[distance]) * factor
 
 
 def _after_idioms(valence: Column) -> Column:
     """An idiom around the word replaces its valence, and a dampening phrase before it lowers that."""
-    idioms = _json_literal(IDIOMS, "map<string, double>")
+    idioms = constant(IDIOMS, "map<string, double>")
     by_precedence = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
     idiom = F.coalesce(*(idioms[_phrase(*span)] for span in by_precedence), valence)
     dampened = _phrase(-3, -2).isin(*DAMPENING_PHRASES) | _phrase(-2, -1).isin(*DAMPENING_PHRASES)
@@ -177,7 +172,7 @@ def _with_valences(hits: DataFrame) -> DataFrame:
     hits = hits.withColumn("_valence", F.when(modifies(3), _after_idioms(valence)).otherwise(valence))
 
     after_least = modifies(1) & (_word(-1) == "least") & ~_word(-2).isin("at", "very")
-    factor = F.when(after_least, NEGATION_FACTOR).otherwise(1.0) * contrast_factor(F.col("_place"), F.col("_but"))
+    factor = F.when(after_least, NEGATION_FACTOR).otherwise(1.0) * contrast_factor("_place", "_but")
     is_scored = _entry(0)["valence"].isNotNull() & _entry(0)["degree"].isNull() & (_phrase(0, 1) != "kind of")
     return hits.withColumn("_valence", F.when(is_scored, valence * factor).otherwise(0.0))
 
@@ -191,39 +186,42 @@ def score_comments_fully(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     place, words = F.col("_place"), F.col("_words")
     vocabulary = broadcast_if_small(_vocabulary(lexicon))
 
-    def look_up(rows: DataFrame, column: str) -> DataFrame:
+    def with_entry(rows: DataFrame, column: str) -> DataFrame:
         return rows.join(vocabulary.toDF(column, f"{column}_entry"), column, "left")
 
     def shouted(distance: int) -> Column:
         return F.col("_mixed_case") & is_all_capitals(F.get(words, place - distance))
 
+    def neighbour(offset: int) -> Column:
+        return F.lower(F.coalesce(F.get(words, place + offset), F.lit("")))
+
     hits = (
         comments.select(*identity, spell_out_emoji(F.coalesce("body", F.lit(""))).alias("_text"))
         .select(
             *identity,
             F.regexp_extract_all("_text", F.lit(_WORD), 1).alias("_words"),
-            punctuation_emphasis(F.col("_text")).alias("_emphasis"),
+            punctuation_emphasis("_text").alias("_emphasis"),
         )
         .withColumns(
             {
                 "_size": F.size(words),
-                "_but": first_but(words),
+                "_but": first_but("_words"),
                 "_mixed_case": F.exists(words, lambda word: ~is_all_capitals(word)),
             }
         )
         .select("*", F.posexplode_outer(words).alias("_place", "_word"))
         .withColumns(
             {"_word": F.lower("_word")}
-            | {name: F.lower(F.coalesce(F.get(words, place + n), F.lit(""))) for n, name in _NEIGHBOURS.items()}
+            | {name: neighbour(offset) for offset, name in _NEIGHBOURS.items()}
             | {f"_shouted{distance}": shouted(distance) for distance in range(4)}
         )
         .drop("_words")
     )
-    hits = look_up(hits, "_word").where(_entry(0)["valence"].isNotNull() | opens_comment(place))
+    hits = with_entry(hits, "_word").where(_entry(0)["valence"].isNotNull() | opens_comment("_place"))
     for offset in (-3, -2, -1, 1):
-        hits = look_up(hits, _NEIGHBOURS[offset])
+        hits = with_entry(hits, _NEIGHBOURS[offset])
 
-    valence, copies = F.col("_valence"), F.count_if(opens_comment(place))
+    valence, copies = F.col("_valence"), F.count_if(opens_comment("_place"))
     totals = _with_valences(hits).groupBy(*identity, "_emphasis", "_size").agg(
         (F.sum(valence) / copies).alias("_sum"),
         (F.sum(F.when(valence > 0, valence + 1).otherwise(0.0)) / copies).alias("_up"),
@@ -237,8 +235,8 @@ def score_comments_fully(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         "negative": down + F.when(down - up > 1e-9, emphasis).otherwise(0.0),
     }
     whole = masses["positive"] + masses["neutral"] + masses["negative"]
-    return totals.select(
-        *identity,
-        normalised_units(F.col("_sum"), emphasis).alias("score_units"),
-        *(F.coalesce(F.round(F.try_divide(mass, whole), 3), F.lit(0.0)).alias(name) for name, mass in masses.items()),
+    shares = (
+        F.coalesce(F.round(F.try_divide(mass, whole), 3), F.lit(0.0)).alias(name)
+        for name, mass in masses.items()
     )
+    return totals.select(*identity, normalised_units("_sum", "_emphasis").alias("score_units"), *shares)

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.operators.joins import join_lookup
-from tapetalk.stores.scratch import stored, stored_with_totals
+from tapetalk.session import shuffle_partitions
+from tapetalk.stores.scratch import checkpointed_with_totals, stored, stored_with_totals
+
+_LINKS_PER_PART = 1_000
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -147,35 +150,53 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Gives each linked ``node`` its ``rank`` and its ``weight_in``. The value of nodes without
     outgoing links is spread evenly over all nodes, so the ranks sum to 1.
+
+    The links are partitioned once and stay in place, so a pass shuffles only values per node.
+    The links of a busy source are dealt into parts, and its value is sent to each part.
     """
     links = stored(links)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("out"), F.col("weight").alias("in")),
-    )
-    nodes = links.select(F.inline(ends)).groupBy("node")
-    nodes = nodes.agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
-    nodes, seen = stored_with_totals(nodes, count=F.count("*"))
+    nodes, seen = stored_with_totals(_link_totals(links), count=F.count("*"))
     count = max(seen["count"], 1)
-
-    weights_out = nodes.select(F.col("node").alias("source"), "weight_out")
     shares = stored(
-        join_lookup(links, weights_out, ["source"], spread_by="target").select(
-            "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+        join_lookup(links, nodes.withColumnRenamed("node", "source"), ["source"], spread_by="target").select(
+            F.col("source").alias("node"),
+            F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
+            "target",
+            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
         )
     )
+    shares = shares.repartition(shuffle_partitions(links.sparkSession), "node", "part")
+    shares = shares.sortWithinPartitions("node", "part").persist()
+
     # A rank is what flows in along links, plus an even part of all that does not.
-    flows = nodes.select("node", F.lit(0.0).alias("flow"))
-    even_part = 1 / count
-    for _ in range(iterations):
-        ranks = flows.select(F.col("node").alias("source"), (F.col("flow") + even_part).alias("rank"))
-        passed = join_lookup(shares, ranks, ["source"], spread_by="target").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("flow")
+    idle = nodes.select("node", F.lit(0.0).alias("flow"), "parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    flow, share = F.col("flow"), F.col("share")
+    per_node = [F.sum(flow).alias("flow"), F.max("parts").alias("parts")]
+    flows, even_part = idle, 1 / count
+    try:
+        for _ in range(iterations):
+            sent = shares.join(flows.select("node", flow, every_part), ["node", "part"])
+            arrived = idle.union(sent.select("target", share * (flow + even_part), F.lit(1)))
+            flows, seen = checkpointed_with_totals(arrived.groupBy("node").agg(*per_node), flow=F.sum(flow))
+            even_part = (1 - (seen["flow"] or 0.0)) / count
+    finally:
+        shares.unpersist()
+    return nodes.join(flows, "node").select("node", (flow + even_part).alias("rank"), "weight_in")
+
+
+def _link_totals(links: DataFrame) -> DataFrame:
+    """Each node's weight out and in, and the number of ``parts`` for its outgoing links."""
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("target").alias("node"), F.lit(0).alias("out"), F.col("weight").alias("in")),
+    )
+    return (
+        links.select(F.inline(ends))
+        .groupBy("node")
+        .agg(
+            F.sum("out").alias("weight_out"),
+            F.sum("in").alias("weight_in"),
+            (F.floor(F.count_if(F.col("out") > 0) / _LINKS_PER_PART) + 1).alias("parts"),
         )
-        arrived = passed.unionByName(nodes.select("node", F.lit(0.0).alias("flow")))
-        arrived = arrived.groupBy("node").agg(F.sum("flow").alias("flow"))
-        flows, seen = stored_with_totals(arrived, flow=F.sum("flow"))
-        even_part = (1 - (seen["flow"] or 0.0)) / count
-    return nodes.join(flows, "node").select(
-        "node", (F.col("flow") + even_part).alias("rank"), "weight_in"
     )

@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from tapetalk.operators.sizes import is_small
 from tapetalk.session import shuffle_partitions
-from tapetalk.stores.scratch import checkpointed
 
 _ROWS_PER_SALT = 100
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    costly: bool = False,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup table with few rows per key.
 
@@ -30,16 +23,14 @@ def join_lookup(
     repeated to meet them. As many keys are salted as there are shuffle partitions, so any other
     key holds less than an average partition.
 
-    Finding those keys takes an extra pass over the key columns. Say ``costly`` if ``rows`` should
-    be computed only once for it. ``how`` is inner, left, left_semi or left_anti.
+    Finding those keys takes an extra pass over the key columns, so ``rows`` should be cheap to
+    read. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if how == "inner" and is_small(rows):
         return F.broadcast(rows).join(lookup, keys)
-    if costly:
-        rows = checkpointed(rows)
 
     partitions = shuffle_partitions(rows.sparkSession)
     ways = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions))

@@ -10,11 +10,10 @@ and needs no shuffle. A larger one is matched by joining phrases of the text to
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.functions.constants import look_up
 from tapetalk.functions.text import WORD_CHARACTER, fold_case, whole_terms
 from tapetalk.operators.comments import texts_of
 from tapetalk.stores.scratch import stored
@@ -47,7 +46,7 @@ def with_matches(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
         raise ValueError(f"Matching a stream needs {PATTERN_LIMIT} to cover the whole watchlist.")
     else:
         matched = _match_by_join(comments, terms)
-    return matched.where(F.size("by_symbol") + F.size("by_name") > 0)
+    return matched.where("size(by_symbol) + size(by_name) > 0")
 
 
 def per_stock(matched: DataFrame) -> DataFrame:
@@ -55,21 +54,12 @@ def per_stock(matched: DataFrame) -> DataFrame:
 
     ``is_first_stock`` marks one row of each comment, so that comments can be counted by summing.
     """
-
-    def matches_of_stock(found: str) -> Column:
-        return F.size(found) - F.size(F.array_remove(found, F.col("stock")))
-
-    return (
-        matched.select("*", F.posexplode_outer(named_stocks()).alias("_place", "stock"))
-        .withColumns(
-            {
-                "symbol_count": matches_of_stock("by_symbol"),
-                "name_count": matches_of_stock("by_name"),
-                "is_first_stock": F.col("_place") == 0,
-            }
-        )
-        .withColumn("mention_count", F.col("symbol_count") + F.col("name_count"))
-        .drop("_place", *MATCH_COLUMNS)
+    return matched.select("*", F.posexplode_outer(named_stocks()).alias("_place", "stock")).selectExpr(
+        "* EXCEPT (by_symbol, by_name, _place)",
+        "size(by_symbol) - size(array_remove(by_symbol, stock)) AS symbol_count",
+        "size(by_name) - size(array_remove(by_name, stock)) AS name_count",
+        "symbol_count + name_count AS mention_count",
+        "_place = 0 AS is_first_stock",
     )
 
 
@@ -92,11 +82,10 @@ def _match_by_pattern(comments: DataFrame, entries: list) -> DataFrame:
     for entry in entries:
         if entry.name:
             owners.setdefault(entry.name, entry.ticker)
-    owner_of = F.from_json(F.lit(json.dumps(owners)), "map<string, string>")
     names = whole_terms(fold_case("body"), list(owners))
     found = F.struct(
         whole_terms(F.col("body"), [entry.ticker for entry in entries]).alias("by_symbol"),
-        F.transform(names, lambda name: owner_of[name]).alias("by_name"),
+        F.transform(names, lambda name: look_up(name, owners)).alias("by_name"),
     )
     # Going through a generator keeps later filters from running the patterns a second time.
     return comments.where(F.col("body").isNotNull()).select("*", F.inline(F.array(found)))
@@ -104,6 +93,7 @@ def _match_by_pattern(comments: DataFrame, entries: list) -> DataFrame:
 
 def _match_by_join(comments: DataFrame, terms: DataFrame) -> DataFrame:
     texts = stored(comments.where(F.col("body").isNotNull()).distinct())
+    # Rows are numbered as they lie in files, so a task that runs again gives the same numbers.
     texts = stored(texts.withColumn("_text_no", F.monotonically_increasing_id()))
     scans = {"by_symbol": (F.col("body"), "ticker"), "by_name": (fold_case("body"), "name")}
     matched = texts

@@ -1,6 +1,6 @@
 """The two JSON message formats: writing them, reading them and judging what was read.
 
-Everything here is a plain projection, so it serves tables and streams alike.
+Everything here works row by row, so it serves tables and streams alike.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapetalk.functions.json_text import parse_object
 from tapetalk.functions.numbers import is_finite
 from tapetalk.functions.times import date_text, lenient_date, strict_date
+from tapetalk.operators.sizes import on_all_cores
 from tapetalk.schemas import QUOTE_FIELDS, SENTIMENT_FIELDS
 
 MAX_TICKER_LENGTH = 10
@@ -60,7 +61,8 @@ def as_text(raw: str) -> Column:
 def _decode(messages: DataFrame, fields: Fields) -> DataFrame:
     record = parse_object(as_text("msg_value"), f"struct<{wire_schema(fields)}>")
     # Going through a generator keeps later filters from parsing each message again.
-    return messages.select("*", F.inline(F.array(record)).alias(*(name for _, name, _ in fields)))
+    columns = F.inline(F.array(record)).alias(*(name for _, name, _ in fields))
+    return on_all_cores(messages).select("*", columns)
 
 
 def decode_quotes(messages: DataFrame, number_type: str = "float") -> DataFrame:

@@ -11,6 +11,7 @@ from tapetalk.functions.numbers import finite_or_null, round_to_cents
 from tapetalk.functions.times import hours, month_of
 from tapetalk.operators.bars import daily_closes, last_closes
 
+QUOTES = "ticker string, quote_date date, current_price double, change double, change_percent double"
 QUOTE_KEY = ["ticker", "quote_date"]
 QUOTE_NUMBERS = ["current_price", "change", "change_percent"]
 

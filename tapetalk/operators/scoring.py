@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.numbers import SCORE_UNITS, clamp, is_finite, mean_score
-from tapetalk.functions.text import count_of, is_all_capitals, tokens
+from tapetalk.functions.numbers import SCORE_UNITS, is_finite, mean_score
+from tapetalk.functions.text import is_all_capitals, tokens
 from tapetalk.operators.comments import texts_of
 from tapetalk.operators.mentions import per_stock, with_matches
 from tapetalk.operators.sizes import broadcast_if_small
 
-# The published weights of the scoring rules.
+# The published weights of the scoring rules. Degree words weigh by how many places back they stand.
 CAPITALS_BOOST = 0.733
-DEGREE_WEIGHTS = (1.0, 0.95, 0.9)
+DEGREE_WEIGHTS = {1: 1.0, 2: 0.95, 3: 0.9}
 NEGATION_FACTOR = -0.74
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 PER_EXCLAMATION, MOST_EXCLAMATIONS = 0.292, 4
@@ -45,51 +45,56 @@ def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     A comment without text or lexicon words scores 0.
     """
     identity = [name for name in comments.columns if name != "body"]
-    place, token_list = F.col("_place"), F.col("_tokens")
-    distances = range(1, len(DEGREE_WEIGHTS) + 1)
+    degrees = " + ".join(f"{weight}D * nvl(_degree{back}, 0)" for back, weight in DEGREE_WEIGHTS.items())
+    negations = " * ".join(f"nvl(_negation{back}, 1)" for back in DEGREE_WEIGHTS)
+    strength = f"abs(valence) + if(_shouted, {CAPITALS_BOOST}D, 0) + {degrees}"
+    valence = F.expr(f"({strength}) * sign(valence) * {negations}") * contrast_factor("_place", "_but")
+
+    copies = F.count_if(opens_comment("_place"))
+    return (
+        _lexicon_hits(comments, lexicon)
+        .groupBy(*identity, "_emphasis")
+        .agg(
+            (F.sum(valence) / copies).alias("_sum"),
+            (F.count("valence") / copies).cast("int").alias("hit_count"),
+        )
+        .select(*identity, normalised_units("_sum", "_emphasis").alias("score_units"), "hit_count")
+    )
 
-    words = lexicon_entries(lexicon, "word").select(F.col("token").alias("_word"), "valence")
-    modifiers = lexicon_entries(lexicon, "degree", "negation")
-    modifiers = broadcast_if_small(modifiers.select("token", F.struct("kind", "valence")))
-    hits = (
-        comments.select(
-            *identity,
-            tokens("body").alias("_tokens"),
-            punctuation_emphasis(F.col("body")).alias("_emphasis"),
-            F.col("body").rlike(r"\p{Ll}").alias("_has_lower_case"),
-            F.contains(F.lower("body"), F.lit("but")).alias("_may_contrast"),
+
+def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """A row for each lexicon word, with what modifies it, and for each comment's first token."""
+    words = lexicon_entries(lexicon, "word").selectExpr("token AS _word", "valence")
+    modifiers = broadcast_if_small(
+        lexicon_entries(lexicon, "degree", "negation").selectExpr(
+            "token", "if(kind = 'degree', valence, 0)", f"if(kind = 'negation', {NEGATION_FACTOR}D, 1)"
         )
-        .withColumn("_but", F.when(F.col("_may_contrast"), first_but(token_list)))
-        .select("*", F.posexplode_outer(token_list).alias("_place", "_token"))
-        .withColumns({f"_before{n}": F.lower(F.get(token_list, place - n)) for n in distances})
-        .withColumn("_word", F.lower("_token"))
-        .drop("_tokens")
-        .join(broadcast_if_small(words), "_word", "left")
-        .where(F.col("valence").isNotNull() | opens_comment(place))
     )
-    for n in distances:
-        hits = hits.join(modifiers.toDF(f"_before{n}", f"_modifier{n}"), f"_before{n}", "left")
-
-    shouted = F.col("_has_lower_case") & is_all_capitals(F.col("_token"))
-    strength = F.abs("valence") + F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
-    factor = F.signum("valence") * contrast_factor(place, F.col("_but"))
-    for n, weight in zip(distances, DEGREE_WEIGHTS):
-        kind, degree = F.col(f"_modifier{n}.kind"), F.col(f"_modifier{n}.valence")
-        strength += F.when(kind == "degree", degree * weight).otherwise(0.0)
-        factor *= F.when(kind == "negation", NEGATION_FACTOR).otherwise(1.0)
-
-    copies = F.count_if(opens_comment(place))
-    totals = hits.groupBy(*identity, "_emphasis").agg(
-        (F.sum(strength * factor) / copies).alias("_sum"),
-        (F.count("valence") / copies).cast("int").alias("hit_count"),
+    of_comment = {
+        "_tokens": tokens("body"),
+        "_emphasis": punctuation_emphasis("body"),
+        "_has_lower_case": F.rlike("body", F.lit(r"\p{Ll}")),
+    }
+    of_token = {
+        "_word": F.lower("_token"),
+        "_shouted": F.col("_has_lower_case") & is_all_capitals(F.col("_token")),
+        **{f"_before{back}": F.expr(f"lower(get(_tokens, _place - {back}))") for back in DEGREE_WEIGHTS},
+    }
+    hits = (
+        comments.withColumns(of_comment)
+        .withColumn("_but", F.when(F.expr("contains(lower(body), 'but')"), first_but("_tokens")))
+        .selectExpr("*", "posexplode_outer(_tokens) AS (_place, _token)")
+        .withColumns(of_token)
+        .join(broadcast_if_small(words), "_word", "left")
+        .where(F.isnotnull("valence") | opens_comment("_place"))
     )
-    units = normalised_units(F.col("_sum"), F.col("_emphasis"))
-    return totals.select(*identity, units.alias("score_units"), "hit_count")
+    for back in DEGREE_WEIGHTS:
+        named = modifiers.toDF(f"_before{back}", f"_degree{back}", f"_negation{back}")
+        hits = hits.join(named, f"_before{back}", "left")
+    return hits
 
 
-def scored_mentions(
-    comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str
-) -> DataFrame:
+def scored_mentions(comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
     """One row per comment and stock that it names, with the whole comment's ``score_units``.
 
     Only comments that name a stock are scored. ``keep`` lists further columns to carry along.
@@ -103,35 +108,41 @@ def with_score(scored: DataFrame) -> DataFrame:
     return scored.withColumn("score", mean_score("score_units"))
 
 
-def opens_comment(place: Column) -> Column:
+def opens_comment(place: str) -> Column:
     """True for exactly one token row of each comment, also of one without tokens.
 
     Counting these rows tells how many copies of a comment went into its sums.
     """
-    return place.isNull() | (place == 0)
+    return F.expr(f"nvl({place}, 0) = 0")
 
 
-def first_but(token_list: Column) -> Column:
+def first_but(token_list: str) -> Column:
     """The place of the first "but", counted from 0, or -1 if there is none."""
-    return F.array_position(F.split(F.lower(F.array_join(token_list, " ")), " "), "but") - 1
+    return F.expr(f"array_position(split(lower(array_join({token_list}, ' ')), ' '), 'but') - 1")
 
 
-def contrast_factor(place: Column, but: Column) -> Column:
+def contrast_factor(place: str, but: str) -> Column:
     """What follows the first "but" outweighs what precedes it."""
-    return F.when(place < but, BEFORE_BUT).when((but >= 0) & (place > but), AFTER_BUT).otherwise(1.0)
+    return F.expr(f"""
+        CASE WHEN {place} < {but} THEN {BEFORE_BUT}D
+             WHEN {place} > {but} AND {but} >= 0 THEN {AFTER_BUT}D ELSE 1 END
+    """)
 
 
-def punctuation_emphasis(text: Column) -> Column:
+def punctuation_emphasis(text: str) -> Column:
     """How much exclamation and question marks add to the magnitude of a non-zero sum."""
-    questions = count_of(text, "?")
-    asking = F.when(questions > 3, MANY_QUESTIONS).when(questions > 1, questions * PER_QUESTION)
-    exclaiming = F.least(count_of(text, "!"), F.lit(MOST_EXCLAMATIONS)) * PER_EXCLAMATION
-    return exclaiming + asking.otherwise(0.0)
+    exclamations, questions = (
+        f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))" for mark in "!?"
+    )
+    return F.expr(f"""
+        least({exclamations}, {MOST_EXCLAMATIONS}) * {PER_EXCLAMATION}D
+        + CASE WHEN {questions} > 3 THEN {MANY_QUESTIONS}D
+               WHEN {questions} > 1 THEN {questions} * {PER_QUESTION}D ELSE 0 END
+    """)
 
 
-def normalised_units(total: Column, emphasis: Column) -> Column:
+def normalised_units(total: str, emphasis: str) -> Column:
     """Squeeze an emphasised sum into -1 to 1, in whole ten-thousandths."""
-    magnitude = clamp(F.abs(total) + emphasis, 0.0, _SATURATED)
-    units = F.rint(magnitude / F.sqrt(magnitude * magnitude + NORMALISER) * SCORE_UNITS)
-    is_signal = ~F.isnan(total) & (F.abs(total) > _NEARLY_ZERO)
-    return F.when(is_signal, F.signum(total) * units).otherwise(0).cast("bigint")
+    size = f"least(abs({total}) + {emphasis}, {_SATURATED}D)"
+    units = f"sign({total}) * rint({size} / sqrt({size} * {size} + {NORMALISER}D) * {SCORE_UNITS})"
+    return F.expr(f"bigint(if(abs({total}) > {_NEARLY_ZERO}D AND NOT isnan({total}), {units}, 0))")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = "spark.tapetalk.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
-# Spark gives a task at least 4 MB of files, of which the text columns make up about half.
-_LEAST_BYTES_PER_TASK = 2 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 128 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,11 +28,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process, if their scan is too small to keep all cores busy.
+    """Deal out rows that are costly to process, if their scan may leave cores idle.
 
-    Larger inputs and streams pass through untouched.
+    One task reads a whole Parquet row group. Input with a file or a full row group for every
+    core passes through untouched, and so do streams.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _LEAST_BYTES_PER_TASK:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size >= cores * _ROW_GROUP_BYTES or tasks <= max(len(rows.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks)

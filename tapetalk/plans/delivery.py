@@ -52,7 +52,7 @@ def _sentiment_stores(work: Workspace) -> SentimentStores:
 
 def _consume_quotes(work: Workspace, lake: bool = False, table: bool = False) -> QuoteStores:
     stores = _quote_stores(work, lake, table)
-    for _ in work.replay(work.tables.quote_messages, "sent_at", parts=2):
+    for _ in work.replay(work.tables.quote_messages, "sent_at"):
         consume(work.spark, work.topic(), stores)
     return stores
 
@@ -135,7 +135,7 @@ def sentiment_to_table_and_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sentiment topic into a relational table and a dataset, and read both back."""
     work = Workspace(spark, folder, "sentiment-stores")
     stores = _sentiment_stores(work)
-    for _ in work.replay(work.tables.sentiment_messages, "sent_at", parts=2):
+    for _ in work.replay(work.tables.sentiment_messages, "sent_at"):
         consume(spark, work.topic(), stores)
     return _both_sentiment_stores(spark, stores)
 

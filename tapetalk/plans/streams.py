@@ -1,6 +1,7 @@
-"""Queries that replay tables through the live views, and return what those hold at the end.
+"""Queries that replay archived tables through the live views, and return what those end up holding.
 
-Each table arrives in several deliveries, with a stop and a restart after each.
+This is how a view is rebuilt from history. Each table arrives in the order in which it once did,
+in several deliveries, and the view stops and resumes from its checkpoint between them.
 """
 
 from __future__ import annotations
@@ -11,121 +12,123 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.operators.bars import daily_closes
 from tapetalk.plans.workspace import Workspace
+from tapetalk.sources.replay import Replay
 from tapetalk.stores.scratch import stored
 from tapetalk.streaming.comments import FirstHourResponse, LiveSentiment, SlidingMentions, ThreadBursts
-from tapetalk.streaming.consumers import distinct_sends
-from tapetalk.streaming.prices import PriceAlerts, live_quotes
-from tapetalk.streaming.runner import run, to_parquet
+from tapetalk.streaming.consumers import DistinctQuotes
+from tapetalk.streaming.prices import LiveQuotes, PriceAlerts
+from tapetalk.streaming.runner import run
 from tapetalk.streaming.upserts import LatestQuotes, LatestSentiment, QuotesWithSentiment
+from tapetalk.streaming.views import LiveView
 
-DELIVERIES = 2
+_COMMENT_TIMES = ("comment_id", "post_id", "is_placeholder", "created_utc", "fetched_at")
+
+
+def _rebuilt(work: Workspace, kind: type[LiveView], *inputs: Replay | DataFrame) -> DataFrame:
+    """Feed a new view from replays, which advance in step, and from any tables that it needs."""
+    view = kind(work.spark, work.path("view"))
+    writers = view.writers(*(each.stream() if isinstance(each, Replay) else each for each in inputs))
+    for _ in zip_longest(*(each for each in inputs if isinstance(each, Replay))):
+        run(work.spark, *writers)
+    return view.read()
 
 
 def quote_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest quote of each ticker and date, merged batch by batch from the topic."""
+    """The newest quote of each ticker and date, merged batch by batch from the topic.
+
+    Retries and reruns send a quote many times. The latest ``sent_at`` wins, and ``message_count``
+    says how often it came. Unusable messages are set aside and never overwrite anything.
+    """
     work = Workspace(spark, folder, "latest-quotes")
-    table = LatestQuotes(spark, work.path("table"))
-    messages = work.replay(work.tables.quote_messages, "sent_at", DELIVERIES)
-    writers = table.writers(messages.stream(), work.path("rejects"), work.path("checkpoints"))
-    for _ in messages:
-        run(spark, *writers)
-    return table.read()
+    return _rebuilt(work, LatestQuotes, work.replay(work.tables.quote_messages, "sent_at"))
 
 
 def sentiment_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest sentiment record of each stock and day, merged batch by batch from the topic."""
+    """The newest sentiment record of each stock and day, merged batch by batch from the topic.
+
+    Every producer run resends about thirty days, so readers of the plain stores would count a day
+    many times. Records with a bad date, mean or count are set aside.
+    """
     work = Workspace(spark, folder, "latest-sentiment")
-    table = LatestSentiment(spark, work.path("table"))
-    messages = work.replay(work.tables.sentiment_messages, "sent_at", DELIVERIES)
-    writers = table.writers(messages.stream(), work.path("rejects"), work.path("checkpoints"))
-    for _ in messages:
-        run(spark, *writers)
-    return table.read()
+    return _rebuilt(work, LatestSentiment, work.replay(work.tables.sentiment_messages, "sent_at"))
 
 
 def stream_quote_sentiment_join(spark: SparkSession, folder: str) -> DataFrame:
-    """One current record per stock and day from both live topics."""
+    """One current record per stock and day from both live topics.
+
+    The side that comes first waits for the other, however long, and a newer message on either
+    side revises the record.
+    """
     work = Workspace(spark, folder, "joined-topics")
-    table = QuotesWithSentiment(spark, work.path("table"))
-    quotes = work.replay(work.tables.quote_messages, "sent_at", DELIVERIES, "quotes")
-    sentiment = work.replay(work.tables.sentiment_messages, "sent_at", DELIVERIES, "sentiment")
-    writer = table.writer(quotes.stream(), sentiment.stream(), work.path("checkpoint"))
-    for _ in zip_longest(quotes, sentiment):
-        run(spark, writer)
-    return table.read()
+    quotes = work.replay(work.tables.quote_messages, "sent_at", name="quotes")
+    sentiment = work.replay(work.tables.sentiment_messages, "sent_at", name="sentiment")
+    return _rebuilt(work, QuotesWithSentiment, quotes, sentiment)
 
 
 def stream_quote_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The quote stream without the copies that retries leave in it."""
+    """The quote stream without the copies that retries leave in it.
+
+    A copy has the same bytes and the same ``sent_at``. The same quote sent at another time is a
+    rerun, and stays.
+    """
     work = Workspace(spark, folder, "distinct-quotes")
-    messages = work.replay(work.tables.quote_messages, "sent_at", DELIVERIES)
-    sends = distinct_sends(messages.stream())
-    for _ in messages:
-        run(spark, to_parquet(sends, work.path("sends"), work.path("checkpoint")))
-    return spark.read.schema(sends.schema).parquet(work.path("sends"))
+    return _rebuilt(work, DistinctQuotes, work.replay(work.tables.quote_messages, "sent_at"))
 
 
 def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Quotes made one by one as the daily closes arrive."""
+    """Quotes made one by one as the daily closes arrive, without waiting for the month to end."""
     work = Workspace(spark, folder, "live-quotes")
-    closes = work.replay(stored(daily_closes(work.tables.bars)), "trade_date", DELIVERIES)
-    quotes = live_quotes(closes.stream())
-    for _ in closes:
-        run(spark, to_parquet(quotes, work.path("quotes"), work.path("checkpoint")))
-    return spark.read.schema(quotes.schema).parquet(work.path("quotes"))
+    return _rebuilt(work, LiveQuotes, work.replay(stored(daily_closes(work.tables.bars)), "trade_date"))
 
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert whenever a ticker has moved five percent since its last one."""
+    """An alert whenever a ticker has moved five percent since its last one.
+
+    A ticker's first close is its anchor, and each alert moves the anchor to the alerting close.
+    A slow drift thus raises an alert too, which a day-to-day change would miss.
+    """
     work = Workspace(spark, folder, "price-alerts")
-    alerts = PriceAlerts(spark, work.path("tables"))
-    bars = work.replay(work.tables.bars, "ts", DELIVERIES)
-    writer = alerts.writer(bars.stream(), work.path("checkpoint"))
-    for _ in bars:
-        run(spark, writer)
-    return alerts.read()
+    bars = work.tables.bars.select("ticker", "ts", "seq", "close_price")
+    return _rebuilt(work, PriceAlerts, work.replay(bars, "ts"))
 
 
 def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sentiment per stock, kept current from the live comments."""
+    """Daily sentiment per stock, kept current from the live comments.
+
+    A late comment revises its own day, so the view always equals the batch series over the
+    comments that have landed.
+    """
     work = Workspace(spark, folder, "live-sentiment")
-    tables, view = work.tables, LiveSentiment(spark, work.path("table"))
-    comments = work.replay(tables.comments, "fetched_at", DELIVERIES)
-    writer = view.writer(comments.stream(), tables.watchlist, tables.lexicon, work.path("checkpoint"))
-    for _ in comments:
-        run(spark, writer)
-    return view.read()
+    comments = work.replay(work.tables.comments.select(*_COMMENT_TIMES, "body"), "fetched_at")
+    return _rebuilt(work, LiveSentiment, comments, work.tables.watchlist, work.tables.lexicon)
 
 
 def stream_sliding_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """The talk about each stock in one-hour windows that start every quarter of an hour."""
+    """The talk about each stock in one-hour windows that start every quarter of an hour.
+
+    It shows a surge within the day. Comments fetched over a day after they were written are left out.
+    """
     work = Workspace(spark, folder, "sliding-mentions")
-    view = SlidingMentions(spark, work.path("table"))
-    comments = work.replay(work.tables.comments, "fetched_at", DELIVERIES)
-    writer = view.writer(comments.stream(), work.tables.watchlist, work.path("checkpoint"))
-    for _ in comments:
-        run(spark, writer)
-    return view.read()
+    comments = work.replay(work.tables.comments.select(*_COMMENT_TIMES, "body"), "fetched_at")
+    return _rebuilt(work, SlidingMentions, comments, work.tables.watchlist)
 
 
 def stream_thread_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post's live comments cut into bursts at pauses of over half an hour."""
+    """Each post's live comments cut into bursts at pauses of over half an hour.
+
+    It shows when a thread flares up again. A comment that arrives out of order may join two bursts.
+    """
     work = Workspace(spark, folder, "thread-bursts")
-    view = ThreadBursts(spark, work.path("bursts"), work.path("checkpoint"))
-    comments = work.replay(work.tables.comments, "fetched_at", DELIVERIES)
-    writer = view.writer(comments.stream())
-    for _ in comments:
-        run(spark, writer)
-    return view.read()
+    comments = work.replay(work.tables.comments.select(*_COMMENT_TIMES), "fetched_at")
+    return _rebuilt(work, ThreadBursts, comments)
 
 
 def stream_post_first_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Each live post's number of comments in its first hour, and its wait for the first."""
+    """Each live post's number of comments in its first hour, and its wait for the first.
+
+    It is an early sign of which posts will take off. Posts without a reply show a count of 0.
+    """
     work = Workspace(spark, folder, "first-hour")
-    view = FirstHourResponse(spark, work.path("table"))
-    posts = work.replay(work.tables.posts, "fetched_at", DELIVERIES, "posts")
-    comments = work.replay(work.tables.comments, "fetched_at", posts.cuts, "comments")
-    writer = view.writer(posts.stream(), comments.stream(), work.path("checkpoint"))
-    for _ in zip_longest(posts, comments):
-        run(spark, writer)
-    return view.read()
+    posts = work.replay(work.tables.posts.drop("title"), "fetched_at", name="posts")
+    comments = work.replay(work.tables.comments.select(*_COMMENT_TIMES), "fetched_at", posts.cuts, "comments")
+    return _rebuilt(work, FirstHourResponse, posts, comments)

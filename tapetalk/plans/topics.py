@@ -30,8 +30,8 @@ def decode_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def topic_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume, size, broken messages and repeats for each partition of both topics."""
     tables = Tables(spark, folder)
-    quotes = quality.topic_health(messages.decode_quotes(tables.quote_messages), QUOTE_COLUMNS)
-    talk = quality.topic_health(messages.decode_sentiment(tables.sentiment_messages), SENTIMENT_COLUMNS)
+    quotes = quality.topic_health(tables.quote_messages, messages.decode_quotes, QUOTE_COLUMNS)
+    talk = quality.topic_health(tables.sentiment_messages, messages.decode_sentiment, SENTIMENT_COLUMNS)
     return quotes.select(F.lit("quotes").alias("topic"), "*").unionByName(
         talk.select(F.lit("sentiment").alias("topic"), "*")
     )

@@ -1,10 +1,19 @@
 """The queries over retained messages, in DuckDB SQL."""
 
 
+def _as_text(raw: str) -> str:
+    """Bytes as text. Where that fails, each would-be character is decoded on its own."""
+    more = "(?:[89AB].)"
+    character = f"(?:C[2-9A-F]|D.){more}?|E.{more}{{0,2}}|F[0-4]{more}{{0,3}}|.."
+    return f"""coalesce(try(decode({raw})), array_to_string(list_transform(
+        regexp_extract_all(hex({raw}), '{character}'),
+        lambda bytes: coalesce(try(decode(unhex(bytes))), chr(65533))), ''))"""
+
+
 def _parsed(table: str) -> str:
     return f"""
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc
-    FROM (SELECT *, decode(msg_value, 'replace') AS payload FROM {table})
+    FROM (SELECT *, {_as_text("msg_value")} AS payload FROM {table})
     """
 
 
@@ -19,8 +28,9 @@ def _number(field: str) -> str:
 
 
 QUOTES = rf"""
-SELECT * EXCLUDE (parts), try_cast(nullif(nullif(parts.y, ''), '0000') || '-' || coalesce(nullif(parts.m, ''), '1')
-    || '-' || coalesce(nullif(parts.d, ''), '1') AS DATE) AS quote_date
+SELECT * EXCLUDE (parts),
+    try_cast(nullif(nullif(parts.y, ''), '0000') || '-' || coalesce(nullif(parts.m, ''), '1')
+        || '-' || coalesce(nullif(parts.d, ''), '1') AS DATE) AS quote_date
 FROM (
     SELECT *, {_text("Ticker")} AS ticker, ({_number("Current Price")})::FLOAT AS current_price,
         ({_number("Change")})::FLOAT AS change, ({_number("Change (%)")})::FLOAT AS change_percent,
@@ -33,7 +43,7 @@ FROM (
 """
 
 SENTIMENT = rf"""
-SELECT *, decode(msg_key, 'replace') AS key_text, {_text("date")} AS date_text, {_text("stock")} AS stock,
+SELECT *, {_as_text("msg_key")} AS key_text, {_text("date")} AS date_text, {_text("stock")} AS stock,
     {_number("average_sentiment")} AS average_sentiment,
     CASE WHEN json_type(doc, '$.comment_count') IN ('BIGINT', 'UBIGINT')
         THEN try_cast({_text("comment_count")} AS INT) END AS comment_count,

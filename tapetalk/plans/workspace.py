@@ -9,13 +9,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.session import is_local
-from tapetalk.sources.replay import Replay
+from tapetalk.sources.replay import Replay, even_cuts
 from tapetalk.sources.tables import Tables
 from tapetalk.sources.topics import MessageFolder
 from tapetalk.stores.relational import Database
 from tapetalk.stores.scratch import new_folder
 
 DATABASE_URL = "spark.tapetalk.jdbc.url"
+DELIVERIES = 2
 
 
 class Workspace:
@@ -33,12 +34,11 @@ class Workspace:
         return MessageFolder(self.path(name))
 
     def replay(
-        self, rows: DataFrame, time: str, parts: int | Sequence[date | datetime], name: str = "topic"
+        self, rows: DataFrame, time: str, cuts: Sequence[date | datetime] | None = None, name: str = "topic"
     ) -> Replay:
-        """Deliver rows to a folder in some equal parts, or cut at the given moments."""
-        if isinstance(parts, int):
-            return Replay.in_parts(rows, time, self.path(name), parts)
-        return Replay(rows, time, self.path(name), parts)
+        """Deliver rows to a folder, cut at the given moments or else in about equal parts."""
+        cuts = even_cuts(rows, time, DELIVERIES) if cuts is None else cuts
+        return Replay(rows, time, self.path(name), cuts)
 
     def database(self) -> Database:
         """The database that the session names, or in a local session an embedded one.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.times import moment_literal
+from tapetalk.operators.sizes import on_all_cores
 from tapetalk.stores.files import Folder
 
 
@@ -40,10 +41,6 @@ class Replay:
     folder: str
     cuts: Sequence[date | datetime]
 
-    @classmethod
-    def in_parts(cls, rows: DataFrame, time: str, folder: str, parts: int) -> Replay:
-        return cls(rows, time, folder, even_cuts(rows, time, parts))
-
     def stream(self) -> DataFrame:
         spark = self.rows.sparkSession
         Folder(spark, self.folder).create()
@@ -51,5 +48,5 @@ class Replay:
 
     def __iter__(self) -> Iterator[None]:
         for period in between_cuts(self.rows, self.time, self.cuts):
-            period.write.mode("append").parquet(self.folder)
+            on_all_cores(period).write.mode("append").parquet(self.folder)
             yield

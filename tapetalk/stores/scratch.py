@@ -7,6 +7,7 @@ cleared away; give the folder an expiry rule.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,6 +51,18 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def stored_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Store rows and take some aggregates over them in the same pass."""
+    return _with_totals(stored, rows, totals)
+
+
+def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint rows and take some aggregates over them in the same pass."""
+    return _with_totals(checkpointed, rows, totals)
+
+
+def _with_totals(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    # The totals are observed in the job's last stage, whose tasks count once however often they run.
     observation = Observation()
     named = (total.alias(name) for name, total in totals.items())
-    return stored(rows.observe(observation, *named)), observation.get
+    return keep(rows.observe(observation, *named)), observation.get

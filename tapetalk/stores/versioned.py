@@ -69,6 +69,8 @@ class VersionedTable:
         touched = []
         if self._state()["partitions"]:
             touched = [row[0] for row in touching.select(self._partition).distinct().collect()]
+            if not touched:
+                return
         self._commit(change(self.read(touched)), touched, batch)
 
     def merge(self, changes: DataFrame, combine: Change, batch: BatchId | None = None) -> None:

@@ -1 +1 @@
-"""Structured Streaming queries. Each function gives unstarted writers for ``runner.run``."""
+"""Structured Streaming: the topic consumers, and live views that are kept current from streams."""

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapetalk.functions.times import from_epoch, from_instant, hours, month_text, whole_seconds
+from tapetalk.functions.times import from_epoch, from_instant, hours, whole_seconds
 from tapetalk.operators.comments import dated, real_comments
 from tapetalk.operators.mentions import per_stock, with_matches
 from tapetalk.operators.scoring import score_comments
 from tapetalk.operators.sentiment import DAILY_TOTALS, DAY_KEY, add_totals, mention_totals, with_average
 from tapetalk.stores.batches import BatchId
 from tapetalk.stores.files import Folder
-from tapetalk.stores.versioned import VersionedTable
 from tapetalk.streaming.copies import drop_copies
-from tapetalk.streaming.runner import for_each_batch, to_parquet
-from tapetalk.streaming.upserts import merging_writer
+from tapetalk.streaming.runner import for_each_batch
+from tapetalk.streaming.views import AppendedView, MergedView
 
 ON_TIME_HOURS = 24
 
@@ -41,48 +40,50 @@ def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
     return drop_copies(rows, keys, "event_time", _WATERMARK_DELAY)
 
 
-class LiveSentiment:
+class LiveSentiment(MergedView):
     """Daily sentiment per stock, revised as comments land in any order and however late.
 
-    The ids of comments that name a stock are remembered for good, so use the RocksDB state store
-    on a large stream. Each batch adds its exact totals to the days that it touches.
+    No copy is too late either, so the ids of comments that name a stock are remembered for good.
+    Each batch adds its exact totals to the days that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, DAILY_TOTALS, month_text("comment_date"))
+    SCHEMA = DAILY_TOTALS
+    TIME = "comment_date"
 
-    def writer(
-        self, comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, checkpoint: str
-    ) -> DataStreamWriter:
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return add_totals(rows, *DAY_KEY)
+
+    def writers(
+        self, comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame
+    ) -> list[DataStreamWriter]:
         texts = dated(real_comments(comments)).select("comment_id", "comment_date", "body")
         fresh = drop_copies(with_matches(texts, watchlist), ["comment_id"])
 
         def add(matched: DataFrame, batch: BatchId) -> None:
-            totals = mention_totals(per_stock(score_comments(matched, lexicon)), *DAY_KEY)
-            self.table.merge(totals, lambda rows: add_totals(rows, *DAY_KEY), batch)
+            self.merge(mention_totals(per_stock(score_comments(matched, lexicon)), *DAY_KEY), batch)
 
-        return for_each_batch(fresh, add, checkpoint)
+        return [for_each_batch(fresh, add, self.checkpoint)]
 
     def read(self) -> DataFrame:
         return with_average(self.table.read())
 
 
-class SlidingMentions:
+class SlidingMentions(MergedView):
     """Comments and mentions per stock in sliding windows. Open windows show their count so far."""
 
-    _KEY = ("stock", "window_start")
-    _COUNTS = ("comment_count", "mention_count")
+    SCHEMA = "stock string, window_start timestamp_ntz, comment_count bigint, mention_count bigint"
+    TIME = "window_start"
 
     def __init__(self, spark: SparkSession, path: str, length: str = "1 hour", slide: str = "15 minutes"):
-        schema = "stock string, window_start timestamp_ntz, comment_count bigint, mention_count bigint"
-        self.table = VersionedTable(spark, path, schema, month_text("window_start"))
+        super().__init__(spark, path)
         self._window = F.window("event_time", length, slide)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         # A window's counts only grow, so the largest are the newest.
-        return rows.groupBy(*self._KEY).agg(*(F.max(name).alias(name) for name in self._COUNTS))
+        counts = (F.max(name).alias(name) for name in ("comment_count", "mention_count"))
+        return rows.groupBy("stock", "window_start").agg(*counts)
 
-    def writer(self, comments: DataFrame, watchlist: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def writers(self, comments: DataFrame, watchlist: DataFrame) -> list[DataStreamWriter]:
         texts = on_time(real_comments(comments)).select("comment_id", "event_time", "body")
         matched = _distinct(with_matches(texts, watchlist).drop("body"), "comment_id")
         counts = (
@@ -91,25 +92,23 @@ class SlidingMentions:
             .agg(F.count("*").alias("comment_count"), F.sum("mention_count").alias("mention_count"))
             .withColumn("window_start", from_instant("window.start"))
         )
-        return merging_writer(counts, self.table, self.combine, checkpoint, "update")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return [self._merging(counts, "update")]
 
 
-class ThreadBursts:
+class ThreadBursts(AppendedView):
     """Each post's comments cut into bursts wherever they pause for more than ``pause``.
 
     A burst is written once no comment can join it any more. Those still open are read from the
     query's state, so :meth:`read` is complete whenever the query has caught up and stopped.
     """
 
-    _SCHEMA = "post_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, comment_count bigint"
+    SCHEMA = "post_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, comment_count bigint"
 
-    def __init__(self, spark: SparkSession, path: str, checkpoint: str, pause: str = "30 minutes"):
-        self._spark, self._path, self._checkpoint, self._pause = spark, path, checkpoint, pause
+    def __init__(self, spark: SparkSession, path: str, pause: str = "30 minutes"):
+        super().__init__(spark, path)
+        self._pause = pause
 
-    def writer(self, comments: DataFrame) -> DataStreamWriter:
+    def writers(self, comments: DataFrame) -> list[DataStreamWriter]:
         times = on_time(real_comments(comments)).select("comment_id", "post_id", "event_time")
         bursts = (
             _distinct(times, "comment_id")
@@ -120,42 +119,41 @@ class ThreadBursts:
                 F.count("*").alias("comment_count"),
             )
         )
-        return to_parquet(bursts.drop("session_window"), self._path, self._checkpoint)
+        return [self._appending(bursts.drop("session_window"))]
 
     def closed(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).parquet(self._path)
+        """The bursts that are final."""
+        return super().read()
 
     def read(self) -> DataFrame:
-        if not Folder(self._spark, self._checkpoint).names("commits"):
+        if not Folder(self.spark, self.checkpoint).names("commits"):
             return self.closed()
-        state = self._spark.read.format("statestore").option("operatorId", 0).load(self._checkpoint)
+        state = self.spark.read.format("statestore").option("operatorId", 0).load(self.checkpoint)
         still_open = state.select("value.post_id", "value.min", "value.max", "value.count")
         return self.closed().union(still_open)
 
 
-class FirstHourResponse:
+class FirstHourResponse(MergedView):
     """How many comments each post draws in its first hour, and how soon the first one comes.
 
     Either side may arrive first. A post's comments are spread over ``salts`` join keys, so a
     pinned post does not pile up in one state partition. The number is fixed by the checkpoint.
     """
 
-    _KEY = ("post_id", "posted_at")
+    SCHEMA = "post_id bigint, posted_at timestamp_ntz, comment_count bigint, first_reply_seconds bigint"
+    TIME = "posted_at"
 
     def __init__(self, spark: SparkSession, path: str, salts: int = 16):
-        schema = (
-            "post_id bigint, posted_at timestamp_ntz, comment_count bigint, first_reply_seconds bigint"
-        )
-        self.table = VersionedTable(spark, path, schema, month_text("posted_at"))
+        super().__init__(spark, path)
         self._salts = salts
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEY).agg(
+        return rows.groupBy("post_id", "posted_at").agg(
             F.sum("comment_count").alias("comment_count"),
             F.min("first_reply_seconds").alias("first_reply_seconds"),
         )
 
-    def writer(self, posts: DataFrame, comments: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def writers(self, posts: DataFrame, comments: DataFrame) -> list[DataStreamWriter]:
         listed = on_time(posts).select("post_id", "event_time")
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1)))
         opened = _distinct(listed, "post_id").select(
@@ -184,8 +182,4 @@ class FirstHourResponse:
         silent = listed.select(
             "post_id", from_instant("event_time").alias("posted_at"), F.lit(0).alias("comment_count")
         )
-        changes = early.unionByName(silent, allowMissingColumns=True)
-        return merging_writer(changes, self.table, self.combine, checkpoint)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return [self._merging(early.unionByName(silent, allowMissingColumns=True))]

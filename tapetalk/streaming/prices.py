@@ -13,30 +13,36 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tapetalk.functions.times import month_text
 from tapetalk.operators.alerts import ALERTS, ANCHORS, advance_anchors, latest_anchors
-from tapetalk.operators.quotes import as_quotes, base_price
+from tapetalk.operators.quotes import QUOTES, as_quotes, base_price
 from tapetalk.stores.batches import BatchId
 from tapetalk.stores.versioned import VersionedTable
 from tapetalk.streaming.runner import for_each_batch
+from tapetalk.streaming.views import AppendedView, LiveView
 
 
-def live_quotes(closes: DataFrame) -> DataFrame:
-    """Turn a stream of finished daily closes into quotes, equal to those computed in batch.
+class LiveQuotes(AppendedView):
+    """Quotes made from a stream of finished daily closes, equal to those computed in batch.
 
     Each ticker remembers its last date and unrounded close. A close dated at or before that is
     dropped, so redelivery is harmless.
     """
-    paired = (
-        closes.select("ticker", "trade_date", "close_price")
-        .groupBy("ticker")
-        .applyInPandasWithState(
-            _pair_with_last_close,
-            "ticker string, trade_date date, close_price double, last_close double",
-            "day int, close_price double",
-            "append",
-            GroupStateTimeout.NoTimeout,
+
+    SCHEMA = QUOTES
+
+    def writers(self, closes: DataFrame) -> list[DataStreamWriter]:
+        paired = (
+            closes.select("ticker", "trade_date", "close_price")
+            .groupBy("ticker")
+            .applyInPandasWithState(
+                _pair_with_last_close,
+                "ticker string, trade_date date, close_price double, last_close double",
+                "day int, close_price double",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+            .withColumn("prev_close", base_price(F.col("last_close"), F.col("close_price")))
         )
-    )
-    return as_quotes(paired.withColumn("prev_close", base_price(F.col("last_close"), F.col("close_price"))))
+        return [self._appending(as_quotes(paired))]
 
 
 def _pair_with_last_close(
@@ -60,11 +66,14 @@ def _pair_with_last_close(
         yield pd.DataFrame(rows, columns=["ticker", "trade_date", "close_price", "last_close"])
 
 
-class PriceAlerts:
+class PriceAlerts(LiveView):
     """Alerts from a stream of bars in time order, with the anchors kept in a table of their own."""
 
+    SCHEMA = ALERTS
+
     def __init__(self, spark: SparkSession, path: str, move: float = 0.05):
-        self.alerts = VersionedTable(spark, f"{path}/alerts", ALERTS, month_text("ts"))
+        super().__init__(spark, path)
+        self.alerts = VersionedTable(spark, f"{path}/rows", self.SCHEMA, month_text("ts"))
         self.anchors = VersionedTable(spark, f"{path}/anchors", ANCHORS)
         self._move = move
 
@@ -76,8 +85,9 @@ class PriceAlerts:
         self.alerts.append(alerts, batch)
         self.anchors.merge(advanced, latest_anchors, batch)
 
-    def writer(self, bars: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return for_each_batch(bars, self.process, checkpoint)
+    def writers(self, bars: DataFrame) -> list[DataStreamWriter]:
+        prices = bars.select("ticker", "ts", "seq", "close_price")
+        return [for_each_batch(prices, self.process, self.checkpoint)]
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -12,15 +12,38 @@ from tapetalk.stores.batches import BatchId
 
 _POLL_SECONDS = 0.05
 
-# On a local disk without Hadoop's native library, the default checkpoint manager starts several
-# processes for every file that it renames. That costs far more than a small batch itself.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# State lives on the executors' disks rather than in their heaps, and only its changes are saved.
+LARGE_STATE = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine, starting a query and committing a batch cost more than a small batch itself.
+_QUICK_LOCAL_BATCHES = {
+    # The default manager starts several processes for every file that it renames on a local disk.
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop's local file system already keeps a checksum of every file.
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
+    # An isolated query would compile its code and start its Python workers anew on every start.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that queries start with, unless the session has chosen otherwise."""
+    # Session windows are merged before the shuffle, so that a busy key does not flood one task.
+    defaults = {f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if not is_local(spark):
+        return defaults | LARGE_STATE
+    cores = spark.sparkContext.defaultParallelism
+    return defaults | _QUICK_LOCAL_BATCHES | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 def to_parquet(
     rows: DataFrame, path: str, checkpoint: str, partitions: Sequence[str] = ()
 ) -> DataStreamWriter:
@@ -52,7 +75,7 @@ def run(spark: SparkSession, *writers: DataStreamWriter, follow: bool = False) -
     """
     queries: list[StreamingQuery] = []
     try:
-        with with_defaults(spark, _LOCAL_DEFAULTS if is_local(spark) else {}):
+        with with_defaults(spark, _defaults(spark)):
             for writer in writers:
                 queries.append((writer if follow else writer.trigger(availableNow=True)).start())
         running = queries

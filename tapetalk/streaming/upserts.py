@@ -6,11 +6,10 @@ messages arrive and the cuts between batches make no difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapetalk.functions.times import month_text
 from tapetalk.operators.messages import (
     accepted,
     decode_quotes,
@@ -21,9 +20,9 @@ from tapetalk.operators.messages import (
 from tapetalk.operators.quotes import QUOTE_KEY, QUOTE_NUMBERS
 from tapetalk.operators.revisions import newest, stamped
 from tapetalk.operators.sentiment import DAY_KEY
-from tapetalk.stores.versioned import Change, VersionedTable
+from tapetalk.stores.layouts import read_rejects
 from tapetalk.streaming.consumers import rejects_writer
-from tapetalk.streaming.runner import for_each_batch
+from tapetalk.streaming.views import MergedView
 
 SENTIMENT_VALUES = ["average_sentiment", "comment_count"]
 
@@ -32,54 +31,46 @@ _QUOTE = f"{_SENT}, current_price float, change float, change_percent float"
 _SENTIMENT = f"{_SENT}, average_sentiment double, comment_count int"
 
 
-def merging_writer(
-    changes: DataFrame, table: VersionedTable, combine: Change, checkpoint: str, mode: str = "append"
-) -> DataStreamWriter:
-    """Merge every batch of a stream into a table, exactly once."""
-    return for_each_batch(changes, lambda rows, batch: table.merge(rows, combine, batch), checkpoint, mode)
+class _LatestRecords(MergedView):
+    """A view of one topic, which sets the messages that it cannot use aside."""
 
+    def _setting_aside(self, decoded: DataFrame, fault: Column) -> DataStreamWriter:
+        return rejects_writer(decoded, fault, f"{self.path}/rejects", f"{self.path}/rejects-checkpoint")
 
-class LatestQuotes:
+    def rejects(self) -> DataFrame:
+        return read_rejects(self.spark, f"{self.path}/rejects")
+
+
+class LatestQuotes(_LatestRecords):
     """The newest usable quote of each ticker and date, and how many messages gave one."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"ticker string, quote_date date, {_QUOTE}, message_count bigint"
-        self.table = VersionedTable(spark, path, schema, month_text("quote_date"))
+    SCHEMA = f"ticker string, quote_date date, {_QUOTE}, message_count bigint"
+    TIME = "quote_date"
 
-    @staticmethod
-    def combine(rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         return newest(rows, QUOTE_KEY, QUOTE_NUMBERS, F.sum("message_count").alias("message_count"))
 
-    def writers(self, messages: DataFrame, rejects: str, checkpoint: str) -> list[DataStreamWriter]:
-        quotes = decode_quotes(messages)
-        usable = accepted(quotes, quote_fault()).withColumn("message_count", F.lit(1).cast("bigint"))
-        return [
-            merging_writer(usable, self.table, self.combine, f"{checkpoint}/table"),
-            rejects_writer(quotes, quote_fault(), rejects, f"{checkpoint}/rejects"),
-        ]
+    def writers(self, quote_messages: DataFrame) -> list[DataStreamWriter]:
+        quotes, fault = decode_quotes(quote_messages), quote_fault()
+        usable = accepted(quotes, fault).withColumn("message_count", F.lit(1).cast("bigint"))
+        return [self._merging(usable), self._setting_aside(quotes, fault)]
 
     def read(self) -> DataFrame:
         return self.table.read().select(*QUOTE_KEY, *QUOTE_NUMBERS, "sent_at", "message_count")
 
 
-class LatestSentiment:
+class LatestSentiment(_LatestRecords):
     """The newest usable sentiment record of each stock and day."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"stock string, comment_date date, {_SENTIMENT}"
-        self.table = VersionedTable(spark, path, schema, month_text("comment_date"))
+    SCHEMA = f"stock string, comment_date date, {_SENTIMENT}"
+    TIME = "comment_date"
 
-    @staticmethod
-    def combine(rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         return newest(rows, DAY_KEY, SENTIMENT_VALUES)
 
-    def writers(self, messages: DataFrame, rejects: str, checkpoint: str) -> list[DataStreamWriter]:
-        records = decode_sentiment(messages)
-        usable = accepted(records, sentiment_fault())
-        return [
-            merging_writer(usable, self.table, self.combine, f"{checkpoint}/table"),
-            rejects_writer(records, sentiment_fault(), rejects, f"{checkpoint}/rejects"),
-        ]
+    def writers(self, sentiment_messages: DataFrame) -> list[DataStreamWriter]:
+        records, fault = decode_sentiment(sentiment_messages), sentiment_fault()
+        return [self._merging(accepted(records, fault)), self._setting_aside(records, fault)]
 
     def read(self) -> DataFrame:
         return self.table.read().select(*DAY_KEY, *SENTIMENT_VALUES, "sent_at")
@@ -93,24 +84,19 @@ class QuotesWithSentiment:
     once both halves are filled.
     """
 
+    SCHEMA = f"stock string, calendar_date date, quote struct<{_QUOTE}>, talk struct<{_SENTIMENT}>"
+    TIME = "calendar_date"
     _KEY = ("stock", "calendar_date")
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"stock string, calendar_date date, quote struct<{_QUOTE}>, talk struct<{_SENTIMENT}>"
-        self.table = VersionedTable(spark, path, schema, month_text("calendar_date"))
-
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._KEY).agg(F.max("quote").alias("quote"), F.max("talk").alias("talk"))
 
-    def writer(
-        self, quote_messages: DataFrame, sentiment_messages: DataFrame, checkpoint: str
-    ) -> DataStreamWriter:
+    def writers(self, quote_messages: DataFrame, sentiment_messages: DataFrame) -> list[DataStreamWriter]:
         quotes = accepted(decode_quotes(quote_messages), quote_fault())
         quotes = quotes.select(*QUOTE_KEY, stamped(QUOTE_NUMBERS)).toDF(*self._KEY, "quote")
         talk = accepted(decode_sentiment(sentiment_messages), sentiment_fault())
         talk = talk.select(*DAY_KEY, stamped(SENTIMENT_VALUES)).toDF(*self._KEY, "talk")
-        halves = quotes.unionByName(talk, allowMissingColumns=True)
-        return merging_writer(halves, self.table, self.combine, checkpoint)
+        return [self._merging(quotes.unionByName(talk, allowMissingColumns=True))]
 
     def read(self) -> DataFrame:
         complete = self.table.read().where(F.col("quote").isNotNull() & F.col("talk").isNotNull())
