@@ -76,7 +76,7 @@ class LatestSentiment(_LatestRecords):
         return self.table.read().select(*DAY_KEY, *SENTIMENT_VALUES, "sent_at")
 
 
-class QuotesWithSentiment:
+class QuotesWithSentiment(MergedView):
     """Both topics joined into one current record per stock and day.
 
     A stream-stream join would pair every resend on one side with every resend on the other, and
