@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,14 @@ WORD_CHARACTER = r"[\p{L}\p{N}_]"
 NO_WORD_BEFORE = rf"(?<!{WORD_CHARACTER}{{1,2}})"
 NO_WORD_AFTER = rf"(?!{WORD_CHARACTER})"
 
-_TOKEN_EDGE = r"[^\p{IsWhite_Space}\p{Punct}]"
-_TOKEN = rf"{_TOKEN_EDGE}(?:\P{{IsWhite_Space}}*{_TOKEN_EDGE})?"
+# Java tests a list of single ASCII characters far faster than a range or a Unicode property, so the
+# patterns below try this common case first.
+_PLAIN = f"[{ascii_letters}{digits}]"
+
+TOKEN_EDGE = rf"[{_PLAIN}[^\p{{IsWhite_Space}}\p{{Punct}}]]"
+NO_SPACE = rf"[{_PLAIN}\P{{IsWhite_Space}}]"
+
+_TOKEN = rf"{TOKEN_EDGE}(?:{NO_SPACE}*{TOKEN_EDGE})?"
 _CASHTAG = rf"(?=\$){NO_WORD_BEFORE}\$([A-Z]{{1,10}}){NO_WORD_AFTER}"
 
 _SHARED_PREFIX = 3
@@ -43,7 +50,7 @@ def cashtags(text: Column | str) -> Column:
 
 
 def is_all_capitals(token: Column) -> Column:
-    return (token == F.upper(token)) & (token != F.lower(token))
+    return (token != F.lower(token)) & (token == F.upper(token))
 
 
 def fold_case(text: Column | str) -> Column:
@@ -60,8 +67,8 @@ def whole_terms(text: Column, terms: Sequence[str]) -> Column:
     terms = [term for term in dict.fromkeys(terms) if term]
     if not terms:
         return F.array().cast("array<string>")
-    pattern = _screen(terms) + NO_WORD_BEFORE + _choice(terms, _SHARED_PREFIX) + NO_WORD_AFTER
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    start = f"{_screen(terms)}(?<!{_PLAIN})(?>(?<= )|{NO_WORD_BEFORE})"
+    return F.regexp_extract_all(text, F.lit(start + _choice(terms, _SHARED_PREFIX) + NO_WORD_AFTER), 0)
 
 
 def _escape(text: str) -> str:
@@ -70,9 +77,8 @@ def _escape(text: str) -> str:
 
 def _screen(terms: list[str]) -> str:
     """A cheap look-ahead that rules out most places before any term is tried."""
-    places = range(min(_SCREENED_CHARACTERS, *map(len, terms)))
-    letters = ("".join(sorted({term[place] for term in terms})) for place in places)
-    return "(?=" + "".join(f"[{_escape(seen)}]" for seen in letters) + ")"
+    places = zip(*(term[:_SCREENED_CHARACTERS] for term in terms))
+    return "(?=" + "".join(f"[{_escape(''.join(sorted(set(letters))))}]" for letters in places) + ")"
 
 
 def _choice(terms: list[str], depth: int) -> str:

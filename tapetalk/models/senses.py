@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.text import NO_WORD_BEFORE, WORD_CHARACTER, fold_case
 from tapetalk.operators.comments import real_comments, texts_of
-from tapetalk.operators.joins import join_lookup
+from tapetalk.operators.joins import join_dictionary, join_lookup
 from tapetalk.operators.mentions import MATCH_COLUMNS, per_stock, with_matches
-from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.stores.scratch import stored
 
 # A word with any leading dollar sign and inner hyphens or dots, or the end of a sentence.
@@ -97,14 +96,13 @@ def _uses_of_stock_words(pieces: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.struct(fold_case(ticker).alias("form"), F.lit("symbol").alias("kind")),
         F.struct(fold_case("company").alias("form"), F.lit("name").alias("kind")),
     )
-    stock_words = broadcast_if_small(watchlist.select(ticker, F.inline(forms)))
+    stock_words = watchlist.select(ticker, F.inline(forms))
     kind = F.col("kind")
     is_match = F.when(kind == "name", F.array_contains("by_name", ticker)).otherwise(
         F.array_contains("by_symbol", ticker) & F.endswith(spelling, ticker)
     )
     return (
-        pieces.withColumn("form", fold_case(spelling))
-        .join(stock_words, "form")
+        join_dictionary(pieces.withColumn("form", fold_case(spelling)), stock_words, "form")
         .where(is_match)
         .select(
             "comment_id",

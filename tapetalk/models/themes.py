@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tapetalk.functions.text import words
 from tapetalk.functions.times import month_of
 from tapetalk.operators.comments import real_comments, texts_of
+from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
-from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.session import shuffle_partitions
 from tapetalk.stores.scratch import checkpointed
 
@@ -70,12 +70,14 @@ def _word_counts(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     """How many comments use each word, per stock and month. A comment is shared among its stocks."""
     matched = with_matches(texts_of(real_comments(comments), "comment_date"), watchlist)
     own_words = F.explode(words(F.lower(F.concat_ws(" ", "ticker", "company"))))
-    return (
+    terms = (
         matched.select("comment_id", "comment_date", named_stocks().alias("stocks"), "body")
         .distinct()
         .withColumn("term", F.explode(F.array_distinct(words(F.lower("body")))))
         .where(F.col("term").rlike(r"^\p{L}{3,}$"))
-        .join(broadcast_if_small(watchlist.select(own_words.alias("term"))), "term", "left_anti")
+    )
+    return (
+        join_dictionary(terms, watchlist.select(own_words.alias("term")), "term", "left_anti")
         .withColumn("stock", F.explode("stocks"))
         .groupBy("stock", month_of("comment_date").alias("month"), "term")
         .agg(F.sum(1 / F.size("stocks")).alias("uses"))
@@ -93,7 +95,7 @@ def _telling_words(counts: DataFrame, min_stocks: int = 3) -> DataFrame:
     uses, total = F.col("uses"), F.sum("uses")
     surprise = 2 * (F.sum(uses * F.log(uses / F.col("size"))) - total * F.log(total / F.max("all_uses")))
     return (
-        by_stock.join(broadcast_if_small(stock_sizes), "stock")
+        join_dictionary(by_stock, stock_sizes, "stock")
         .withColumn("all_uses", all_uses)
         .groupBy("term")
         .agg(F.round(surprise, 6).alias("surprise"), F.count("*").alias("stocks"), total.alias("total"))

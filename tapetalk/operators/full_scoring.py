@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.constants import constant, look_up
-from tapetalk.functions.text import is_all_capitals
+from tapetalk.functions.text import NO_SPACE, TOKEN_EDGE, is_all_capitals
+from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.scoring import (
     CAPITALS_BOOST,
     DEGREE_WEIGHTS,
@@ -27,7 +28,6 @@ from tapetalk.operators.scoring import (
     opens_comment,
     punctuation_emphasis,
 )
-from tapetalk.operators.sizes import broadcast_if_small
 
 # The published word lists and weights. A lexicon's own entries take precedence over them.
 DEGREE_STEP = 0.293
@@ -63,10 +63,10 @@ EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1F6FF), (0x1F900, 0x1F9FF), (0x1FA
 _EMOJI = "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in EMOJI_BLOCKS)
 
 # A word loses its outer punctuation only if three characters remain, which spares emoticons.
-_EDGE = r"[^\p{IsWhite_Space}\p{Punct}]"
-_WORD = rf"(?:\p{{Punct}}*+(?={_EDGE}\P{{IsWhite_Space}}+{_EDGE}))?+"
-_WORD += rf"({_EDGE}\P{{IsWhite_Space}}+{_EDGE}|\P{{IsWhite_Space}}+)\p{{Punct}}*"
+_CORE = f"{TOKEN_EDGE}{NO_SPACE}+{TOKEN_EDGE}"
+_WORD = rf"(?:\p{{Punct}}++(?={_CORE}))?+({_CORE}|{NO_SPACE}+)\p{{Punct}}*"
 
+_IDIOM_WORDS = sorted({word for idiom in IDIOMS for word in idiom.split()})
 _NEIGHBOURS = {-3: "_back3", -2: "_back2", -1: "_back1", 1: "_next1", 2: "_next2"}
 
 
@@ -153,7 +153,9 @@ def _after_idioms(valence: Column) -> Column:
     """An idiom around the word replaces its valence, and a dampening phrase before it lowers that."""
     idioms = constant(IDIOMS, "map<string, double>")
     by_precedence = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-    idiom = F.coalesce(*(idioms[_phrase(*span)] for span in by_precedence), valence)
+    found = F.array_compact(F.array(*(idioms[_phrase(*span)] for span in by_precedence)))
+    is_near = _word(-2).isin(_IDIOM_WORDS) | _word(0).isin(_IDIOM_WORDS)
+    idiom = F.coalesce(F.when(is_near, F.get(found, 0)), valence)
     dampened = _phrase(-3, -2).isin(*DAMPENING_PHRASES) | _phrase(-2, -1).isin(*DAMPENING_PHRASES)
     return idiom - F.when(dampened, DEGREE_STEP).otherwise(0.0)
 
@@ -184,10 +186,10 @@ def score_comments_fully(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     identity = [name for name in comments.columns if name != "body"]
     place, words = F.col("_place"), F.col("_words")
-    vocabulary = broadcast_if_small(_vocabulary(lexicon))
+    vocabulary = _vocabulary(lexicon)
 
     def with_entry(rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(vocabulary.toDF(column, f"{column}_entry"), column, "left")
+        return join_dictionary(rows, vocabulary.toDF(column, f"{column}_entry"), column, "left")
 
     def shouted(distance: int) -> Column:
         return F.col("_mixed_case") & is_all_capitals(F.get(words, place - distance))

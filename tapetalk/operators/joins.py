@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Both keep the columns of ``rows`` in their order, followed by the other side's. ``how`` is inner,
+left, left_semi or left_anti.
+"""
 
 from __future__ import annotations
 
@@ -13,34 +17,61 @@ from tapetalk.session import shuffle_partitions
 _ROWS_PER_SALT = 100
 
 
+def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join words to a curated list such as the lexicon, reading ``rows`` only once.
+
+    A list within the broadcast limit is broadcast. A longer one is shuffled, and adaptive
+    execution splits the partitions of the commonest words.
+    """
+    if is_small(dictionary):
+        return _broadcast_join(rows, dictionary, [key], how)
+    return _in_order(rows.join(dictionary, key, how), rows)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a lookup table with few rows per key.
+    """Join rows whose keys may be hot to a table of any size with few rows per key.
 
     A side within the broadcast limit is broadcast. Beyond it the join is shuffled, and the most
     frequent keys are salted: their rows are dealt out by ``spread_by``, and their lookup rows are
     repeated to meet them. As many keys are salted as there are shuffle partitions, so any other
     key holds less than an average partition.
 
-    Finding those keys takes an extra pass over the key columns, so ``rows`` should be cheap to
-    read. ``how`` is inner, left, left_semi or left_anti.
+    Finding those keys takes an extra pass over the key columns, so ``rows`` should be cheap to read.
     """
     keys = list(keys)
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return _broadcast_join(rows, lookup, keys, how)
     if how == "inner" and is_small(rows):
-        return F.broadcast(rows).join(lookup, keys)
+        return _in_order(_broadcast_join(lookup, rows, keys, how), rows)
+    return _in_order(_salted_join(rows, lookup, keys, how, spread_by), rows)
+
+
+def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def _broadcast_join(rows: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # A broadcast table keyed by one integer is probed several times faster than any other. So the
+    # join is on a hash, and the keys are compared in a form that Spark does not take for join keys.
+    types = dict(rows.dtypes)
+    theirs = {f"_their_{key}": F.col(key).cast(types[key]) for key in keys}
+    same_keys = [F.col(key).between(F.col(other), F.col(other)) for key, other in zip(keys, theirs)]
+    small = F.broadcast(small.withColumns(theirs).drop(*keys))
+    return rows.join(small, [F.xxhash64(*keys) == F.xxhash64(*theirs), *same_keys], how).drop(*theirs)
+
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
-    ways = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions))
     frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(partitions)
-    frequent = F.broadcast(frequent.select(*keys, ways.alias("_ways")))
+    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions))
+    frequent = frequent.select(*keys, needed.alias("_ways"))
     ways = F.coalesce("_ways", F.lit(1))
 
     # The partition id separates even exact copies, and is the same when a lost task runs again.
     salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways)
-    dealt = rows.join(frequent, keys, "left").withColumn("_salt", salt).drop("_ways")
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    repeated = lookup.join(frequent, keys, "left").withColumn("_salt", every_salt).drop("_ways")
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    dealt = _broadcast_join(rows, frequent, keys, "left").withColumn("_salt", salt)
+    repeated = _broadcast_join(lookup, frequent, keys, "left").withColumn("_salt", every_salt)
+    return dealt.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")

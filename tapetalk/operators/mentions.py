@@ -22,6 +22,7 @@ PATTERN_LIMIT = "spark.tapetalk.patternLimitEntries"
 _DEFAULT_PATTERN_LIMIT = 10_000
 
 MATCH_COLUMNS = ("by_symbol", "by_name")
+_HAS_MATCH = "size(by_symbol) + size(by_name) > 0"
 
 
 def with_name_owners(watchlist: DataFrame) -> DataFrame:
@@ -41,12 +42,10 @@ def with_matches(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     terms = watchlist.select("list_pos", "ticker", fold_case("company").alias("name"))
     entries = terms.limit(limit + 1).collect()
     if len(entries) <= limit:
-        matched = _match_by_pattern(comments, sorted(entries))
-    elif comments.isStreaming:
+        return _match_by_pattern(comments, sorted(entries))
+    if comments.isStreaming:
         raise ValueError(f"Matching a stream needs {PATTERN_LIMIT} to cover the whole watchlist.")
-    else:
-        matched = _match_by_join(comments, terms)
-    return matched.where("size(by_symbol) + size(by_name) > 0")
+    return _match_by_join(comments, terms)
 
 
 def per_stock(matched: DataFrame) -> DataFrame:
@@ -82,13 +81,14 @@ def _match_by_pattern(comments: DataFrame, entries: list) -> DataFrame:
     for entry in entries:
         if entry.name:
             owners.setdefault(entry.name, entry.ticker)
-    names = whole_terms(fold_case("body"), list(owners))
     found = F.struct(
         whole_terms(F.col("body"), [entry.ticker for entry in entries]).alias("by_symbol"),
-        F.transform(names, lambda name: look_up(name, owners)).alias("by_name"),
+        whole_terms(fold_case("body"), list(owners)).alias("by_name"),
     )
     # Going through a generator keeps later filters from running the patterns a second time.
-    return comments.where(F.col("body").isNotNull()).select("*", F.inline(F.array(found)))
+    matched = comments.where(F.col("body").isNotNull()).select("*", F.inline(F.array(found)))
+    tickers = F.transform("by_name", lambda name: look_up(name, owners))
+    return matched.where(_HAS_MATCH).withColumn("by_name", tickers)
 
 
 def _match_by_join(comments: DataFrame, terms: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _match_by_join(comments: DataFrame, terms: DataFrame) -> DataFrame:
         found = _scan(texts.select("_text_no", text.alias("text")), phrases)
         matched = matched.join(found.toDF("_text_no", result), "_text_no", "left")
         matched = matched.withColumn(result, F.coalesce(result, F.array().cast("array<string>")))
-    return matched.drop("_text_no")
+    return matched.where(_HAS_MATCH).drop("_text_no")
 
 
 def _pieces(text: str) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tapetalk.functions.numbers import SCORE_UNITS, is_finite, mean_score
 from tapetalk.functions.text import is_all_capitals, tokens
 from tapetalk.operators.comments import texts_of
+from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import per_stock, with_matches
-from tapetalk.operators.sizes import broadcast_if_small
 
 # The published weights of the scoring rules. Degree words weigh by how many places back they stand.
 CAPITALS_BOOST = 0.733
@@ -65,32 +65,32 @@ def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """A row for each lexicon word, with what modifies it, and for each comment's first token."""
     words = lexicon_entries(lexicon, "word").selectExpr("token AS _word", "valence")
-    modifiers = broadcast_if_small(
-        lexicon_entries(lexicon, "degree", "negation").selectExpr(
-            "token", "if(kind = 'degree', valence, 0)", f"if(kind = 'negation', {NEGATION_FACTOR}D, 1)"
-        )
+    modifiers = lexicon_entries(lexicon, "degree", "negation").selectExpr(
+        "token", "if(kind = 'degree', valence, 0)", f"if(kind = 'negation', {NEGATION_FACTOR}D, 1)"
     )
     of_comment = {
         "_tokens": tokens("body"),
         "_emphasis": punctuation_emphasis("body"),
         "_has_lower_case": F.rlike("body", F.lit(r"\p{Ll}")),
     }
-    of_token = {
-        "_word": F.lower("_token"),
+    of_hit = {
         "_shouted": F.col("_has_lower_case") & is_all_capitals(F.col("_token")),
         **{f"_before{back}": F.expr(f"lower(get(_tokens, _place - {back}))") for back in DEGREE_WEIGHTS},
     }
-    hits = (
+    all_tokens = (
         comments.withColumns(of_comment)
-        .withColumn("_but", F.when(F.expr("contains(lower(body), 'but')"), first_but("_tokens")))
+        .withColumn("_but", F.when(F.rlike("body", F.lit("[bB][uU][tT]")), first_but("_tokens")))
         .selectExpr("*", "posexplode_outer(_tokens) AS (_place, _token)")
-        .withColumns(of_token)
-        .join(broadcast_if_small(words), "_word", "left")
+        .withColumn("_word", F.lower("_token"))
+    )
+    hits = (
+        join_dictionary(all_tokens, words, "_word", "left")
         .where(F.isnotnull("valence") | opens_comment("_place"))
+        .withColumns(of_hit)
     )
     for back in DEGREE_WEIGHTS:
         named = modifiers.toDF(f"_before{back}", f"_degree{back}", f"_negation{back}")
-        hits = hits.join(named, f"_before{back}", "left")
+        hits = join_dictionary(hits, named, f"_before{back}", "left")
     return hits
 
 

@@ -13,7 +13,7 @@ from tapetalk.functions.numbers import mean_score
 from tapetalk.functions.text import lower_tokens
 from tapetalk.functions.times import month_text
 from tapetalk.operators.comments import dated, latest_listings, real_comments, texts_of
-from tapetalk.operators.joins import join_lookup
+from tapetalk.operators.joins import join_dictionary, join_lookup
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
 from tapetalk.operators.scoring import (
@@ -22,7 +22,6 @@ from tapetalk.operators.scoring import (
     score_comments,
     scored_mentions,
 )
-from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.stores.scratch import checkpointed
 
 DAY_KEY = ["stock", "comment_date"]
@@ -183,14 +182,13 @@ def weightiest_words(
     comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, count: int = 5
 ) -> DataFrame:
     """The lexicon words that weigh most, on each side, in the comments about each stock."""
-    words = broadcast_if_small(lexicon_entries(lexicon, "word").select("token", "valence"))
-    uses = (
+    words = lexicon_entries(lexicon, "word").select("token", "valence")
+    all_tokens = (
         with_matches(texts_of(real_comments(comments)), watchlist)
         .select("comment_id", named_stocks().alias("stocks"), "body")
         .select("comment_id", "stocks", F.posexplode(lower_tokens("body")).alias("place", "token"))
-        .join(words, "token")
-        .distinct()
     )
+    uses = join_dictionary(all_tokens, words, "token").distinct()
     weight = F.col("weight")
     weighed = (
         uses.select(F.explode("stocks").alias("stock"), "token", "valence")

@@ -3,40 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BROADCAST_LIMIT = "spark.tapetalk.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 4 * 1024 * 1024
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-_LEAST_BYTES_PER_TASK = 128 * 1024
+# By default Spark makes no task for less of a file than this.
+_SMALLEST_SCAN_TASK_BYTES = 4 * 1024 * 1024
+_SMALLEST_WORK_TASK_BYTES = 128 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is within the broadcast limit."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is within the limit; otherwise it is shuffled."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= int(limit)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process, if their scan may leave cores idle.
+    """Deal out rows that are costly to process, if their input is too small to occupy every core.
 
-    One task reads a whole Parquet row group. Input with a file or a full row group for every
-    core passes through untouched, and so do streams.
+    Larger input passes through untouched, and so do streams.
     """
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if size >= cores * _ROW_GROUP_BYTES or tasks <= max(len(rows.inputFiles()), 1):
+    size = _size(rows._jdf.queryExecution().analyzed().collectLeaves().head())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_WORK_TASK_BYTES)
+    if size >= cores * _SMALLEST_SCAN_TASK_BYTES or tasks <= max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tapetalk.functions.text import cashtags, lower_tokens
 from tapetalk.functions.times import month_of, month_text
 from tapetalk.operators.comments import dated, real_comments, texts_of
+from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
 from tapetalk.operators.sentiment import labelled
-from tapetalk.operators.sizes import broadcast_if_small
 from tapetalk.stores.scratch import checkpointed
 
 # 2**14 registers give a standard error of 0.8%, in at most 8 KB per sketch.
@@ -96,13 +96,13 @@ def co_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
 def untracked_cashtags(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Symbols written with a dollar sign that are neither a tracked ticker nor the stem of one."""
     stems = watchlist.select(F.regexp_extract("ticker", r"^[^-.]*", 0).alias("symbol"))
-    return (
+    uses = (
         real_comments(comments)
         .where(F.col("body").contains("$"))
-        .select(
-            "comment_id", "post_id", "author_id", F.posexplode(cashtags("body")).alias("place", "symbol")
-        )
-        .join(broadcast_if_small(stems), "symbol", "left_anti")
+        .select("comment_id", "post_id", "author_id", F.posexplode(cashtags("body")).alias("place", "symbol"))
+    )
+    return (
+        join_dictionary(uses, stems, "symbol", "left_anti")
         .distinct()
         .groupBy("symbol")
         .agg(
@@ -141,8 +141,7 @@ def estimate_authors(sketches: DataFrame) -> DataFrame:
 
 
 def _unknown_terms(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    known = broadcast_if_small(lexicon.select(F.col("token").alias("term")))
-    return terms.join(known, "term", "left_anti")
+    return join_dictionary(terms, lexicon.select(F.col("token").alias("term")), "term", "left_anti")
 
 
 def frequent_terms(comments: DataFrame, lexicon: DataFrame, share: float = 0.0015) -> DataFrame:

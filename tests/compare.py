@@ -1,4 +1,4 @@
-"""Holding a Spark result against the rows that DuckDB gives for some SQL."""
+"""Holding a Spark result against expected rows, or against those that DuckDB gives for some SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import math
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {
@@ -31,7 +30,9 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(table: pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a result as tuples, of all its columns or of some."""
+    table = (result.select(*columns) if columns else result).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -56,11 +57,18 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Check names, types and rows, and return the number of rows."""
-    expected = connection.sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    rows = expected.fetchall()
-    assert_same_rows(rows_of(result.toArrow()), rows)
-    return len(rows)
+def assert_rows(result: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
+    assert_same_rows(rows_of(result), expected, tolerance)
+
+
+def sql_result(connection: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[tuple], list[tuple]]:
+    """The columns that some SQL gives, with their types as Spark names them, and its rows."""
+    result = connection.sql(sql)
+    types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
+    return list(zip(result.columns, types)), result.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    columns, rows = sql_result(connection, sql)
+    assert result.dtypes == columns
+    assert_rows(result, rows)

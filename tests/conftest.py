@@ -1,29 +1,40 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from functools import cache
 
 import pytest
 
+from tapetalk import schemas
 from tapetalk.session import build_session
 from tests import awkward_tables
+from tests.builders import frame
 from tests.compare import open_tables
+from tests.sessions import AS_IF_LARGE, session_with
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
+        # Tiny tables never repay the optimising compiler for its work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.log.level": "ERROR",
+        "spark.log.level": "OFF",
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    return build_session("tapetalk-tests", "local[4]", settings)
+    return build_session("tapetalk-tests", "local[*]", settings)
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session that takes the paths meant for large data, however small the data is."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -47,32 +58,21 @@ def duck():
     return cache(open_tables)
 
 
-@pytest.fixture
-def settings(spark):
-    """Changes session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(values: dict):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_if_large(settings):
-    """Takes the paths meant for large data: nothing is broadcast, and slices are not merged."""
-    with settings(
-        {
-            "spark.tapetalk.broadcastLimitBytes": 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    ):
-        yield
+@pytest.fixture(scope="session")
+def watchlist(spark):
+    entries = [
+        ("AAPL", "Apple"),
+        ("TSLA", "Tesla"),
+        ("INTC", "Intel"),
+        ("BRK-B", "Berkshire Hathaway"),
+    ]
+    return frame(spark, schemas.WATCHLIST, [(*entry, place) for place, entry in enumerate(entries)])
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark):
+    """A lexicon with strengths that are made up for the tests."""
+    words = {"good": 2.0, "great": 3.0, "love": 3.0, "bad": -2.5, "terrible": -2.0}
+    modifiers = [("very", "degree", 0.293), ("not", "negation", 0.0)]
+    entries = [(token, "word", valence) for token, valence in words.items()]
+    return frame(spark, schemas.LEXICON, entries + modifiers)
