@@ -6,17 +6,19 @@ import argparse
 import inspect
 import logging
 import os
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.jobs import consumers, producers, quote_upkeep
+from tapetalk.jobs import consumers, live, producers, quote_upkeep
+from tapetalk.jobs.comment_upkeep import CommentStore, SentimentHistory
 from tapetalk.operators import quality
 from tapetalk.plans.catalog import all_queries
 from tapetalk.session import build_session
 from tapetalk.sources.tables import Tables
-from tapetalk.sources.topics import open_topic
+from tapetalk.sources.topics import Topic, open_topic
 from tapetalk.sources.watchlist import load_watchlist
 from tapetalk.stores import layouts
 from tapetalk.stores.relational import Database
@@ -32,10 +34,18 @@ def _year_and_month(text: str) -> tuple[int, int]:
     return first_day.year, first_day.month
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_VIEW_INPUTS = "; ".join(f"{name}: {' '.join(inputs)}" for name, (_, inputs) in live.VIEWS.items())
+
 _OPTIONS: dict[str, dict] = {
     "tables": {"required": True, "help": "folder of the landed tables"},
     "watchlist": {"help": "JSON file from ticker to company; default: the watchlist table"},
     "topic": {"required": True, "help": "kafka://host:port/name, or a message folder"},
+    "kafka-option": {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"},
     "month": {"type": _year_and_month, "metavar": "YYYY-MM", "help": "default: all months"},
     "months": {"required": True, "nargs": "+", "type": _year_and_month, "metavar": "YYYY-MM"},
     "keep-nan": {"action": "store_true", "help": "publish missing closes as NaN"},
@@ -54,20 +64,29 @@ _OPTIONS: dict[str, dict] = {
     "follow": {"action": "store_true", "help": "keep running after catching up"},
     "dataset": {"required": True, "help": "Parquet dataset of quotes"},
     "target": {"required": True, "help": "new folder to write to"},
+    "store": {"required": True, "help": "folder of the stored result, made if absent"},
+    "load": {"required": True, "type": int, "help": "number of this load, higher than those before"},
+    "view": {"required": True, "choices": live.VIEWS},
+    "inputs": {"required": True, "nargs": "+", "metavar": "ADDRESS", "help": _VIEW_INPUTS},
     "name": {"required": True, "help": "query to run; see the list command"},
     "output": {"help": "new Parquet folder for the result; default: print its first rows"},
 }
 _STORES = ("checkpoint", "lake", "jdbc-url", "jdbc-class", "table")
+_TOPIC = ("topic", "kafka-option")
 _WINDOW = ("forum", "as-of", "days")
 
 
 def _watchlist(tables: Tables, args: Arguments) -> DataFrame:
     watchlist = load_watchlist(tables.spark, args.watchlist) if args.watchlist else tables.watchlist
     if watchlist.isEmpty():
-        raise SystemExit("The watchlist has no entries, so nothing was published.")
+        raise SystemExit("The watchlist has no entries, so there is nothing to do.")
     return watchlist
 
 
+def _topic(args: Arguments) -> Topic:
+    return open_topic(args.topic, dict(args.kafka_option))
+
+
 def _window(args: Arguments) -> producers.PostWindow:
     return producers.PostWindow(args.forum, args.as_of or datetime.now(timezone.utc), args.days)
 
@@ -101,7 +120,7 @@ def publish_quotes(spark: SparkSession, args: Arguments) -> None:
     tables = Tables(spark, args.tables)
     watchlist = _watchlist(tables, args)
     for year, month in args.months:
-        producers.publish_quotes(tables.bars, watchlist, year, month, open_topic(args.topic), args.keep_nan)
+        producers.publish_quotes(tables.bars, watchlist, year, month, _topic(args), args.keep_nan)
 
 
 def publish_sentiment(spark: SparkSession, args: Arguments) -> None:
@@ -110,31 +129,31 @@ def publish_sentiment(spark: SparkSession, args: Arguments) -> None:
     publish = producers.publish_thread_sentiment if args.threads else producers.publish_sentiment
     talk = tables.threads if args.threads else tables.comments
     watchlist = _watchlist(tables, args)
-    publish(tables.posts, talk, watchlist, tables.lexicon, _window(args), open_topic(args.topic))
+    publish(tables.posts, talk, watchlist, tables.lexicon, _window(args), _topic(args))
 
 
 def backfill_sentiment(spark: SparkSession, args: Arguments) -> None:
     """Publish what past sentiment runs would have sent."""
     tables = Tables(spark, args.tables)
     inputs = (tables.posts, tables.comments, _watchlist(tables, args), tables.lexicon)
-    producers.publish_past_sentiment_runs(*inputs, args.forum, args.runs, open_topic(args.topic), args.days)
+    producers.publish_past_sentiment_runs(*inputs, args.forum, args.runs, _topic(args), args.days)
 
 
 def consume_quotes(spark: SparkSession, args: Arguments) -> None:
     """Append the quote topic to a dataset, a table or both."""
-    consumers.consume(spark, open_topic(args.topic), _quote_stores(args), args.from_end, args.follow)
+    consumers.consume(spark, _topic(args), _quote_stores(args), args.from_end, args.follow)
 
 
 def consume_sentiment(spark: SparkSession, args: Arguments) -> None:
     """Append the sentiment topic to a dataset, a table or both."""
-    consumers.consume(spark, open_topic(args.topic), _sentiment_stores(args), args.from_end, args.follow)
+    consumers.consume(spark, _topic(args), _sentiment_stores(args), args.from_end, args.follow)
 
 
 def price_chain(spark: SparkSession, args: Arguments) -> None:
     """Publish the quotes of some months and store them."""
     tables = Tables(spark, args.tables)
     consumers.run_price_chain(
-        tables.bars, _watchlist(tables, args), args.months, open_topic(args.topic), _quote_stores(args)
+        tables.bars, _watchlist(tables, args), args.months, _topic(args), _quote_stores(args)
     )
 
 
@@ -142,7 +161,7 @@ def sentiment_chain(spark: SparkSession, args: Arguments) -> None:
     """Publish daily sentiment from reply trees and store it."""
     tables = Tables(spark, args.tables)
     inputs = (tables.posts, tables.threads, _watchlist(tables, args), tables.lexicon)
-    consumers.run_sentiment_chain(*inputs, _window(args), open_topic(args.topic), _sentiment_stores(args))
+    consumers.run_sentiment_chain(*inputs, _window(args), _topic(args), _sentiment_stores(args))
 
 
 def backfill_quotes(spark: SparkSession, args: Arguments) -> None:
@@ -174,6 +193,28 @@ def inspect_quotes(spark: SparkSession, args: Arguments) -> None:
     quality.preview(rows, ["Date", "Ticker"]).show(truncate=False)
 
 
+def merge_comments(spark: SparkSession, args: Arguments) -> None:
+    """Add a crawl's comments to the comment store, and apply its edits and removals."""
+    tables, store = Tables(spark, args.tables), CommentStore(spark, args.store)
+    store.add(tables.comments)
+    store.merge_edits(tables.edits)
+    _deliver(store.read(), args)
+
+
+def refresh_sentiment(spark: SparkSession, args: Arguments) -> None:
+    """Bring stored daily sentiment up to date with one load of comments and edits."""
+    tables = Tables(spark, args.tables)
+    history = SentimentHistory(spark, args.store, _watchlist(tables, args), tables.lexicon)
+    history.refresh(tables.comments, tables.edits, args.load)
+    _deliver(history.read(), args)
+
+
+def update_view(spark: SparkSession, args: Arguments) -> None:
+    """Bring a live view up to date with its streams."""
+    view = live.update_view(spark, args.view, args.store, args.inputs, args.follow, dict(args.kafka_option))
+    _deliver(view.read(), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries."""
     queries = all_queries()
@@ -183,18 +224,21 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
-    publish_quotes: ("tables", "watchlist", "months", "keep-nan", "topic"),
-    publish_sentiment: ("tables", "watchlist", *_WINDOW, "threads", "topic"),
-    backfill_sentiment: ("tables", "watchlist", "forum", "runs", "days", "topic"),
-    consume_quotes: ("topic", *_STORES, "rejects", "from-end", "follow"),
-    consume_sentiment: ("topic", *_STORES, "from-end", "follow"),
-    price_chain: ("tables", "watchlist", "months", "topic", *_STORES, "rejects"),
-    sentiment_chain: ("tables", "watchlist", *_WINDOW, "topic", *_STORES),
+    publish_quotes: ("tables", "watchlist", "months", "keep-nan", *_TOPIC),
+    publish_sentiment: ("tables", "watchlist", *_WINDOW, "threads", *_TOPIC),
+    backfill_sentiment: ("tables", "watchlist", "forum", "runs", "days", *_TOPIC),
+    consume_quotes: (*_TOPIC, *_STORES, "rejects", "from-end", "follow"),
+    consume_sentiment: (*_TOPIC, *_STORES, "from-end", "follow"),
+    price_chain: ("tables", "watchlist", "months", *_TOPIC, *_STORES, "rejects"),
+    sentiment_chain: ("tables", "watchlist", *_WINDOW, *_TOPIC, *_STORES),
     backfill_quotes: ("tables", "dataset", "month"),
     restate_quotes: ("tables", "dataset", "output"),
     compact_quotes: ("dataset", "target", "output"),
     reconcile_quotes: ("dataset", "jdbc-url", "jdbc-class", "table", "output"),
     inspect_quotes: ("dataset", "month"),
+    merge_comments: ("tables", "store", "output"),
+    refresh_sentiment: ("tables", "watchlist", "store", "load", "output"),
+    update_view: ("view", "store", "inputs", "kafka-option", "follow", "output"),
     query: ("name", "tables", "output"),
 }
 
@@ -216,6 +260,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     if args.run is None:
         for name, function in all_queries().items():
-            print(f"{name:32}{inspect.getdoc(function)}")
+            print(name, textwrap.indent(inspect.getdoc(function), "    "), "", sep="\n")
     else:
         args.run(build_session(), args)

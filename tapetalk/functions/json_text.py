@@ -13,6 +13,6 @@ def parse_object(text: Column, data_type: str) -> Column:
     accept single quotes and ignore whatever follows the object, so the text is parsed as the
     member of an outer object, where such leftovers are a syntax error.
     """
-    outer = F.concat(F.lit('{"member":'), text, F.lit("\n}"))
-    parsed = F.from_json(outer, f"member {data_type}", {"allowSingleQuotes": "false"})
-    return parsed["member"]
+    outer = F.concat(F.lit('{"member":'), text, F.lit('\n,"is_whole":true}'))
+    parsed = F.from_json(outer, f"member {data_type}, is_whole boolean", {"allowSingleQuotes": "false"})
+    return F.get(F.filter(F.array(parsed), lambda found: found["is_whole"]), 0)["member"]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tapetalk.operators.sizes import is_small
 from tapetalk.session import shuffle_partitions
 
-_ROWS_PER_SALT = 100
+_LEAST_ROWS_PER_SALT = 100
+_SALTS_PER_PARTITION = 8
 
 
 def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -63,15 +64,25 @@ def _broadcast_join(rows: DataFrame, small: DataFrame, keys: list[str], how: str
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
-    partitions = shuffle_partitions(rows.sparkSession)
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(partitions)
-    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions))
-    frequent = frequent.select(*keys, needed.alias("_ways"))
-    ways = F.coalesce("_ways", F.lit(1))
-
+    frequent, ways = _frequent_keys(rows, keys), F.coalesce("_ways", F.lit(1))
     # The partition id separates even exact copies, and is the same when a lost task runs again.
     salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     dealt = _broadcast_join(rows, frequent, keys, "left").withColumn("_salt", salt)
     repeated = _broadcast_join(lookup, frequent, keys, "left").withColumn("_salt", every_salt)
     return dealt.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One key per shuffle partition at most, each with its share of the salts as ``_ways``."""
+    partitions, count = shuffle_partitions(rows.sparkSession), F.col("count")
+    share = count / F.col("total") * partitions * _SALTS_PER_PARTITION
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .orderBy(count.desc(), *keys)
+        .limit(partitions)
+        .agg(F.collect_list(F.struct(*keys, count)).alias("frequent"), F.sum(count).alias("total"))
+        .select(F.inline("frequent"), "total")
+        .select(*keys, F.ceil(F.least(share, count / _LEAST_ROWS_PER_SALT)).alias("_ways"))
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 BROADCAST_LIMIT = "spark.tapetalk.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 4 * 1024 * 1024
 
-# By default Spark makes no task for less of a file than this.
-_SMALLEST_SCAN_TASK_BYTES = 4 * 1024 * 1024
-_SMALLEST_WORK_TASK_BYTES = 128 * 1024
+# A task reads whole row groups, so a scan with less than this for each core is seldom even.
+_EVEN_SCAN_BYTES = 16 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 128 * 1024
 
 
 def _size(plan) -> int:
@@ -31,7 +31,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
         return rows
     size = _size(rows._jdf.queryExecution().analyzed().collectLeaves().head())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_WORK_TASK_BYTES)
-    if size >= cores * _SMALLEST_SCAN_TASK_BYTES or tasks <= max(len(rows.inputFiles()), 1):
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size >= cores * _EVEN_SCAN_BYTES or tasks <= max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)

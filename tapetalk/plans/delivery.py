@@ -71,21 +71,33 @@ def _both_sentiment_stores(spark: SparkSession, stores: SentimentStores) -> Data
 
 
 def publish_monthly_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish one month's quotes of the tracked stocks, and decode what was sent."""
+    """Publish one month's quotes of the tracked stocks, and decode what was sent.
+
+    A quote is a day's last usable close with its change against the close before it. Each month starts
+    afresh with a change of 0, so that any month can be published on its own.
+    """
     work = Workspace(spark, folder, "quote-producer")
     sent = producers.publish_quotes(work.tables.bars, work.tables.watchlist, *QUOTE_MONTH, work.topic())
     return decode_quotes(sent, number_type="double").select(*QUOTE_KEY, *QUOTE_NUMBERS)
 
 
 def publish_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the daily sentiment of a forum's recent posts, and decode what was sent."""
+    """Publish the daily sentiment of a forum's recent posts, and decode what was sent.
+
+    The mean weighs a comment once for every time that it names the stock, while the count takes it
+    once. Messages are keyed by stock, which keeps each stock's records in order.
+    """
     work = Workspace(spark, folder, "sentiment-producer")
     sent = producers.publish_sentiment(work.tables.posts, *talk_inputs(work.tables), RECENT_POSTS, work.topic())
     return decode_sentiment(sent).select(*_SENTIMENT_RECORD)
 
 
 def backfill_sentiment_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish sixteen weekly runs as they would have come out then, and decode what was sent."""
+    """Publish sixteen weekly runs as they would have come out then, and decode what was sent.
+
+    A run sees only what had been fetched by its time. A stock and day thus recurs with changing values,
+    which is what a backtest needs if it is not to know the future.
+    """
     work = Workspace(spark, folder, "sentiment-backfill")
     sent = producers.publish_past_sentiment_runs(
         work.tables.posts, *talk_inputs(work.tables), RECENT_POSTS.forum, FRIDAY_RUNS, work.topic()
@@ -94,25 +106,39 @@ def backfill_sentiment_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quotes_to_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the quote topic into a dataset partitioned by month, and read that back."""
+    """Stream the quote topic into a dataset partitioned by month, and read that back.
+
+    The dataset is the full record of the topic: one row per message, broken ones included. A quote
+    lands in the month of its own date, however late it was sent.
+    """
     stores = _consume_quotes(Workspace(spark, folder, "quote-lake"), lake=True)
     return layouts.read_quote_lake(spark, stores.lake).toDF(*QUOTE_COLUMNS, "part_year", "part_month")
 
 
 def quotes_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the valid quotes into a relational table, and read that back."""
+    """Stream the valid quotes into a relational table, and read that back.
+
+    Each batch is one transaction. Quotes that break the table's constraints go to a rejects folder
+    beforehand, so that they never cost their batch its valid ones.
+    """
     stores = _consume_quotes(Workspace(spark, folder, "quote-table"), table=True)
     return stores.table.read(spark).withColumnRenamed("date", "quote_date")
 
 
 def quote_lake_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns, types, size and missing values of the streamed quote dataset."""
+    """The columns, types, size and missing values of the streamed quote dataset.
+
+    All of it is taken from the stored files, as a check that the consumer wrote what it should.
+    """
     stores = _consume_quotes(Workspace(spark, folder, "quote-lake"), lake=True)
     return quality.profile(layouts.inspect_quote_lake(spark, stores.lake))
 
 
 def quote_lake_month_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five rows of one month of the streamed quote dataset."""
+    """The first five rows of one month of the streamed quote dataset.
+
+    Rows are ordered by date, ticker and numbers. Only that month's files are opened.
+    """
     stores = _consume_quotes(Workspace(spark, folder, "quote-lake"), lake=True)
     month = layouts.of_month(layouts.read_quote_lake(spark, stores.lake), *QUOTE_MONTH)
     rows = layouts.with_plain_names(month).select(*QUOTE_COLUMNS)
@@ -120,19 +146,31 @@ def quote_lake_month_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the streamed quote dataset, and count each month's rows and files before and after."""
+    """Compact the streamed quote dataset, and count each month's rows and files before and after.
+
+    Every micro-batch leaves small files, and every retry a repeated row. The copy has neither. Undated
+    rows are reported under the month ``unknown``.
+    """
     work = Workspace(spark, folder, "quote-compaction")
     return compact_quote_lake(spark, _consume_quotes(work, lake=True).lake, work.path("compacted"))
 
 
 def quote_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill both quote stores, and list the records on which they disagree."""
+    """Fill both quote stores, and list the records on which they disagree.
+
+    With both intact, only the quotes that the table refuses appear. Anything else means that one store
+    has lost or repeated a row.
+    """
     stores = _consume_quotes(Workspace(spark, folder, "quote-stores"), lake=True, table=True)
     return reconcile_quote_stores(spark, stores.lake, stores.table)
 
 
 def sentiment_to_table_and_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the sentiment topic into a relational table and a dataset, and read both back."""
+    """Stream the sentiment topic into a relational table and a dataset, and read both back.
+
+    Each store has its own checkpoint, so either can fall behind and catch up. Both end up with one row
+    per message, and the table gives each a ``row_id``.
+    """
     work = Workspace(spark, folder, "sentiment-stores")
     stores = _sentiment_stores(work)
     for _ in work.replay(work.tables.sentiment_messages, "sent_at"):
@@ -141,7 +179,11 @@ def sentiment_to_table_and_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_from_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscribe at the sentiment topic's end, and store all that is sent from then on."""
+    """Subscribe at the sentiment topic's end, and store all that is sent from then on.
+
+    The offsets at which the subscription began are saved. A restart uses them again, and so misses
+    nothing that was sent while the consumer was down.
+    """
     work = Workspace(spark, folder, "sentiment-subscription")
     stores = SentimentStores(work.path("checkpoints"), work.path("lake"), with_positions=True)
     for _ in work.replay(work.tables.sentiment_messages, "sent_at", [SUBSCRIBED_ON, RESTARTED_ON]):
@@ -150,7 +192,10 @@ def sentiment_from_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bars_to_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """Take two months of bars through messages to all quote stores, and read those back."""
+    """Take two months of bars through messages to all quote stores, and read those back.
+
+    Every quote appears once in the ``lake``, and once more in either the ``table`` or its ``rejects``.
+    """
     work = Workspace(spark, folder, "price-chain")
     stores = _quote_stores(work, lake=True, table=True)
     run_price_chain(work.tables.bars, work.tables.watchlist, CHAIN_MONTHS, work.topic(), stores)
@@ -165,7 +210,10 @@ def bars_to_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threads_to_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """Take nested reply trees through messages to both sentiment stores, and read those back."""
+    """Take nested reply trees through messages to both sentiment stores, and read those back.
+
+    Every node of a recent post's latest tree counts as a comment. The two stores agree.
+    """
     work = Workspace(spark, folder, "sentiment-chain")
     tables, stores = work.tables, _sentiment_stores(work)
     run_sentiment_chain(

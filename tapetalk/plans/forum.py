@@ -24,13 +24,19 @@ def talk_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def thread_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post's latest reply tree as one row per comment."""
+    """Each post's latest reply tree as one row per comment.
+
+    A failed fetch hides no earlier one. Stubs are dropped, but the replies below them are kept.
+    """
     nodes = flatten_threads(Tables(spark, folder).threads)
     return nodes.select("post_id", "comment_id", "parent_id", "depth", "created_utc", "body")
 
 
 def comment_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Which tracked stocks each comment names, and how often by ticker and by company."""
+    """Which tracked stocks each comment names, and how often by ticker and by company.
+
+    Tickers match in their exact case and names in any, both as whole words only.
+    """
     tables = Tables(spark, folder)
     return find_mentions(real_comments(tables.comments), tables.watchlist, "comment_date").select(
         "comment_id", "stock", "comment_date", "symbol_count", "name_count", "mention_count"
@@ -38,7 +44,10 @@ def comment_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every comment's sentiment from -1 to 1, and how many lexicon words it holds."""
+    """Every comment's sentiment from -1 to 1, and how many lexicon words it holds.
+
+    Capitals, degree words, negation, a contrasting "but" and punctuation all modify the words.
+    """
     tables = Tables(spark, folder)
     texts = texts_of(real_comments(tables.comments))
     scored = scoring.with_score(scoring.score_comments(texts, tables.lexicon))
@@ -46,31 +55,47 @@ def comment_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_scores_full_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Every comment's sentiment under the complete published rules, emoji and idioms included."""
+    """Every comment's sentiment under the complete published rules, emoji and idioms included.
+
+    ``positive``, ``neutral`` and ``negative`` are the shares of the text that lean each way.
+    """
     tables = Tables(spark, folder)
     scored = score_comments_fully(texts_of(real_comments(tables.comments)), tables.lexicon)
     return scoring.with_score(scored).select("comment_id", "score", "positive", "neutral", "negative")
 
 
 def daily_sentiment_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sentiment of every tracked stock over all forums and all time."""
+    """Daily sentiment of every tracked stock over all forums and all time.
+
+    The producer sees thirty days of one forum. This is the same measure over everything landed.
+    """
     return sentiment.daily_sentiment(*talk_inputs(Tables(spark, folder)))
 
 
 def score_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """How the lexicon scores line up with readers' judgements."""
+    """How the lexicon scores line up with readers' judgements.
+
+    A score of 0.05 or more counts as bullish, and one of -0.05 or less as bearish. The table shows how
+    far the daily series can be trusted.
+    """
     tables = Tables(spark, folder)
     return sentiment.label_agreement(tables.comments, tables.labels, tables.lexicon)
 
 
 def crawl_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fetch day's repeated, placeholder, textless, dangling and late comments."""
+    """Each fetch day's repeated, placeholder, textless, dangling and late comments.
+
+    A comment dangles if its post or its parent never landed. A jump in any count points to the crawler.
+    """
     tables = Tables(spark, folder)
     return quality.crawl_quality(tables.comments, tables.posts)
 
 
 def comment_edit_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the comments, merge their edits and removals into the store, and read it back."""
+    """Store the comments, merge their edits and removals into the store, and read it back.
+
+    Only a comment's latest change counts, so an edit after a removal restores it.
+    """
     work = Workspace(spark, folder, "comment-store")
     store = CommentStore(spark, work.path("comments"))
     store.add(work.tables.comments)
@@ -79,7 +104,10 @@ def comment_edit_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build daily sentiment from a first load of comments and edits, and refresh it twice."""
+    """Build daily sentiment from a first load of comments and edits, and refresh it twice.
+
+    A refresh scores only its own texts. The result equals a rebuild from the current comments.
+    """
     work = Workspace(spark, folder, "sentiment-refresh")
     tables = work.tables
     history = SentimentHistory(spark, work.path("sentiment"), tables.watchlist, tables.lexicon)
@@ -90,81 +118,128 @@ def sentiment_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame
 
 
 def top_mentioned_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten most discussed stocks."""
+    """Each day's ten most discussed stocks.
+
+    ``talk_share`` is a stock's part of that day's comment counts over all stocks.
+    """
     tables = Tables(spark, folder)
     return talk.most_discussed(talk.daily_counts(tables.comments, tables.watchlist))
 
 
 def mention_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a stock is discussed far more than in the two weeks before."""
+    """The days on which a stock is discussed far more than in the two weeks before.
+
+    A spike is at least five comments and at least three times the daily mean of those weeks.
+    """
     tables = Tables(spark, folder)
     return talk.spikes(talk.daily_counts(tables.comments, tables.watchlist))
 
 
 def rolling_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stock's sentiment over seven days, next to that of the week before."""
+    """Each stock's sentiment over seven days, next to that of the week before.
+
+    A single day often has too few comments to mean much. The week's mentions are pooled, so a quiet day
+    weighs less than a busy one.
+    """
     return sentiment.rolling_sentiment(sentiment.daily_totals(*talk_inputs(Tables(spark, folder))))
 
 
 def sentiment_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Sentiment and volume by every combination of forum, stock and month."""
+    """Sentiment and volume by every combination of forum, stock and month.
+
+    A total holds ``ALL``, and ``total_level`` adds 4 for the forum, 2 for the stock and 1 for the
+    month.
+    """
     tables = Tables(spark, folder)
     return sentiment.sentiment_cube(sentiment.dated_mentions(*talk_inputs(tables), "post_id"), tables.posts)
 
 
 def sentiment_weightings(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sentiment under four weightings, to show when a few loud voices set it."""
+    """Daily sentiment under four weightings, to show when a few loud voices set it.
+
+    Each mention, each comment, each vote or each author counts once.
+    """
     mentions = sentiment.dated_mentions(*talk_inputs(Tables(spark, folder)), "author_id", "upvotes")
     return sentiment.compare_weightings(mentions)
 
 
 def sentiment_driver_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The five lexicon words on each side that weigh most in the talk about each stock."""
+    """The five lexicon words on each side that weigh most in the talk about each stock.
+
+    A word weighs its number of uses times its valence. They explain a score, and expose words that the
+    lexicon misreads.
+    """
     return sentiment.weightiest_words(*talk_inputs(Tables(spark, folder)))
 
 
 def post_discussion_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post's discussion: size, participants, mood and most named stock."""
+    """Each post's discussion: size, participants, mood and most named stock.
+
+    Forum and votes are those of the post's latest listing. Posts without comments are included.
+    """
     tables = Tables(spark, folder)
     return sentiment.post_summaries(tables.posts, *talk_inputs(tables))
 
 
 def stock_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """The stocks that comments name together, and how strongly."""
+    """The stocks that comments name together, and how strongly.
+
+    A ``lift`` above 1 means that two stocks meet more often than their popularity would explain.
+    """
     tables = Tables(spark, folder)
     return talk.co_mentions(tables.comments, tables.watchlist)
 
 
 def untracked_cashtags(spark: SparkSession, folder: str) -> DataFrame:
-    """Symbols that commenters write with a dollar sign but the watchlist lacks."""
+    """Symbols that commenters write with a dollar sign but the watchlist lacks.
+
+    They are candidates for the watchlist. Counting posts and authors tells wide interest from one
+    person's promotion.
+    """
     tables = Tables(spark, folder)
     return talk.untracked_cashtags(tables.comments, tables.watchlist)
 
 
 def lexicon_expansion(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the lexicon lacks, with how bullish or bearish labelled comments use them."""
+    """Words that the lexicon lacks, with how bullish or bearish labelled comments use them.
+
+    Forum slang changes faster than a word list. A positive ``leaning`` is bullish.
+    """
     tables = Tables(spark, folder)
     return talk.leaning_terms(tables.comments, tables.labels, tables.lexicon)
 
 
 def reply_tree_depths(spark: SparkSession, folder: str) -> DataFrame:
-    """Each comment's top-level ancestor and depth."""
+    """Each comment's top-level ancestor and depth.
+
+    It rebuilds threads from a flat crawl. A tree ``is_orphaned`` if its top replies to a comment that
+    never landed.
+    """
     return replies.tree_positions(Tables(spark, folder).comments)
 
 
 def reply_subtree_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each answered comment's sentiment next to that of the whole discussion below it."""
+    """Each answered comment's sentiment next to that of the whole discussion below it.
+
+    A wide gap between the two marks a comment that its readers disagree with.
+    """
     tables = Tables(spark, folder)
     return replies.subtree_sentiment(tables.comments, tables.lexicon)
 
 
 def author_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Commenters ranked by the replies that they draw from other influential commenters."""
+    """Commenters ranked by the replies that they draw from other influential commenters.
+
+    ``influence`` is PageRank over who replies to whom, and sums to 1.
+    """
     return replies.author_influence(Tables(spark, folder).comments)
 
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of each stock's daily authors, and merge those by month and overall."""
+    """Store a sketch of each stock's daily authors, and merge those by month and overall.
+
+    Daily counts of people cannot be added up, but sketches can, without reading any comment again.
+    """
     work = Workspace(spark, folder, "author-sketches")
     sketches = talk.author_sketches(work.tables.comments, work.tables.watchlist)
     sketches.write.parquet(work.path("daily"))
@@ -172,13 +247,19 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_sentiment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How widely opinion on each stock is spread."""
+    """How widely opinion on each stock is spread.
+
+    A mean near zero may be indifference or a quarrel. The outer quantiles tell the two apart.
+    """
     tables = Tables(spark, folder)
     mentions = scoring.scored_mentions(real_comments(tables.comments), tables.watchlist, tables.lexicon)
     return sentiment.opinion_quantiles(mentions)
 
 
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's most frequent words that the lexicon does not know."""
+    """Each month's most frequent words that the lexicon does not know.
+
+    Every word with a share of 0.2% is reported, and none below 0.1%. New ones are worth a look.
+    """
     tables = Tables(spark, folder)
     return talk.frequent_terms(tables.comments, tables.lexicon)

@@ -24,7 +24,10 @@ FORECAST_DAYS = (date(2024, 11, 1), date(2024, 11, 15))
 
 
 def comment_stance_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn stances from the earlier labels, save the model, and apply it to all comments."""
+    """Learn stances from the earlier labels, save the model, and apply it to all comments.
+
+    It picks up the slang that the lexicon misses. Later labels are held out under the role ``test``.
+    """
     work = Workspace(spark, folder, "stance-model")
     tables = work.tables
     comments = with_roles(tables.comments, tables.labels, TRAIN_BEFORE)
@@ -33,28 +36,44 @@ def comment_stance_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_day_direction_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each tracked stock is to rise, as learnt from earlier talk and returns."""
+    """How likely each tracked stock is to rise, as learnt from earlier talk and returns.
+
+    Only days after the training period are returned, each with what really happened.
+    """
     return forecast_direction(sentiment_before_trading_day(spark, folder), TRAIN_BEFORE)
 
 
 def ticker_risk_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """All tickers in three segments, from calm to wild."""
+    """All tickers in three segments, from calm to wild.
+
+    The segments come from k-means on volatility and mean move, so they need no fixed thresholds.
+    """
     return risk_segments(daily_returns(spark, folder))
 
 
 def mention_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day forecasts of the talk about each tracked stock, next to what came."""
+    """Next-day forecasts of the talk about each tracked stock, next to what came.
+
+    Each uses earlier days only. A count far above its forecast is news.
+    """
     tables = Tables(spark, folder)
     return forecast_volume(daily_counts(tables.comments, tables.watchlist), tables.watchlist, *FORECAST_DAYS)
 
 
 def discussion_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The three themes that lead the talk about each stock."""
+    """The three themes that lead the talk about each stock.
+
+    A theme is a group of words that gather around the same stocks. It says what the talk is about,
+    where sentiment says only how it leans.
+    """
     tables = Tables(spark, folder)
     return stock_themes(tables.comments, tables.watchlist)
 
 
 def mention_disambiguation(spark: SparkSession, folder: str) -> DataFrame:
-    """The mentions that remain once words used in an everyday sense are dropped."""
+    """The mentions that remain once words used in an everyday sense are dropped.
+
+    A company named after a common word otherwise collects the sentiment of unrelated comments.
+    """
     tables = Tables(spark, folder)
     return drop_false_mentions(judge_mentions(tables.comments, tables.watchlist))

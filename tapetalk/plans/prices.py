@@ -16,104 +16,164 @@ def tracked_bars_of(tables: Tables) -> DataFrame:
 
 
 def daily_closes(spark: SparkSession, folder: str) -> DataFrame:
-    """The last usable close of each ticker and day, with its time and the day's number of bars."""
+    """The last usable close of each ticker and day, with its time and the day's number of bars.
+
+    A close is usable if it is finite. Of two bars with the same time, the one that landed later wins.
+    """
     return bars.daily_close_details(Tables(spark, folder).bars)
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's unrounded change and return against its last positive close."""
+    """Each ticker's unrounded change and return against its last positive close.
+
+    Unlike published quotes, returns carry across months. They are the base of all price statistics.
+    """
     return bars.daily_returns(Tables(spark, folder).bars)
 
 
 def monthly_quotes_keep_nan(spark: SparkSession, folder: str) -> DataFrame:
-    """Quotes of the tracked stocks with missing closes left in as NaN."""
+    """Quotes of the tracked stocks with missing closes left in as NaN.
+
+    A NaN close also spoils the next day's change. This reproduces series that were published without
+    cleaning, for comparing against them.
+    """
     return quotes.monthly_quotes(tracked_bars_of(Tables(spark, folder)), keep_nan=True)
 
 
 def backfill_monthly_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the quotes of every ticker and month, and read them back."""
+    """Store the quotes of every ticker and month, and read them back.
+
+    It fills a history in one pass, where the producer would need a run for each month.
+    """
     work = Workspace(spark, folder, "quote-backfill")
     backfill_quotes(work.tables.bars, work.path("quotes"))
     return read_quote_history(spark, work.path("quotes")).drop(*MONTH_PARTITIONS)
 
 
 def late_bar_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the quotes that punctual bars give, then apply and return what late bars correct."""
+    """Store the quotes that punctual bars give, then apply and return what late bars correct.
+
+    A bar is late if it landed over a day after its time. It may insert a missing quote or update one,
+    and in either case changes the next quote of the month as well.
+    """
     work = Workspace(spark, folder, "quote-restatement")
     backfill_quotes(work.tables.bars.where(~quotes.is_late_bar()), work.path("quotes"))
     return restate_quotes(work.tables.bars, work.path("quotes"))
 
 
 def wide_bars_unpivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Download frames with one column per ticker, as one row per frame and ticker."""
+    """Download frames with one column per ticker, as one row per frame and ticker.
+
+    The column ``close_brk_b`` holds the ticker ``BRK-B``. Cells without a finite close give no row.
+    """
     return bars.unpivot_frames(Tables(spark, folder).wide_bars)
 
 
 def ticker_day_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each tracked ticker has a close on each calendar day."""
+    """Whether each tracked ticker has a close on each calendar day.
+
+    ``status`` tells a failed download (``missing`` or ``unusable``) from a ``closed`` market.
+    """
     tables = Tables(spark, folder)
     return bars.coverage_grid(tables.bars, tables.watchlist)
 
 
 def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of market days that each ticker skips."""
+    """The runs of market days that each ticker skips.
+
+    A change across a gap covers several days, so the closes on either side are given too.
+    """
     return bars.trading_gaps(Tables(spark, folder).bars)
 
 
 def bar_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's repeated, unusable, inconsistent, restated and late bars."""
+    """Each ticker's repeated, unusable, inconsistent, restated and late bars.
+
+    Tracked tickers without any bars appear with zeros, so that a dead feed shows.
+    """
     tables = Tables(spark, folder)
     return quality.bar_quality(tables.bars, tables.watchlist)
 
 
 def weekly_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """Open, high, low, close and volume per ticker and week."""
+    """Open, high, low, close and volume per ticker and week.
+
+    Weeks start on Monday. A restated bar replaces the original, so its volume counts once.
+    """
     return bars.weekly_candles(Tables(spark, folder).bars)
 
 
 def monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ticker's monthly return, volatility and rank."""
+    """Every ticker's monthly return, volatility and rank.
+
+    The return runs from the last close before the month, and rank 1 is the month's best.
+    """
     return price_stats.monthly_performance(daily_returns(spark, folder))
 
 
 def rolling_price_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Moving means, spread and range of each ticker's closes."""
+    """Moving means, spread and range of each ticker's closes.
+
+    Windows hold the last 5 or 20 positive closes. A figure is null until its window is full.
+    """
     return price_stats.rolling_stats(bars.positive_closes(Tables(spark, folder).bars))
 
 
 def top_daily_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers."""
+    """Each day's ten biggest gainers and losers.
+
+    All tickers take part, so the list also points to stocks that are worth tracking.
+    """
     return price_stats.top_movers(daily_returns(spark, folder))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's deepest fall from a peak, and when it recovered."""
+    """Each ticker's deepest fall from a peak, and when it recovered.
+
+    It is the worst loss that a holder could have had. Dates that never came are null.
+    """
     return price_stats.max_drawdown(bars.positive_closes(Tables(spark, folder).bars))
 
 
 def price_macd(spark: SparkSession, folder: str) -> DataFrame:
-    """Exponential averages of each ticker's closes and the trend signal built on them."""
+    """Exponential averages of each ticker's closes and the trend signal built on them.
+
+    ``macd`` is the 12-day average less the 26-day one, and ``signal_line`` its own 9-day average.
+    """
     return price_stats.macd(bars.positive_closes(Tables(spark, folder).bars))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The middle and the tails of each month's daily returns."""
+    """The middle and the tails of each month's daily returns.
+
+    They show how unusual a move was for its month, and are estimated without sorting the returns.
+    """
     return price_stats.return_quantiles(daily_returns(spark, folder))
 
 
 def watchlist_index(spark: SparkSession, folder: str) -> DataFrame:
-    """An equal-weighted daily index of the tracked stocks."""
+    """An equal-weighted daily index of the tracked stocks.
+
+    It starts at 100, and is the yardstick for any single stock. Risers and fallers show its breadth.
+    """
     return price_stats.equal_weight_index(bars.daily_returns(tracked_bars_of(Tables(spark, folder))))
 
 
 def return_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The correlation of daily returns between every two tracked stocks."""
+    """The correlation of daily returns between every two tracked stocks.
+
+    A pair needs twenty days on which both have a return. Missing days are never filled.
+    """
     tables = Tables(spark, folder)
     returns = bars.daily_returns(tracked_bars_of(tables))
     return correlation.return_correlations(returns, tables.watchlist.count())
 
 
 def co_moving_stock_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of tracked stocks that are linked by strongly correlated returns."""
+    """Groups of tracked stocks that are linked by strongly correlated returns.
+
+    A correlation of 0.6 is a link. A group is named after its first ticker, and shows which holdings do
+    not diversify one another.
+    """
     pairs = return_correlation_pairs(spark, folder)
     return correlation.co_moving_groups(pairs, Tables(spark, folder).watchlist)

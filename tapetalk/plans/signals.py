@@ -16,59 +16,89 @@ from tapetalk.sources.tables import Tables
 
 
 def price_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily quote and sentiment of each tracked stock, side by side."""
+    """The daily quote and sentiment of each tracked stock, side by side.
+
+    Weekends have talk but no price, and quiet days the reverse. Both stay, and ``coverage`` says which.
+    """
     tables = Tables(spark, folder)
     quotes = monthly_quotes(tracked_bars_of(tables))
     return signals.side_by_side(quotes, daily_sentiment(*talk_inputs(tables)))
 
 
 def sentiment_before_trading_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Each daily return of a tracked stock with the sentiment of the days leading up to it."""
+    """Each daily return of a tracked stock with the sentiment of the days leading up to it.
+
+    A Monday gets the talk of Friday to Sunday. Nothing from the day itself is used, so the rows are
+    safe to train and test forecasts on.
+    """
     tables = Tables(spark, folder)
     returns = daily_returns(tracked_bars_of(tables))
     return signals.with_prior_talk(returns, daily_totals(*talk_inputs(tables)))
 
 
 def mention_price_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Every mention with the last price from the week before it was written."""
+    """Every mention with the last price from the week before it was written.
+
+    It is the price that the writer could have seen. Mentions without one stay, with nulls.
+    """
     tables = Tables(spark, folder)
     mentions = find_mentions(dated(real_comments(tables.comments)), tables.watchlist, "created_utc")
     return signals.price_at_mention(mentions, tracked_bars_of(tables))
 
 
 def sentiment_return_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each stock's sentiment leads or follows its returns."""
+    """Whether each stock's sentiment leads or follows its returns.
+
+    Sentiment is correlated with the return up to three trading days away. A positive lag is a later
+    return.
+    """
     tables = Tables(spark, folder)
     return signals.lead_lag(daily_returns(tracked_bars_of(tables)), daily_sentiment(*talk_inputs(tables)))
 
 
 def spike_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """How a stock moved over 1, 5 and 10 trading days after each burst of talk."""
+    """How a stock moved over 1, 5 and 10 trading days after each burst of talk.
+
+    Returns run from the last close on or before the day of the burst.
+    """
     spikes = mention_spikes(spark, folder).select("stock", "comment_date", "comment_count")
     closes = positive_closes(tracked_bars_of(Tables(spark, folder)))
     return signals.with_forward_returns(spikes, closes, [1, 5, 10], spread_by="comment_count")
 
 
 def sentiment_bucket_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """The returns that follow positive, neutral, negative and no talk, month by month."""
+    """The returns that follow positive, neutral, negative and no talk, month by month.
+
+    If sentiment is a signal, the buckets differ in the same way every month.
+    """
     return signals.returns_by_mood(sentiment_before_trading_day(spark, folder))
 
 
 def author_track_record(spark: SparkSession, folder: str) -> DataFrame:
-    """How often prices went the way that each commenter leaned."""
+    """How often prices went the way that each commenter leaned.
+
+    A day's leaning comments on a stock are one call, which is judged five trading days later. An author
+    needs three calls to be rated.
+    """
     tables = Tables(spark, folder)
     mentions = dated_mentions(*talk_inputs(tables), "author_id")
     return signals.track_records(mentions, positive_closes(tracked_bars_of(tables)))
 
 
 def big_move_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best-voted comments about a stock on each day that it moved five percent."""
+    """The three best-voted comments about a stock on each day that it moved five percent.
+
+    They usually say what the news was.
+    """
     tables = Tables(spark, folder)
     mentions = dated_mentions(*talk_inputs(tables), "upvotes")
     return signals.comments_on_big_moves(daily_returns(tracked_bars_of(tables)), mentions)
 
 
 def sentiment_return_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """How each stock's return depends on the market and on earlier sentiment."""
+    """How each stock's return depends on the market and on earlier sentiment.
+
+    ``sentiment_beta`` is what talk explains once the market's own move is allowed for.
+    """
     market = signals.market_returns(daily_returns(Tables(spark, folder).bars))
     return signals.regress_returns(sentiment_before_trading_day(spark, folder), market)

@@ -16,19 +16,28 @@ from tapetalk.streaming.upserts import SENTIMENT_VALUES
 
 
 def decode_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields of every quote message, null where it is broken."""
+    """The fields of every quote message, null where it is broken.
+
+    A field of the wrong type is null on its own. Numbers narrow to 32 bits, as the stores hold them.
+    """
     decoded = messages.decode_quotes(Tables(spark, folder).quote_messages)
     return decoded.select(*POSITION, *QUOTE_COLUMNS, "quote_date")
 
 
 def decode_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The key and the fields of every sentiment message, null where it is broken."""
+    """The key and the fields of every sentiment message, null where it is broken.
+
+    Dates and ranges are not checked here, so the result shows what was really sent.
+    """
     decoded = messages.decode_sentiment(Tables(spark, folder).sentiment_messages)
     return decoded.select(*POSITION, messages.as_text("msg_key").alias("key_text"), *SENTIMENT_COLUMNS)
 
 
 def topic_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily volume, size, broken messages and repeats for each partition of both topics."""
+    """Daily volume, size, broken messages and repeats for each partition of both topics.
+
+    It reveals uneven partitions, a producer that sends junk, and storms of retries.
+    """
     tables = Tables(spark, folder)
     quotes = quality.topic_health(tables.quote_messages, messages.decode_quotes, QUOTE_COLUMNS)
     talk = quality.topic_health(tables.sentiment_messages, messages.decode_sentiment, SENTIMENT_COLUMNS)
@@ -38,7 +47,10 @@ def topic_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the quote messages that the relational table cannot take, and list them."""
+    """Quarantine the quote messages that the relational table cannot take, and list them.
+
+    Each has the first reason that applies and its original bytes, so that it can be mended and resent.
+    """
     work = Workspace(spark, folder, "quote-rejects")
     decoded = messages.decode_quotes(work.tables.quote_messages)
     messages.rejected(decoded, messages.quote_table_fault()).write.parquet(work.path("quarantine"))
@@ -46,7 +58,11 @@ def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every published version of each stock's daily sentiment, and read the table back."""
+    """Store every published version of each stock's daily sentiment, and read the table back.
+
+    Later runs revise a day as comments land. ``valid_from`` and ``valid_to`` say what a reader of the
+    topic believed at any moment.
+    """
     work = Workspace(spark, folder, "sentiment-revisions")
     decoded = messages.decode_sentiment(work.tables.sentiment_messages)
     history = version_history(messages.accepted(decoded, messages.sentiment_fault()), DAY_KEY, SENTIMENT_VALUES)

@@ -9,6 +9,8 @@ PRICE_BARS = (
     "low_price double, close_price double, volume bigint, fetched_at timestamp_ntz"
 )
 
+DAILY_CLOSES = "ticker string, trade_date date, close_price double"
+
 POSTS = (
     "post_id bigint, forum string, created_utc double, author_id bigint, title string, "
     "upvotes int, fetched_at timestamp_ntz"

@@ -24,6 +24,10 @@ KAFKA_SCHEME = "kafka://"
 # A send counts once all replicas have it, and is tried five more times if it fails.
 KAFKA_DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.request.timeout.ms": "10000"}
 
+# A long backlog is worked off in batches of this size, so that no transaction grows without limit.
+KAFKA_BATCH = {"maxOffsetsPerTrigger": "50000000"}
+FOLDER_BATCH = {"maxBytesPerTrigger": str(2 * 1024**3)}
+
 _START_MARKS = "start-marks.json"
 _OFFSETS_PER_RUN = 1 << 33
 
@@ -71,6 +75,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            **KAFKA_BATCH,
             **self.options,
         }
 
@@ -128,7 +133,7 @@ class MessageFolder:
         return self._load(spark, spark.read)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream)
+        return self._load(spark, spark.readStream.options(**FOLDER_BATCH))
 
     def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The first call saves each partition's last offset; later calls use those marks again."""

@@ -63,7 +63,11 @@ class MergedView(LiveView):
         """Reduce stored and new rows to one row per key."""
 
     def merge(self, changes: DataFrame, batch: BatchId) -> None:
-        self.table.merge(changes, self.combine, batch)
+        if self.table.has(batch):
+            # A replayed batch is not stored again, but it has to run for the query's state to advance.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self.table.merge(changes, self.combine, batch)
 
     def _merging(self, changes: DataFrame, mode: str = "append") -> DataStreamWriter:
         return for_each_batch(changes, self.merge, self.checkpoint, mode)

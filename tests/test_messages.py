@@ -27,6 +27,7 @@ QUOTE_CASES = {
     b'{"Ticker":"A\xff"}': ("A\ufffd", None, None, None, None),
     b'{"ticker":"A","x":1}': NOTHING,
     b'{"Ticker":"A"} junk': NOTHING,
+    b'{"Ticker":"A"}}': NOTHING,
     b'{"Ticker":"A","Change":': NOTHING,
     b"{'Ticker':'A'}": NOTHING,
     b'[{"Ticker":"A"}]': NOTHING,
