@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapetalk.jobs import consumers, live, producers, quote_upkeep
 from tapetalk.jobs.comment_upkeep import CommentStore, SentimentHistory
 from tapetalk.operators import quality
+from tapetalk.operators.bars import bars_of_frames
+from tapetalk.operators.full_scoring import score_comments_fully
+from tapetalk.operators.scoring import score_comments
 from tapetalk.plans.catalog import all_queries
 from tapetalk.session import build_session
+from tapetalk.sources.lexicon import load_lexicon
 from tapetalk.sources.tables import Tables
 from tapetalk.sources.topics import Topic, open_topic
 from tapetalk.sources.watchlist import load_watchlist
@@ -44,6 +48,15 @@ _VIEW_INPUTS = "; ".join(f"{name}: {' '.join(inputs)}" for name, (_, inputs) in
 _OPTIONS: dict[str, dict] = {
     "tables": {"required": True, "help": "folder of the landed tables"},
     "watchlist": {"help": "JSON file from ticker to company; default: the watchlist table"},
+    "lexicon": {"help": "tab-separated file of words and valences; default: the lexicon table"},
+    "full-rules": {
+        "action": "store_const",
+        "dest": "scorer",
+        "const": score_comments_fully,
+        "default": score_comments,
+        "help": "also score emoji, emoticons, idioms and special negations",
+    },
+    "frames": {"action": "store_true", "help": "read frames with one column per ticker, not single bars"},
     "topic": {"required": True, "help": "kafka://host:port/name, or a message folder"},
     "kafka-option": {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"},
     "month": {"type": _year_and_month, "metavar": "YYYY-MM", "help": "default: all months"},
@@ -72,6 +85,7 @@ _OPTIONS: dict[str, dict] = {
     "output": {"help": "new Parquet folder for the result; default: print its first rows"},
 }
 _STORES = ("checkpoint", "lake", "jdbc-url", "jdbc-class", "table")
+_SCORING = ("watchlist", "lexicon", "full-rules")
 _TOPIC = ("topic", "kafka-option")
 _WINDOW = ("forum", "as-of", "days")
 
@@ -83,6 +97,14 @@ def _watchlist(tables: Tables, args: Arguments) -> DataFrame:
     return watchlist
 
 
+def _word_lists(tables: Tables, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return _watchlist(tables, args), load_lexicon(tables.spark, args.lexicon) if args.lexicon else tables.lexicon
+
+
+def _bars(tables: Tables, args: Arguments) -> DataFrame:
+    return bars_of_frames(tables.wide_bars) if args.frames else tables.bars
+
+
 def _topic(args: Arguments) -> Topic:
     return open_topic(args.topic, dict(args.kafka_option))
 
@@ -118,9 +140,9 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 def publish_quotes(spark: SparkSession, args: Arguments) -> None:
     """Publish the daily quotes of some months."""
     tables = Tables(spark, args.tables)
-    watchlist = _watchlist(tables, args)
+    bars, watchlist = _bars(tables, args), _watchlist(tables, args)
     for year, month in args.months:
-        producers.publish_quotes(tables.bars, watchlist, year, month, _topic(args), args.keep_nan)
+        producers.publish_quotes(bars, watchlist, year, month, _topic(args), args.keep_nan)
 
 
 def publish_sentiment(spark: SparkSession, args: Arguments) -> None:
@@ -128,15 +150,14 @@ def publish_sentiment(spark: SparkSession, args: Arguments) -> None:
     tables = Tables(spark, args.tables)
     publish = producers.publish_thread_sentiment if args.threads else producers.publish_sentiment
     talk = tables.threads if args.threads else tables.comments
-    watchlist = _watchlist(tables, args)
-    publish(tables.posts, talk, watchlist, tables.lexicon, _window(args), _topic(args))
+    publish(tables.posts, talk, *_word_lists(tables, args), _window(args), _topic(args), args.scorer)
 
 
 def backfill_sentiment(spark: SparkSession, args: Arguments) -> None:
     """Publish what past sentiment runs would have sent."""
     tables = Tables(spark, args.tables)
-    inputs = (tables.posts, tables.comments, _watchlist(tables, args), tables.lexicon)
-    producers.publish_past_sentiment_runs(*inputs, args.forum, args.runs, _topic(args), args.days)
+    inputs = (tables.posts, tables.comments, *_word_lists(tables, args))
+    producers.publish_past_sentiment_runs(*inputs, args.forum, args.runs, _topic(args), args.days, args.scorer)
 
 
 def consume_quotes(spark: SparkSession, args: Arguments) -> None:
@@ -153,15 +174,15 @@ def price_chain(spark: SparkSession, args: Arguments) -> None:
     """Publish the quotes of some months and store them."""
     tables = Tables(spark, args.tables)
     consumers.run_price_chain(
-        tables.bars, _watchlist(tables, args), args.months, _topic(args), _quote_stores(args)
+        _bars(tables, args), _watchlist(tables, args), args.months, _topic(args), _quote_stores(args)
     )
 
 
 def sentiment_chain(spark: SparkSession, args: Arguments) -> None:
     """Publish daily sentiment from reply trees and store it."""
     tables = Tables(spark, args.tables)
-    inputs = (tables.posts, tables.threads, _watchlist(tables, args), tables.lexicon)
-    consumers.run_sentiment_chain(*inputs, _window(args), _topic(args), _sentiment_stores(args))
+    inputs = (tables.posts, tables.threads, *_word_lists(tables, args))
+    consumers.run_sentiment_chain(*inputs, _window(args), _topic(args), _sentiment_stores(args), args.scorer)
 
 
 def backfill_quotes(spark: SparkSession, args: Arguments) -> None:
@@ -224,13 +245,13 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
-    publish_quotes: ("tables", "watchlist", "months", "keep-nan", *_TOPIC),
-    publish_sentiment: ("tables", "watchlist", *_WINDOW, "threads", *_TOPIC),
-    backfill_sentiment: ("tables", "watchlist", "forum", "runs", "days", *_TOPIC),
+    publish_quotes: ("tables", "frames", "watchlist", "months", "keep-nan", *_TOPIC),
+    publish_sentiment: ("tables", *_SCORING, *_WINDOW, "threads", *_TOPIC),
+    backfill_sentiment: ("tables", *_SCORING, "forum", "runs", "days", *_TOPIC),
     consume_quotes: (*_TOPIC, *_STORES, "rejects", "from-end", "follow"),
     consume_sentiment: (*_TOPIC, *_STORES, "from-end", "follow"),
-    price_chain: ("tables", "watchlist", "months", *_TOPIC, *_STORES, "rejects"),
-    sentiment_chain: ("tables", "watchlist", *_WINDOW, *_TOPIC, *_STORES),
+    price_chain: ("tables", "frames", "watchlist", "months", *_TOPIC, *_STORES, "rejects"),
+    sentiment_chain: ("tables", *_SCORING, *_WINDOW, *_TOPIC, *_STORES),
     backfill_quotes: ("tables", "dataset", "month"),
     restate_quotes: ("tables", "dataset", "output"),
     compact_quotes: ("dataset", "target", "output"),
@@ -258,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tapetalk").setLevel(logging.INFO)
     if args.run is None:
         for name, function in all_queries().items():
             print(name, textwrap.indent(inspect.getdoc(function), "    "), "", sep="\n")

@@ -10,9 +10,9 @@ def parse_object(text: Column, data_type: str) -> Column:
     """Parse one JSON object into a struct or map type; null if the text is anything else.
 
     A field of the wrong type is null and leaves the others intact. ``from_json`` alone would
-    accept single quotes and ignore whatever follows the object, so the text is parsed as the
-    member of an outer object, where such leftovers are a syntax error.
+    accept single quotes and ignore whatever follows the object, so the text is parsed inside an
+    outer document, where such leftovers are a syntax error.
     """
-    outer = F.concat(F.lit('{"member":'), text, F.lit('\n,"is_whole":true}'))
-    parsed = F.from_json(outer, f"member {data_type}, is_whole boolean", {"allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(parsed), lambda found: found["is_whole"]), 0)["member"]
+    document = F.concat(F.lit('{"outer":[{"inner":'), text, F.lit("\n}]}"))
+    parsed = F.from_json(document, f"outer array<struct<inner {data_type}>>", {"allowSingleQuotes": "false"})
+    return F.get(parsed["outer"], 0)["inner"]

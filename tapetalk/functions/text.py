@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import as_column
 
+# Java tests a list of single ASCII characters far faster than a range or a Unicode property, so the
+# patterns below try this common case first.
+_PLAIN = f"[{ascii_letters}{digits}]"
+_LETTER = rf"[[{ascii_letters}]\p{{L}}]"
+
 # Java's \b differs from a Unicode word boundary next to combining marks and superscripts, so the
 # boundary is spelt out. The count {1,2} lets the look-behind span a surrogate pair.
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD_CHARACTER = rf"[{_PLAIN}\p{{L}}\p{{N}}_]"
 NO_WORD_BEFORE = rf"(?<!{WORD_CHARACTER}{{1,2}})"
 NO_WORD_AFTER = rf"(?!{WORD_CHARACTER})"
 
-# Java tests a list of single ASCII characters far faster than a range or a Unicode property, so the
-# patterns below try this common case first.
-_PLAIN = f"[{ascii_letters}{digits}]"
-
 TOKEN_EDGE = rf"[{_PLAIN}[^\p{{IsWhite_Space}}\p{{Punct}}]]"
 NO_SPACE = rf"[{_PLAIN}\P{{IsWhite_Space}}]"
 
@@ -39,9 +40,9 @@ def lower_tokens(text: Column | str) -> Column:
     return tokens(F.lower(text))
 
 
-def words(text: Column | str) -> Column:
-    """The runs of letters, numbers and underscores."""
-    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+def words(text: Column | str, min_letters: int = 3) -> Column:
+    """The distinct runs of letters, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}{{{min_letters},}}"), 0))
 
 
 def cashtags(text: Column | str) -> Column:

@@ -1,29 +1,37 @@
 """Telling whether a matched word means the stock or something everyday, without any labels.
 
-Cashtags such as ``$VLMQ`` surely mean a stock, so the words around them show what a stock's
+Cashtags such as ``$AAPL`` surely mean a stock, so the words around them show what a stock's
 surroundings look like, against the background of all text. Each spelling of a ticker or name then
-gets the share of stock senses that best explains the surroundings of all its uses. A name that is
-never an everyday word ends up near 1 and survives odd contexts; "apple" does not.
+gets the share of stock senses that best explains the surroundings of all its uses. A spelling with
+a high share is trusted everywhere. For the others, such as "apple", every use is judged on its own.
 
 Cashtags and names of several words are taken at face value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import NO_WORD_BEFORE, WORD_CHARACTER, fold_case
+from tapetalk.functions.text import NO_WORD_AFTER, NO_WORD_BEFORE, WORD_CHARACTER
 from tapetalk.operators.comments import real_comments, texts_of
 from tapetalk.operators.joins import join_dictionary, join_lookup
 from tapetalk.operators.mentions import MATCH_COLUMNS, per_stock, with_matches
-from tapetalk.stores.scratch import stored
+from tapetalk.stores.scratch import checkpointed, stored, stored_with_totals
 
-# A word with any leading dollar sign and inner hyphens or dots, or the end of a sentence.
-_PIECE = rf"(?:{NO_WORD_BEFORE}\$)?{WORD_CHARACTER}++(?:[-.]{WORD_CHARACTER}++)*+|[.!?\n]"
-_BREAK = "."
+# A word with any leading dollar sign and inner hyphens or dots, but without a possessive ending.
+# The end of a sentence is an empty piece.
+_WORD = rf"(?:(?=\$){NO_WORD_BEFORE}\$)?{WORD_CHARACTER}+(?:[-.]{WORD_CHARACTER}+)*+"
+_PIECE = rf"({_WORD})(?:['’][sS]{NO_WORD_AFTER})?|[.!?\n]"
+_BREAK = ""
+
+# The places around a word that make up its context. Each is a slot, numbered from 0.
 _OFFSETS = (-2, -1, 1, 2)
-_SHARES = (0.02, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.97, 0.9999)
+
+_SHARES = (0.02, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
+
+# Even a name with no other meaning has some unusual contexts, so a share need not be 1 to be trusted.
+_TRUSTED_SHARE = 0.8
 
 # Each spelling starts with this many imaginary uses that do mean the stock.
 _BENEFIT_OF_DOUBT = 10
@@ -34,20 +42,23 @@ def judge_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     ``lowest_probability`` is that of the most doubtful match meaning the stock.
     """
-    matched = stored(with_matches(texts_of(real_comments(comments)), watchlist).distinct())
-    pieces = _in_context(matched)
-    uses = stored(_uses_of_stock_words(pieces, watchlist))
-    evidence = stored(_evidence(uses.where(~F.col("is_cashtag")), _context_weights(uses, pieces)))
+    matched = with_matches(texts_of(real_comments(comments)), watchlist).distinct()
+    matched = checkpointed(matched.withColumn("pieces", F.regexp_extract_all("body", F.lit(_PIECE), 1)).drop("body"))
+    words = _in_context(matched)
+    uses, seen = stored_with_totals(_uses_of_stock_words(words, watchlist), cashtags=F.count_if("is_cashtag"))
+    weights = _context_weights(uses.where("is_cashtag"), seen["cashtags"], words)
+    evidence = stored(_evidence(uses.where(~F.col("is_cashtag")), weights))
 
     share = F.col("share")
+    ambiguous = stored(_stock_shares(evidence).where(share < _TRUSTED_SHARE))
     probability = share / (share + (1 - share) * F.exp(-F.col("evidence")))
     verdicts = (
-        join_lookup(evidence, stored(_stock_shares(evidence)), ["spelling"], spread_by="comment_id")
+        join_lookup(evidence, ambiguous, ["spelling"], spread_by="comment_id")
         .groupBy("comment_id", "stock")
         .agg(F.count_if(probability < 0.5).alias("false"), F.min(probability).alias("lowest"))
     )
     return (
-        per_stock(matched.drop("body"))
+        per_stock(matched.drop("pieces"))
         .join(verdicts, ["comment_id", "stock"], "left")
         .select(
             "comment_id",
@@ -67,74 +78,63 @@ def drop_false_mentions(judged: DataFrame) -> DataFrame:
 
 def _in_context(matched: DataFrame) -> DataFrame:
     """One row per word of each comment, with its neighbours in ``context``."""
-    place = F.col("place")
-
-    def normal(piece: Column) -> Column:
-        is_break = piece.isNull() | piece.isin("!", "?", "\n")
-        return F.when(is_break, _BREAK).otherwise(F.lower(piece))
-
-    neighbours = (normal(F.get("pieces", place + offset)) for offset in _OFFSETS)
-    return (
-        matched.withColumn("pieces", F.regexp_extract_all("body", F.lit(_PIECE), 0))
-        .select("*", F.posexplode("pieces").alias("place", "spelling"))
-        .select(
-            "comment_id",
-            *MATCH_COLUMNS,
-            "place",
-            "spelling",
-            normal(F.col("spelling")).alias("word"),
-            F.array(*neighbours).alias("context"),
-        )
+    neighbours = [F.coalesce(F.get("pieces", F.col("place") + offset), F.lit(_BREAK)) for offset in _OFFSETS]
+    pieces = matched.select("*", F.posexplode("pieces").alias("place", "spelling"))
+    return pieces.where(F.col("spelling") != _BREAK).select(
+        "comment_id",
+        *MATCH_COLUMNS,
+        "place",
+        "spelling",
+        F.lower("spelling").alias("word"),
+        F.array(*map(F.lower, neighbours)).alias("context"),
+        *((neighbour == _BREAK).alias(f"break_{slot}") for slot, neighbour in enumerate(neighbours)),
     )
 
 
-def _uses_of_stock_words(pieces: DataFrame, watchlist: DataFrame) -> DataFrame:
+def _uses_of_stock_words(words: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The words that are a cashtag, a ticker or a one-word name of a stock that was matched."""
-    ticker, spelling = F.col("ticker"), F.col("spelling")
-    forms = F.array(
-        F.struct(F.concat(F.lit("$"), fold_case(ticker)).alias("form"), F.lit("cashtag").alias("kind")),
-        F.struct(fold_case(ticker).alias("form"), F.lit("symbol").alias("kind")),
-        F.struct(fold_case("company").alias("form"), F.lit("name").alias("kind")),
-    )
-    stock_words = watchlist.select(ticker, F.inline(forms))
-    kind = F.col("kind")
-    is_match = F.when(kind == "name", F.array_contains("by_name", ticker)).otherwise(
-        F.array_contains("by_symbol", ticker) & F.endswith(spelling, ticker)
+    forms = "stack(3, 'cashtag', lower('$' || ticker), 'symbol', lower(ticker), 'name', lower(company))"
+    stock_words = watchlist.selectExpr("ticker AS stock", f"{forms} AS (kind, word)")
+    stock, kind = F.col("stock"), F.col("kind")
+    is_match = F.when(kind == "name", F.array_contains("by_name", stock)).otherwise(
+        F.array_contains("by_symbol", stock) & F.endswith("spelling", stock)
     )
     return (
-        join_dictionary(pieces.withColumn("form", fold_case(spelling)), stock_words, "form")
+        join_dictionary(words, stock_words, "word")
         .where(is_match)
-        .select(
-            "comment_id",
-            ticker.alias("stock"),
-            "place",
-            "kind",
-            "spelling",
-            "context",
-            (kind == "cashtag").alias("is_cashtag"),
-        )
+        .select("comment_id", "stock", "place", "kind", "spelling", "context", (kind == "cashtag").alias("is_cashtag"))
     )
 
 
-def _context_weights(uses: DataFrame, pieces: DataFrame) -> DataFrame:
+def _context_weights(cashtags: DataFrame, cashtag_count: int, words: DataFrame) -> DataFrame:
     """The log of how much more often each word stands in each slot by a cashtag than by any word."""
-
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        slots = rows.select(F.posexplode("context").alias("slot", "neighbour"))
-        return slots.groupBy("slot", "neighbour").agg(F.count("*").alias(name))
-
-    cashtags = uses.where("is_cashtag")
-    background = stored(tally(pieces.where(F.col("word") != _BREAK), "anywhere"))
-    all_words = background.where(F.col("slot") == 0).agg(F.sum("anywhere")).scalar()
-    expected = F.col("anywhere") * cashtags.agg(F.count("*")).scalar() / all_words
-    observed = F.coalesce("by_cashtag", F.lit(0))
+    slots = cashtags.select(F.posexplode("context").alias("slot", "neighbour"))
+    observed, expected = F.coalesce("count", F.lit(0)), F.col("rate") * cashtag_count
     return stored(
-        background.join(tally(cashtags, "by_cashtag"), ["slot", "neighbour"], "left")
+        _background(words)
+        .join(slots.groupBy("slot", "neighbour").count(), ["slot", "neighbour"], "left")
         .select("slot", "neighbour", F.log((observed + 1) / (expected + 1)).alias("weight"))
         .where(F.abs("weight") > 0.1)
     )
 
 
+def _background(words: DataFrame) -> DataFrame:
+    """The ``rate`` at which each ``neighbour`` stands in each ``slot`` by any word.
+
+    A word is someone's neighbour unless it faces a break on the opposite side. So it is enough to
+    count each word with the breaks around it, rather than every pair of neighbours.
+    """
+    breaks = F.array(*(F.count_if(f"break_{slot}") for slot in range(len(_OFFSETS))))
+    counted = words.groupBy("word").agg(F.count("*").alias("uses"), breaks.alias("breaks"))
+    counted, seen = stored_with_totals(counted, words=F.sum("uses"))
+    facing = counted.select("*", F.posexplode(F.reverse("breaks")).alias("slot", "facing_break"))
+    of_words = facing.select("slot", "word", (F.col("uses") - F.col("facing_break")).alias("times"))
+    by_slot = counted.select(F.posexplode("breaks").alias("slot", "times")).groupBy("slot")
+    return of_words.union(by_slot.agg(F.lit(_BREAK), F.sum("times"))).select(
+        "slot", F.col("word").alias("neighbour"), (F.col("times") / (seen["words"] or 1)).alias("rate")
+    )
+
+
 def _evidence(uses: DataFrame, weights: DataFrame) -> DataFrame:
     """Each use with the summed weight of its neighbours, to a tenth."""
     key = ["comment_id", "stock", "place", "kind", "spelling"]

@@ -114,17 +114,18 @@ class StanceModel:
             unknown = ["string(NULL) AS predicted_stance", "double(NULL) AS confidence"]
             return comments.selectExpr("comment_id", *keep, *unknown).distinct()
 
-        sums = [F.sum(F.col("weights")[stance]).alias(f"_sum{i}") for i, stance in enumerate(stances)]
-        totals = [F.col(f"_sum{i}") for i in range(len(stances))]
+        names = {stance: f"_evidence{number}" for number, stance in enumerate(stances)}
+        weights = self.weights.select("term", *(F.col("weights")[s].alias(name) for s, name in names.items()))
+        totals = list(map(F.col, names.values()))
         best = F.array_max(
             F.array(*(F.struct(t.alias("sum"), F.lit(s).alias("stance")) for t, s in zip(totals, stances)))
         )
         odds = reduce(add, (F.exp((total - F.col("_best.sum")) / _WEIGHT_UNITS) for total in totals))
         terms = _terms(comments, lexicon, *keep)
         return (
-            join_lookup(terms, self.weights, ["term"], "left", spread_by="comment_id")
+            join_lookup(terms, weights, ["term"], "left", spread_by="comment_id")
             .groupBy("comment_id", *keep)
-            .agg(*sums)
+            .agg(*(F.sum(name).alias(name) for name in names.values()))
             .withColumn("_best", best)
             .select(
                 "comment_id",

@@ -19,7 +19,7 @@ from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
 from tapetalk.session import shuffle_partitions
-from tapetalk.stores.scratch import checkpointed
+from tapetalk.stores.scratch import checkpointed, stored
 
 _RESULT = "stock string, topic_rank int, topic int, topic_share double, top_words string"
 
@@ -33,7 +33,7 @@ def stock_themes(
     seed: int = 1,
 ) -> DataFrame:
     """Each stock's leading topics, with their share of its themed words and their own top words."""
-    counts = checkpointed(_word_counts(comments, watchlist))
+    counts = stored(_word_counts(comments, watchlist))
     terms = [row.term for row in _telling_words(counts).limit(vocabulary).collect()]
     if not terms:
         return comments.sparkSession.createDataFrame([], _RESULT).limit(0)
@@ -69,17 +69,16 @@ def stock_themes(
 def _word_counts(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     """How many comments use each word, per stock and month. A comment is shared among its stocks."""
     matched = with_matches(texts_of(real_comments(comments), "comment_date"), watchlist)
-    own_words = F.explode(words(F.lower(F.concat_ws(" ", "ticker", "company"))))
+    own_words = F.explode(words(F.concat_ws(" ", "ticker", "company")))
     terms = (
-        matched.select("comment_id", "comment_date", named_stocks().alias("stocks"), "body")
+        matched.select("comment_id", month_of("comment_date").alias("month"), named_stocks().alias("stocks"), "body")
         .distinct()
-        .withColumn("term", F.explode(F.array_distinct(words(F.lower("body")))))
-        .where(F.col("term").rlike(r"^\p{L}{3,}$"))
+        .withColumn("term", F.explode(words("body")))
     )
     return (
         join_dictionary(terms, watchlist.select(own_words.alias("term")), "term", "left_anti")
         .withColumn("stock", F.explode("stocks"))
-        .groupBy("stock", month_of("comment_date").alias("month"), "term")
+        .groupBy("stock", "month", "term")
         .agg(F.sum(1 / F.size("stocks")).alias("uses"))
     )
 
@@ -87,7 +86,7 @@ def _word_counts(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
 def _telling_words(counts: DataFrame, min_stocks: int = 3) -> DataFrame:
     """Words by how far their spread over stocks departs from that of all words, furthest first.
 
-    The measure is the G statistic, less the one unit per stock that chance alone would give.
+    The measure is the G statistic, less three units per stock, which is well above what chance would give.
     """
     by_stock = counts.groupBy("stock", "term").agg(F.sum("uses").alias("uses"))
     stock_sizes = counts.groupBy("stock").agg(F.sum("uses").alias("size"))

@@ -1,9 +1,10 @@
 """Price alerts: a ticker raises one whenever it has moved far enough since its last one.
 
-Each alert moves the anchor for the next, so a ticker's bars have to be walked in order. To keep
-a busy ticker out of a single task, the bars are first cut into ranges of time, and every range
-drops the bars that raise no alert whatever anchor it is entered with. Only the few that remain
-are walked per ticker, as a stream of Arrow batches.
+Each alert moves the anchor for the next, so a ticker's bars have to be walked in order. To keep a
+busy ticker out of a single task, its bars are cut into ranges of time, and each range follows all
+the anchors that it could have been entered with. A calm range finds that few of its bars can be
+alerts. In a lively one the possible anchors soon agree, and its alerts are settled on the spot.
+Either way, few bars are left for the walk along the whole ticker.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import insort
 from collections.abc import Iterator
 from functools import partial
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,27 +23,23 @@ from tapetalk.operators.joins import join_lookup
 from tapetalk.stores.scratch import checkpointed
 
 ANCHORS = "ticker string, ts timestamp_ntz, seq bigint, anchor_price double"
-ALERTS = (
-    "seq bigint, ticker string, ts timestamp_ntz, direction string, anchor_price double, "
-    "close_price double"
-)
+ALERTS = "seq bigint, ticker string, ts timestamp_ntz, direction string, anchor_price double, close_price double"
 
 _BAR_ORDER = ["ticker", "ts", "seq"]
 _BARS = "ticker string, ts timestamp_ntz, seq bigint, close_price double, entry_anchor double"
-_STEPS = f"{_BARS}, anchor_price double, direction string"
+_CANDIDATES = f"{_BARS}, sure_anchor double, ends_range boolean"
+_STEPS = f"{_CANDIDATES}, anchor_price double, direction string"
 
+_ROUNDING_MARGIN = 1 + 1e-9
 
-def advance_anchors(
-    bars: DataFrame, anchors: DataFrame, move: float = 0.05
-) -> tuple[DataFrame, DataFrame]:
+
+def advance_anchors(bars: DataFrame, anchors: DataFrame, move: float = 0.05) -> tuple[DataFrame, DataFrame]:
     """Walk new bars from the given anchors; return the alerts and the anchors that advanced.
 
     An anchor row also records the last bar seen, and bars up to that one are ignored. A ticker
     without an anchor takes its first close, without an alert.
     """
-    known = anchors.select(
-        "ticker", F.struct("ts", "seq").alias("seen"), F.col("anchor_price").alias("entry_anchor")
-    )
+    known = anchors.select("ticker", F.struct("ts", "seq").alias("seen"), F.col("anchor_price").alias("entry_anchor"))
     priced = usable_bars(bars).where(F.col("close_price") > 0).select(*_BAR_ORDER, "close_price")
     fresh = (
         join_lookup(priced, known, ["ticker"], "left", spread_by="seq")
@@ -50,11 +48,13 @@ def advance_anchors(
         .distinct()
     )
     band = {"up": 1 + move, "down": 1 - move}
+    # A settled bar needs nothing from the bars before it, so any task may take it.
+    is_settled = F.col("sure_anchor").isNotNull() & ~F.col("ends_range")
     steps = checkpointed(
         fresh.repartitionByRange(*_BAR_ORDER)
         .sortWithinPartitions(*_BAR_ORDER)
-        .mapInArrow(partial(_possible_alerts, **band), _BARS)
-        .repartition("ticker")
+        .mapInArrow(partial(_candidates, **band), _CANDIDATES)
+        .repartition("ticker", F.when(is_settled, F.col("seq")))
         .sortWithinPartitions(*_BAR_ORDER)
         .mapInArrow(partial(_walk, **band), _STEPS)
     )
@@ -69,33 +69,52 @@ def latest_anchors(anchors: DataFrame) -> DataFrame:
     return anchors.groupBy("ticker").agg(latest).select("ticker", "latest.*")
 
 
-def _possible_alerts(
-    batches: Iterator[pa.RecordBatch], up: float, down: float
-) -> Iterator[pa.RecordBatch]:
-    """Keep the bars of a sorted range that some entry anchor would turn into an alert.
+class _PossibleAnchors:
+    """The anchors that a ticker may have within a range that it entered with an unknown one."""
 
-    The first alert of a range is a new high or low of that range, and each later one leaves the
-    band around an earlier candidate. A ticker's last bar is kept too, to record its progress.
-    """
+    def __init__(self, up: float, down: float):
+        self._up, self._down = up, down
+        self._low, self._high = inf, 0.0
+        self._closes: list[float] = []
+
+    def _entry_may_hold(self) -> bool:
+        return self._high * self._down <= self._low * self._up * _ROUNDING_MARGIN
+
+    def sure(self) -> float | None:
+        """The anchor, if only one is possible."""
+        return self._closes[0] if len(self._closes) == 1 and not self._entry_may_hold() else None
+
+    def advance(self, close: float) -> bool:
+        """Take the next close, and say whether it may be an alert."""
+        # Only a new high or low can be the first to leave the band of the entry anchor.
+        may_alert = not self._low <= close <= self._high and self._entry_may_hold()
+        while self._closes and close >= self._closes[0] * self._up:
+            may_alert = True
+            del self._closes[0]
+        while self._closes and close <= self._closes[-1] * self._down:
+            may_alert = True
+            del self._closes[-1]
+        if may_alert:
+            self._low, self._high = min(self._low, close), max(self._high, close)
+            insort(self._closes, close)
+        return may_alert
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], up: float, down: float) -> Iterator[pa.RecordBatch]:
+    """Keep the sorted bars that may be alerts, and each ticker's last one to record its progress."""
     for batch in batches:
         tickers, closes = batch["ticker"].to_pylist(), batch["close_price"].to_pylist()
-        kept, current = [], None
+        kept, anchors = [], _PossibleAnchors(up, down)
         for row, (ticker, close, following) in enumerate(zip(tickers, closes, [*tickers[1:], None])):
-            if ticker != current:
-                current, low, high, open_anchors = ticker, float("inf"), 0.0, []
-            is_candidate = not low <= close <= high
-            while open_anchors and close >= open_anchors[0] * up:
-                is_candidate = True
-                del open_anchors[0]
-            while open_anchors and close <= open_anchors[-1] * down:
-                is_candidate = True
-                del open_anchors[-1]
-            if is_candidate:
-                low, high = min(low, close), max(high, close)
-                insort(open_anchors, close)
-            if is_candidate or following != ticker:
-                kept.append(row)
-        yield batch.take(pa.array(kept, pa.int64()))
+            sure_anchor, ends_range = anchors.sure(), following != ticker
+            if anchors.advance(close) or ends_range:
+                kept.append((row, sure_anchor, ends_range))
+            if ends_range:
+                anchors = _PossibleAnchors(up, down)
+        if kept:
+            rows, sure_anchors, ends = zip(*kept)
+            candidates = batch.take(pa.array(rows)).append_column("sure_anchor", pa.array(sure_anchors, pa.float64()))
+            yield candidates.append_column("ends_range", pa.array(ends))
 
 
 def _walk(batches: Iterator[pa.RecordBatch], up: float, down: float) -> Iterator[pa.RecordBatch]:
@@ -103,10 +122,11 @@ def _walk(batches: Iterator[pa.RecordBatch], up: float, down: float) -> Iterator
     current = anchor = None
     for batch in batches:
         compared, directions = [], []
-        columns = (batch[name].to_pylist() for name in ("ticker", "close_price", "entry_anchor"))
-        for ticker, close, entry_anchor in zip(*columns):
+        columns = (batch[name].to_pylist() for name in ("ticker", "close_price", "entry_anchor", "sure_anchor"))
+        for ticker, close, entry_anchor, sure_anchor in zip(*columns):
             if ticker != current:
                 current, anchor = ticker, entry_anchor or close
+            anchor = sure_anchor or anchor
             direction = "up" if close >= anchor * up else "down" if close <= anchor * down else None
             compared.append(anchor)
             directions.append(direction)

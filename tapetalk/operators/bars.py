@@ -52,6 +52,11 @@ def unpivot_frames(frames: DataFrame) -> DataFrame:
     return usable_bars(long).select("frame_id", "ticker", "ts", "close_price")
 
 
+def bars_of_frames(frames: DataFrame) -> DataFrame:
+    """Download frames as bars. Of two frames with the same time, the one that landed later counts."""
+    return unpivot_frames(frames).withColumnRenamed("frame_id", "seq")
+
+
 def _last_of_day(value: str) -> Column:
     return F.max_by(value, F.struct("ts", "seq"))
 

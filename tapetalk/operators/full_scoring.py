@@ -57,6 +57,22 @@ IDIOMS = {
 EMOTICONS = {":'(": -2.2, ":(": -1.9, ":)": 2.0, ":-(": -1.5, ":-)": 1.3, ":/": -1.4, ";)": 0.9, "<3": 1.9}
 NEVER_SO_FACTOR = 1.25
 
+# The feelings in the names of common emoji, for lexicons that lack them.
+EMOJI_WORDS = {
+    "angry": -2.3,
+    "confused": -1.3,
+    "crying": -2.1,
+    "disappointed": -2.1,
+    "fearful": -2.2,
+    "frowning": -1.4,
+    "grinning": 1.5,
+    "joy": 2.8,
+    "relieved": 1.6,
+    "smiling": 2.0,
+    "weary": -1.1,
+    "worried": -1.2,
+}
+
 # The Unicode blocks of pictographs, as first and last code point.
 EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1F6FF), (0x1F900, 0x1F9FF), (0x1FA70, 0x1FAFF))
 
@@ -85,7 +101,7 @@ def _vocabulary(lexicon: DataFrame) -> DataFrame:
         *((token, "degree", DEGREE_STEP) for token in INTENSIFIERS),
         *((token, "degree", -DEGREE_STEP) for token in DAMPENERS),
         *((token, "negation", 0.0) for token in NEGATIONS),
-        *((token, "word", valence) for token, valence in EMOTICONS.items()),
+        *((token, "word", valence) for token, valence in (EMOTICONS | EMOJI_WORDS).items()),
     ]
     rows = [dict(zip(("token", "kind", "valence"), entry)) for entry in built_in]
     defaults = F.inline(constant(rows, "array<struct<token string, kind string, valence double>>"))

@@ -65,6 +65,25 @@ def monthly_quotes(bars: DataFrame, keep_nan: bool = False, across_months: bool
     return as_quotes(with_previous_close(closes, across_months))
 
 
+def contradicted_changes(quotes: DataFrame) -> DataFrame:
+    """The quotes whose ``change`` is not what their own and the previous price imply.
+
+    ``quotes`` has one row per ticker and date. A gap of one cent is rounding, and is let pass.
+    """
+    closes = quotes.select(
+        "ticker",
+        F.col("quote_date").alias("trade_date"),
+        round_to_cents(F.col("current_price").cast("double")).alias("close_price"),
+        round_to_cents(F.col("change").cast("double")).alias("stated_change"),
+    )
+    stated, implied = F.col("stated_change"), round_to_cents(F.col("change"))
+    return (
+        with_changes(with_previous_close(closes))
+        .where(round_to_cents(F.abs(stated - implied)) > 0.01)
+        .select("ticker", F.col("trade_date").alias("quote_date"), stated, implied.alias("implied_change"))
+    )
+
+
 def is_late_bar() -> Column:
     return F.col("fetched_at") > F.col("ts") + hours(ON_TIME_HOURS)
 

@@ -23,6 +23,21 @@ def newest(records: DataFrame, keys: Sequence[str], values: Sequence[str], *tota
     return winners.select("*", "_newest.*").drop("_newest")
 
 
+def shrunken_days(sentiment: DataFrame) -> DataFrame:
+    """The stocks and days whose newest record counts fewer comments than an earlier one did."""
+    record = F.struct("average_sentiment", "comment_count")
+    return (
+        sentiment.groupBy("stock", "comment_date")
+        .agg(
+            F.max_by(record, F.struct("comment_count", *SEND_ORDER)).alias("fullest"),
+            F.max_by(record, F.struct(*SEND_ORDER)).alias("newest"),
+        )
+        .where(F.col("newest.comment_count") < F.col("fullest.comment_count"))
+        .select("stock", "comment_date", "fullest.*", "newest.*")
+        .toDF("stock", "comment_date", "fullest_sentiment", "fullest_count", "newest_sentiment", "newest_count")
+    )
+
+
 def version_history(records: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per run of messages that give a key the same values, with the span it was current.
 

@@ -8,6 +8,8 @@ small row per comment is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ LEANING_UNITS = 500
 _NEARLY_ZERO = 1e-9
 _SATURATED = 1e9
 
+# Takes comments and a lexicon, and replaces ``body`` with ``score_units``.
+Scorer = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def lexicon_entries(lexicon: DataFrame, *kinds: str) -> DataFrame:
     """The usable entries of some kinds: ``word``, ``degree`` or ``negation``."""
@@ -73,7 +78,8 @@ def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         "_emphasis": punctuation_emphasis("body"),
         "_has_lower_case": F.rlike("body", F.lit(r"\p{Ll}")),
     }
-    of_hit = {
+    of_token = {
+        "_word": F.lower("_token"),
         "_shouted": F.col("_has_lower_case") & is_all_capitals(F.col("_token")),
         **{f"_before{back}": F.expr(f"lower(get(_tokens, _place - {back}))") for back in DEGREE_WEIGHTS},
     }
@@ -81,26 +87,24 @@ def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         comments.withColumns(of_comment)
         .withColumn("_but", F.when(F.rlike("body", F.lit("[bB][uU][tT]")), first_but("_tokens")))
         .selectExpr("*", "posexplode_outer(_tokens) AS (_place, _token)")
-        .withColumn("_word", F.lower("_token"))
-    )
-    hits = (
-        join_dictionary(all_tokens, words, "_word", "left")
-        .where(F.isnotnull("valence") | opens_comment("_place"))
-        .withColumns(of_hit)
+        .withColumns(of_token)
     )
+    hits = join_dictionary(all_tokens, words, "_word", "left").where(F.isnotnull("valence") | opens_comment("_place"))
     for back in DEGREE_WEIGHTS:
         named = modifiers.toDF(f"_before{back}", f"_degree{back}", f"_negation{back}")
         hits = join_dictionary(hits, named, f"_before{back}", "left")
     return hits
 
 
-def scored_mentions(comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
+def scored_mentions(
+    comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str, scorer: Scorer = score_comments
+) -> DataFrame:
     """One row per comment and stock that it names, with the whole comment's ``score_units``.
 
     Only comments that name a stock are scored. ``keep`` lists further columns to carry along.
     """
     matched = with_matches(texts_of(comments, *keep), watchlist)
-    return per_stock(score_comments(matched, lexicon))
+    return per_stock(scorer(matched, lexicon))
 
 
 def with_score(scored: DataFrame) -> DataFrame:

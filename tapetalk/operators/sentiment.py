@@ -16,12 +16,7 @@ from tapetalk.operators.comments import dated, latest_listings, real_comments, t
 from tapetalk.operators.joins import join_dictionary, join_lookup
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
-from tapetalk.operators.scoring import (
-    LEANING_UNITS,
-    lexicon_entries,
-    score_comments,
-    scored_mentions,
-)
+from tapetalk.operators.scoring import LEANING_UNITS, Scorer, lexicon_entries, score_comments, scored_mentions
 from tapetalk.stores.scratch import checkpointed
 
 DAY_KEY = ["stock", "comment_date"]
@@ -33,10 +28,10 @@ OPINION_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def dated_mentions(
-    comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str
+    comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str, scorer: Scorer = score_comments
 ) -> DataFrame:
     """The scored mentions of all real comments that have a ``comment_date``."""
-    return scored_mentions(dated(real_comments(comments)), watchlist, lexicon, "comment_date", *keep)
+    return scored_mentions(dated(real_comments(comments)), watchlist, lexicon, "comment_date", *keep, scorer=scorer)
 
 
 def mention_totals(mentions: DataFrame, *keys: Column | str) -> DataFrame:
@@ -66,9 +61,11 @@ def daily_totals(comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame)
     return mention_totals(dated_mentions(comments, watchlist, lexicon), *DAY_KEY)
 
 
-def daily_sentiment(comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame) -> DataFrame:
+def daily_sentiment(
+    comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, scorer: Scorer = score_comments
+) -> DataFrame:
     """Mean sentiment, comment count and mention count of each stock and day with a mention."""
-    return with_average(daily_totals(comments, watchlist, lexicon))
+    return with_average(mention_totals(dated_mentions(comments, watchlist, lexicon, scorer=scorer), *DAY_KEY))
 
 
 def rolling_sentiment(totals: DataFrame) -> DataFrame:

@@ -72,6 +72,14 @@ def daily_sentiment_history(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.daily_sentiment(*talk_inputs(Tables(spark, folder)))
 
 
+def daily_sentiment_full_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily sentiment history with comments scored under the complete published rules.
+
+    With the published lexicon, it continues a series that was begun with the published scorer.
+    """
+    return sentiment.daily_sentiment(*talk_inputs(Tables(spark, folder)), scorer=score_comments_fully)
+
+
 def score_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How the lexicon scores line up with readers' judgements.
 

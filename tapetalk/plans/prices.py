@@ -69,6 +69,11 @@ def wide_bars_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     return bars.unpivot_frames(Tables(spark, folder).wide_bars)
 
 
+def quotes_from_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily quotes made straight from download frames, for sources that deliver no single bars."""
+    return quotes.monthly_quotes(bars.bars_of_frames(Tables(spark, folder).wide_bars))
+
+
 def ticker_day_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each tracked ticker has a close on each calendar day.
 

@@ -88,6 +88,13 @@ FROM (UNPIVOT (SELECT DISTINCT * FROM wide_bars) ON COLUMNS('^close_') INTO NAME
 WHERE isfinite(close_price)
 """
 
+QUOTES_FROM_FRAMES = quotes_from(
+    f"""
+    SELECT ticker, ts::DATE AS trade_date, arg_max(close_price, (ts, frame_id)) AS close_price
+    FROM ({WIDE_BARS_UNPIVOT}) GROUP BY ALL
+    """
+)
+
 MONTH_CALENDAR = """
 SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS calendar_date
 FROM (SELECT DISTINCT date_trunc('month', ts) AS first_day FROM price_bars)

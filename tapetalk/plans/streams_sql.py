@@ -4,7 +4,7 @@ from tapetalk.plans import forum_sql as forum
 from tapetalk.plans import prices_sql as prices
 from tapetalk.plans import topics_sql as topics
 
-_NEWEST_FIRST = "ORDER BY sent_at DESC, msg_offset DESC, msg_partition DESC"
+_NEWEST_FIRST = f"ORDER BY {topics.NEWEST_FIRST}"
 _ON_TIME = "fetched_at BETWEEN written_at AND written_at + INTERVAL 24 HOUR"
 _TIMELY_COMMENTS = f"SELECT * FROM ({forum.COMMENTS}) WHERE {_ON_TIME}"
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tapetalk.operators import messages, quality
 from tapetalk.operators.messages import POSITION, QUOTE_COLUMNS, SENTIMENT_COLUMNS
-from tapetalk.operators.revisions import version_history
+from tapetalk.operators.quotes import QUOTE_KEY, QUOTE_NUMBERS, contradicted_changes
+from tapetalk.operators.revisions import newest, shrunken_days, version_history
 from tapetalk.operators.sentiment import DAY_KEY
 from tapetalk.plans.workspace import Workspace
 from tapetalk.sources.tables import Tables
@@ -57,6 +58,25 @@ def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return read_rejects(spark, work.path("quarantine"))
 
 
+def quote_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The current quotes of the topic whose change does not follow from the published prices.
+
+    Either the quote of the day before was lost, or a rerun revised only one of the two days.
+    """
+    usable = messages.accepted(messages.decode_quotes(Tables(spark, folder).quote_messages), messages.quote_fault())
+    return contradicted_changes(newest(usable, QUOTE_KEY, QUOTE_NUMBERS))
+
+
+def shrunken_sentiment_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days whose newest sentiment record rests on fewer comments than an earlier one.
+
+    A run reads only recent posts, so an old day loses comments as its posts leave the window.
+    For these days the fullest record is a better one to keep than the newest.
+    """
+    decoded = messages.decode_sentiment(Tables(spark, folder).sentiment_messages)
+    return shrunken_days(messages.accepted(decoded, messages.sentiment_fault()))
+
+
 def sentiment_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every published version of each stock's daily sentiment, and read the table back.
 

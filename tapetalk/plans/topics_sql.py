@@ -53,6 +53,8 @@ SELECT *, {_as_text("msg_key")} AS key_text, {_text("date")} AS date_text, {_tex
 FROM ({_parsed("sentiment_messages")})
 """
 
+NEWEST_FIRST = "sent_at DESC, msg_offset DESC, msg_partition DESC"
+
 QUOTE_FAULT = """
 CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty' WHEN is_unreadable THEN 'no_fields'
     WHEN length(ticker) > 10 THEN 'ticker_too_long'
@@ -101,6 +103,29 @@ SELECT msg_partition, msg_offset, {QUOTE_FAULT} AS reason, msg_value, sent_at
 FROM ({QUOTES}) WHERE reason IS NOT NULL
 """
 
+QUOTE_CHANGE_AUDIT = f"""
+WITH cents AS (
+    SELECT ticker, quote_date, round_even(current_price::DOUBLE * 100, 0) AS price,
+        round_even(change::DOUBLE * 100, 0) AS stated
+    FROM ({USABLE_QUOTES})
+    QUALIFY row_number() OVER (PARTITION BY ticker, quote_date ORDER BY {NEWEST_FIRST}) = 1),
+compared AS (
+    SELECT *, price - coalesce(nullif(lag(price) OVER (
+        PARTITION BY ticker, date_trunc('month', quote_date) ORDER BY quote_date), 0), price) AS implied
+    FROM cents)
+SELECT ticker, quote_date, stated / 100 + 0.0 AS stated_change, implied / 100 + 0.0 AS implied_change
+FROM compared WHERE abs(stated - implied) > 1
+"""
+
+SHRUNKEN_SENTIMENT_DAYS = f"""
+SELECT stock, comment_date,
+    first(average_sentiment ORDER BY comment_count DESC, {NEWEST_FIRST}) AS fullest_sentiment,
+    max(comment_count) AS fullest_count,
+    first(average_sentiment ORDER BY {NEWEST_FIRST}) AS newest_sentiment,
+    first(comment_count ORDER BY {NEWEST_FIRST}) AS newest_count
+FROM ({USABLE_SENTIMENT}) GROUP BY stock, comment_date HAVING newest_count < fullest_count
+"""
+
 SENTIMENT_REVISION_HISTORY = f"""
 WITH marked AS (
     SELECT *, (average_sentiment IS DISTINCT FROM lag(average_sentiment) OVER sends

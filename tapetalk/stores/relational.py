@@ -42,7 +42,7 @@ class Database:
         if system.getProperty("derby.stream.error.file") is None:
             # Without this, Derby leaves a log file in the working directory.
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{name};create=true")
+        return cls(f"jdbc:derby:memory:{name};create=true", connections=4)
 
     @property
     def is_derby(self) -> bool:

@@ -17,10 +17,9 @@ from tapetalk.operators.mentions import per_stock, with_matches
 from tapetalk.operators.scoring import score_comments
 from tapetalk.operators.sentiment import DAILY_TOTALS, DAY_KEY, add_totals, mention_totals, with_average
 from tapetalk.stores.batches import BatchId
-from tapetalk.stores.files import Folder
 from tapetalk.streaming.copies import drop_copies
 from tapetalk.streaming.runner import for_each_batch
-from tapetalk.streaming.views import AppendedView, MergedView
+from tapetalk.streaming.views import MergedView, WindowedView
 
 ON_TIME_HOURS = 24
 
@@ -68,21 +67,15 @@ class LiveSentiment(MergedView):
         return with_average(self.table.read())
 
 
-class SlidingMentions(MergedView):
+class SlidingMentions(WindowedView):
     """Comments and mentions per stock in sliding windows. Open windows show their count so far."""
 
     SCHEMA = "stock string, window_start timestamp_ntz, comment_count bigint, mention_count bigint"
-    TIME = "window_start"
 
     def __init__(self, spark: SparkSession, path: str, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, path)
         self._window = F.window("event_time", length, slide)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        # A window's counts only grow, so the largest are the newest.
-        counts = (F.max(name).alias(name) for name in ("comment_count", "mention_count"))
-        return rows.groupBy("stock", "window_start").agg(*counts)
-
     def writers(self, comments: DataFrame, watchlist: DataFrame) -> list[DataStreamWriter]:
         texts = on_time(real_comments(comments)).select("comment_id", "event_time", "body")
         matched = _distinct(with_matches(texts, watchlist).drop("body"), "comment_id")
@@ -90,17 +83,16 @@ class SlidingMentions(MergedView):
             per_stock(matched)
             .groupBy("stock", self._window)
             .agg(F.count("*").alias("comment_count"), F.sum("mention_count").alias("mention_count"))
-            .withColumn("window_start", from_instant("window.start"))
+            .select("stock", from_instant("window.start").alias("window_start"), "comment_count", "mention_count")
         )
-        return [self._merging(counts, "update")]
+        return [self._appending(counts)]
 
+    def from_state(self, state: DataFrame) -> DataFrame:
+        return state.select("key.stock", from_instant("key.window.start"), "value.count", "value.sum")
 
-class ThreadBursts(AppendedView):
-    """Each post's comments cut into bursts wherever they pause for more than ``pause``.
 
-    A burst is written once no comment can join it any more. Those still open are read from the
-    query's state, so :meth:`read` is complete whenever the query has caught up and stopped.
-    """
+class ThreadBursts(WindowedView):
+    """Each post's comments cut into bursts wherever they pause for more than ``pause``."""
 
     SCHEMA = "post_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, comment_count bigint"
 
@@ -121,16 +113,8 @@ class ThreadBursts(AppendedView):
         )
         return [self._appending(bursts.drop("session_window"))]
 
-    def closed(self) -> DataFrame:
-        """The bursts that are final."""
-        return super().read()
-
-    def read(self) -> DataFrame:
-        if not Folder(self.spark, self.checkpoint).names("commits"):
-            return self.closed()
-        state = self.spark.read.format("statestore").option("operatorId", 0).load(self.checkpoint)
-        still_open = state.select("value.post_id", "value.min", "value.max", "value.count")
-        return self.closed().union(still_open)
+    def from_state(self, state: DataFrame) -> DataFrame:
+        return state.select("value.post_id", "value.min", "value.max", "value.count")
 
 
 class FirstHourResponse(MergedView):
@@ -142,6 +126,7 @@ class FirstHourResponse(MergedView):
 
     SCHEMA = "post_id bigint, posted_at timestamp_ntz, comment_count bigint, first_reply_seconds bigint"
     TIME = "posted_at"
+    PERIOD = "week"
 
     def __init__(self, spark: SparkSession, path: str, salts: int = 16):
         super().__init__(spark, path)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
+from math import inf
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,39 +32,41 @@ class LiveQuotes(AppendedView):
 
     def writers(self, closes: DataFrame) -> list[DataStreamWriter]:
         paired = (
-            closes.select("ticker", "trade_date", "close_price")
+            closes.select("ticker", F.unix_date("trade_date").alias("day"), "close_price")
             .groupBy("ticker")
             .applyInPandasWithState(
                 _pair_with_last_close,
-                "ticker string, trade_date date, close_price double, last_close double",
+                "ticker string, day int, close_price double, last_close double",
                 "day int, close_price double",
                 "append",
                 GroupStateTimeout.NoTimeout,
             )
+            .withColumn("trade_date", F.date_from_unix_date("day"))
             .withColumn("prev_close", base_price(F.col("last_close"), F.col("close_price")))
         )
         return [self._appending(as_quotes(paired))]
 
 
-def _pair_with_last_close(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
+def _pair_with_last_close(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give each new close the last one of its month. A month's first close gets itself."""
     # One entry per day, so the calendar bounds what a ticker holds however often it is resent.
-    by_day: dict[date, float] = {}
+    by_day: dict[int, float] = dict([state.get]) if state.exists else {}
+    last_day = max(by_day, default=-inf)
     for chunk in chunks:
-        for day, close in zip(chunk["trade_date"], chunk["close_price"]):
-            by_day.setdefault(day, close)
-
-    last_day, last_close = (date.fromordinal(state.get[0]), state.get[1]) if state.exists else (None, None)
-    rows = []
-    for day, close in sorted(by_day.items()):
-        if last_day is None or day > last_day:
-            same_month = last_day is not None and last_day.replace(day=1) == day.replace(day=1)
-            rows.append((*key, day, close, last_close if same_month else None))
-            last_day, last_close = day, close
-    if rows:
-        state.update((last_day.toordinal(), float(last_close)))
-        yield pd.DataFrame(rows, columns=["ticker", "trade_date", "close_price", "last_close"])
+        for day, close in zip(chunk["day"].tolist(), chunk["close_price"].tolist()):
+            if day > last_day:
+                by_day.setdefault(day, close)
+
+    in_order = sorted(by_day.items())
+    days, closes = map(np.array, zip(*in_order))
+    months = days.astype("datetime64[D]").astype("datetime64[M]")
+    last_closes = np.append(closes[0], np.where(months[1:] == months[:-1], closes[:-1], closes[1:]))
+    new = days > last_day
+    if new.any():
+        state.update(in_order[-1])
+        yield pd.DataFrame(
+            {"ticker": key[0], "day": days[new], "close_price": closes[new], "last_close": last_closes[new]}
+        )
 
 
 class PriceAlerts(LiveView):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tapetalk.session import is_local, with_defaults
 from tapetalk.stores.batches import BatchId
 
+log = logging.getLogger(__name__)
+
+BATCH_INTERVAL = "spark.tapetalk.batchInterval"
+_DEFAULT_BATCH_INTERVAL = "30 seconds"
+
 _POLL_SECONDS = 0.05
 
 _STREAMING = "spark.sql.streaming"
@@ -52,9 +58,7 @@ def to_parquet(
     return writer.partitionBy(*partitions) if partitions else writer
 
 
-def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, BatchId], None], checkpoint: str, mode: str = "append"
-) -> DataStreamWriter:
+def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, BatchId], None], checkpoint: str) -> DataStreamWriter:
     """Hand each batch to a store, under an id that is the same when the batch is replayed.
 
     The id includes the query's own, so a fresh checkpoint is never mistaken for a replay.
@@ -63,8 +67,9 @@ def for_each_batch(
     def deliver(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, BatchId(query_id, number))
+        log.info("Batch %d of %s is stored.", number, checkpoint)
 
-    return rows.writeStream.foreachBatch(deliver).outputMode(mode).option("checkpointLocation", checkpoint)
+    return rows.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
 
 
 def run(spark: SparkSession, *writers: DataStreamWriter, follow: bool = False) -> list[StreamingQuery]:
@@ -73,11 +78,13 @@ def run(spark: SparkSession, *writers: DataStreamWriter, follow: bool = False) -
     The first failure stops them all and is raised. The stopped queries are returned for the sake
     of their progress reports.
     """
+    interval = spark.conf.get(BATCH_INTERVAL, _DEFAULT_BATCH_INTERVAL)
+    trigger = {"processingTime": interval} if follow else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
         with with_defaults(spark, _defaults(spark)):
             for writer in writers:
-                queries.append((writer if follow else writer.trigger(availableNow=True)).start())
+                queries.append(writer.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

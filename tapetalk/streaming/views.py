@@ -5,10 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapetalk.functions.times import month_text
+from tapetalk.functions.times import day_of
 from tapetalk.stores.batches import BatchId
+from tapetalk.stores.files import Folder
 from tapetalk.stores.versioned import VersionedTable
 from tapetalk.streaming.runner import for_each_batch, run, to_parquet
 
@@ -46,17 +48,40 @@ class AppendedView(LiveView):
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/rows")
 
 
+class WindowedView(AppendedView):
+    """A view of time windows, each of which is written once, when the watermark closes it.
+
+    Windows that are still open are read from the state of the query's last aggregation, so
+    :meth:`read` is complete whenever the query has caught up.
+    """
+
+    @abstractmethod
+    def from_state(self, state: DataFrame) -> DataFrame:
+        """The view's columns, from the ``key`` and ``value`` of the open windows."""
+
+    def closed(self) -> DataFrame:
+        """The windows that are final."""
+        return super().read()
+
+    def read(self) -> DataFrame:
+        if not Folder(self.spark, self.checkpoint).names("commits"):
+            return self.closed()
+        state = self.spark.read.format("statestore").option("operatorId", 0).load(self.checkpoint)
+        return self.closed().union(self.from_state(state))
+
+
 class MergedView(LiveView):
     """A view with one row per key, into which every batch is merged exactly once.
 
-    Rows are stored by the month of their ``TIME`` column, and a batch rewrites only its own months.
+    Rows are stored by the ``PERIOD`` of their ``TIME`` column, and a batch rewrites only its own periods.
     """
 
     TIME: str
+    PERIOD = "month"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/rows", self.SCHEMA, month_text(self.TIME))
+        self.table = VersionedTable(spark, f"{path}/rows", self.SCHEMA, F.trunc(day_of(self.TIME), self.PERIOD))
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -69,8 +94,8 @@ class MergedView(LiveView):
         else:
             self.table.merge(changes, self.combine, batch)
 
-    def _merging(self, changes: DataFrame, mode: str = "append") -> DataStreamWriter:
-        return for_each_batch(changes, self.merge, self.checkpoint, mode)
+    def _merging(self, changes: DataFrame) -> DataStreamWriter:
+        return for_each_batch(changes, self.merge, self.checkpoint)
 
     def read(self) -> DataFrame:
         return self.table.read()

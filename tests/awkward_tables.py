@@ -215,7 +215,8 @@ class _Maker:
             return self.sometimes(usual, [None, nan, inf, "NaN", "1.5", True, -0.0, 0, 2], 0.1)
 
         if is_quote:
-            numbers = {name: number(self.random.choice([226.21, 1.5])) for name in ("Current Price", "Change", "Change (%)")}
+            names = ("Current Price", "Change", "Change (%)")
+            numbers = {name: number(self.random.choice([226.21, 1.5])) for name in names}
             return {"Ticker": ticker, **numbers, "Date": day}
         count = self.sometimes(3, [None, 0, 4, 2.5, "3", 2**31], 0.2)
         mean = number(self.random.choice([0.25, -1.0]))

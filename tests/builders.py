@@ -71,7 +71,9 @@ class Feed:
 
     def land(self, *rows: dict | tuple) -> DataFrame:
         self._landed += 1
-        pq.write_table(_arrow(self._schema, list(rows)), self.folder / f"{self._landed}.parquet")
+        hidden = self.folder / "_landing"
+        pq.write_table(_arrow(self._schema, list(rows)), hidden)
+        hidden.rename(self.folder / f"{self._landed}.parquet")
         return self.stream
 
 

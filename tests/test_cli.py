@@ -10,6 +10,7 @@ import pytest
 from tapetalk import cli
 from tapetalk.plans import delivery_sql, forum_sql, prices_sql
 from tapetalk.plans.catalog import all_queries
+from tapetalk.sources.topics import MessageFolder
 from tapetalk.stores import layouts
 from tapetalk.stores.relational import Database
 from tests.compare import assert_matches_sql, rows_of
@@ -54,6 +55,27 @@ def test_sentiment_travels_to_its_dataset(run, spark, tmp_path, duck, awkward_fo
     assert_matches_sql(records, duck(awkward_folder), delivery_sql.PUBLISH_DAILY_SENTIMENT)
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "price-chain --frames --months 2024-08",
+        "sentiment-chain --as-of 2024-11-15 --full-rules --lexicon ~/words.txt",
+    ],
+)
+def test_a_chain_stores_all_that_it_publishes(run, spark, tmp_path, command):
+    (tmp_path / "words.txt").write_text("moon\t3.0\n")
+    run(f"{command} --tables TABLES --topic ~/topic --checkpoint ~/progress --lake ~/lake")
+    published = MessageFolder(f"{tmp_path}/topic").retained(spark)
+    assert spark.read.parquet(f"{tmp_path}/lake").count() == published.count() > 0
+
+
+def test_a_backfilled_month_needs_no_corrections(run, spark, tmp_path):
+    run("backfill-quotes --tables TABLES --dataset ~/quotes --month 2024-09")
+    run("restate-quotes --tables TABLES --dataset ~/quotes --output ~/corrections")
+    corrections = spark.read.parquet(f"{tmp_path}/corrections").selectExpr("month(quote_date)", "action")
+    assert set(rows_of(corrections)) == {(8, "insert"), (10, "insert"), (11, "insert")}
+
+
 @pytest.mark.parametrize(
     "command, sql",
     [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from math import nan
 from uuid import uuid4
 
@@ -16,8 +18,10 @@ from tapetalk.schemas import MESSAGES
 from tapetalk.sources.topics import MessageFolder
 from tapetalk.stores import layouts
 from tapetalk.stores.relational import Database
+from tapetalk.streaming.runner import BATCH_INTERVAL
 from tests.builders import Feed, forget_last_commit, message, quote, sentiment
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.sessions import session_with
 
 
 @pytest.fixture
@@ -106,6 +110,25 @@ def test_a_subscriber_skips_old_messages_but_none_sent_while_it_was_down(spark,
     assert_rows(stored.select("msg_partition", "msg_offset"), [(0, 6), (1, 0)])
 
 
+def test_a_following_consumer_stores_messages_as_they_come(spark, feed, topic, tmp_path):
+    session = session_with(spark, {BATCH_INTERVAL: "100 milliseconds"})
+    stores = SentimentStores(f"{tmp_path}/progress", f"{tmp_path}/lake")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(consume, session, topic, stores, follow=True)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = session.streams.active
+        try:
+            for offset in range(2):
+                feed.land(message(offset, sentiment()))
+                while sum(batch.numInputRows for batch in query.recentProgress) <= offset:
+                    query.processAllAvailable()
+                assert layouts.read_sentiment_lake(spark, stores.lake).count() == offset + 1
+        finally:
+            query.stop()
+    job.result()
+
+
 def test_compaction_drops_only_equal_rows_and_never_touches_its_source(spark, feed, topic, tmp_path):
     stores, target = QuoteStores(f"{tmp_path}/progress", f"{tmp_path}/lake"), f"{tmp_path}/compacted"
     for zero in (0.0, -0.0):

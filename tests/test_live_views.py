@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -108,9 +108,10 @@ def test_a_comment_may_arrive_before_its_post(spark, feed, path):
 
 def test_a_retry_is_dropped_across_batches_and_a_rerun_is_kept(spark, feed, path):
     topic, view = feed(MESSAGES), DistinctQuotes(spark, path)
-    view.update(topic.land(message(0, quote()), message(1, None)))
+    unset_clock = datetime(1970, 1, 1)
+    view.update(topic.land(message(0, quote()), message(1, None), message(0, quote(), unset_clock, partition=2)))
     queries = view.update(topic.land(message(0, quote(), partition=1), message(2, quote(), later(days=7))))
-    assert_rows(view.read().select("sent_at"), [(NOON,), (later(days=7),)])
+    assert_rows(view.read().select("sent_at"), [(unset_clock,), (NOON,), (later(days=7),)])
     assert rows_in_state(queries) == [1]
 
 

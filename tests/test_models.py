@@ -88,7 +88,10 @@ def test_risk_segments_are_a_repeatable_fixed_point(spark, sample_folder):
     assert_rows(models.ticker_risk_segments(spark, sample_folder), rows)
 
 
-@pytest.mark.parametrize("sizes, segments", [([1, 1, 1], [0, 0, 0]), ([5, 1, 5, 1], [1, 0, 1, 0]), ([1] * 20 + [2, 9], [0] * 20 + [1, 2])])
+@pytest.mark.parametrize(
+    "sizes, segments",
+    [([1, 1, 1], [0, 0, 0]), ([5, 1, 5, 1], [1, 0, 1, 0]), ([1] * 20 + [2, 9], [0] * 20 + [1, 2])],
+)
 def test_there_are_fewer_segments_only_for_fewer_distinct_tickers(spark, sizes, segments):
     rows = [(f"T{n}", size * (-1) ** day / 64) for n, size in enumerate(sizes) for day in range(20)]
     found = risk_segments(frame(spark, "ticker string, daily_return double", rows))
@@ -138,7 +141,7 @@ def test_planted_themes_are_found(spark):
 
 def test_everyday_uses_of_a_name_are_dropped(spark, watchlist):
     trades = ["bought more {} shares today", "my calls on {} expire soon", "sold all {} before earnings"]
-    names = ["$AAPL", "$TSLA", "$INTC", "Apple", "Tesla"]
+    names = ["$AAPL", "$TSLA", "$INTC", "Apple", "apple", "Tesla's"]
     about_stocks = [trade.format(name) for trade in trades for name in names] * 20
     about_fruit = ["she baked an apple pie yesterday", "a ripe green apple fell down"] * 40
     comments = frame(spark, COMMENTS, [comment(*entry) for entry in enumerate(about_stocks + about_fruit)])

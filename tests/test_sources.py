@@ -1,4 +1,4 @@
-"""The watchlist file, topics and replays."""
+"""The watchlist and lexicon files, topics and replays."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tapetalk.schemas import MESSAGES
+from tapetalk.sources.lexicon import load_lexicon
 from tapetalk.sources.replay import Replay, even_cuts
 from tapetalk.sources.topics import KafkaTopic, MessageFolder, from_kafka_records, open_topic
 from tapetalk.sources.watchlist import load_watchlist
@@ -29,6 +30,12 @@ def test_a_missing_or_malformed_watchlist_is_reported(spark, tmp_path, caplog, t
     assert str(path) in caplog.text
 
 
+def test_a_published_word_list_is_read_as_a_lexicon(spark, tmp_path):
+    path = tmp_path / "words.txt"
+    path.write_bytes(b'good\t1.0\t0.5\t[1, 1]\r\n":)\t2.0\r\n\r\nheading\tvalence\ngood\t1.9\n')
+    assert_rows(load_lexicon(spark, str(path)), [("good", "word", 1.9), ('":)', "word", 2.0)])
+
+
 def test_an_address_chooses_the_kind_of_topic():
     assert open_topic("kafka://one:9092,two:9092/quotes") == KafkaTopic("one:9092,two:9092", "quotes")
     assert open_topic("s3a://bucket/quotes") == MessageFolder("s3a://bucket/quotes")
