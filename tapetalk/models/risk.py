@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.session import shuffle_partitions
-from tapetalk.stores.scratch import checkpointed
+from tapetalk.operators.sizes import laid_out
+from tapetalk.stores.scratch import checkpointed_with_totals
 
 
 def risk_segments(returns: DataFrame, segments: int = 3, min_days: int = 20, seed: int = 1) -> DataFrame:
@@ -26,13 +26,13 @@ def risk_segments(returns: DataFrame, segments: int = 3, min_days: int = 20, see
         .where(F.col("days") >= min_days)
         .drop("days")
     )
-    # The seeded start depends on where each row lies, so the rows are given a fixed layout.
-    laid_out = sizes.repartition(shuffle_partitions(returns.sparkSession), "ticker")
-    points = checkpointed(laid_out.sortWithinPartitions("ticker"))
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
+    sizes, seen = checkpointed_with_totals(sizes, tickers=F.count("*"))
+    if not seen["tickers"]:
+        return sizes.withColumn("segment", F.lit(0))
 
-    points = points.withColumn("features", array_to_vector(F.array("volatility", "mean_move")))
+    # The seeded start depends on where each row lies, so the rows are given a fixed layout.
+    features = array_to_vector(F.array("volatility", "mean_move"))
+    points = laid_out(sizes, seen["tickers"], "ticker").withColumn("features", features)
     model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=200, tol=1e-10).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     calmest_first = sorted(range(len(centres)), key=centres.__getitem__)

@@ -18,8 +18,8 @@ from tapetalk.operators.comments import real_comments, texts_of
 from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
-from tapetalk.session import shuffle_partitions
-from tapetalk.stores.scratch import checkpointed, stored
+from tapetalk.operators.sizes import laid_out
+from tapetalk.stores.scratch import checkpointed, stored_with_totals
 
 _RESULT = "stock string, topic_rank int, topic int, topic_share double, top_words string"
 
@@ -33,7 +33,7 @@ def stock_themes(
     seed: int = 1,
 ) -> DataFrame:
     """Each stock's leading topics, with their share of its themed words and their own top words."""
-    counts = stored(_word_counts(comments, watchlist))
+    counts, seen = stored_with_totals(_word_counts(comments, watchlist), size=F.count("*"))
     terms = [row.term for row in _telling_words(counts).limit(vocabulary).collect()]
     if not terms:
         return comments.sparkSession.createDataFrame([], _RESULT).limit(0)
@@ -45,10 +45,8 @@ def stock_themes(
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "uses"))).alias("bag"), F.sum(uses).alias("size"))
         .withColumn("counts", F.transform(term_list, lambda term: F.coalesce(F.col("bag")[term], F.lit(0.0))))
         .select("stock", "month", "size", array_to_vector("counts").alias("features"))
-        .repartition(shuffle_partitions(comments.sparkSession), "stock", "month")
-        .sortWithinPartitions("stock", "month")
     )
-    pools = checkpointed(pools)
+    pools = checkpointed(laid_out(pools, seen["size"], "stock", "month"))
     model = LDA(k=topics, seed=seed, maxIter=25, subsamplingRate=1.0, learningOffset=1.0).fit(pools)
 
     top_words = F.transform("termIndices", lambda index: term_list[index])

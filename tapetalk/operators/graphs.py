@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.operators.joins import join_lookup
-from tapetalk.session import shuffle_partitions
+from tapetalk.operators.sizes import laid_out
 from tapetalk.stores.scratch import checkpointed_with_totals, stored, stored_with_totals
 
-_LINKS_PER_PART = 1_000
-
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -145,7 +143,9 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_part: int = 20_000
+) -> DataFrame:
     """Weighted PageRank over distinct links ``source``-``target`` with a ``weight``.
 
     Gives each linked ``node`` its ``rank`` and its ``weight_in``. The value of nodes without
@@ -154,49 +154,44 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     The links are partitioned once and stay in place, so a pass shuffles only values per node.
     The links of a busy source are dealt into parts, and its value is sent to each part.
     """
-    links = stored(links)
-    nodes, seen = stored_with_totals(_link_totals(links), count=F.count("*"))
-    count = max(seen["count"], 1)
-    shares = stored(
-        join_lookup(links, nodes.withColumnRenamed("node", "source"), ["source"], spread_by="target").select(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
-            "target",
-            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
-        )
+    links, of_links = stored_with_totals(links, count=F.count("*"))
+    nodes, of_nodes = stored_with_totals(_link_totals(links, links_per_part), count=F.count("*"))
+    count = max(of_nodes["count"], 1)
+    shares = join_lookup(links, nodes.withColumnRenamed("node", "source"), ["source"], spread_by="target").select(
+        F.xxhash64("source", F.pmod(F.xxhash64("target"), F.col("parts"))).alias("address"),
+        "source",
+        "target",
+        (damping * F.col("weight") / F.col("weight_out")).alias("share"),
     )
-    shares = shares.repartition(shuffle_partitions(links.sparkSession), "node", "part")
-    shares = shares.sortWithinPartitions("node", "part").persist()
+    shares = laid_out(shares, of_links["count"], "address").persist()
 
     # A rank is what flows in along links, plus an even part of all that does not.
     idle = nodes.select("node", F.lit(0.0).alias("flow"), "parts")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    flow, share = F.col("flow"), F.col("share")
+    flow, node = F.col("flow"), F.col("node")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     per_node = [F.sum(flow).alias("flow"), F.max("parts").alias("parts")]
     flows, even_part = idle, 1 / count
     try:
         for _ in range(iterations):
-            sent = shares.join(flows.select("node", flow, every_part), ["node", "part"])
-            arrived = idle.union(sent.select("target", share * (flow + even_part), F.lit(1)))
-            flows, seen = checkpointed_with_totals(arrived.groupBy("node").agg(*per_node), flow=F.sum(flow))
+            ranks = flows.select(node, (flow + even_part).alias("rank"), every_part.alias("part"))
+            sent = shares.join(ranks.withColumn("address", F.xxhash64(node, "part")), "address")
+            own_share = F.when(F.col("source") == node, F.col("share") * F.col("rank"))
+            arrived = idle.union(sent.select("target", own_share, F.lit(1)))
+            flows, seen = checkpointed_with_totals(arrived.groupBy(node).agg(*per_node), flow=F.sum(flow))
             even_part = (1 - (seen["flow"] or 0.0)) / count
     finally:
         shares.unpersist()
-    return nodes.join(flows, "node").select("node", (flow + even_part).alias("rank"), "weight_in")
+    return nodes.join(flows, "node").select(node, (flow + even_part).alias("rank"), "weight_in")
 
 
-def _link_totals(links: DataFrame) -> DataFrame:
+def _link_totals(links: DataFrame, links_per_part: int) -> DataFrame:
     """Each node's weight out and in, and the number of ``parts`` for its outgoing links."""
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("out"), F.col("weight").alias("in")),
-    )
     return (
-        links.select(F.inline(ends))
+        links.selectExpr("stack(2, source, true, target, false) AS (node, is_out)", "weight")
         .groupBy("node")
         .agg(
-            F.sum("out").alias("weight_out"),
-            F.sum("in").alias("weight_in"),
-            (F.floor(F.count_if(F.col("out") > 0) / _LINKS_PER_PART) + 1).alias("parts"),
+            F.sum(F.when(F.col("is_out"), F.col("weight"))).alias("weight_out"),
+            F.sum(F.when(F.col("is_out"), 0).otherwise(F.col("weight"))).alias("weight_in"),
+            (F.floor(F.count_if("is_out") / links_per_part) + 1).alias("parts"),
         )
     )

@@ -1,9 +1,11 @@
-"""Choices that depend on how large a table is. They use Spark's estimate and run no job."""
+"""Choices that depend on how large a table is. None of them runs a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tapetalk.session import shuffle_partitions
+
 BROADCAST_LIMIT = "spark.tapetalk.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 4 * 1024 * 1024
 
@@ -11,6 +13,9 @@ _DEFAULT_BROADCAST_LIMIT = 4 * 1024 * 1024
 _EVEN_SCAN_BYTES = 16 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 128 * 1024
 
+_ROWS_PER_ITERATION_TASK = 200_000
+_LEAST_ITERATION_TASKS = 8
+
 
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -35,3 +40,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     if size >= cores * _EVEN_SCAN_BYTES or tasks <= max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)
+
+
+def laid_out(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition and sort rows that will be read many times, in the same way on every run.
+
+    A small table gets few partitions, so that its passes are not spent on empty tasks.
+    """
+    wanted = max(_LEAST_ITERATION_TASKS, row_count // _ROWS_PER_ITERATION_TASK)
+    return rows.repartition(min(wanted, shuffle_partitions(rows.sparkSession)), *keys).sortWithinPartitions(*keys)

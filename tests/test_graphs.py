@@ -76,7 +76,8 @@ def test_page_rank_with_a_busy_source_and_dead_ends(session):
         ranks = 0.15 / size + 0.85 * ranks @ steps
 
     links = [(source, target, int(weights[source, target])) for source, target in np.argwhere(weights).tolist()]
-    ranked = page_rank(frame(session, "source bigint, target bigint, weight bigint", links), iterations)
+    table = frame(session, "source bigint, target bigint, weight bigint", links)
+    ranked = page_rank(table, iterations, links_per_part=500)
     assert_rows(ranked, list(zip(range(size), ranks.tolist(), weights.sum(axis=0).astype(int).tolist())))
 
 
