@@ -16,14 +16,13 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(column: str) -> Column:
     """False for null, NaN and both infinities. Plain comparisons, so it reaches the scan."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return F.expr(f"`{column}` IS NOT NULL AND `{column}` > double('-inf') AND `{column}` < double('inf')")
 
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), as_column(value))
+def finite_or_null(column: str) -> Column:
+    return F.when(is_finite(column), F.col(column))
 
 
 def round_to_cents(value: Column) -> Column:

@@ -30,8 +30,9 @@ def risk_segments(returns: DataFrame, segments: int = 3, min_days: int = 20, see
     if not seen["tickers"]:
         return sizes.withColumn("segment", F.lit(0))
 
+    # The last digits depend on the order of summing, and must not tell equal tickers apart.
+    features = array_to_vector(F.array(F.round("volatility", 12), F.round("mean_move", 12)))
     # The seeded start depends on where each row lies, so the rows are given a fixed layout.
-    features = array_to_vector(F.array("volatility", "mean_move"))
     points = laid_out(sizes, seen["tickers"], "ticker").withColumn("features", features)
     model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=200, tol=1e-10).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -56,11 +56,12 @@ def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
 def _broadcast_join(rows: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
     # A broadcast table keyed by one integer is probed several times faster than any other. So the
     # join is on a hash, and the keys are compared in a form that Spark does not take for join keys.
-    types = dict(rows.dtypes)
-    theirs = {f"_their_{key}": F.col(key).cast(types[key]) for key in keys}
-    same_keys = [F.col(key).between(F.col(other), F.col(other)) for key, other in zip(keys, theirs)]
-    small = F.broadcast(small.withColumns(theirs).drop(*keys))
-    return rows.join(small, [F.xxhash64(*keys) == F.xxhash64(*theirs), *same_keys], how).drop(*theirs)
+    types, theirs = dict(rows.dtypes), {key: f"_their_{key}" for key in keys}
+    their_values = ", ".join(f"CAST({other} AS {types[key]})" for key, other in theirs.items())
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({their_values})"
+    same_keys = (f"{key} >= {other} AND {key} <= {other}" for key, other in theirs.items())
+    matches = F.expr(" AND ".join([same_hash, *same_keys]))
+    return rows.join(F.broadcast(small.withColumnsRenamed(theirs)), matches, how).drop(*theirs.values())
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:

@@ -54,16 +54,16 @@ def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     negations = " * ".join(f"nvl(_negation{back}, 1)" for back in DEGREE_WEIGHTS)
     strength = f"abs(valence) + if(_shouted, {CAPITALS_BOOST}D, 0) + {degrees}"
     valence = F.expr(f"({strength}) * sign(valence) * {negations}") * contrast_factor("_place", "_but")
-
-    copies = F.count_if(opens_comment("_place"))
     return (
         _lexicon_hits(comments, lexicon)
         .groupBy(*identity, "_emphasis")
         .agg(
-            (F.sum(valence) / copies).alias("_sum"),
-            (F.count("valence") / copies).cast("int").alias("hit_count"),
+            F.sum(valence).alias("_sum"),
+            F.count("valence").alias("_hits"),
+            F.count_if(opens_comment("_place")).alias("_copies"),
         )
-        .select(*identity, normalised_units("_sum", "_emphasis").alias("score_units"), "hit_count")
+        .withColumn("score_units", normalised_units("_sum / _copies", "_emphasis"))
+        .selectExpr(*identity, "score_units", "int(_hits DIV _copies) AS hit_count")
     )
 
 

@@ -19,7 +19,6 @@ from tapetalk.stores.batches import BatchId
 from tapetalk.stores.files import Folder
 
 _PREFIX = "partition"
-_MOST_COMMITS = 1 << 32
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -36,13 +35,17 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._empty = spark.createDataFrame([], schema).limit(0)
         self._partition = F.lit("all") if partition is None else partition.cast("string")
-        self._commits = bisect_left(
-            range(_MOST_COMMITS), True, key=lambda number: not self._folder.has(_commit_name(number))
-        )
+        self._commits = 0
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.has(_commit_name(number))
 
     def _state(self) -> dict:
-        while self._folder.has(_commit_name(self._commits)):
-            self._commits += 1
+        """The content of the latest commit, which is found without listing all of them."""
+        ahead = 0
+        while not self._is_free(self._commits + ahead):
+            ahead = 2 * ahead + 1
+        self._commits += bisect_left(range(self._commits, self._commits + ahead), True, key=self._is_free)
         if not self._commits:
             return {"partitions": {}, "batches": {}}
         return json.loads(self._folder.read_text(_commit_name(self._commits - 1)))

@@ -22,6 +22,8 @@ def spark():
         "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

@@ -12,8 +12,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tapetalk.jobs.consumers import QuoteStores, SentimentStores, consume
 from tapetalk.jobs.quote_upkeep import compact_quote_lake, reconcile_quote_stores
-from tapetalk.operators.messages import SENTIMENT_COLUMNS
-from tapetalk.plans import delivery, topics_sql
+from tapetalk.plans import delivery, delivery_sql
 from tapetalk.schemas import MESSAGES
 from tapetalk.sources.topics import MessageFolder
 from tapetalk.stores import layouts
@@ -92,14 +91,19 @@ def test_a_database_error_fails_the_job_and_each_store_resumes_on_its_own(spark,
 
 def test_both_sentiment_stores_hold_every_message(spark, awkward_folder, duck):
     stored = delivery.sentiment_to_table_and_lake(spark, awkward_folder)
-    expected = f"SELECT {', '.join(SENTIMENT_COLUMNS)} FROM ({topics_sql.DECODE_SENTIMENT})"
+    assert_matches_sql(stored.drop("row_id"), duck(awkward_folder), delivery_sql.STORED_SENTIMENT_RECORDS)
     for store in ("table", "lake"):
-        rows = stored.where(stored.store == store)
-        assert_matches_sql(rows.select(*SENTIMENT_COLUMNS), duck(awkward_folder), expected)
-        ids = [row_id for (row_id,) in rows_of(rows, "row_id")]
+        ids = [row_id for (row_id,) in rows_of(stored.where(stored.store == store), "row_id")]
         assert len(set(ids) - {None}) == (len(ids) if store == "table" else 0)
 
 
+def test_the_compaction_report_counts_each_month(spark, awkward_folder, duck):
+    report = delivery.quote_lake_compaction(spark, awkward_folder)
+    files = ("files_before", "files_after")
+    assert_matches_sql(report.drop(*files), duck(awkward_folder), delivery_sql.COMPACTED_ROW_COUNTS)
+    assert all(before >= after >= 1 for before, after in rows_of(report, *files))
+
+
 def test_a_subscriber_skips_old_messages_but_none_sent_while_it_was_down(spark, feed, topic, tmp_path):
     stores = SentimentStores(f"{tmp_path}/progress", f"{tmp_path}/lake", with_positions=True)
     feed.land(message(4, sentiment()), message(5, sentiment()))
