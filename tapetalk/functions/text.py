@@ -8,8 +8,6 @@ from string import ascii_letters, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapetalk.functions.numbers import as_column
-
 # Java tests a list of single ASCII characters far faster than a range or a Unicode property, so the
 # patterns below try this common case first.
 _PLAIN = f"[{ascii_letters}{digits}]"
@@ -27,7 +25,8 @@ NO_SPACE = rf"[{_PLAIN}\P{{IsWhite_Space}}]"
 _TOKEN = rf"{TOKEN_EDGE}(?:{NO_SPACE}*{TOKEN_EDGE})?"
 _CASHTAG = rf"(?=\$){NO_WORD_BEFORE}\$([A-Z]{{1,10}}){NO_WORD_AFTER}"
 
-_SHARED_PREFIX = 3
+_LONGEST_SHARED_PREFIX = 3
+_MOST_UNGROUPED_TERMS = 12
 _SCREENED_CHARACTERS = 5
 
 
@@ -54,10 +53,10 @@ def is_all_capitals(token: Column) -> Column:
     return (token != F.lower(token)) & (token == F.upper(token))
 
 
-def fold_case(text: Column | str) -> Column:
+def fold_case(text: str) -> Column:
     """Lower case, one letter for one: dotted capital I and final sigma get no special form."""
-    lowered = F.lower(F.replace(as_column(text), F.lit("İ"), F.lit("I")))
-    return F.replace(lowered, F.lit("ς"), F.lit("σ"))
+    has_special_form = " OR ".join(f"contains({text}, '{letter}')" for letter in "İΣς")
+    return F.expr(f"if({has_special_form}, replace(lower(replace({text}, 'İ', 'I')), 'ς', 'σ'), lower({text}))")
 
 
 def whole_terms(text: Column, terms: Sequence[str]) -> Column:
@@ -69,11 +68,11 @@ def whole_terms(text: Column, terms: Sequence[str]) -> Column:
     if not terms:
         return F.array().cast("array<string>")
     start = f"{_screen(terms)}(?<!{_PLAIN})(?>(?<= )|{NO_WORD_BEFORE})"
-    return F.regexp_extract_all(text, F.lit(start + _choice(terms, _SHARED_PREFIX) + NO_WORD_AFTER), 0)
+    return F.regexp_extract_all(text, F.lit(start + _choice(terms, _LONGEST_SHARED_PREFIX) + NO_WORD_AFTER), 0)
 
 
 def _escape(text: str) -> str:
-    return "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in text)
+    return "".join(c if c.isalnum() or c == " " else rf"\x{{{ord(c):x}}}" for c in text)
 
 
 def _screen(terms: list[str]) -> str:
@@ -87,7 +86,7 @@ def _choice(terms: list[str], depth: int) -> str:
 
     Terms that start differently never compete for a place, so grouping keeps their priority.
     """
-    if depth == 0 or len(terms) == 1 or "" in terms:
+    if depth == 0 or len(terms) <= _MOST_UNGROUPED_TERMS or "" in terms:
         return "(?:" + "|".join(map(_escape, terms)) + ")"
     endings: dict[str, list[str]] = {}
     for term in terms:

@@ -136,7 +136,8 @@ def contrast_factor(place: str, but: str) -> Column:
 def punctuation_emphasis(text: str) -> Column:
     """How much exclamation and question marks add to the magnitude of a non-zero sum."""
     exclamations, questions = (
-        f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))" for mark in "!?"
+        f"if(contains({text}, '{mark}'), octet_length({text}) - octet_length(replace({text}, '{mark}')), 0)"
+        for mark in "!?"
     )
     return F.expr(f"""
         least({exclamations}, {MOST_EXCLAMATIONS}) * {PER_EXCLAMATION}D

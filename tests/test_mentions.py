@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +71,22 @@ def test_the_first_listed_term_wins_even_if_it_is_shorter(session):
     assert_rows(matched.select("by_symbol", "by_name"), [(["AB", "XY-Z"], ["AB", "XY-Z"])])
 
 
+def test_letters_with_special_lower_case_forms_match_in_any_case(session):
+    watchlist = frame(session, WATCHLIST, [("A", "Οδός", 0), ("B", "İzmir", 1)])
+    comments = frame(session, TEXTS, [(1, "ΟΔΌΣ οδός ΟΔΌΣ's IZMIR İZMİR İİzmir")])
+    assert_rows(with_matches(comments, watchlist).select("by_name"), [(["A", "A", "A", "B", "B"],)])
+
+
+def test_a_long_watchlist_keeps_its_priorities(spark):
+    chance = random.Random(1)
+    tickers = list(dict.fromkeys("".join(chance.choices("AB-", k=chance.randint(2, 7))) for _ in range(900)))
+    bodies = ["".join(chance.choices("AB- ", k=40)) for _ in range(200)]
+    watchlist = frame(spark, WATCHLIST, [(ticker, "", place) for place, ticker in enumerate(tickers)])
+    expected = [(n, scan(body, list(zip(tickers, tickers)))) for n, body in enumerate(bodies)]
+    matched = with_matches(frame(spark, TEXTS, list(enumerate(bodies))), watchlist)
+    assert_rows(matched.select("comment_id", "by_symbol"), [row for row in expected if row[1]])
+
+
 _PIECES = st.sampled_from([*awkward_tables.PHRASES, *awkward_tables.SEPARATORS * 4, "-", "_", "(flat)"])
 
 
