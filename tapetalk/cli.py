@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import os
 import textwrap
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -29,9 +28,6 @@ from tapetalk.stores.relational import Database
 
 Arguments = argparse.Namespace
 
-# Database credentials come from the environment, so that they show in no process list.
-CREDENTIAL_VARIABLES = {"user": "TAPETALK_DB_USER", "password": "TAPETALK_DB_PASSWORD"}
-
 
 def _year_and_month(text: str) -> tuple[int, int]:
     first_day = datetime.strptime(text, "%Y-%m")
@@ -116,8 +112,7 @@ def _window(args: Arguments) -> producers.PostWindow:
 def _database(args: Arguments) -> Database:
     if not (args.jdbc_url and args.table):
         raise SystemExit("--jdbc-url and --table go together.")
-    properties = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return Database(args.jdbc_url, properties | ({"driver": args.jdbc_class} if args.jdbc_class else {}))
+    return Database.at(args.jdbc_url, args.jdbc_class)
 
 
 def _quote_stores(args: Arguments) -> consumers.QuoteStores:

@@ -1,6 +1,6 @@
 """Queries that run the producers and consumers, and return what was sent or stored.
 
-Retained topics are replayed in two deliveries, so each consumer stops and resumes once.
+Retained topics are replayed in several deliveries, and each consumer stops and resumes between them.
 """
 
 from __future__ import annotations

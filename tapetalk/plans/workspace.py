@@ -16,7 +16,8 @@ from tapetalk.stores.relational import Database
 from tapetalk.stores.scratch import new_folder
 
 DATABASE_URL = "spark.tapetalk.jdbc.url"
-DELIVERIES = 2
+DATABASE_CLASS = "spark.tapetalk.jdbc.class"
+DELIVERIES = "spark.tapetalk.replayDeliveries"
 
 
 class Workspace:
@@ -37,7 +38,8 @@ class Workspace:
         self, rows: DataFrame, time: str, cuts: Sequence[date | datetime] | None = None, name: str = "topic"
     ) -> Replay:
         """Deliver rows to a folder, cut at the given moments or else in about equal parts."""
-        cuts = even_cuts(rows, time, DELIVERIES) if cuts is None else cuts
+        if cuts is None:
+            cuts = even_cuts(rows, time, int(self.spark.conf.get(DELIVERIES, "2")))
         return Replay(rows, time, self.path(name), cuts)
 
     def database(self) -> Database:
@@ -47,7 +49,7 @@ class Workspace:
         """
         url = self.spark.conf.get(DATABASE_URL, None)
         if url:
-            return Database(url)
+            return Database.at(url, self.spark.conf.get(DATABASE_CLASS, None))
         if not is_local(self.spark):
             raise RuntimeError(f"Set {DATABASE_URL} to a database that every executor can reach.")
         return Database.embedded(self.spark, "tapetalk")

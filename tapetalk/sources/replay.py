@@ -25,7 +25,8 @@ def between_cuts(rows: DataFrame, time: str, cuts: Sequence[date | datetime]) ->
 def even_cuts(rows: DataFrame, time: str, parts: int) -> list[date | datetime]:
     """Moments that split rows into about equal parts; fewer if many rows share a time."""
     shares = [part / parts for part in range(1, parts)]
-    return sorted(set(rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []))
+    moments = rows.agg(F.percentile_approx(time, shares, 50 * parts)).first()[0] if shares else None
+    return sorted(set(moments or []))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ all or nothing and its second delivery a no-op. The SQL suits PostgreSQL and Apa
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ from tapetalk.stores.batches import BatchId
 
 GENERATED_ID = "id"
 
+# Credentials come from the environment, so that they show in no process list.
+CREDENTIAL_VARIABLES = {"user": "TAPETALK_DB_USER", "password": "TAPETALK_DB_PASSWORD"}
+
 _SQL_TYPES = {"double": "DOUBLE PRECISION", "int": "INTEGER", "date": "DATE", "string": "TEXT"}
 _LONGEST_DERBY_VARCHAR = 32_672
 _STAGING_ATTEMPTS = 3
@@ -35,6 +39,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, url: str, jdbc_class: str | None = None) -> Database:
+        """A database server, with any credentials that the environment holds."""
+        properties = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+        return cls(url, properties | ({"driver": jdbc_class} if jdbc_class else {}))
+
     @classmethod
     def embedded(cls, spark: SparkSession, name: str) -> Database:
         """An in-memory Derby database inside a local session's own process, gone when that ends."""
@@ -185,8 +195,15 @@ class RelationalTable:
             finally:
                 rows.unpersist()
 
+    def _storable(self, column: Field) -> Column:
+        value = F.col(column.name).cast(column.data_type)
+        if column.data_type == "string" and not self.database.is_derby:
+            # PostgreSQL refuses text with a NUL, which would hold up its batch for good.
+            return F.replace(value, F.lit("\0"), F.lit("\ufffd"))
+        return value
+
     def _outgoing(self) -> list[Column]:
-        columns = {f.name: F.col(f.name).cast(f.data_type) for f in self.fields}
+        columns = {column.name: self._storable(column) for column in self.fields}
         for name in self._spelt_out:
             columns[f"{name}_text"] = F.when(~is_finite(name), F.col(name).cast("string"))
             columns[name] = finite_or_null(name)

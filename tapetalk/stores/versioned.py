@@ -61,9 +61,11 @@ class VersionedTable:
         paths = [f"{self._folder.path}/{name}" for label in labels for name in current.get(label, [])]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def append(self, rows: DataFrame, batch: BatchId | None = None, most_folders: int = 100) -> None:
+        """Add rows. A partition that has come to ``most_folders`` is gathered into one on the way."""
         if not self.has(batch):
-            self._commit(rows, [], batch)
+            crowded = [label for label, names in self._state()["partitions"].items() if len(names) >= most_folders]
+            self._commit(rows.select(*self._empty.columns).union(self.read(crowded)), crowded, batch)
 
     def rewrite(self, touching: DataFrame, change: Change, batch: BatchId | None = None) -> None:
         """Replace the partitions in which the ``touching`` rows fall with ``change`` of their rows."""

@@ -9,13 +9,14 @@ from importlib.util import find_spec
 import pytest
 
 from tapetalk.plans.catalog import all_queries
+from tapetalk.plans.workspace import DELIVERIES
 from tests.compare import assert_same_rows, rows_of, sql_result
 from tests.sessions import AS_IF_LARGE, session_with
 
 QUERIES = all_queries()
 
-# The awkward tables also take the paths meant for large data.
-SETTINGS = {"sample_folder": {}, "awkward_folder": AS_IF_LARGE, "empty_folder": {}}
+# The awkward tables also take the paths meant for large data, and their streams are cut more often.
+SETTINGS = {"sample_folder": {}, "awkward_folder": AS_IF_LARGE | {DELIVERIES: "4"}, "empty_folder": {}}
 
 
 def sql_of(name: str) -> str | None:

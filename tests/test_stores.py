@@ -77,9 +77,11 @@ def test_a_table_name_cannot_carry_sql(database):
         layouts.quote_table(database, "quotes; DROP TABLE quotes")
 
 
-def test_credentials_are_never_printed():
+def test_credentials_come_from_the_environment_and_are_never_printed(monkeypatch):
     # The password is made up for the test.
-    assert "sesame" not in repr(Database("jdbc:postgresql://host/db?password=sesame", {"password": "sesame"}))
+    monkeypatch.setenv("TAPETALK_DB_PASSWORD", "sesame")
+    database = Database.at("jdbc:postgresql://host/db?password=sesame")
+    assert database.properties["password"] == "sesame" and "sesame" not in repr(database)
 
 
 def counts_table(spark, path) -> VersionedTable:
@@ -102,6 +104,14 @@ def test_a_merge_rewrites_only_its_partitions_and_ignores_a_replay(spark, tmp_pa
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["tue"]
 
 
+def test_many_appends_do_not_pile_up_folders(spark, tmp_path):
+    for number in range(7):
+        counts_table(spark, tmp_path).append(frame(spark, COUNTS, [("mon", number)]), most_folders=3)
+    stored = counts_table(spark, tmp_path).read()
+    assert_rows(stored, [("mon", number) for number in range(7)])
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 1
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table, rows = counts_table(spark, tmp_path), frame(spark, COUNTS, [("mon", 1)])
     table.append(rows)
