@@ -84,7 +84,7 @@ class SentimentHistory:
     def __init__(self, spark: SparkSession, path: str, watchlist: DataFrame, lexicon: DataFrame):
         entries = f"load bigint, comment_id bigint, current {self._ENTRY}, replaced {self._ENTRY}"
         self.ledger = VersionedTable(spark, f"{path}/ledger", entries, F.col("load"))
-        self.days = VersionedTable(spark, f"{path}/days", DAILY_TOTALS, month_text("comment_date"))
+        self.days = VersionedTable(spark, f"{path}/days", DAILY_TOTALS, F.col("comment_date"))
         self._watchlist, self._lexicon = watchlist, lexicon
 
     def refresh(self, comments: DataFrame, edits: DataFrame, load: int) -> None:
@@ -94,10 +94,7 @@ class SentimentHistory:
             changes = self._changes(comments, edits).withColumn("load", F.lit(load).cast("bigint"))
             self.ledger.append(changes, batch)
 
-        difference = self._difference(self.ledger.read([str(load)]))
-        self.days.merge(
-            difference, lambda rows: add_totals(rows, *DAY_KEY).where(F.col("comment_count") > 0), batch
-        )
+        self.days.merge(self._difference(self.ledger.read([str(load)])), self._settled, batch)
 
     def read(self) -> DataFrame:
         return with_average(self.days.read())
@@ -133,6 +130,12 @@ class SentimentHistory:
             .where(F.col("current") != F.col("replaced"))
         )
 
+    @staticmethod
+    def _settled(totals: DataFrame) -> DataFrame:
+        """Stored totals plus their differences, in one file per day and without emptied rows."""
+        by_day = totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, "comment_date")
+        return add_totals(by_day, *DAY_KEY).where(F.col("comment_count") > 0)
+
     @staticmethod
     def _difference(entries: DataFrame) -> DataFrame:
         """Daily totals of the current versions, and negated ones of the versions that they replace."""

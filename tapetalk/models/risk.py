@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.operators.sizes import laid_out
-from tapetalk.stores.scratch import checkpointed_with_totals
+from tapetalk.stores.scratch import checkpointed, checkpointed_with_totals
 
 
-def risk_segments(returns: DataFrame, segments: int = 3, min_days: int = 20, seed: int = 1) -> DataFrame:
+def risk_segments(returns: DataFrame, segments: int = 3, min_days: int = 20, starts: int = 3) -> DataFrame:
     """Run k-means on each ticker's ``volatility`` and ``mean_move``, both unscaled.
 
     ``segment`` counts from 0, the calmest. Tickers with fewer than ``min_days`` returns are left out.
+    One start may get stuck in a poor split, so the tightest of several is kept.
     """
     sizes = (
         returns.groupBy("ticker")
@@ -34,7 +35,9 @@ def risk_segments(returns: DataFrame, segments: int = 3, min_days: int = 20, see
     features = array_to_vector(F.array(F.round("volatility", 12), F.round("mean_move", 12)))
     # The seeded start depends on where each row lies, so the rows are given a fixed layout.
     points = laid_out(sizes, seen["tickers"], "ticker").withColumn("features", features)
-    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=200, tol=1e-10).fit(points)
+    points = checkpointed(points)
+    fits = (KMeans(k=segments, seed=seed, maxIter=200, tol=1e-10).fit(points) for seed in range(starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     calmest_first = sorted(range(len(centres)), key=centres.__getitem__)
     segment = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1

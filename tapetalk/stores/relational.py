@@ -52,6 +52,8 @@ class Database:
         if system.getProperty("derby.stream.error.file") is None:
             # Without this, Derby leaves a log file in the working directory.
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        # Ids are reserved in blocks, each of which costs a transaction.
+        system.setProperty("derby.language.sequence.preallocator", "100000")
         return cls(f"jdbc:derby:memory:{name};create=true", connections=4)
 
     @property

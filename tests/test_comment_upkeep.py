@@ -32,13 +32,13 @@ def test_a_refresh_inserts_updates_and_deletes_only_what_it_touches(spark, tmp_p
         history.refresh(frame(spark, COMMENTS, comments), frame(spark, COMMENT_EDITS, edits), load)
         return history.read().select("stock", "average_sentiment", "comment_count")
 
-    old = comment(3, "INTC", NOON - timedelta(days=40))
+    next_day = comment(3, "INTC", NOON + timedelta(days=1))
     early_edit = edit(4, 1, "BRK-B")
-    first = refresh(0, [comment(1, "AAPL good"), comment(2, "TSLA"), old], [early_edit])
+    first = refresh(0, [comment(1, "AAPL good"), comment(2, "TSLA"), next_day], [early_edit])
     assert_rows(first, [("AAPL", 0.4588, 1), ("TSLA", 0.0, 1), ("INTC", 0.0, 1)])
-    august = history.days.read(["2024-08"]).inputFiles()
+    untouched = history.days.read(["2024-10-02"]).inputFiles()
 
     for load in (1, 1, 2):
-        refreshed = refresh(load, [comment(4, "TSLA love"), old], [edit(1, 3, "AAPL terrible"), edit(2, 3)])
+        refreshed = refresh(load, [comment(4, "TSLA love"), next_day], [edit(1, 3, "AAPL terrible"), edit(2, 3)])
         assert_rows(refreshed, [("AAPL", -0.4588, 1), ("BRK-B", 0.0, 1), ("INTC", 0.0, 1)])
-    assert august and history.days.read(["2024-08"]).inputFiles() == august
+    assert untouched and history.days.read(["2024-10-02"]).inputFiles() == untouched
