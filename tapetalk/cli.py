@@ -259,6 +259,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
 }
 
 
+def _listing() -> str:
+    return "\n\n".join(
+        f"{name}\n{textwrap.indent(inspect.getdoc(function), '    ')}" for name, function in all_queries().items()
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapetalk", description="Stock prices and forum talk on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -276,7 +282,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapetalk").setLevel(logging.INFO)
     if args.run is None:
-        for name, function in all_queries().items():
-            print(name, textwrap.indent(inspect.getdoc(function), "    "), "", sep="\n")
+        print(_listing())
     else:
         args.run(build_session(), args)

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.text import lower_tokens
 from tapetalk.functions.times import moment_literal
-from tapetalk.operators.comments import real_comments, texts_of
+from tapetalk.operators.comments import labelled, real_comments, texts_of
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.scoring import score_comments
-from tapetalk.operators.sentiment import labelled
 from tapetalk.stores.scratch import checkpointed
 
 # Every comment has this term, so its weights are the prior of each stance. No token is empty.

@@ -27,12 +27,16 @@ _RESULT = "stock string, topic_rank int, topic int, topic_share double, top_word
 def stock_themes(
     comments: DataFrame,
     watchlist: DataFrame,
-    topics: int = 12,
+    topics: int = 24,
     vocabulary: int = 300,
     per_stock: int = 3,
     seed: int = 1,
 ) -> DataFrame:
-    """Each stock's leading topics, with their share of its themed words and their own top words."""
+    """Each stock's leading topics, with their share of its themed words and their own top words.
+
+    Allow about twice as many ``topics`` as there may be themes. Spare ones stay unused, whereas
+    too few merge unrelated themes.
+    """
     counts, seen = stored_with_totals(_word_counts(comments, watchlist), size=F.count("*"))
     terms = [row.term for row in _telling_words(counts).limit(vocabulary).collect()]
     if not terms:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tapetalk.functions.numbers import mean_score
 from tapetalk.functions.text import lower_tokens
 from tapetalk.functions.times import month_text
-from tapetalk.operators.comments import dated, latest_listings, real_comments, texts_of
-from tapetalk.operators.joins import join_dictionary, join_lookup
+from tapetalk.operators.comments import dated, labelled, latest_listings, real_comments, texts_of
+from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
 from tapetalk.operators.scoring import LEANING_UNITS, Scorer, lexicon_entries, score_comments, scored_mentions
@@ -227,11 +227,6 @@ def post_summaries(
     )
 
 
-def labelled(comments: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``stance`` that readers gave to comments."""
-    return join_lookup(comments, labels, ["comment_id"], how, spread_by="comment_id")
-
-
 def label_agreement(comments: DataFrame, labels: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Cross readers' stances with the leaning of the lexicon score."""
     texts = labelled(texts_of(real_comments(comments)), labels)

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.numbers import mean_score, pearson, varies
+from tapetalk.functions.numbers import SCORE_UNITS, mean_score, pearson, varies
 from tapetalk.functions.times import from_epoch, hours, month_of, whole_seconds
 from tapetalk.operators.bars import by_trade_date, usable_bars
 from tapetalk.operators.ordered import SLICE, asof_join, in_slices, running_sum, top_rows
 from tapetalk.operators.scoring import LEANING_UNITS
 
-_LEANING = 0.05
+_LEANING = LEANING_UNITS / SCORE_UNITS
 _COLLINEAR = 0.999999
 
 

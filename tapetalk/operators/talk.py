@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.text import cashtags, lower_tokens
 from tapetalk.functions.times import month_of, month_text
-from tapetalk.operators.comments import dated, real_comments, texts_of
+from tapetalk.operators.comments import dated, labelled, real_comments, texts_of
 from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
 from tapetalk.operators.ordered import top_rows
-from tapetalk.operators.sentiment import labelled
 from tapetalk.stores.scratch import checkpointed
 
 # 2**14 registers give a standard error of 0.8%, in at most 8 KB per sketch.

@@ -27,13 +27,18 @@ def _number(field: str) -> str:
     return f"CASE WHEN {is_number} OR {is_spelt} THEN {_text(field)}::DOUBLE END"
 
 
+def _narrowed(field: str) -> str:
+    """A number at 32 bits, where one that is too large becomes infinite."""
+    return f"coalesce(try_cast({_number(field)} AS FLOAT), sign({_number(field)}) * 'inf'::FLOAT)"
+
+
 QUOTES = rf"""
 SELECT * EXCLUDE (parts),
     try_cast(nullif(nullif(parts.y, ''), '0000') || '-' || coalesce(nullif(parts.m, ''), '1')
         || '-' || coalesce(nullif(parts.d, ''), '1') AS DATE) AS quote_date
 FROM (
-    SELECT *, {_text("Ticker")} AS ticker, ({_number("Current Price")})::FLOAT AS current_price,
-        ({_number("Change")})::FLOAT AS change, ({_number("Change (%)")})::FLOAT AS change_percent,
+    SELECT *, {_text("Ticker")} AS ticker, {_narrowed("Current Price")} AS current_price,
+        {_narrowed("Change")} AS change, {_narrowed("Change (%)")} AS change_percent,
         {_text("Date")} AS date_text,
         regexp_extract(date_text, '^\s*(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$', ['y', 'm', 'd'])
             AS parts,

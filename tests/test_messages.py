@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from itertools import product
 from math import inf, nan
 
 from hypothesis import given, settings
@@ -46,6 +47,18 @@ def test_every_quote_message_keeps_a_row(spark):
     assert_rows(decoded, [(offset, *fields) for offset, fields in enumerate(QUOTE_CASES.values())], tolerance=0)
 
 
+def test_no_field_survives_a_syntax_error(spark):
+    whole, malformed = json.dumps({"extra": [1, {"a": None}]} | quote()), []
+    for place, replacement in product(range(len(whole)), ["", *'{}[]",:\\x']):
+        text = whole[:place] + replacement + whole[place + 1 :]
+        try:
+            json.loads(text)
+        except ValueError:
+            malformed.append(text.encode())
+    decoded = messages.decode_quotes(topic(spark, malformed))
+    assert_rows(decoded.select(*messages.QUOTE_COLUMNS), [NOTHING] * len(malformed))
+
+
 def test_a_count_must_be_an_integer_of_32_bits(spark):
     counts = {-3: -3, 2**31 - 1: 2**31 - 1, 2**31: None, 2.5: None, "3": None}
     decoded = messages.decode_sentiment(topic(spark, [{"comment_count": n, "stock": "A"} for n in counts]))
