@@ -15,10 +15,6 @@ def lines_of(text: Column | str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def has_word(text: Column | str) -> Column:
-    return F.regexp_like(F.coalesce(text, F.lit("")), F.lit(r"\S"))
-
-
 def words_of(text: Column) -> Column:
     """The words of a text. Plain replacements and a split at one character avoid the regex engine."""
     for blank in "\t\n\x0b\x0c\r":

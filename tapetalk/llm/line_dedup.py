@@ -20,33 +20,35 @@ WILDCARD = "<*>"
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2, similarity: float = 0.7, keep_first: bool = False
+    docs: DataFrame,
+    min_documents: int = 5,
+    leading_tokens: int = 2,
+    similarity: float = 0.7,
+    max_lost_share: float = 1.0,
 ) -> DataFrame:
     """Remove from ``text`` the lines of :func:`recurring_lines`, and add ``n_lines`` and ``n_dropped``.
 
-    With ``keep_first``, a template's lines stay in the document with the least id, so that nothing
-    vanishes from the corpus altogether.
+    By default every such line goes. A text that would lose more than ``max_lost_share`` of its
+    characters is left whole instead, which suits a near copy that a later step will judge as a whole.
 
     Every row is returned, including repeated rows and those with a null id. A null text stays null
     and has no lines, blank lines are never dropped, and an empty table stays empty.
     """
     doomed = recurring_lines(docs, min_documents, leading_tokens, similarity)
-    if keep_first:
-        doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
-    key, numbers = unused_name(docs, "row_key"), unused_name(docs, "numbers")
+    key, numbers, split, rest = (unused_name(docs, name) for name in ("row_key", "numbers", "lines", "rest"))
     by_row = doomed.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(F.collect_set("line_no").alias(numbers))
-    joined = docs.join(by_row, _row_key() == by_row[key], "left")
+    joined = with_fields(docs.join(by_row, _row_key() == by_row[key], "left"), F.struct(lines_of("text").alias(split)))
 
-    held = unused_name(docs, "lines")
-    lines, dropped = F.col(held), F.col(numbers)
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    lines = F.col(split)
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    is_cut = F.length(rest) >= F.length("text") * (1 - max_lost_share)
     results = {
-        "text": F.when(dropped.isNull(), F.col("text")).otherwise(shortened),
+        "text": F.when(is_cut, F.col(rest)).otherwise(F.col("text")),
         "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("bigint"),
-        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
+        "n_dropped": F.when(is_cut, F.size(numbers)).otherwise(0).cast("bigint"),
     }
-    return with_fields(joined, F.struct(lines_of("text").alias(held))).withColumns(results).drop(key, numbers, held)
+    return with_fields(joined, F.struct(shortened.alias(rest))).withColumns(results).drop(key, numbers, split, rest)
 
 
 def recurring_lines(
@@ -58,8 +60,7 @@ def recurring_lines(
     a digit is a variable field from the start, unless its line has no other word with a letter.
     Beyond those, a template keeps at least the share ``similarity`` of a line's tokens as they are.
 
-    Gives ``doc_id``, ``text_hash``, ``line_no`` (from 0), ``template``, and the template's
-    ``n_documents`` and ``first_doc_id``.
+    Gives ``doc_id``, ``text_hash``, ``line_no`` (from 0), the ``template`` and its ``n_documents``.
     """
     if min_documents < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
         raise ValueError("A template needs two documents or more, and a similarity in (0, 1].")
@@ -69,12 +70,12 @@ def recurring_lines(
     uses = stored(join_lookup(lines.drop("leaf", "tokens"), shapes.drop("template"), ["shape"], spread_by="doc_id"))
     recurring = (
         uses.groupBy("template_id")
-        .agg(F.count_distinct("text_hash").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+        .agg(F.count_distinct("text_hash").alias("n_documents"))
         .where(F.col("n_documents") >= min_documents)
         .join(shapes.select("template_id", "template").distinct(), "template_id")
     )
     found = join_lookup(uses, stored(recurring), ["template_id"], spread_by="doc_id")
-    return found.select("doc_id", "text_hash", "line_no", "template", "n_documents", "first_doc_id")
+    return found.select("doc_id", "text_hash", "line_no", "template", "n_documents")
 
 
 def _row_key() -> Column:

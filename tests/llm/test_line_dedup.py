@@ -42,7 +42,8 @@ def line_by_line(texts: dict[int, str | None], least: int) -> list[tuple]:
 
 def test_variable_fields_are_generalised(spark):
     texts = [
-        f"Posted on 2024-01-{day} by {name} in the  forum\n{prose(day, 30)}\n\nPosted on a wall, {prose(day, 4)}\n{day} {day}"
+        f"Posted on 2024-01-{day} by {name} in the  forum\n{prose(day, 30)}\n\n"
+        f"Posted on a wall, {prose(day, 4)}\n{day} {day}"
         for day, name in enumerate(["Ann", "Bo", "Cy", "Di", "Ed", "Flo"], 10)
     ]
     found = recurring_lines(documents(spark, texts)).select("doc_id", "line_no", "template", "n_documents")
@@ -53,7 +54,8 @@ def test_random_lines_equal_a_plain_reading(sharded_spark):
     random = Random(5)
 
     def line() -> str:
-        return random.choice(" \t").join(random.choices(["a", "b", "c", "é", "x1", "7"], [9, 5, 2, 1, 1, 1], k=random.randrange(8)))
+        chosen = random.choices(["a", "b", "c", "é", "x1", "7"], [9, 5, 2, 1, 1, 1], k=random.randrange(8))
+        return random.choice(" \t").join(chosen)
 
     texts = dict(enumerate(ODD_TEXTS * 2 + ["\n".join(line() for _ in range(6)) for _ in range(150)]))
     found = drop_recurring_lines(documents(sharded_spark, texts), min_documents=3)
@@ -66,8 +68,10 @@ def test_sample_corpus(spark, sample_folder, sample_texts):
     assert_rows(texts_without_recurring_lines(spark, sample_folder), expected)
 
 
-def test_copies_count_once_and_the_first_document_can_keep_a_line(spark):
+@pytest.mark.parametrize(("max_lost_share", "left"), [(1.0, ""), (0.5, "foot")])
+def test_copies_count_once_and_a_text_can_be_left_whole(spark, max_lost_share, left):
     copies = [(doc_id, "much copied") for doc_id in range(10, 20)]
-    rows = [(1, "a\nfooter"), (2, "footer\nb"), (2, "footer\nb"), (2, "c\nfooter"), (None, "footer"), *copies]
-    found = drop_recurring_lines(frame(spark, "doc_id bigint, text string", rows), min_documents=3, keep_first=True)
-    assert_rows(found.select("doc_id", "text"), [(1, "a\nfooter"), (2, "b"), (2, "b"), (2, "c"), (None, ""), *copies])
+    rows = [(1, "first\nfoot"), (2, "foot\nsecond"), (2, "foot\nsecond"), (2, "third\nfoot"), (None, "foot"), *copies]
+    found = drop_recurring_lines(frame(spark, "doc_id bigint, text string", rows), 3, max_lost_share=max_lost_share)
+    expected = [(1, "first"), (2, "second"), (2, "second"), (2, "third"), (None, left), *copies]
+    assert_rows(found.select("doc_id", "text"), expected)

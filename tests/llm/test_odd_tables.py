@@ -36,7 +36,7 @@ ROWS = [
 CLASHING = (
     "fields fields_ Lines row_key numbers place key row rank lane count shard score margin secrets kept n_words "
     "clean_text lang_pred n_dropped n_lines tokens leaf size digest component_id offset sequence_id filled part "
-    "speaker reach _slice target input item_id text_hash quality"
+    "speaker reach _slice target input item_id text_hash quality rest"
 ).split()
 
 
@@ -44,6 +44,10 @@ def as_turns(docs: DataFrame) -> DataFrame:
     return docs.withColumnsRenamed({"doc_id": "conv_id", "n_chars": "turn", "source": "role"})
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    return pack(docs.withColumns({"piece": F.lit(0), "length": F.lit(3)}), 8).select("doc_id", "offset")
+
+
 def scored(docs: DataFrame) -> DataFrame:
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")).where("doc_id > 1")
     return with_quality_score(docs, train_quality_model(docs, labels, ["source", "floor(log2(n_chars))"]))
@@ -56,7 +60,7 @@ OPERATORS = {
     "secret_scan": (with_secrets, 7),
     "clean_lines": (clean_lines, 7),
     "substring_dedup": (remove_repeats, 4),
-    "pack": (lambda docs: pack(docs.withColumns({"piece": F.lit(0), "length": F.lit(3)}).drop("text"), 8).select("doc_id", "offset"), 7),
+    "pack": (packed, 7),
     "recurring_lines": (drop_recurring_lines, 7),
     "chat_format": (lambda docs: rotate_perspectives(as_turns(docs)), 6),
     "quality_classifier": (scored, 7),

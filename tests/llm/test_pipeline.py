@@ -18,11 +18,12 @@ def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp
     texts = {doc_id: f"{text}\nThis page was seen {doc_id} times." for doc_id, text in clean.items()}
     texts |= {10: None, 11: " | ".join(words(prose(11, 90))), 12: texts[1], 13: texts[2].replace(" ", " new ", 2)}
     texts[14] = f"{prose(14, 90)} {item.replace(' ', '-', 3)}"
-    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    family = {doc_id: texts[3].replace(" ", f" {'x' * doc_id} ", 1) for doc_id in range(20, 28)}
+    documents(spark, texts | family).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id bigint, text string", [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
 
     docs = raw = read_table(spark, str(tmp_path))
-    for (_, stage), still_there in zip(STAGES, [{12, 13, 14}, {12, 13, 14}, {14}, set()]):
+    for (_, stage), still_there in zip(STAGES, [{12, 13, 14, *family}] * 2 + [{14}, set()]):
         docs = stored(stage(spark, docs, str(tmp_path)))
         rows = by_id(docs)
         assert docs.dtypes == raw.dtypes
@@ -33,4 +34,4 @@ def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp
     for doc_id, _, piece in sorted(rows_of(run(spark, str(tmp_path)), "doc_id", "piece", "ids")):
         ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
     tokenizer = Tokenizer.from_file(installed_tokenizer(TOKENIZER))
-    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean | {0: texts[0]}
+    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean
