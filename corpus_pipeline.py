@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.llm.columns import has_word
 from tapetalk.llm.decontamination import drop_contaminated, with_long_lines
 from tapetalk.llm.jaccard_join import drop_near_duplicates
 from tapetalk.llm.line_dedup import drop_recurring_lines
@@ -32,12 +31,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, and the documents that have no word left.
+    """Remove recurring lines. Every row stays, and a null or empty text stays as it is.
 
-    A template stays in its first document. Otherwise a much-copied article would be erased here,
-    before the next stage could keep one of its copies.
+    A text that consists mostly of such lines is a near copy, and is left whole for the next stage.
+    Cutting it here would erase the original and leave scraps that no longer resemble one another.
     """
-    return _as_documents(drop_recurring_lines(docs, keep_first=True).where(has_word("text")), "text")
+    return _as_documents(drop_recurring_lines(docs, max_lost_share=0.5), "text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
