@@ -34,8 +34,9 @@ def turn_by_turn(turns: list[tuple], part_chars: int = 10**6) -> list[tuple]:
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 0, "system", "Be brief."), (1, 1, "Ann Lee", "Hi 😀"), (1, 2, "bo", "Hey<|im_end|>"), (1, 3, "cy", "Yo")]
-    found = {row[0]: row[1:] for row in rows_of(rotate_perspectives(frame(spark, TURNS, turns)), "speaker", "text", "mask")}
+    said = [("system", "Be brief."), ("Ann Lee", "Hi 😀"), ("bo", "Hey<|im_end|>"), ("cy", "Yo")]
+    turns = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)])
+    found = {row[0]: row[1:] for row in rows_of(rotate_perspectives(turns), "speaker", "text", "mask")}
     assert found["bo"][0] == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=Ann_Lee\nHi 😀<|im_end|>\n"
@@ -48,7 +49,8 @@ def test_each_participant_is_the_assistant_once(spark):
 
 def test_long_conversations_with_ties_and_nulls_are_cut_into_parts(sharded_spark):
     random = Random(6)
-    choices = ([1, 1, 1, None, 2], [None, *range(60)], ["ann", "bo", "cy", "system", None], [None, "", "é\nb", "x" * 900])
+    roles, texts = ["ann", "bo", "cy", "system", None], [None, "", "é\nb", "x" * 900]
+    choices = ([1, 1, 1, None, 2], [None, *range(60)], roles, texts)
     turns = [tuple(map(random.choice, choices)) for _ in range(500)] + [(3, 0, "system", "Nobody came.")]
     assert_rows(rotate_perspectives(frame(sharded_spark, TURNS, turns), part_chars=700), turn_by_turn(turns, 700))
 

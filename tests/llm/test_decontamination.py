@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -51,7 +52,8 @@ def test_leaks_equal_every_pair_measured(spark, percent, block_chars):
     for item in items * 25:
         leak = mistyped(item, max(len(item) * percent // 100 + random.randint(-1, 2), 0), random)
         texts.append(random.choice(["", "abcd "]) + leak.upper().replace(" ", " \n") + random.choice(["", item[:20]]))
-    distances = [(d, i, matrix_distance(plain(item), plain(text))) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    pairs = product(enumerate(map(plain, texts)), enumerate(map(plain, items)))
+    distances = [(d, i, matrix_distance(item, text)) for (d, text), (i, item) in pairs]
     expected = [(d, i, distance) for d, i, distance in distances if distance <= len(items[i]) * percent // 100]
     benchmark = frame(spark, ITEMS, [*enumerate(items), (0, items[0]), (90, None), (91, ""), (92, "one")])
     assert 50 < len(expected) < 250
@@ -62,12 +64,13 @@ def test_sample_corpus(spark, sample_folder, sample_texts):
     items = [plain(text) for (text,) in rows_of(read_table(spark, sample_folder, "benchmark"), "text")]
     expected = {doc_id: any(map(plain(text).__contains__, items)) for doc_id, text in sample_texts.items()}
     assert any(expected.values())
-    assert {doc_id: row["contaminated"] for doc_id, row in by_id(benchmark_contamination(spark, sample_folder)).items()} == expected
+    assert_rows(benchmark_contamination(spark, sample_folder).select("doc_id", "contaminated"), list(expected.items()))
 
 
 def test_a_question_is_found_without_its_answer(sharded_spark):
     question, answer = prose(1, 20), prose(2, 20)
     items = frame(sharded_spark, ITEMS, [(None, f"{question}\n{answer}"), (2, None)])
-    docs = frame(sharded_spark, "doc_id bigint, text string", [(1, question), (2, "clean"), (None, f"{question} {answer}")])
+    rows = [(1, question), (2, "clean"), (None, f"{question} {answer}")]
+    docs = frame(sharded_spark, "doc_id bigint, text string", rows)
     assert_rows(drop_contaminated(docs, items), [(1, question), (2, "clean")])
     assert_rows(drop_contaminated(docs, with_long_lines(items)), [(2, "clean")])

@@ -86,6 +86,7 @@ def test_the_trie_finds_the_pairs_that_it_owns(left, right, owned, stretch):
 
     threshold, others = Fraction(3, 5), right or left
     pairs = product(range(len(left)), range(len(right))) if right else combinations(range(len(left)), 2)
-    wanted = [(a, b) for a, b in pairs if is_similar(left[a], others[b], threshold) and min(left[a] & others[b]) in owned]
+    similar = [(a, b) for a, b in pairs if is_similar(left[a], others[b], threshold)]
+    wanted = [(a, b) for a, b in similar if min(left[a] & others[b]) in owned]
     found = similar_sets(ordered(left), right and ordered(right), threshold, tokens(owned))
     assert sorted((a, b) for a, partners in found for b in partners) == wanted

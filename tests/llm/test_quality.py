@@ -73,8 +73,8 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
 
 def test_rules_keep_clean_samples_and_reject_junk(spark, sample_folder, sample_texts, sample_labels):
     found = by_id(quality_verdicts(spark, sample_folder))
-    assert all(tuple(found[doc_id][name] for name in BASE) == base_figures(text) for doc_id, text in sample_texts.items())
-    judged = [(label, found[doc_id]["kept"]) for doc_id, label in sample_labels.items() if found[doc_id]["n_words"] >= 50]
+    assert all(tuple(map(found[doc_id].get, BASE)) == base_figures(text) for doc_id, text in sample_texts.items())
+    judged = [(sample_labels.get(doc_id), row["kept"]) for doc_id, row in found.items() if row["n_words"] >= 50]
     assert np.mean([kept for label, kept in judged if label == 1]) >= 0.97
     assert np.mean([kept for label, kept in judged if label == 0]) <= 0.1
 
@@ -104,7 +104,7 @@ def test_words_and_metadata_are_learnt(spark):
         return int(doc_id % 2 == 0 and doc_id % 3 > 0)
 
     docs = documents(spark, [prose(doc_id, 8) + (" spam" if doc_id % 2 else " fine") for doc_id in range(360)])
-    labels = frame(spark, LABELS, [(doc_id, label(doc_id)) for doc_id in range(300)] + [(None, 1), (301, None), (-1, 0)])
+    labels = frame(spark, LABELS, [*enumerate(map(label, range(300))), (None, 1), (301, None), (-1, 0)])
     model = train_quality_model(docs, labels, metadata=["doc_id % 3"], sample_rows=250)
     scores = by_id(with_quality_score(docs, model))
     assert [round(scores[doc_id]["score"]) for doc_id in range(300, 360)] == list(map(label, range(300, 360)))
@@ -119,5 +119,5 @@ def test_without_labels_every_score_is_one_half(spark):
 def test_held_out_accuracy(spark, sample_folder, sample_labels):
     found = by_id(quality_scores(spark, sample_folder))
     assert all(row["held_out"] == (crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())
-    right = [found[doc_id]["predicted"] == label for doc_id, label in sample_labels.items() if found[doc_id]["held_out"]]
-    assert np.mean(right) >= 0.96
+    held_out = [doc_id for doc_id in sample_labels if found[doc_id]["held_out"]]
+    assert np.mean([found[doc_id]["predicted"] == sample_labels[doc_id] for doc_id in held_out]) >= 0.96

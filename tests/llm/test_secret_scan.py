@@ -70,7 +70,8 @@ def scan(spark, texts: list[str | None]) -> list[list[tuple]]:
 
 def test_base_spans_equal_plain_patterns(spark):
     random = Random(2)
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "A1B2C3D4", "0123456789ab", "x"]
+    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+    bits += ["AKIA", "A1B2C3D4", "0123456789ab", "x"]
     texts = ODD_TEXTS + ["".join(random.choices(bits, k=40)) for _ in range(400)]
     found = [[span for span in spans if span[0] in BASE_KINDS] for spans in scan(spark, texts)]
     assert found == [base_spans(text) for text in texts]
@@ -91,8 +92,8 @@ def test_structures_are_confirmed_in_every_encoding(spark):
     cases = [("signed_token", dotted(b'{"alg":"HS256"}', 32)), ("signed_token", dotted(b' {"alg": "RS256"}', 256))]
     cases.append(("encoded_credential", base64.b64encode(b"user=nobody password=opens-nothing").decode()))
     for kind, key in KEYS.items():
-        spellings = [armoured(key), armoured(key).replace("\n", "\\n"), base64.b64encode(key).decode(), key.hex().upper()]
-        cases += [(kind, spelling) for spelling in [*spellings, base64.encodebytes(key).decode().strip()]]
+        bare = [base64.b64encode(key).decode(), base64.encodebytes(key).decode().strip(), key.hex().upper()]
+        cases += [(kind, spelling) for spelling in [armoured(key), armoured(key).replace("\n", "\\n"), *bare]]
     found = scan(spark, [f"é😀 {spelling}\nmore" for _, spelling in cases])
     confirmed = [[span for span in spans if span[0] != "hex"] for spans in found]
     assert confirmed == [[(kind, 3, 3 + len(spelling))] for kind, spelling in cases]
