@@ -16,17 +16,21 @@ from tapetalk.session import shuffle_partitions
 
 _LEAST_ROWS_PER_SALT = 100
 _SALTS_PER_PARTITION = 8
+_MOST_DICTIONARY_COPIES = 64
 
 
 def join_dictionary(rows: DataFrame, dictionary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join words to a curated list such as the lexicon, reading ``rows`` only once.
 
-    A list within the broadcast limit is broadcast. A longer one is shuffled, and adaptive
-    execution splits the partitions of the commonest words.
+    A list within the broadcast limit is broadcast. A longer one is shuffled in several copies, and
+    each task sends its words to one of them, so that the commonest word is spread as many ways.
     """
     if is_small(dictionary):
         return _broadcast_join(rows, dictionary, [key], how)
-    return _in_order(rows.join(dictionary, key, how), rows)
+    copies = min(shuffle_partitions(rows.sparkSession), _MOST_DICTIONARY_COPIES)
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    repeated = dictionary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return _in_order(dealt.join(repeated, [key, "_salt"], how).drop("_salt"), rows)
 
 
 def join_lookup(

@@ -76,6 +76,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return running_sum(in_slices(rows, keys, order), keys, order, F.lit(1), name).drop(SLICE)
 
 
+def ascending_ids(rows: DataFrame, order: Order, name: str, after: int | None = None) -> DataFrame:
+    """Add unique ids, with gaps, that lie above ``after`` and rise in the given order, if there is one."""
+    first = 0 if after is None else after + 1
+    return (rows.orderBy(*order) if order else rows).withColumn(name, F.monotonically_increasing_id() + first)
+
+
 def asof_join(
     events: DataFrame, states: DataFrame, key: str, at: str, since: str, *, spread_by: str
 ) -> DataFrame:

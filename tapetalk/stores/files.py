@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -32,6 +32,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._child(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -41,13 +45,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small new file that appears whole or not at all. An existing one is an error."""
-        draft = self._child(f"_draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._reveal(draft, name)
+
+    def create_parquet(self, name: str, rows: DataFrame) -> None:
+        """Write rows to a new subfolder that stays hidden from readers until it is complete."""
+        draft = f"_draft-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{draft}")
+        self._reveal(draft, name)
+
+    def _reveal(self, draft: str, name: str) -> None:
         target = self._child(name)
         self._system.mkdirs(target.getParent())
-        if self.has(name) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(self._child(draft), target):
             raise FileExistsError(f"{self.path}/{name}")

@@ -7,15 +7,19 @@ cleared away; give the folder an expiry rule.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tapetalk.session import is_local
+from tapetalk.session import is_local, with_defaults
 
 SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffles that led to them need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -35,6 +39,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tapetalk/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for the length of a block. Lost parts are computed again from their lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,7 +58,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that later joins know the true size."""
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    with with_defaults(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

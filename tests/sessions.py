@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from tapetalk.operators.sizes import BROADCAST_LIMIT
@@ -20,3 +23,17 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action take from their inputs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
