@@ -1,18 +1,73 @@
-"""Reading JSON that may be broken in any way."""
+"""Reading JSON that may be broken in any way. Both functions take and return SQL expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+from collections.abc import Sequence
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_TOKEN = rf"{_STRING}|[\w.+-]++|[^ \t\n\r]"
+_NUMBER = r"^-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
+_SOUND_STRINGS = rf'^(?:[^"\x27]++|{_STRING})*+\z'
+_FLAT_WITHOUT_ESCAPES = r"^\{[^\\\x00-\x1f{\[]*+\z"
 
-def parse_object(text: Column, data_type: str) -> Column:
+# Spark takes these for numbers, although JSON with NaN and Infinity has no such words.
+_FALSE_INFINITIES = "('+INF', '-INF', '+Infinity')"
+
+# Spark refuses a whole document over a number that is longer than this.
+_LONGEST_NUMBER = 1000
+
+
+def _given(name: str, value: str, result: str) -> str:
+    """A result in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def parse_object(text: str, data_type: str) -> str:
     """Parse one JSON object into a struct or map type; null if the text is anything else.
 
-    A field of the wrong type is null and leaves the others intact. ``from_json`` alone would
-    accept single quotes and ignore whatever follows the object, so the text is parsed inside an
-    outer document, where such leftovers are a syntax error.
+    A field of the wrong type is null and leaves the others intact.
+
+    ``from_json`` alone ignores whatever follows the object. So the text is parsed as the first item
+    of a list, whose second and last must come out as the text's own digest. A text cannot contain
+    that, and so cannot end the list early. A struct type needs a string field ``_seal`` for it.
+    Spark also takes a syntax error inside a string or a nested value for a mere wrong type, so the
+    few texts that could hold one are checked again.
+    """
+    document = r"""concat('[', _text, '\n,{"_seal":"', xxhash64(_text), '"}]')"""
+    items = f"from_json({document}, 'array<{data_type}>', map('allowSingleQuotes', 'false'))"
+    is_whole = f"""
+        size(_items) = 2 AND get(_items, 1)['_seal'] = string(xxhash64(_text))
+        AND (_text RLIKE r'{_FLAT_WITHOUT_ESCAPES}' OR _text RLIKE r'{_SOUND_STRINGS}'
+            AND json_array_length(regexp_replace({document}, 'NaN|Infinity', '0')) = 2)
+    """
+    return _given("_text", text, _given("_items", items, f"CASE WHEN {is_whole} THEN _items[0] END"))
+
+
+def strictly_spelt(text: str, text_fields: Sequence[str]) -> str:
+    """Respell the rare object that Spark would misread, token by token. Others pass untouched.
+
+    Numbers in the ``text_fields`` are quoted, to keep their digits. Overlong numbers are shortened.
+    False infinities become a syntax error, or a plain string where they were quoted.
+    """
+    number_as_text = rf'"(?:{"|".join(map(re.escape, text_fields))})"\s*:\s*[-0-9]'
+    is_suspect = rf"""
+        octet_length(_raw) > {_LONGEST_NUMBER} OR contains(_raw, '+I') OR contains(_raw, '-I')
+        OR contains(_raw, r'\u00') OR _raw RLIKE r'{number_as_text}'
+    """
+    is_field_value = """
+        get(_tokens, _at - 1) = ':' AND aggregate(slice(_tokens, 1, _at), 0,
+            (depth, mark) -> depth + int(mark IN ('{', '[')) - int(mark IN ('}', ']'))) = 1
     """
-    document = F.concat(F.lit('{"outer":[{"inner":'), text, F.lit("\n}]}"))
-    parsed = F.from_json(document, f"outer array<struct<inner {data_type}>>", {"allowSingleQuotes": "false"})
-    return F.get(parsed["outer"], 0)["inner"]
+    of_text_field = f"get_json_object(get(_tokens, _at - 2), '$') IN ({', '.join(map(repr, text_fields))})"
+    respelt = f"""array_join(transform(_tokens, (_token, _at) -> CASE
+        WHEN _token IN {_FALSE_INFINITIES} THEN '?'
+        WHEN _token RLIKE r'{_NUMBER}' THEN CASE
+            WHEN ({of_text_field}) IS TRUE AND {is_field_value} THEN '"' || _token || '"'
+            WHEN length(_token) > {_LONGEST_NUMBER} THEN string(double(_token))
+            ELSE _token END
+        WHEN (get_json_object(_token, '$') IN {_FALSE_INFINITIES}) IS TRUE
+            AND NOT {of_text_field} AND {is_field_value} THEN '"?"'
+        ELSE _token END), ' ')"""
+    second_reading = _given("_tokens", f"regexp_extract_all(_raw, r'{_TOKEN}', 0)", respelt)
+    return _given("_raw", text, f"if(({is_suspect}) AND _raw RLIKE r'{_SOUND_STRINGS}', {second_reading}, _raw)")

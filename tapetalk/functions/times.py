@@ -15,6 +15,9 @@ SECONDS_PER_DAY = 86_400
 _CALENDAR_START = -62_135_596_800
 _CALENDAR_END = 253_402_300_800
 
+TIME_OF_DAY = r"\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?(?: ?[AP]M)?(?: ?(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?))?"
+_LOOSE_DATE = rf"^\s*(?!0000)\d{{4}}(?:-\d\d?(?:-\d\d?(?:(?:T| +){TIME_OF_DAY})?)?)?\s*\z"
+
 
 def in_utc(moment: date | datetime) -> datetime:
     """A moment as an aware UTC time. Dates mean midnight, and naive times are taken as UTC."""
@@ -99,8 +102,7 @@ def lenient_date(text: Column | str) -> Column:
     """Read ``yyyy-MM-dd``, allowing outer blanks, single digits, a trailing time and an absent
     day or month. Anything else, and any day that the calendar lacks, gives null."""
     text = as_column(text)
-    four_digit_year = text.rlike(r"^[\x00-\x20]*(?!0000)[0-9]{4}(?![0-9])")
-    return F.when(four_digit_year, text.try_cast("date"))
+    return F.when(text.rlike(_LOOSE_DATE), text.try_cast("date"))
 
 
 def strict_date(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.json_text import parse_object
+from tapetalk.functions.json_text import parse_object, strictly_spelt
 from tapetalk.functions.numbers import is_finite
 from tapetalk.functions.times import date_text, lenient_date, strict_date
 from tapetalk.operators.sizes import on_all_cores
@@ -59,10 +59,12 @@ def as_text(raw: str) -> Column:
 
 
 def _decode(messages: DataFrame, fields: Fields) -> DataFrame:
-    record = parse_object(as_text("msg_value"), f"struct<{wire_schema(fields)}>")
+    text_fields = [wire_name for wire_name, _, data_type in fields if data_type == "string"]
+    text = strictly_spelt("make_valid_utf8(string(msg_value))", text_fields)
+    record = parse_object(text, f"struct<{wire_schema(fields)}, _seal string>")
     # Going through a generator keeps later filters from parsing each message again.
-    columns = F.inline(F.array(record)).alias(*(name for _, name, _ in fields))
-    return on_all_cores(messages).select("*", columns)
+    columns = F.inline(F.array(F.expr(record))).alias(*(name for _, name, _ in fields), "_seal")
+    return on_all_cores(messages).select("*", columns).drop("_seal")
 
 
 def decode_quotes(messages: DataFrame, number_type: str = "float") -> DataFrame:

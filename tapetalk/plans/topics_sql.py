@@ -1,5 +1,7 @@
 """The queries over retained messages, in DuckDB SQL."""
 
+from tapetalk.functions.times import TIME_OF_DAY
+
 
 def _as_text(raw: str) -> str:
     """Bytes as text. Where that fails, each would-be character is decoded on its own."""
@@ -40,8 +42,8 @@ FROM (
     SELECT *, {_text("Ticker")} AS ticker, {_narrowed("Current Price")} AS current_price,
         {_narrowed("Change")} AS change, {_narrowed("Change (%)")} AS change_percent,
         {_text("Date")} AS date_text,
-        regexp_extract(date_text, '^\s*(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$', ['y', 'm', 'd'])
-            AS parts,
+        regexp_extract(date_text, '^\s*(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:(?:T| +){TIME_OF_DAY})?)?)?\s*$',
+            ['y', 'm', 'd']) AS parts,
         coalesce(ticker, current_price::VARCHAR, change::VARCHAR, change_percent::VARCHAR, date_text)
             IS NULL AS is_unreadable
     FROM ({_parsed("quote_messages")}))

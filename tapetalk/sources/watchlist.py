@@ -27,7 +27,7 @@ def load_watchlist(spark: SparkSession, path: str) -> DataFrame:
         log.error("Cannot read the watchlist %s: %s", path, error.getCondition())
         return no_entries
 
-    documents = text.select(parse_object(F.col("value"), "map<string, string>").alias("entries"))
+    documents = text.select(F.expr(parse_object("value", "map<string, string>")).alias("entries"))
     if documents.where(F.col("entries").isNotNull()).isEmpty():
         log.error("The watchlist %s is not a JSON object.", path)
         return no_entries

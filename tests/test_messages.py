@@ -7,6 +7,7 @@ from datetime import date
 from itertools import product
 from math import inf, nan
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,6 +27,20 @@ QUOTE_CASES = {
     b'{"Ticker":"A","Ticker":" b "}': (" b ", None, None, None, None),
     b'{"Ticker":7,"Date":true}': ("7", None, None, None, "true"),
     b'{"Ticker":"A\xff"}': ("A\ufffd", None, None, None, None),
+    b'{"Current Price":41.5,"Current Price":"x","Change":1,"Change":null}': (None, 41.5, None, None, None),
+    b'{"Current Price":"+INF","Change":"-INF","Change (%)":"-Infinity"}': (None, None, None, -inf, None),
+    b'{"Ticker":"+INF","Change":2,"\\u0043hange":"\\u002bInfinity"}': ("+INF", None, 2.0, None, None),
+    b'{"x":%s,"Ticker":"A","Change":1.5%s}' % (b"7" * 1200, b"0" * 1200): ("A", None, 1.5, None, None),
+    b'{"Ticker":1.50,"Date":{"Date":1}}': ("1.50", None, None, None, '{"Date":1}'),
+    b'{"Ticker":"A","Change":+INF}': NOTHING,
+    b'{"Ticker":01}': NOTHING,
+    b'{"Ticker":"A","Date":"x\\ }': NOTHING,
+    b'{"Ticker":"A","Date":"x\n}': NOTHING,
+    b'{"Ticker":"A"},"x":1': NOTHING,
+    b'{"Ticker":"A"}}]} junk': NOTHING,
+    b'{"Ticker":"A"},"inner":{"Ticker":"B"}': NOTHING,
+    b'{"Ticker":"A"},{"Ticker":"B"}': NOTHING,
+    b'{"Ticker":"A"},{"_seal":"0"}] junk': NOTHING,
     b'{"ticker":"A","x":1}': NOTHING,
     b'{"Ticker":"A"} junk': NOTHING,
     b'{"Ticker":"A"}}': NOTHING,
@@ -47,8 +62,9 @@ def test_every_quote_message_keeps_a_row(spark):
     assert_rows(decoded, [(offset, *fields) for offset, fields in enumerate(QUOTE_CASES.values())], tolerance=0)
 
 
-def test_no_field_survives_a_syntax_error(spark):
-    whole, malformed = json.dumps({"extra": [1, {"a": None}]} | quote()), []
+@pytest.mark.parametrize("extra", [None, "+INF"], ids=["read once", "respelt"])
+def test_no_field_survives_a_syntax_error(spark, extra):
+    whole, malformed = json.dumps({"extra": [1, {"a": extra}]} | quote()), []
     for place, replacement in product(range(len(whole)), ["", *'{}[]",:\\x']):
         text = whole[:place] + replacement + whole[place + 1 :]
         try:
@@ -71,6 +87,7 @@ def test_lenient_and_strict_dates(spark):
         ("2024-03-01", march, march),
         *((text, march, None) for text in (" 2024-3-1 ", "2024-03", "2024-03-01T23:30", "2024-03-01\n")),
         *((text, None, None) for text in ("2024-02-30", "17/10/2024", "20240301", "0000-01-01", "", None)),
+        *((text, None, None) for text in ("2024-10-01 junk", "2024-10-01Tea", "2024-10-01 12:00 junk")),
     ]
     texts = frame(spark, "text string", [row[:1] for row in expected])
     assert_rows(texts.select("text", lenient_date("text"), strict_date("text")), expected)
