@@ -25,6 +25,8 @@ from tapetalk.operators.messages import QUOTE_COLUMNS, decode_quotes, decode_sen
 from tapetalk.operators.quotes import QUOTE_KEY, QUOTE_NUMBERS
 from tapetalk.plans.forum import talk_inputs
 from tapetalk.plans.workspace import Workspace
+from tapetalk.sources.replay import between_cuts
+from tapetalk.sources.topics import MessageFolder
 from tapetalk.stores import layouts
 
 QUOTE_MONTH = (2024, 10)
@@ -32,6 +34,7 @@ CHAIN_MONTHS = ((2024, 9), (2024, 10))
 RECENT_POSTS = producers.PostWindow("stocks", as_of=date(2024, 11, 15), days=30)
 FRIDAY_RUNS = tuple(date(2024, 8, 2) + timedelta(weeks=week) for week in range(16))
 SUBSCRIBED_ON, RESTARTED_ON = date(2024, 10, 1), date(2024, 11, 1)
+REPUBLISHED_ON = date(2024, 10, 1)
 
 _SENTIMENT_RECORD = ["stock", "comment_date", "average_sentiment", "comment_count"]
 
@@ -105,6 +108,20 @@ def backfill_sentiment_runs(spark: SparkSession, folder: str) -> DataFrame:
     return decode_sentiment(sent).select(day_of("sent_at").alias("run_date"), *_SENTIMENT_RECORD)
 
 
+def sentiment_topic_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the retained sentiment messages to a new topic of twelve partitions, and read that back.
+
+    Each stock ends up in one partition with its messages in the order of sending, so a consumer can
+    take a key's last message as its current one. The move takes two runs, of which the second appends.
+    """
+    work = Workspace(spark, folder, "sentiment-republish")
+    topic = MessageFolder(work.path("topic"), partitions=12)
+    for messages in between_cuts(work.tables.sentiment_messages, "sent_at", [REPUBLISHED_ON]):
+        producers.republish(messages, topic)
+    places = ("source_partition", "source_offset", "msg_partition", "msg_offset")
+    return topic.retained(spark, with_origin=True).select(*places, "msg_key", "msg_value", "sent_at")
+
+
 def quotes_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the quote topic into a dataset partitioned by month, and read that back.
 

@@ -14,8 +14,9 @@ def load_lexicon(spark: SparkSession, path: str) -> DataFrame:
     Of a token listed twice the last line counts. Such a list has no degree words or negations, so
     use it with the complete rules, which bring their own.
     """
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")))
-    token, valence = (F.split_part("col", F.lit("\t"), F.lit(field)) for field in (1, 2))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).withColumn("pos", place)
+    token, valence = (F.split_part("value", F.lit("\t"), F.lit(field)) for field in (1, 2))
     return (
         lines.select("pos", token.alias("token"), valence.try_cast("double").alias("valence"))
         .where(is_finite("valence"))

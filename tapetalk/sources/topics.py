@@ -9,17 +9,18 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk import schemas
 from tapetalk.functions.times import from_instant
+from tapetalk.operators.ordered import ascending_ids
 from tapetalk.stores.files import Folder
 from tapetalk.stores.scratch import stored
 
 KAFKA_SCHEME = "kafka://"
+FOLDER_PARTITIONS = 12
 
 # A send counts once all replicas have it, and is tried five more times if it fails.
 KAFKA_DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.request.timeout.ms": "10000"}
@@ -29,12 +30,20 @@ KAFKA_BATCH = {"maxOffsetsPerTrigger": "50000000"}
 FOLDER_BATCH = {"maxBytesPerTrigger": str(2 * 1024**3)}
 
 _START_MARKS = "start-marks.json"
-_OFFSETS_PER_RUN = 1 << 33
+
+# What a message may carry besides its key and value, by their precedence in the order of sending.
+_LABELS = ("sent_at", "source_offset", "source_partition")
+_ORIGIN = "source_partition int, source_offset bigint"
 
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame) -> DataFrame:
-        """Append ``msg_key`` and ``msg_value`` rows, and return what this call sent."""
+        """Append ``msg_key`` and ``msg_value`` rows, and return what this call sent.
+
+        Messages with the same key share a partition. They may carry their own ``sent_at``, and the
+        ``source_offset`` and ``source_partition`` that they had in another topic. A key's messages
+        are then sent in the order of those.
+        """
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the messages from the first one retained."""
@@ -43,16 +52,31 @@ class Topic(Protocol):
         """Stream what was sent after the consumer with this checkpoint first subscribed."""
 
 
-def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``; any other address is a folder."""
+def open_topic(
+    address: str, kafka_options: Mapping[str, str] | None = None, partitions: int = FOLDER_PARTITIONS
+) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``; any other address is a folder.
+
+    ``partitions`` is for a folder. A Kafka topic has those that it was created with.
+    """
     if not address.startswith(KAFKA_SCHEME):
-        return MessageFolder(address)
+        return MessageFolder(address, partitions)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {address}")
     return KafkaTopic(servers, name, kafka_options or {})
 
 
+def _labels_of(messages: DataFrame) -> list[str]:
+    return [name for name in _LABELS if name in messages.columns]
+
+
+def _route(messages: DataFrame) -> Column:
+    """A hash of the key alone, or of all else where there is none."""
+    keyless = F.xxhash64("msg_value", *_labels_of(messages))
+    return F.when(F.length("msg_key") > 0, F.xxhash64("msg_key")).otherwise(keyless)
+
+
 def _with_send_time(messages: DataFrame) -> DataFrame:
     if "sent_at" in messages.columns:
         return messages
@@ -75,14 +99,17 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            "includeHeaders": "true",
             **KAFKA_BATCH,
             **self.options,
         }
 
     def publish(self, messages: DataFrame) -> DataFrame:
         sent = stored(_with_send_time(messages))
-        records = sent.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.writer_options()).save()
+        # A broker keeps the order of one sender, so a key whose order matters has to stay in one task.
+        order = _labels_of(messages)
+        queued = sent.repartition(_route(sent)).sortWithinPartitions(*order) if order else sent
+        to_kafka_records(queued).write.format("kafka").options(**self.writer_options()).save()
         return sent
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
@@ -97,13 +124,22 @@ class KafkaTopic:
         return from_kafka_records(records)
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Key and value, with the send time and any old place as text in headers of the same names."""
+    headers = (f"struct('{name}' AS key, binary(string({name})) AS value)" for name in _labels_of(messages))
+    return messages.selectExpr("msg_key AS key", "msg_value AS value", f"array({', '.join(headers)}) AS headers")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Messages whose ``sent_at`` is that of their header, or else the record's own time."""
+    header = F.get(F.filter("headers", lambda each: each["key"] == "sent_at"), 0)["value"]
+    sent_at = F.coalesce(header.cast("string").try_cast("timestamp_ntz"), from_instant("timestamp"))
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        from_instant("timestamp").alias("sent_at"),
+        sent_at.alias("sent_at"),
     )
 
 
@@ -112,25 +148,27 @@ class MessageFolder:
     """A folder of message files, for one publisher at a time and any number of consumers."""
 
     path: str
+    partitions: int = FOLDER_PARTITIONS
 
     def publish(self, messages: DataFrame) -> DataFrame:
-        """Each call adds a subfolder whose offsets lie above those of all earlier calls."""
+        """Each call adds a subfolder whose offsets lie above those of all earlier calls.
+
+        Offsets are handed out over all partitions at once, so a busy key is written by many tasks.
+        """
         spark = messages.sparkSession
-        run = len(Folder(spark, self.path).names())
-        target = f"{self.path}/run-{run:08d}-{uuid4().hex[:8]}"
-        offset = F.monotonically_increasing_id() % _OFFSETS_PER_RUN + run * _OFFSETS_PER_RUN
-        _with_send_time(messages).select(
-            offset.alias("msg_offset"),
-            F.spark_partition_id().alias("msg_partition"),
-            "msg_key",
-            "msg_value",
-            "sent_at",
-        ).write.parquet(target)
-        return MessageFolder(target).retained(spark)
-
-    def retained(self, spark: SparkSession) -> DataFrame:
-        """All messages so far, as a table."""
-        return self._load(spark, spark.read)
+        folder = Folder(spark, self.path)
+        earlier = folder.names()
+        last = self.retained(spark).agg(F.max("msg_offset")).first()[0] if earlier else None
+        labels = _labels_of(messages)
+        routed = messages.withColumn("msg_partition", F.pmod(_route(messages), F.lit(self.partitions)).cast("int"))
+        placed = ascending_ids(routed, labels and [*labels, "msg_value"], "msg_offset", after=last)
+        name = f"run-{len(earlier):08d}"
+        folder.create_parquet(name, _with_send_time(placed))
+        return MessageFolder(f"{self.path}/{name}").retained(spark)
+
+    def retained(self, spark: SparkSession, with_origin: bool = False) -> DataFrame:
+        """All messages so far, as a table, if wanted with the places that republished ones came from."""
+        return self._load(spark, spark.read, f"{schemas.MESSAGES}, {_ORIGIN}" if with_origin else schemas.MESSAGES)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.readStream.options(**FOLDER_BATCH))
@@ -145,6 +183,6 @@ class MessageFolder:
         mark = marks[F.col("msg_partition").cast("string")]
         return self.subscribe(spark).where(mark.isNull() | (F.col("msg_offset") > mark))
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
+    def _load(self, spark: SparkSession, reader, schema: str = schemas.MESSAGES) -> DataFrame:
         Folder(spark, self.path).create()
-        return reader.schema(schemas.MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
+        return reader.schema(schema).option("recursiveFileLookup", True).parquet(self.path)

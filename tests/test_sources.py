@@ -6,10 +6,11 @@ from datetime import timedelta
 
 import pytest
 
+from tapetalk.jobs.producers import republish
 from tapetalk.schemas import MESSAGES
 from tapetalk.sources.lexicon import load_lexicon
 from tapetalk.sources.replay import Replay, even_cuts
-from tapetalk.sources.topics import KafkaTopic, MessageFolder, from_kafka_records, open_topic
+from tapetalk.sources.topics import KafkaTopic, MessageFolder, from_kafka_records, open_topic, to_kafka_records
 from tapetalk.sources.watchlist import load_watchlist
 from tests.builders import NOON, frame, message
 from tests.compare import assert_rows, rows_of
@@ -21,7 +22,7 @@ def test_the_watchlist_keeps_the_order_of_its_file(spark, tmp_path):
     assert_rows(load_watchlist(spark, str(path)), [("ZZ", "New", 0), ("A.B", "Café & Co", 1)])
 
 
-@pytest.mark.parametrize("text", [None, "", '{"A": "cut', '["A"]', '{"A": "B"} more'])
+@pytest.mark.parametrize("text", [None, "", '{"A": "cut', '["A"]', '{"A": "B"} more', '{"A": "B"},"x":1'])
 def test_a_missing_or_malformed_watchlist_is_reported(spark, tmp_path, caplog, text):
     path = tmp_path / "stocks.json"
     if text is not None:
@@ -51,12 +52,40 @@ def test_kafka_sends_wait_for_all_replicas_and_retry():
 def test_kafka_records_become_messages_in_utc(spark):
     records = spark.sql(
         "SELECT X'41' AS key, X'42' AS value, 2 AS partition, 7L AS offset, "
-        "TIMESTAMP '2024-10-01 12:00:00Z' AS timestamp"
+        "TIMESTAMP '2024-10-01 12:00:00Z' AS timestamp, "
+        "CAST(NULL AS array<struct<key string, value binary>>) AS headers"
     )
     assert from_kafka_records(records).dtypes == frame(spark, MESSAGES, []).dtypes
     assert_rows(from_kafka_records(records), [(7, 2, b"A", b"B", NOON)])
 
 
+def test_a_kafka_record_carries_its_send_time(spark):
+    sent = NOON.replace(microsecond=123_456)
+    records = to_kafka_records(frame(spark, MESSAGES, [message(0, b"B", sent)]))
+    delivered = records.selectExpr("*", "2 AS partition", "7L AS offset", "current_timestamp() AS timestamp")
+    assert_rows(from_kafka_records(delivered), [(7, 2, None, b"B", sent)])
+
+
+def test_a_key_keeps_its_partition_and_its_order_when_republished(large_spark, tmp_path):
+    keys = [None, b"", *(b"hot" if n % 2 else b"%d" % n for n in range(300))]
+    rows = [
+        message(n // 3, [None, b"", b"\xff"][n % 3], NOON + timedelta(hours=n % 7), n % 3) | {"msg_key": key}
+        for n, key in enumerate(keys * 2)
+    ]
+    topic, messages = MessageFolder(str(tmp_path), partitions=12), frame(large_spark, MESSAGES, rows)
+    first = republish(messages.where("hour(sent_at) < 15"), topic)
+    republish(messages.where("hour(sent_at) >= 15").repartition(2), topic)
+    assert len(set(rows_of(first.where("msg_key = 'hot'"), "_metadata.file_path"))) > 1
+
+    moved = topic.retained(large_spark, with_origin=True)
+    assert_rows(moved.select("source_offset", "source_partition", "msg_key", "msg_value", "sent_at"), rows_of(messages))
+    keyed = moved.where("length(msg_key) > 0")
+    homes = set(rows_of(keyed, "msg_key", "msg_partition"))
+    assert len(homes) == len(dict(homes)) and set(dict(homes).values()) == set(range(12))
+    in_order = sorted(rows_of(keyed, "msg_key", "sent_at", "source_offset", "source_partition", "msg_offset"))
+    assert all(a[-1] < b[-1] for a, b in zip(in_order, in_order[1:]) if a[0] == b[0])
+
+
 def test_later_messages_in_a_folder_have_higher_offsets(spark, tmp_path):
     topic = MessageFolder(str(tmp_path))
     batch = frame(spark, "msg_key binary, msg_value binary", [(None, b"1"), (b"A", b"2")])
