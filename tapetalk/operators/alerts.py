@@ -1,35 +1,46 @@
 """Price alerts: a ticker raises one whenever it has moved far enough since its last one.
 
-Each alert moves the anchor for the next, so a ticker's bars have to be walked in order. To keep a
-busy ticker out of a single task, its bars are cut into ranges of time, and each range follows all
-the anchors that it could have been entered with. A calm range finds that few of its bars can be
-alerts. In a lively one the possible anchors soon agree, and its alerts are settled on the spot.
-Either way, few bars are left for the walk along the whole ticker.
+Each alert moves the anchor for the next, so a ticker's bars depend on one another in order. To keep
+a busy ticker out of a single task, its bars are cut into ranges of time and read in three steps.
+
+1. Each range works out how it would end for any anchor that it could be entered with. Only a new
+   high or low can be its first alert, so that is a short table.
+2. A ticker's tables are chained, which gives the true anchor at the start of every range. Ranges
+   that stay inside the band are skipped. A trending ticker has long tables, and is chained in turns.
+3. Each range finds its own alerts from that anchor.
 """
 
 from __future__ import annotations
 
-from bisect import insort
 from collections.abc import Iterator
-from functools import partial
-from math import inf
+from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.operators.bars import usable_bars
 from tapetalk.operators.joins import join_lookup
-from tapetalk.stores.scratch import checkpointed
+from tapetalk.stores.scratch import stored
 
 ANCHORS = "ticker string, ts timestamp_ntz, seq bigint, anchor_price double"
 ALERTS = "seq bigint, ticker string, ts timestamp_ntz, direction string, anchor_price double, close_price double"
 
+# A range is known by the ticker, time and number of its last bar.
 _BAR_ORDER = ["ticker", "ts", "seq"]
-_BARS = "ticker string, ts timestamp_ntz, seq bigint, close_price double, entry_anchor double"
-_CANDIDATES = f"{_BARS}, sure_anchor double, ends_range boolean"
-_STEPS = f"{_CANDIDATES}, anchor_price double, direction string"
-
+_BARS = "ticker string, ts timestamp_ntz, seq bigint"
+_RANGES = (
+    f"{_BARS}, opening double, low double, high double, records array<double>, exits array<double>, "
+    "times array<timestamp_ntz>, seqs array<bigint>, closes array<double>"
+)
+_CHAINED = f"{_BARS}, entry_anchor double, anchor_price double"
+
+_RECORDS_PER_TURN = 50_000
+_MOST_TURNS = 16
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
@@ -39,29 +50,21 @@ def advance_anchors(bars: DataFrame, anchors: DataFrame, move: float = 0.05) ->
     An anchor row also records the last bar seen, and bars up to that one are ignored. A ticker
     without an anchor takes its first close, without an alert.
     """
-    known = anchors.select("ticker", F.struct("ts", "seq").alias("seen"), F.col("anchor_price").alias("entry_anchor"))
+    band = _Band(1 + move, 1 - move)
+    known = anchors.select("ticker", F.struct("ts", "seq").alias("seen"), "anchor_price")
     priced = usable_bars(bars).where(F.col("close_price") > 0).select(*_BAR_ORDER, "close_price")
     fresh = (
         join_lookup(priced, known, ["ticker"], "left", spread_by="seq")
         .where(F.col("seen").isNull() | (F.struct("ts", "seq") > F.col("seen")))
-        .drop("seen")
+        .select(*_BAR_ORDER, "close_price", F.coalesce("anchor_price", "close_price").alias("opening"))
         .distinct()
     )
-    band = {"up": 1 + move, "down": 1 - move}
-    # A settled bar needs nothing from the bars before it, so any task may take it.
-    is_settled = F.col("sure_anchor").isNotNull() & ~F.col("ends_range")
-    steps = checkpointed(
-        fresh.repartitionByRange(*_BAR_ORDER)
-        .sortWithinPartitions(*_BAR_ORDER)
-        .mapInArrow(partial(_candidates, **band), _CANDIDATES)
-        .repartition("ticker", F.when(is_settled, F.col("seq")))
-        .sortWithinPartitions(*_BAR_ORDER)
-        .mapInArrow(partial(_walk, **band), _STEPS)
-    )
-    is_alert = F.col("direction").isNotNull()
-    anchor_after = F.when(is_alert, F.col("close_price")).otherwise(F.col("anchor_price"))
-    alerts = steps.where(is_alert).select("seq", "ticker", "ts", "direction", "anchor_price", "close_price")
-    return alerts, latest_anchors(steps.withColumn("anchor_price", anchor_after))
+    ranges = stored(fresh.orderBy(*_BAR_ORDER).mapInArrow(band.summarise, _RANGES))
+    chained = reduce(DataFrame.union, _chained_in_turns(ranges, band))
+
+    entered = ranges.select(*_BAR_ORDER, "low", "high", "times", "seqs", "closes").join(chained, _BAR_ORDER)
+    lively = entered.where(band.is_left(F.col("entry_anchor"), F.col("low"), F.col("high")))
+    return lively.mapInArrow(band.alerts, ALERTS), latest_anchors(chained)
 
 
 def latest_anchors(anchors: DataFrame) -> DataFrame:
@@ -69,67 +72,121 @@ def latest_anchors(anchors: DataFrame) -> DataFrame:
     return anchors.groupBy("ticker").agg(latest).select("ticker", "latest.*")
 
 
-class _PossibleAnchors:
-    """The anchors that a ticker may have within a range that it entered with an unknown one."""
-
-    def __init__(self, up: float, down: float):
-        self._up, self._down = up, down
-        self._low, self._high = inf, 0.0
-        self._closes: list[float] = []
-
-    def _entry_may_hold(self) -> bool:
-        return self._high * self._down <= self._low * self._up * _ROUNDING_MARGIN
-
-    def sure(self) -> float | None:
-        """The anchor, if only one is possible."""
-        return self._closes[0] if len(self._closes) == 1 and not self._entry_may_hold() else None
-
-    def advance(self, close: float) -> bool:
-        """Take the next close, and say whether it may be an alert."""
-        # Only a new high or low can be the first to leave the band of the entry anchor.
-        may_alert = not self._low <= close <= self._high and self._entry_may_hold()
-        while self._closes and close >= self._closes[0] * self._up:
-            may_alert = True
-            del self._closes[0]
-        while self._closes and close <= self._closes[-1] * self._down:
-            may_alert = True
-            del self._closes[-1]
-        if may_alert:
-            self._low, self._high = min(self._low, close), max(self._high, close)
-            insort(self._closes, close)
-        return may_alert
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], up: float, down: float) -> Iterator[pa.RecordBatch]:
-    """Keep the sorted bars that may be alerts, and each ticker's last one to record its progress."""
-    for batch in batches:
-        tickers, closes = batch["ticker"].to_pylist(), batch["close_price"].to_pylist()
-        kept, anchors = [], _PossibleAnchors(up, down)
-        for row, (ticker, close, following) in enumerate(zip(tickers, closes, [*tickers[1:], None])):
-            sure_anchor, ends_range = anchors.sure(), following != ticker
-            if anchors.advance(close) or ends_range:
-                kept.append((row, sure_anchor, ends_range))
-            if ends_range:
-                anchors = _PossibleAnchors(up, down)
-        if kept:
-            rows, sure_anchors, ends = zip(*kept)
-            candidates = batch.take(pa.array(rows)).append_column("sure_anchor", pa.array(sure_anchors, pa.float64()))
-            yield candidates.append_column("ends_range", pa.array(ends))
-
-
-def _walk(batches: Iterator[pa.RecordBatch], up: float, down: float) -> Iterator[pa.RecordBatch]:
-    """Add to each sorted bar the anchor that it is compared with, and its alert, if any."""
-    current = anchor = None
-    for batch in batches:
-        compared, directions = [], []
-        columns = (batch[name].to_pylist() for name in ("ticker", "close_price", "entry_anchor", "sure_anchor"))
-        for ticker, close, entry_anchor, sure_anchor in zip(*columns):
-            if ticker != current:
-                current, anchor = ticker, entry_anchor or close
-            anchor = sure_anchor or anchor
-            direction = "up" if close >= anchor * up else "down" if close <= anchor * down else None
-            compared.append(anchor)
-            directions.append(direction)
-            anchor = close if direction else anchor
-        batch = batch.append_column("anchor_price", pa.array(compared, pa.float64()))
-        yield batch.append_column("direction", pa.array(directions, pa.string()))
+def _chained_in_turns(ranges: DataFrame, band: _Band) -> Iterator[DataFrame]:
+    """The anchors before and after each range, for one share of every ticker's ranges at a time."""
+    tables = ranges.drop("times", "seqs", "closes")
+    longest = tables.groupBy("ticker").agg(F.sum(F.size("records")).alias("size")).agg(F.max("size")).first()[0]
+    turns = min(ceil((longest or 1) / _RECORDS_PER_TURN), _MOST_TURNS)
+    turn_of_range = F.ntile(turns).over(Window.partitionBy("ticker").orderBy("ts", "seq"))
+    schedule = ranges.select(*_BAR_ORDER, turn_of_range.alias("turn"))
+
+    chained = None
+    for turn in range(1, turns + 1):
+        due = tables if turns == 1 else tables.join(schedule.where(F.col("turn") == turn), _BAR_ORDER, "left_semi")
+        if chained is not None:
+            carried = latest_anchors(chained).select("ticker", F.col("anchor_price").alias("opening"))
+            due = due.drop("opening").join(carried, "ticker")
+        chained = stored(due.repartition("ticker").sortWithinPartitions(*_BAR_ORDER).mapInArrow(band.chain, _CHAINED))
+        yield chained
+
+
+@dataclass(frozen=True)
+class _Band:
+    """The factors of an anchor at which an alert is raised, and the three steps over Arrow batches."""
+
+    up: float
+    down: float
+
+    def is_left(self, anchor, low, high):
+        """Whether closes with these extremes leave an anchor's band. Takes numbers, arrays or columns."""
+        return (high >= anchor * self.up) | (low <= anchor * self.down)
+
+    def first_outside(self, closes: np.ndarray, anchors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """From each start, the first close outside its anchor's band, or the end of the array.
+
+        All searches advance together, over stretches of halving length whose extremes are inside.
+        """
+        extremes = [(np.append(closes, 0.0), np.append(closes, np.inf))]
+        for level in range(len(closes).bit_length() - 1):
+            lows, highs = extremes[-1]
+            ahead = np.minimum(np.arange(len(lows)) + (1 << level), len(closes))
+            extremes.append((np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])))
+        for level, (lows, highs) in reversed(list(enumerate(extremes))):
+            starts = starts + np.where(self.is_left(anchors, lows[starts], highs[starts]), 0, 1 << level)
+        return starts
+
+    def next_alerts(self, closes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each bar, the alert that would follow it in its range if it were one, or else itself."""
+        places = np.arange(len(closes))
+        following = self.first_outside(closes, closes, places + 1)
+        return np.where(following < np.repeat(bounds[1:], np.diff(bounds)), following, places)
+
+    def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack sorted bars into ranges. ``exits`` has the final anchor if the first alert is that of ``records``."""
+        for batch in batches:
+            closes = batch["close_price"].to_numpy()
+            bounds = np.append(0, pc.run_end_encode(batch["ticker"]).run_ends)
+            last_alerts = self.next_alerts(closes, bounds)
+            for _ in range(len(closes).bit_length()):
+                last_alerts = last_alerts[last_alerts]
+
+            lows, highs = (
+                np.concatenate([extreme.accumulate(own) for own in np.split(closes, bounds[1:-1])])
+                for extreme in (np.minimum, np.maximum)
+            )
+            # Once the closes span more than a whole band, no entry anchor is left for a record to break.
+            may_hold = highs * self.down <= lows * self.up * _ROUNDING_MARGIN
+            is_record = np.append(True, may_hold[:-1] & ((closes[1:] < lows[:-1]) | (closes[1:] > highs[:-1])))
+            is_record[bounds[:-1]] = True
+            records, ends = np.flatnonzero(is_record), bounds[1:] - 1
+            yield pa.record_batch(
+                {name: batch[name].take(ends) for name in _BAR_ORDER}
+                | {"opening": batch["opening"].take(bounds[:-1]), "low": lows[ends], "high": highs[ends]}
+                | _lists(records.searchsorted(bounds), records=closes[records], exits=closes[last_alerts[records]])
+                | _lists(bounds, times=batch["ts"], seqs=batch["seq"], closes=closes)
+            )
+
+    def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hand each ticker's anchor from one of its sorted ranges to the next."""
+        current = anchor = None
+        for batch in batches:
+            before, after = np.empty((2, len(batch)))
+            summaries = zip(*(batch[name].to_pylist() for name in ("ticker", "opening", "low", "high")))
+            for row, (ticker, opening, low, high) in enumerate(summaries):
+                before[row] = anchor = anchor if ticker == current else opening
+                if self.is_left(anchor, low, high):
+                    records, exits = (batch[name][row].values.to_numpy() for name in ("records", "exits"))
+                    anchor = exits[self.is_left(anchor, records, records).argmax()]
+                current, after[row] = ticker, anchor
+            anchors = {"entry_anchor": before, "anchor_price": after}
+            yield pa.record_batch({name: batch[name] for name in _BAR_ORDER} | anchors)
+
+    def alerts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The alerts of ranges whose ``entry_anchor`` is known and whose closes leave its band."""
+        for batch in batches:
+            closes, entries = batch["closes"].flatten().to_numpy(), batch["entry_anchor"].to_numpy()
+            bounds = np.append(0, np.cumsum(batch["closes"].value_lengths()))
+            firsts, jump = self.first_outside(closes, entries, bounds[:-1]), self.next_alerts(closes, bounds)
+            is_alert = np.zeros(len(closes), bool)
+            is_alert[firsts] = True
+            for _ in range(len(closes).bit_length()):
+                is_alert[jump[is_alert]] = True
+                jump = jump[jump]
+
+            alerts = np.flatnonzero(is_alert)
+            compared = np.roll(closes[alerts], 1)
+            compared[alerts.searchsorted(firsts)] = entries
+            yield pa.record_batch(
+                {
+                    "seq": batch["seqs"].flatten().take(alerts),
+                    "ticker": batch["ticker"].take(bounds[1:].searchsorted(alerts, "right")),
+                    "ts": batch["times"].flatten().take(alerts),
+                    "direction": np.where(closes[alerts] >= compared * self.up, "up", "down"),
+                    "anchor_price": compared,
+                    "close_price": closes[alerts],
+                }
+            )
+
+
+def _lists(bounds: np.ndarray, **columns) -> dict[str, pa.Array]:
+    return {name: pa.ListArray.from_arrays(bounds.astype(np.int32), values) for name, values in columns.items()}

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tapetalk.operators import alerts
 from tapetalk.operators.alerts import ANCHORS, advance_anchors
 from tapetalk.operators.joins import join_dictionary, join_lookup
 from tapetalk.operators.ordered import asof_join, in_slices, number_rows
@@ -68,8 +69,11 @@ def test_the_asof_join_carries_a_state_across_slices(large_spark):
     assert_rows(joined, [(key, number, at, *state_at(key, at)) for key, number, at in events])
 
 
-@pytest.mark.parametrize("volatility", [0.002, 0.02, 0.1])
-def test_alerts_found_in_ranges_equal_one_walk(large_spark, volatility):
+@pytest.mark.parametrize(("drift", "volatility"), [(0, 0.002), (0, 0.02), (0, 0.1), (0.0004, 0)])
+def test_alerts_found_in_ranges_equal_one_walk(large_spark, monkeypatch, drift, volatility):
+    turns, chain = [], alerts._chained_in_turns
+    monkeypatch.setattr(alerts, "_RECORDS_PER_TURN", 1_000)
+    monkeypatch.setattr(alerts, "_chained_in_turns", lambda *arguments: turns.extend(chain(*arguments)) or turns)
     chance, bars, expected = random.Random(3), [], []
     for ticker, length in (("HOT", 3_000), ("", 1), ("COLD", 100)):
         close = anchor = 100.0
@@ -78,9 +82,12 @@ def test_alerts_found_in_ranges_equal_one_walk(large_spark, volatility):
             if not anchor * 0.95 < close < anchor * 1.05:
                 expected.append((len(bars) - 1, "up" if close > anchor else "down", anchor))
                 anchor = close
-            close *= chance.lognormvariate(0, volatility)
+            close *= chance.lognormvariate(drift, volatility)
 
     schema = "ticker string, ts timestamp_ntz, seq bigint, close_price double"
-    alerts, _ = advance_anchors(frame(large_spark, schema, bars * 2), frame(large_spark, ANCHORS, []))
+    found, _ = advance_anchors(frame(large_spark, schema, bars * 2), frame(large_spark, ANCHORS, []))
     assert expected
-    assert_rows(alerts.select("seq", "direction", "anchor_price"), expected, tolerance=0)
+    assert_rows(found.select("seq", "direction", "anchor_price"), expected, tolerance=0)
+    if drift:
+        ranges = [turn.count() for turn in turns]
+        assert max(ranges) < 0.4 * sum(ranges)
