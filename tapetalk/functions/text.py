@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from string import ascii_letters, digits
 
 from pyspark.sql import Column
@@ -25,10 +24,6 @@ NO_SPACE = rf"[{_PLAIN}\P{{IsWhite_Space}}]"
 _TOKEN = rf"{TOKEN_EDGE}(?:{NO_SPACE}*{TOKEN_EDGE})?"
 _CASHTAG = rf"(?=\$){NO_WORD_BEFORE}\$([A-Z]{{1,10}}){NO_WORD_AFTER}"
 
-_LONGEST_SHARED_PREFIX = 3
-_MOST_UNGROUPED_TERMS = 12
-_SCREENED_CHARACTERS = 5
-
 
 def tokens(text: Column | str) -> Column:
     """Split at Unicode white space and strip ASCII punctuation from both ends; no empties."""
@@ -53,43 +48,11 @@ def is_all_capitals(token: Column) -> Column:
     return (token != F.lower(token)) & (token == F.upper(token))
 
 
-def fold_case(text: str) -> Column:
-    """Lower case, one letter for one: dotted capital I and final sigma get no special form."""
-    has_special_form = " OR ".join(f"contains({text}, '{letter}')" for letter in "İΣς")
-    return F.expr(f"if({has_special_form}, replace(lower(replace({text}, 'İ', 'I')), 'ς', 'σ'), lower({text}))")
-
-
-def whole_terms(text: Column, terms: Sequence[str]) -> Column:
-    """Every whole-word occurrence of the literal terms, left to right and without overlaps.
-
-    Where several terms match at one place, the one listed first wins.
-    """
-    terms = [term for term in dict.fromkeys(terms) if term]
-    if not terms:
-        return F.array().cast("array<string>")
-    start = f"{_screen(terms)}(?<!{_PLAIN})(?>(?<= )|{NO_WORD_BEFORE})"
-    return F.regexp_extract_all(text, F.lit(start + _choice(terms, _LONGEST_SHARED_PREFIX) + NO_WORD_AFTER), 0)
-
-
-def _escape(text: str) -> str:
-    return "".join(c if c.isalnum() or c == " " else rf"\x{{{ord(c):x}}}" for c in text)
-
-
-def _screen(terms: list[str]) -> str:
-    """A cheap look-ahead that rules out most places before any term is tried."""
-    places = zip(*(term[:_SCREENED_CHARACTERS] for term in terms))
-    return "(?=" + "".join(f"[{_escape(''.join(sorted(set(letters))))}]" for letters in places) + ")"
-
+def fold_case(text: str) -> str:
+    """SQL for lower case, one letter for one: dotted capital I and final sigma get no special form."""
+    return f"replace(lower(replace({text}, 'İ', 'I')), 'ς', 'σ')"
 
-def _choice(terms: list[str], depth: int) -> str:
-    """An alternation with shared first letters factored out.
 
-    Terms that start differently never compete for a place, so grouping keeps their priority.
-    """
-    if depth == 0 or len(terms) <= _MOST_UNGROUPED_TERMS or "" in terms:
-        return "(?:" + "|".join(map(_escape, terms)) + ")"
-    endings: dict[str, list[str]] = {}
-    for term in terms:
-        endings.setdefault(term[0], []).append(term[1:])
-    branches = (_escape(first) + _choice(rest, depth - 1) for first, rest in endings.items())
-    return "(?:" + "|".join(branches) + ")"
+def pieces(text: str) -> str:
+    """SQL for a text cut into whole words and single other characters."""
+    return f"regexp_extract_all({text}, r'(?s) |{WORD_CHARACTER}++|.', 0)"

@@ -5,71 +5,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.functions.times import month_text
 from tapetalk.operators.comments import apply_edits, dated, latest_edits, real_comments
-from tapetalk.operators.joins import join_lookup
-from tapetalk.operators.mentions import MATCH_COLUMNS, per_stock, with_matches
-from tapetalk.operators.scoring import score_comments
-from tapetalk.operators.sentiment import (
-    DAILY_TOTALS,
-    DAY_KEY,
-    TOTALS,
-    add_totals,
-    mention_totals,
-    with_average,
-)
+from tapetalk.operators.filters import likely_among
+from tapetalk.operators.mentions import MATCH_COLUMNS, Matcher, per_stock
+from tapetalk.operators.scoring import scored_matches
+from tapetalk.operators.sentiment import DAILY_TOTALS, DAY_KEY, TOTALS, add_totals, mention_totals, with_average
 from tapetalk.operators.sizes import on_all_cores
+from tapetalk.schemas import COMMENT_EDITS
 from tapetalk.stores.batches import BatchId
-from tapetalk.stores.scratch import stored
 from tapetalk.stores.versioned import VersionedTable
 
 
 class CommentStore:
-    """Every real comment once, with its current text, partitioned by the month it first landed."""
+    """Every real comment once, as first fetched, and beside them the latest change to each.
 
-    _SCHEMA = (
-        "comment_id bigint, post_id bigint, body string, is_edited boolean, is_removed boolean, "
-        "updated_at timestamp_ntz, landed_at timestamp_ntz"
-    )
+    Edits scatter over all of history, so they are laid over the comments on reading and no stored
+    text is ever rewritten for them. A removed comment is hidden, not erased.
+    """
+
+    _COMMENTS = "comment_id bigint, post_id bigint, body string, fetched_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, self._SCHEMA, month_text("landed_at"))
+        self.comments = VersionedTable(spark, f"{path}/comments", self._COMMENTS)
+        self.edits = VersionedTable(spark, f"{path}/edits", COMMENT_EDITS, combine=latest_edits)
 
     def add(self, comments: DataFrame) -> None:
-        """Insert the comments that are not stored yet."""
-        fresh = real_comments(comments).select(
-            "comment_id",
-            "post_id",
-            "body",
-            F.lit(False).alias("is_edited"),
-            F.lit(False).alias("is_removed"),
-            F.col("fetched_at").alias("updated_at"),
-            F.col("fetched_at").alias("landed_at"),
-        )
-        stored_ids = self.table.read().select("comment_id")
-        self.table.append(fresh.distinct().join(stored_ids, "comment_id", "left_anti"))
+        """Insert the comments that are not stored yet. They are sorted, so that an id is found quickly."""
+        fresh = real_comments(comments).select("comment_id", "post_id", "body", "fetched_at")
+        unknown = fresh.distinct().join(_near(self.comments, fresh), "comment_id", "left_anti")
+        self.comments.append(unknown.sortWithinPartitions("comment_id"))
 
     def merge_edits(self, edits: DataFrame) -> None:
-        """Apply edits and removals, rewriting only the months that hold a changed comment.
+        """Store the edits and removals of known comments, reading only the ids and times near theirs.
 
         Only changes newer than the stored state count, so merging them again changes nothing.
         """
-        latest = stored(latest_edits(edits))
-        changed = self.table.read().join(latest, "comment_id")
-        changed = changed.where(F.col("edit.fetched_at") > F.col("updated_at"))
-        self.table.rewrite(changed, lambda rows: apply_edits(rows, latest))
+        known = _near(self.comments, edits).unionByName(_near(self.edits, edits), allowMissingColumns=True)
+        updated = known.groupBy("comment_id").agg(F.max("fetched_at").alias("updated_at"))
+        self.edits.append(latest_edits(edits).join(updated, "comment_id").where("fetched_at > updated_at"))
 
     def read(self) -> DataFrame:
-        surviving = self.table.read().where(~F.col("is_removed"))
-        return surviving.select("comment_id", "post_id", "body", "is_edited", "updated_at")
+        return apply_edits(self.comments.read(), self.edits.read())
+
+
+def _near(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """The stored rows that may be about the same comments as some others."""
+    return table.read() if table.is_empty() else likely_among(table.read(), rows, "comment_id")
 
 
 class SentimentHistory:
     """Daily sentiment per stock that is refreshed load by load, and never rebuilt.
 
     A ledger records what each comment currently contributes, without its text. A load scores
-    only its own texts, appends the contributions that changed together with those that they
-    replace, and adds the difference to the days concerned.
+    only its own texts, reads the ledger only near their ids, appends the contributions that changed
+    together with those that they replace, and adds the difference to the days concerned.
     """
 
     # Of a comment's versions the greatest is the current one. At equal times the first fetch
@@ -83,18 +72,18 @@ class SentimentHistory:
 
     def __init__(self, spark: SparkSession, path: str, watchlist: DataFrame, lexicon: DataFrame):
         entries = f"load bigint, comment_id bigint, current {self._ENTRY}, replaced {self._ENTRY}"
-        self.ledger = VersionedTable(spark, f"{path}/ledger", entries, F.col("load"))
-        self.days = VersionedTable(spark, f"{path}/days", DAILY_TOTALS, F.col("comment_date"))
-        self._watchlist, self._lexicon = watchlist, lexicon
+        self.ledger = VersionedTable(spark, f"{path}/ledger", entries)
+        self.days = VersionedTable(spark, f"{path}/days", DAILY_TOTALS, combine=self._settled)
+        self._matcher, self._lexicon = Matcher(watchlist), lexicon
 
     def refresh(self, comments: DataFrame, edits: DataFrame, load: int) -> None:
         """Take in new comments and edits. ``load`` counts upwards; a repeated load does nothing."""
         batch = BatchId(self._WRITER, load)
         if not self.ledger.has(batch):
             changes = self._changes(comments, edits).withColumn("load", F.lit(load).cast("bigint"))
-            self.ledger.append(changes, batch)
+            self.ledger.append(changes.sortWithinPartitions("comment_id"), batch)
 
-        self.days.merge(self._difference(self.ledger.read([str(load)])), self._settled, batch)
+        self.days.append(self._difference(self.ledger.read().where(F.col("load") == load)), batch)
 
     def read(self) -> DataFrame:
         return with_average(self.days.read())
@@ -108,16 +97,14 @@ class SentimentHistory:
         texts = first_fetches.unionByName(edited, allowMissingColumns=True).select(
             "comment_id", "comment_date", F.col("fetched_at").alias("updated_at"), "is_first_fetch", "body"
         )
-        scored = score_comments(with_matches(on_all_cores(texts), self._watchlist), self._lexicon)
+        scored = scored_matches(on_all_cores(texts), self._matcher, self._lexicon)
         incoming = scored.unionByName(texts.drop("body"), allowMissingColumns=True).select(
             "comment_id",
             "comment_date",
             F.struct("updated_at", "is_first_fetch", "score_units", *MATCH_COLUMNS).alias("version"),
             F.lit(False).alias("is_stored"),
         )
-        ids = texts.select("comment_id").distinct()
-        known = join_lookup(self.ledger.read(), ids, ["comment_id"], "left_semi", spread_by="load")
-        known = known.select("comment_id", "current.*", F.lit(True).alias("is_stored"))
+        known = _near(self.ledger, texts).select("comment_id", "current.*", F.lit(True).alias("is_stored"))
 
         def entry(among: Column) -> Column:
             parts = ("comment_date", "version")
@@ -132,9 +119,8 @@ class SentimentHistory:
 
     @staticmethod
     def _settled(totals: DataFrame) -> DataFrame:
-        """Stored totals plus their differences, in one file per day and without emptied rows."""
-        by_day = totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, "comment_date")
-        return add_totals(by_day, *DAY_KEY).where(F.col("comment_count") > 0)
+        """Totals plus their differences, without the rows in which they cancel out."""
+        return add_totals(totals, *DAY_KEY).where(" OR ".join(f"{name} <> 0" for name in TOTALS))
 
     @staticmethod
     def _difference(entries: DataFrame) -> DataFrame:

@@ -44,8 +44,12 @@ def update_view(
     addresses: Sequence[str],
     follow: bool = False,
     kafka_options: Mapping[str, str] | None = None,
+    settings: Mapping[str, object] | None = None,
 ) -> LiveView:
-    """Bring the view at ``path`` up to date, given one address for each of its inputs."""
+    """Bring the view at ``path`` up to date, given one address for each of its inputs.
+
+    ``settings`` go to the view itself, such as ``max_disorder`` for distinct quotes or ``move`` for alerts.
+    """
     kind, inputs = VIEWS[name]
     if len(addresses) != len(inputs):
         raise ValueError(f"The view {name} takes these inputs: {', '.join(inputs)}.")
@@ -57,6 +61,6 @@ def update_view(
             return spark.readStream.schema(_STREAMS[role]).parquet(address)
         return open_topic(address, kafka_options).subscribe(spark)
 
-    view = kind(spark, path)
+    view = kind(spark, path, **(settings or {}))
     view.update(*map(opened, inputs, addresses), follow=follow)
     return view

@@ -42,7 +42,7 @@ def judge_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     ``lowest_probability`` is that of the most doubtful match meaning the stock.
     """
-    matched = with_matches(texts_of(real_comments(comments)), watchlist).distinct()
+    matched = with_matches(texts_of(real_comments(comments)), watchlist, keep_text=True)
     matched = checkpointed(matched.withColumn("pieces", F.regexp_extract_all("body", F.lit(_PIECE), 1)).drop("body"))
     words = _in_context(matched)
     uses, seen = stored_with_totals(_uses_of_stock_words(words, watchlist), cashtags=F.count_if("is_cashtag"))

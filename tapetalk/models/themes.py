@@ -2,22 +2,24 @@
 
 A single comment is too short to show a theme, so each stock's comments are pooled by month. Pools
 are built as word counts, never as text, so a dominant stock makes them no larger. The vocabulary
-is the words that gather around some stocks, which leaves out filler without a list of stop words.
+is all words that gather around some stocks, which leaves out filler without a list of stop words.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapetalk.functions.text import words
 from tapetalk.functions.times import month_of
 from tapetalk.operators.comments import real_comments, texts_of
 from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.mentions import named_stocks, with_matches
-from tapetalk.operators.ordered import top_rows
+from tapetalk.operators.ordered import number_rows, top_rows
 from tapetalk.operators.sizes import laid_out
 from tapetalk.stores.scratch import checkpointed, stored_with_totals
 
@@ -28,7 +30,6 @@ def stock_themes(
     comments: DataFrame,
     watchlist: DataFrame,
     topics: int = 24,
-    vocabulary: int = 300,
     per_stock: int = 3,
     seed: int = 1,
 ) -> DataFrame:
@@ -38,23 +39,29 @@ def stock_themes(
     too few merge unrelated themes.
     """
     counts, seen = stored_with_totals(_word_counts(comments, watchlist), size=F.count("*"))
-    terms = [row.term for row in _telling_words(counts).limit(vocabulary).collect()]
-    if not terms:
+    telling = _telling_words(counts).select(F.lit(0).alias("list"), "term")
+    numbered = number_rows(telling, ["list"], ["term"], "number").selectExpr("term", "int(number - 1) AS index")
+    vocabulary, known = stored_with_totals(numbered, size=F.count("*"))
+    if not known["size"]:
         return comments.sparkSession.createDataFrame([], _RESULT).limit(0)
 
-    uses, term_list = F.col("uses"), F.split(F.lit(" ".join(terms)), " ")
+    bag = F.sort_array(F.collect_list(F.struct("index", "uses")))
     pools = (
-        counts.where(F.col("term").isin(terms))
+        join_dictionary(counts, vocabulary, "term")
         .groupBy("stock", "month")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "uses"))).alias("bag"), F.sum(uses).alias("size"))
-        .withColumn("counts", F.transform(term_list, lambda term: F.coalesce(F.col("bag")[term], F.lit(0.0))))
-        .select("stock", "month", "size", array_to_vector("counts").alias("features"))
+        .agg(F.sum("uses").alias("size"), _sparse_vector(known["size"], bag["index"], bag["uses"]).alias("features"))
     )
     pools = checkpointed(laid_out(pools, seen["size"], "stock", "month"))
     model = LDA(k=topics, seed=seed, maxIter=25, subsamplingRate=1.0, learningOffset=1.0).fit(pools)
 
-    top_words = F.transform("termIndices", lambda index: term_list[index])
-    described = model.describeTopics(8).select("topic", F.array_join(top_words, " ").alias("top_words"))
+    top_words = F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], " ")
+    described = (
+        model.describeTopics(8)
+        .select("topic", F.posexplode("termIndices").alias("place", "index"))
+        .join(vocabulary, "index")
+        .groupBy("topic")
+        .agg(top_words.alias("top_words"))
+    )
     mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     shares = (
         model.transform(pools)
@@ -68,15 +75,19 @@ def stock_themes(
     )
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _word_counts(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     """How many comments use each word, per stock and month. A comment is shared among its stocks."""
-    matched = with_matches(texts_of(real_comments(comments), "comment_date"), watchlist)
+    matched = with_matches(texts_of(real_comments(comments), "comment_date"), watchlist, keep_text=True)
     own_words = F.explode(words(F.concat_ws(" ", "ticker", "company")))
-    terms = (
-        matched.select("comment_id", month_of("comment_date").alias("month"), named_stocks().alias("stocks"), "body")
-        .distinct()
-        .withColumn("term", F.explode(words("body")))
-    )
+    pooled = matched.select(month_of("comment_date").alias("month"), named_stocks().alias("stocks"), "body")
+    terms = pooled.withColumn("term", F.explode(words("body")))
     return (
         join_dictionary(terms, watchlist.select(own_words.alias("term")), "term", "left_anti")
         .withColumn("stock", F.explode("stocks"))
@@ -86,7 +97,7 @@ def _word_counts(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def _telling_words(counts: DataFrame, min_stocks: int = 3) -> DataFrame:
-    """Words by how far their spread over stocks departs from that of all words, furthest first.
+    """Every word whose spread over stocks clearly departs from that of all words.
 
     The measure is the G statistic, less three units per stock, which is well above what chance would give.
     """
@@ -102,5 +113,4 @@ def _telling_words(counts: DataFrame, min_stocks: int = 3) -> DataFrame:
         .agg(F.round(surprise, 6).alias("surprise"), F.count("*").alias("stocks"), total.alias("total"))
         .withColumn("excess", F.col("surprise") - 3 * F.col("stocks"))
         .where((F.col("stocks") >= min_stocks) & (F.col("excess") > 0))
-        .orderBy(F.desc("excess"), "term")
     )

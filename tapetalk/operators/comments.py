@@ -10,8 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from tapetalk.functions.numbers import is_finite
 from tapetalk.functions.times import in_utc, utc_date
+from tapetalk.operators.filters import likely_among
 from tapetalk.operators.joins import join_lookup
-from tapetalk.operators.sizes import on_all_cores
+from tapetalk.operators.sizes import is_small, on_all_cores
+from tapetalk.stores.scratch import stored
 
 
 def forum_posts(posts: DataFrame, forum: str) -> DataFrame:
@@ -32,9 +34,14 @@ def latest_listings(posts: DataFrame, *columns: str) -> DataFrame:
 
 
 def of_posts(rows: DataFrame, posts: DataFrame, spread_by: str = "comment_id") -> DataFrame:
-    """The comments or threads that belong to any of the posts."""
-    post_ids = posts.select("post_id").distinct()
-    return join_lookup(rows, post_ids, ["post_id"], "left_semi", spread_by=spread_by)
+    """The comments or threads that belong to any of the posts.
+
+    The ids are stored, so that their true size decides on a broadcast. Beyond the limit, only the
+    rows that pass a filter of the ids are shuffled.
+    """
+    post_ids = stored(posts.select("post_id").distinct())
+    likely = rows if is_small(post_ids) else likely_among(rows, post_ids, "post_id")
+    return join_lookup(likely, post_ids, ["post_id"], "left_semi", spread_by=spread_by)
 
 
 def real_comments(comments: DataFrame) -> DataFrame:
@@ -58,6 +65,29 @@ def texts_of(comments: DataFrame, *keep: str) -> DataFrame:
     return on_all_cores(comments.select("comment_id", *keep, "body"))
 
 
+def opens_comment(place: str) -> Column:
+    """True for exactly one of the rows that a comment was exploded into, also if it had no parts.
+
+    Counting these rows tells how many copies of a comment went into its sums.
+    """
+    return F.expr(f"nvl({place}, 0) = 0")
+
+
+def regroup(parts: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the parts of comments, numbered by ``_place``, back into one row with their ``columns``.
+
+    The text and any arrays ride on the first part alone and are no part of the grouping key, so a
+    comment costs its length rather than the square of that.
+    """
+    types = dict(parts.dtypes)
+    bulky = [name for name in columns if name == "body" or types[name].startswith("array")]
+    return (
+        parts.withColumns({name: F.when(opens_comment("_place"), F.col(name)) for name in bulky})
+        .groupBy(*(name for name in columns if name not in bulky))
+        .agg(*(F.max(name).alias(name) for name in bulky), *aggregates)
+    )
+
+
 def flatten_threads(threads: DataFrame) -> DataFrame:
     """One row per comment of each post's latest successful fetch, at every depth.
 
@@ -102,24 +132,22 @@ def _nodes(replies: Column, reply_type: ArrayType, parent_id: Column, depth: int
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
-    """The last ``edit`` seen of each comment: a struct of ``fetched_at``, ``is_removed``, ``body``."""
-    edit = F.max_by(F.struct("fetched_at", "is_removed", "body"), "fetched_at")
-    return edits.groupBy("comment_id").agg(edit.alias("edit"))
+    """The last change seen of each comment."""
+    edit = F.max(F.struct("fetched_at", "is_removed", "body"))
+    return edits.groupBy("comment_id").agg(edit.alias("edit")).select("comment_id", "edit.*")
 
 
 def apply_edits(comments: DataFrame, edits: DataFrame) -> DataFrame:
-    """Bring distinct comments with ``body``, ``is_edited`` and ``updated_at`` up to date.
-
-    ``edits`` are those of :func:`latest_edits`. One counts only if it is newer than the comment's
-    current state. A removal marks the comment ``is_removed`` and clears its text; the row stays,
-    so that a later edit can restore it and an earlier one cannot.
-    """
-    applies = F.col("edit.fetched_at") > F.col("updated_at")
-    after_edit = {
-        "body": F.when(~F.col("edit.is_removed"), F.col("edit.body")),
-        "is_edited": F.lit(True),
-        "is_removed": F.col("edit.is_removed"),
-        "updated_at": F.col("edit.fetched_at"),
-    }
-    edited = {name: F.when(applies, new).otherwise(F.col(name)) for name, new in after_edit.items()}
-    return comments.join(edits, "comment_id", "left").withColumns(edited).select(*comments.columns)
+    """The distinct comments that survive at most one later change each, with their current ``body``."""
+    changes = edits.select("comment_id", F.struct("fetched_at", "is_removed", "body").alias("edit"))
+    return (
+        comments.join(changes, "comment_id", "left")
+        .where("edit IS NULL OR NOT edit.is_removed")
+        .selectExpr(
+            "comment_id",
+            "post_id",
+            "if(edit IS NULL, body, edit.body) AS body",
+            "edit IS NOT NULL AS is_edited",
+            "coalesce(edit.fetched_at, fetched_at) AS updated_at",
+        )
+    )

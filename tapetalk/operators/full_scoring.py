@@ -3,8 +3,8 @@
 On top of the rules in :mod:`tapetalk.operators.scoring`, this reads emoji as their names, keeps
 emoticons, knows idioms, and treats "no", "least", "never so" and "without doubt" specially. It
 has the same shape: words are joined to the lexicon where they were read, and only the hits go on
-to look up their neighbours. Use it with the published lexicon to continue a series made with that
-scorer. Emoji get their Unicode names, which differ from its descriptions in a few cases.
+to look up their neighbours. The scores have not been compared with that scorer's own, and emoji get
+their Unicode names rather than its descriptions, so do not mix the two in one series.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.constants import constant, look_up
 from tapetalk.functions.text import NO_SPACE, TOKEN_EDGE, is_all_capitals
+from tapetalk.operators.comments import opens_comment, regroup
 from tapetalk.operators.joins import join_dictionary
 from tapetalk.operators.scoring import (
     CAPITALS_BOOST,
@@ -25,7 +26,6 @@ from tapetalk.operators.scoring import (
     first_but,
     lexicon_entries,
     normalised_units,
-    opens_comment,
     punctuation_emphasis,
 )
 
@@ -240,11 +240,14 @@ def score_comments_fully(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         hits = with_entry(hits, _NEIGHBOURS[offset])
 
     valence, copies = F.col("_valence"), F.count_if(opens_comment("_place"))
-    totals = _with_valences(hits).groupBy(*identity, "_emphasis", "_size").agg(
+    totals = regroup(
+        _with_valences(hits),
+        identity,
+        F.max("_emphasis").alias("_emphasis"),
         (F.sum(valence) / copies).alias("_sum"),
         (F.sum(F.when(valence > 0, valence + 1).otherwise(0.0)) / copies).alias("_up"),
         (F.sum(F.when(valence < 0, 1 - valence).otherwise(0.0)) / copies).alias("_down"),
-        (F.col("_size") - F.count_if(valence != 0) / copies).alias("_flat"),
+        (F.max("_size") - F.count_if(valence != 0) / copies).alias("_flat"),
     )
     up, down, emphasis = F.col("_up"), F.col("_down"), F.col("_emphasis")
     masses = {

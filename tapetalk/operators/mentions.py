@@ -4,8 +4,9 @@ A body is scanned twice, left to right and without overlaps: for tickers, case-s
 company names, in any case. Terms are literal and match whole words only. Where several match at
 one place, the first on the watchlist wins, and a name counts for the first ticker that has it.
 
-A watchlist of ordinary size becomes two regular expressions, so matching happens during the scan
-and needs no shuffle. A larger one is matched by joining phrases of the text to it.
+Matching works the same for a watchlist of any length. In the task that reads a text, a filter of
+bounded size picks out the few phrases that may be terms. Only those are joined to the watchlist, so
+neither the text nor its common words need to be shuffled.
 """
 
 from __future__ import annotations
@@ -13,16 +14,85 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.constants import look_up
-from tapetalk.functions.text import WORD_CHARACTER, fold_case, whole_terms
-from tapetalk.operators.comments import texts_of
-from tapetalk.stores.scratch import stored
-
-PATTERN_LIMIT = "spark.tapetalk.patternLimitEntries"
-_DEFAULT_PATTERN_LIMIT = 10_000
+from tapetalk.functions.text import WORD_CHARACTER, fold_case, pieces
+from tapetalk.operators.comments import regroup, texts_of
+from tapetalk.operators.filters import KeyFilter
+from tapetalk.operators.joins import join_dictionary
 
 MATCH_COLUMNS = ("by_symbol", "by_name")
-_HAS_MATCH = "size(by_symbol) + size(by_name) > 0"
+
+# Of one scan's hits, ordered by start and then by place on the list, those that overlap no earlier choice.
+_CHOSEN = """
+aggregate(
+    filter(_hits, hit -> hit.scan = '{scan}'),
+    struct(0 AS end, CAST(array() AS array<string>) AS tickers),
+    (taken, hit) -> if(hit.start < taken.end, taken,
+        struct(hit.end AS end, array_append(taken.tickers, hit.ticker) AS tickers))
+).tickers AS {scan}
+"""
+
+
+class Matcher:
+    """Matching in two steps, between which a job can finish its work on the text and drop it."""
+
+    def __init__(self, watchlist: DataFrame):
+        scans = "stack(2, 'by_symbol', ticker, 'by_name', company) AS (scan, term)"
+        terms = watchlist.selectExpr("list_pos", "ticker", scans).where("term <> ''")
+        self._terms = terms.selectExpr(f"{fold_case('term')} AS _folded", "struct(scan, list_pos, ticker) AS _term")
+        keys = f"explode(array({_opening_key('pieces[0]')}, {_phrase_key('term')})) AS key"
+        keyed = terms.selectExpr("term", f"{pieces('term')} AS pieces").selectExpr("pieces", keys)
+        self._filter = KeyFilter.of(keyed, "key", "size(pieces)")
+
+    def screen(self, comments: DataFrame) -> DataFrame:
+        """Keep the comments that may name a stock, and add the phrases in question as ``candidates``.
+
+        This step works row by row, so it serves tables and streams alike.
+        """
+        may_hold = self._filter.may_hold
+        lengths = [length for low, high in self._filter.ranges for length in range(low, high + 1)] or [1]
+        openings = f"""array_compact(transform(transform(_pieces, piece -> {_opening_key("piece")}),
+            (key, start) -> if({may_hold("key")} AND {_is_no_word("start - 1")}, start, NULL)))"""
+        phrase = "array_join(transform(sequence(start, start + length - 1), place -> get(_pieces, place)), '')"
+        stretches = f"""flatten(transform({openings}, start -> transform(array({", ".join(map(str, lengths))}),
+            length -> struct(start, start + length AS end, {phrase} AS phrase))))"""
+        candidates = f"""filter({stretches}, stretch -> {may_hold(_phrase_key("stretch.phrase"))}
+            AND stretch.end <= size(_pieces) AND {_is_no_word("stretch.end")})"""
+        # Going through generators keeps Spark from computing a step again wherever it is used.
+        return (
+            comments.selectExpr("*", f"explode_outer(array({pieces('body')})) AS _pieces")
+            .selectExpr("* EXCEPT (_pieces)", f"explode_outer(array({candidates})) AS candidates")
+            .where("array_size(candidates) > 0")
+        )
+
+    def resolve(self, screened: DataFrame) -> DataFrame:
+        """Replace ``candidates`` with ``by_symbol`` and ``by_name``, which hold a ticker for each match.
+
+        Comments without a match are dropped, and copies of a comment give one row.
+        """
+        parts = screened.selectExpr("* EXCEPT (candidates)", "posexplode_outer(candidates) AS (_place, _candidate)")
+        parts = parts.withColumn("_folded", F.expr(fold_case("_candidate.phrase")))
+        hit = F.expr("""
+            CASE WHEN _term.scan = 'by_name' OR _term.ticker = _candidate.phrase
+                THEN struct(_candidate.start, _term.list_pos, _term.ticker, _term.scan, _candidate.end) END
+        """)
+        kept = [name for name in screened.columns if name != "candidates"]
+        hits = F.sort_array(F.collect_set(hit)).alias("_hits")
+        gathered = regroup(join_dictionary(parts, self._terms, "_folded", "left"), kept, hits)
+        scans = (_CHOSEN.format(scan=scan) for scan in MATCH_COLUMNS)
+        return gathered.where("size(_hits) > 0").selectExpr(*kept, *scans)
+
+
+def _opening_key(piece: str) -> str:
+    return f"xxhash64({fold_case(piece)})"
+
+
+def _phrase_key(phrase: str) -> str:
+    """Unlike its opening key, so that a term of one word is put to two independent tests."""
+    return f"xxhash64({_opening_key(phrase)})"
+
+
+def _is_no_word(place: str) -> str:
+    return f"nvl(get(_pieces, {place}), '') NOT RLIKE r'{WORD_CHARACTER}'"
 
 
 def with_name_owners(watchlist: DataFrame) -> DataFrame:
@@ -32,20 +102,14 @@ def with_name_owners(watchlist: DataFrame) -> DataFrame:
     return named.join(owners, "_name", "left").drop("_name")
 
 
-def with_matches(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Keep the comments that name a stock, and add the tickers that each scan found.
+def with_matches(comments: DataFrame, watchlist: DataFrame, keep_text: bool = False) -> DataFrame:
+    """One row per comment that names a stock, with the tickers that each scan found.
 
-    ``by_symbol`` and ``by_name`` are arrays with one entry per match. Streams are supported as
-    long as the watchlist is within the pattern limit.
+    The ``body`` is dropped before the shuffle unless ``keep_text`` asks for it.
     """
-    limit = int(comments.sparkSession.conf.get(PATTERN_LIMIT, str(_DEFAULT_PATTERN_LIMIT)))
-    terms = watchlist.select("list_pos", "ticker", fold_case("company").alias("name"))
-    entries = terms.limit(limit + 1).collect()
-    if len(entries) <= limit:
-        return _match_by_pattern(comments, sorted(entries))
-    if comments.isStreaming:
-        raise ValueError(f"Matching a stream needs {PATTERN_LIMIT} to cover the whole watchlist.")
-    return _match_by_join(comments, terms)
+    matcher = Matcher(watchlist)
+    screened = matcher.screen(comments)
+    return matcher.resolve(screened if keep_text else screened.drop("body"))
 
 
 def per_stock(matched: DataFrame) -> DataFrame:
@@ -70,77 +134,6 @@ def named_stocks() -> Column:
 def find_mentions(comments: DataFrame, watchlist: DataFrame, *keep: str) -> DataFrame:
     """One row per comment and stock that it names, with the ``keep`` columns of the comment.
 
-    Repeated comments count once. They are merged after matching, so no text is shuffled.
+    Repeated comments count once, and no text is shuffled.
     """
-    matched = with_matches(texts_of(comments, *keep), watchlist)
-    return per_stock(matched.drop("body").distinct())
-
-
-def _match_by_pattern(comments: DataFrame, entries: list) -> DataFrame:
-    owners: dict[str, str] = {}
-    for entry in entries:
-        if entry.name:
-            owners.setdefault(entry.name, entry.ticker)
-    found = F.struct(
-        whole_terms(F.col("body"), [entry.ticker for entry in entries]).alias("by_symbol"),
-        whole_terms(fold_case("body"), list(owners)).alias("by_name"),
-    )
-    # Going through a generator keeps later filters from running the patterns a second time.
-    matched = comments.where(F.col("body").isNotNull()).select("*", F.inline(F.array(found)))
-    tickers = F.transform("by_name", lambda name: look_up(name, owners))
-    return matched.where(_HAS_MATCH).withColumn("by_name", tickers)
-
-
-def _match_by_join(comments: DataFrame, terms: DataFrame) -> DataFrame:
-    texts = stored(comments.where(F.col("body").isNotNull()).distinct())
-    # Rows are numbered as they lie in files, so a task that runs again gives the same numbers.
-    texts = stored(texts.withColumn("_text_no", F.monotonically_increasing_id()))
-    scans = {"by_symbol": (F.col("body"), "ticker"), "by_name": (fold_case("body"), "name")}
-    matched = texts
-    for result, (text, term) in scans.items():
-        phrases = terms.where(F.col(term) != "").groupBy(F.col(term).alias("phrase"))
-        phrases = phrases.agg(F.min(F.struct("list_pos", "ticker")).alias("entry"))
-        found = _scan(texts.select("_text_no", text.alias("text")), phrases)
-        matched = matched.join(found.toDF("_text_no", result), "_text_no", "left")
-        matched = matched.withColumn(result, F.coalesce(result, F.array().cast("array<string>")))
-    return matched.where(_HAS_MATCH).drop("_text_no")
-
-
-def _pieces(text: str) -> Column:
-    """A text cut into whole words and single other characters."""
-    return F.regexp_extract_all(text, F.lit(f"(?s){WORD_CHARACTER}+|."), 0)
-
-
-def _scan(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The tickers of each text's whole-word, non-overlapping matches among the phrases."""
-    lengths = phrases.agg(F.collect_set(F.size(_pieces("phrase")))).scalar()
-    start, length = F.col("start"), F.col("length")
-
-    def is_word(place: Column) -> Column:
-        return F.coalesce(F.get("pieces", place).rlike(WORD_CHARACTER), F.lit(False))
-
-    candidates = (
-        texts.select("_text_no", _pieces("text").alias("pieces"), lengths.alias("lengths"))
-        .select("*", F.posexplode_outer("pieces").alias("start", "piece"))
-        .where(~is_word(start - 1))
-        .select("_text_no", "pieces", "start", F.explode("lengths").alias("length"))
-        .where((start + length <= F.size("pieces")) & ~is_word(start + length))
-        .select(
-            "_text_no",
-            "start",
-            (start + length).alias("end"),
-            F.array_join(F.slice("pieces", start + 1, length), "").alias("phrase"),
-        )
-        .join(phrases, "phrase")
-    )
-
-    def take_if_free(taken: Column, hit: Column) -> Column:
-        tickers = F.array_append(taken["tickers"], hit["entry"]["ticker"])
-        extended = F.struct(hit["end"].alias("end"), tickers.alias("tickers"))
-        return F.when(hit["start"] >= taken["end"], extended).otherwise(taken)
-
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("tickers"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "entry", "end")))
-    return candidates.groupBy("_text_no").agg(
-        F.aggregate(in_order, nothing, take_if_free)["tickers"]
-    )
+    return per_stock(with_matches(texts_of(comments, *keep), watchlist))

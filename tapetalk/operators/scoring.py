@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import SCORE_UNITS, is_finite, mean_score
 from tapetalk.functions.text import is_all_capitals, tokens
-from tapetalk.operators.comments import texts_of
+from tapetalk.operators.comments import opens_comment, regroup, texts_of
 from tapetalk.operators.joins import join_dictionary
-from tapetalk.operators.mentions import per_stock, with_matches
+from tapetalk.operators.mentions import Matcher, per_stock
 
 # The published weights of the scoring rules. Degree words weigh by how many places back they stand.
 CAPITALS_BOOST = 0.733
@@ -54,17 +54,16 @@ def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     negations = " * ".join(f"nvl(_negation{back}, 1)" for back in DEGREE_WEIGHTS)
     strength = f"abs(valence) + if(_shouted, {CAPITALS_BOOST}D, 0) + {degrees}"
     valence = F.expr(f"({strength}) * sign(valence) * {negations}") * contrast_factor("_place", "_but")
-    return (
-        _lexicon_hits(comments, lexicon)
-        .groupBy(*identity, "_emphasis")
-        .agg(
-            F.sum(valence).alias("_sum"),
-            F.count("valence").alias("_hits"),
-            F.count_if(opens_comment("_place")).alias("_copies"),
-        )
-        .withColumn("score_units", normalised_units("_sum / _copies", "_emphasis"))
-        .selectExpr(*identity, "score_units", "int(_hits DIV _copies) AS hit_count")
+    totals = regroup(
+        _lexicon_hits(comments, lexicon),
+        identity,
+        F.sum(valence).alias("_sum"),
+        F.count("valence").alias("_hits"),
+        F.count_if(opens_comment("_place")).alias("_copies"),
+        F.max("_emphasis").alias("_emphasis"),
     )
+    scored = totals.withColumn("score_units", normalised_units("_sum / _copies", "_emphasis"))
+    return scored.selectExpr(*identity, "score_units", "int(_hits DIV _copies) AS hit_count")
 
 
 def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -96,15 +95,21 @@ def _lexicon_hits(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     return hits
 
 
+def scored_matches(
+    texts: DataFrame, matcher: Matcher, lexicon: DataFrame, scorer: Scorer = score_comments
+) -> DataFrame:
+    """The comments that name a stock, with their matches and score. Few others are scored at all."""
+    return matcher.resolve(scorer(matcher.screen(texts), lexicon))
+
+
 def scored_mentions(
     comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame, *keep: str, scorer: Scorer = score_comments
 ) -> DataFrame:
     """One row per comment and stock that it names, with the whole comment's ``score_units``.
 
-    Only comments that name a stock are scored. ``keep`` lists further columns to carry along.
+    ``keep`` lists further columns to carry along.
     """
-    matched = with_matches(texts_of(comments, *keep), watchlist)
-    return per_stock(scorer(matched, lexicon))
+    return per_stock(scored_matches(texts_of(comments, *keep), Matcher(watchlist), lexicon, scorer))
 
 
 def with_score(scored: DataFrame) -> DataFrame:
@@ -112,14 +117,6 @@ def with_score(scored: DataFrame) -> DataFrame:
     return scored.withColumn("score", mean_score("score_units"))
 
 
-def opens_comment(place: str) -> Column:
-    """True for exactly one token row of each comment, also of one without tokens.
-
-    Counting these rows tells how many copies of a comment went into its sums.
-    """
-    return F.expr(f"nvl({place}, 0) = 0")
-
-
 def first_but(token_list: str) -> Column:
     """The place of the first "but", counted from 0, or -1 if there is none."""
     return F.expr(f"array_position(split(lower(array_join({token_list}, ' ')), ' '), 'but') - 1")

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from tapetalk.functions.numbers import mean_score
 from tapetalk.functions.text import lower_tokens
 from tapetalk.functions.times import month_text
-from tapetalk.operators.comments import dated, labelled, latest_listings, real_comments, texts_of
+from tapetalk.operators.comments import (
+    dated,
+    labelled,
+    latest_listings,
+    opens_comment,
+    real_comments,
+    regroup,
+    texts_of,
+)
 from tapetalk.operators.joins import join_dictionary
-from tapetalk.operators.mentions import find_mentions, named_stocks, with_matches
+from tapetalk.operators.mentions import Matcher, find_mentions, named_stocks
 from tapetalk.operators.ordered import top_rows
 from tapetalk.operators.scoring import LEANING_UNITS, Scorer, lexicon_entries, score_comments, scored_mentions
 from tapetalk.stores.scratch import checkpointed
@@ -180,12 +188,13 @@ def weightiest_words(
 ) -> DataFrame:
     """The lexicon words that weigh most, on each side, in the comments about each stock."""
     words = lexicon_entries(lexicon, "word").select("token", "valence")
-    all_tokens = (
-        with_matches(texts_of(real_comments(comments)), watchlist)
-        .select("comment_id", named_stocks().alias("stocks"), "body")
-        .select("comment_id", "stocks", F.posexplode(lower_tokens("body")).alias("place", "token"))
-    )
-    uses = join_dictionary(all_tokens, words, "token").distinct()
+    matcher = Matcher(watchlist)
+    screened = matcher.screen(texts_of(real_comments(comments)))
+    all_tokens = screened.select("*", F.posexplode_outer(lower_tokens("body")).alias("_place", "token"))
+    hits = join_dictionary(all_tokens, words, "token", "left").where(F.isnotnull("valence") | opens_comment("_place"))
+    use = F.when(F.isnotnull("valence"), F.struct("_place", "token", "valence"))
+    used = matcher.resolve(regroup(hits, ["comment_id", "candidates"], F.collect_set(use).alias("uses")))
+    uses = used.select(named_stocks().alias("stocks"), F.inline("uses"))
     weight = F.col("weight")
     weighed = (
         uses.select(F.explode("stocks").alias("stock"), "token", "valence")

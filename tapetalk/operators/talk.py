@@ -64,12 +64,7 @@ def co_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
     however many comments have it, and every pair made is part of the result.
     """
     matched = with_matches(texts_of(real_comments(comments)), watchlist)
-    stock_sets = checkpointed(
-        matched.select("comment_id", F.sort_array(named_stocks()).alias("stocks"))
-        .distinct()
-        .groupBy("stocks")
-        .count()
-    )
+    stock_sets = checkpointed(matched.groupBy(F.sort_array(named_stocks()).alias("stocks")).count())
     singles = stock_sets.select(F.explode("stocks").alias("stock"), "count")
     singles = singles.groupBy("stock").agg(F.sum("count"))
     all_comments = stock_sets.agg(F.sum("count")).scalar()

@@ -75,7 +75,7 @@ def daily_sentiment_history(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sentiment_full_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The daily sentiment history with comments scored under the complete published rules.
 
-    With the published lexicon, it continues a series that was begun with the published scorer.
+    Next to the plain history, it shows how much emoji, emoticons and idioms move the series.
     """
     return sentiment.daily_sentiment(*talk_inputs(Tables(spark, folder)), scorer=score_comments_fully)
 

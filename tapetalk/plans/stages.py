@@ -80,12 +80,8 @@ def all_mentions(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     matched = with_matches(comments.texts_of(comments.real_comments(tables.comments)), tables.watchlist)
     scans = F.create_map(F.lit("symbol"), "by_symbol", F.lit("name"), "by_name")
-    return (
-        matched.drop("body")
-        .distinct()
-        .select("comment_id", F.explode(scans).alias("scan", "stocks"))
-        .select("comment_id", "scan", F.explode("stocks").alias("stock"))
-    )
+    by_scan = matched.select("comment_id", F.explode(scans).alias("scan", "stocks"))
+    return by_scan.select("comment_id", "scan", F.explode("stocks").alias("stock"))
 
 
 def daily_comment_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import finite_or_null, is_finite
 from tapetalk.stores.batches import BatchId
+from tapetalk.stores.scratch import cached
 
 GENERATED_ID = "id"
 
@@ -135,7 +138,7 @@ class StagingMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class RelationalTable:
-    """An append-only table. ``split_on`` is the number or date column that divides it for reading."""
+    """An append-only table. ``split_on`` is the date column that divides it for reading, if its id does not."""
 
     database: Database
     name: str
@@ -185,8 +188,7 @@ class RelationalTable:
             seen = f"SELECT 1 FROM {self._ledger} WHERE writer = ? AND batch = ?"
             if connection.first_value(seen, *batch):
                 return
-            rows = rows.select(*self._outgoing()).persist()
-            try:
+            with cached(rows.select(*self._outgoing())) as rows:
                 expected = rows.count()
                 for attempts_left in reversed(range(_STAGING_ATTEMPTS)):
                     try:
@@ -194,8 +196,6 @@ class RelationalTable:
                     except StagingMismatch:
                         if not attempts_left:
                             raise
-            finally:
-                rows.unpersist()
 
     def _storable(self, column: Field) -> Column:
         value = F.col(column.name).cast(column.data_type)
@@ -238,22 +238,31 @@ class RelationalTable:
             return f'CAST("{column.name}" AS VARCHAR({_LONGEST_DERBY_VARCHAR}))'
         return f'"{column.name}"'
 
+    def _cuts(self, spark: SparkSession) -> list[str]:
+        """Values of ``split_on``, as SQL, that divide the rows about evenly among the connections."""
+        shares = [part / self.database.connections for part in range(1, self.database.connections)]
+        if self.split_on == GENERATED_ID:
+            with self.database.connect(spark) as connection:
+                low, high = (
+                    int(connection.first_value(f'SELECT {end}("{GENERATED_ID}") FROM {self.name}') or 0)
+                    for end in ("MIN", "MAX")
+                )
+            return [str(low + int((high - low) * share)) for share in shares]
+        # One row per date, so the calendar bounds these counts.
+        by_day = f'(SELECT "{self.split_on}", COUNT(*) AS "rows" FROM {self.name} GROUP BY "{self.split_on}") days'
+        counts = spark.read.jdbc(self.database.url, by_day, properties=dict(self.database.properties))
+        days = sorted(counts.dropna().collect())
+        reached = list(accumulate(rows for _, rows in days))
+        return [f"'{days[bisect_left(reached, share * reached[-1])][0]}'" for share in shares if days]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, fetched over several connections."""
-        with self.database.connect(spark) as connection:
-            low, high = (
-                connection.first_value(f'SELECT {end}("{self.split_on}") FROM {self.name}')
-                for end in ("MIN", "MAX")
-            )
+        column, cuts = f'"{self.split_on}"', list(dict.fromkeys(self._cuts(spark)))
+        above = ["1 = 1", *(f"{column} > {cut}" for cut in cuts)]
+        up_to = [*(f"({column} <= {cut} OR {column} IS NULL)" for cut in cuts), "1 = 1"]
+        parts = [f"{lower} AND {upper}" for lower, upper in zip(above, up_to)]
         options = {"fetchsize": "10000", **self.database.properties}
-        if low is not None:
-            options |= {
-                "partitionColumn": self.split_on,
-                "lowerBound": low,
-                "upperBound": high,
-                "numPartitions": str(self.database.connections),
-            }
-        rows = spark.read.jdbc(self.database.url, self.name, properties=options)
+        rows = spark.read.jdbc(self.database.url, self.name, predicates=parts, properties=options)
         for name in self._spelt_out:
             spelt = F.col(f"{name}_text").cast("double")
             rows = rows.withColumn(name, F.coalesce(name, spelt)).drop(f"{name}_text")

@@ -1,8 +1,11 @@
-"""A Parquet table that can be updated in place, one batch at a time and all or nothing.
+"""A Parquet table that takes one batch at a time, all or nothing.
 
-A change writes the partitions that it touches to a new folder, then adds one small commit file
-that says which folders make up the table. Readers see the old state until that file exists, an
-interrupted change leaves no trace in the table, and a batch that comes again is ignored.
+A batch is written to a new folder, and then one small commit file says which folders make up the
+table. Readers see the old state until that file exists, an interrupted batch leaves no trace in the
+table, and a batch that comes again is ignored.
+
+Updates are appended too, and are combined with the older rows when the table is read. So a batch
+costs what it changes. Now and then a partition's small folders are gathered into one.
 """
 
 from __future__ import annotations
@@ -20,97 +23,131 @@ from tapetalk.stores.files import Folder
 
 _PREFIX = "partition"
 
-Change = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
+
+
+class _Commits:
+    """The numbered commit files of a table."""
+
+    def __init__(self, folder: Folder):
+        self._folder, self.count = folder, 0
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"commits/{number:010d}.json"
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.has(self._name(number))
+
+    def latest(self) -> dict:
+        """The content of the latest commit, which is found without listing all of them."""
+        ahead = 0
+        while not self._is_free(self.count + ahead):
+            ahead = 2 * ahead + 1
+        self.count += bisect_left(range(self.count, self.count + ahead), True, key=self._is_free)
+        if not self.count:
+            return {"partitions": {}, "batches": {}}
+        return json.loads(self._folder.read_text(self._name(self.count - 1)))
+
+    def add(self, number: int, state: dict) -> None:
+        self._folder.create_text(self._name(number), json.dumps(state))
 
 
 class VersionedTable:
     """A table at ``path``, for one writer at a time.
 
     ``partition`` gives each row a short non-null label such as its month. The labels are listed
-    in every commit, so there should be thousands at most.
+    in every commit, so there should be thousands at most. ``combine`` reduces rows to one per key,
+    and must give the same whether or not parts of them were reduced before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        combine: Combine | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._commits = _Commits(self._folder)
         self._empty = spark.createDataFrame([], schema).limit(0)
         self._partition = F.lit("all") if partition is None else partition.cast("string")
-        self._commits = 0
-
-    def _is_free(self, number: int) -> bool:
-        return not self._folder.has(_commit_name(number))
-
-    def _state(self) -> dict:
-        """The content of the latest commit, which is found without listing all of them."""
-        ahead = 0
-        while not self._is_free(self._commits + ahead):
-            ahead = 2 * ahead + 1
-        self._commits += bisect_left(range(self._commits, self._commits + ahead), True, key=self._is_free)
-        if not self._commits:
-            return {"partitions": {}, "batches": {}}
-        return json.loads(self._folder.read_text(_commit_name(self._commits - 1)))
+        self._combine = combine or (lambda rows: rows)
 
     def has(self, batch: BatchId | None) -> bool:
         """Whether a batch is already part of the table."""
-        return batch is not None and batch.number <= self._state()["batches"].get(batch.writer, -1)
+        return batch is not None and batch.number <= self._commits.latest()["batches"].get(batch.writer, -1)
+
+    def is_empty(self) -> bool:
+        return not self._commits.latest()["partitions"]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
-        current = self._state()["partitions"]
-        labels = current if partitions is None else partitions
-        paths = [f"{self._folder.path}/{name}" for label in labels for name in current.get(label, [])]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        current = self._commits.latest()["partitions"]
+        chosen = [current.get(label, []) for label in (current if partitions is None else partitions)]
+        rows = self._rows_in([name for names in chosen for name in names])
+        return self._combined(rows) if any(len(names) > 1 for names in chosen) else rows
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None, most_folders: int = 16) -> None:
+        """Add rows or updates. A partition that has come to ``most_folders`` is tidied on the way."""
+        if not self.has(batch):
+            crowded = (names for names in self._commits.latest()["partitions"].values() if len(names) >= most_folders)
+            gathered = [name for names in crowded for name in self._worth_gathering(names)]
+            self._commit(rows.select(*self._empty.columns).union(self._rows_in(gathered)), gathered, batch)
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None, most_folders: int = 100) -> None:
-        """Add rows. A partition that has come to ``most_folders`` is gathered into one on the way."""
+    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Make some rows the whole table."""
         if not self.has(batch):
-            crowded = [label for label, names in self._state()["partitions"].items() if len(names) >= most_folders]
-            self._commit(rows.select(*self._empty.columns).union(self.read(crowded)), crowded, batch)
-
-    def rewrite(self, touching: DataFrame, change: Change, batch: BatchId | None = None) -> None:
-        """Replace the partitions in which the ``touching`` rows fall with ``change`` of their rows."""
-        if self.has(batch):
-            return
-        touched = []
-        if self._state()["partitions"]:
-            touched = [row[0] for row in touching.select(self._partition).distinct().collect()]
-            if not touched:
-                return
-        self._commit(change(self.read(touched)), touched, batch)
-
-    def merge(self, changes: DataFrame, combine: Change, batch: BatchId | None = None) -> None:
-        """Upsert: ``combine`` reduces stored and changed rows together to the rows to keep."""
-        changes = changes.select(*self._empty.columns).persist()
-        try:
-            self.rewrite(changes, lambda rows: combine(rows.unionByName(changes)), batch)
-        finally:
-            changes.unpersist()
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the current state no longer needs, for an expiry job to clear away."""
-        used = {name for names in self._state()["partitions"].values() for name in names}
-        written = (
-            f"data/{change}/{partition}"
-            for change in self._folder.names("data")
-            for partition in self._folder.names(f"data/{change}")
-        )
-        return [f"{self._folder.path}/{name}" for name in written if name not in used]
+            self._commit(rows, _folders_of(self._commits.latest()), batch)
+
+    def _worth_gathering(self, names: list[str]) -> list[str]:
+        """The newest folders, back to one that is over twice their size and so can wait."""
+        sizes = [self._folder.size(name) for name in names]
+        first = max(len(names) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return names[first:]
+
+    def _rows_in(self, names: list[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in names]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self._empty.columns)
 
     def _commit(self, rows: DataFrame, replaced: list[str], batch: BatchId | None) -> None:
-        state, number = self._state(), self._commits
-        name = f"data/{number:010d}-{uuid4().hex[:8]}"
-        labelled = rows.select(*self._empty.columns, self._partition.alias(_PREFIX))
-        labelled.write.partitionBy(_PREFIX).parquet(f"{self._folder.path}/{name}")
-
-        for label in replaced:
-            state["partitions"].pop(label, None)
-        for written in self._folder.names(name):
-            label = written.removeprefix(f"{_PREFIX}=")
-            state["partitions"].setdefault(label, []).append(f"{name}/{written}")
-        if batch is not None:
-            state["batches"][batch.writer] = batch.number
-        self._folder.create_text(_commit_name(number), json.dumps(state))
-
-
-def _commit_name(number: int) -> str:
-    return f"commits/{number:010d}.json"
+        state, number = self._commits.latest(), self._commits.count
+        change = f"data/{number:010d}-{uuid4().hex[:8]}"
+        labelled = self._combined(rows).withColumn(_PREFIX, self._partition)
+        labelled.write.partitionBy(_PREFIX).parquet(f"{self._folder.path}/{change}")
+
+        partitions: dict[str, list[str]] = {}
+        staying = sorted(set(_folders_of(state)) - set(replaced))
+        for name in [*staying, *(f"{change}/{written}" for written in self._folder.names(change))]:
+            partitions.setdefault(name.partition(f"/{_PREFIX}=")[2], []).append(name)
+        batches = state["batches"] | ({} if batch is None else {batch.writer: batch.number})
+        self._commits.add(number, {"partitions": partitions, "batches": batches})
+
+
+def _folders_of(state: dict) -> list[str]:
+    return [name for names in state["partitions"].values() for name in names]
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that a table, or the tables directly below a path, no longer need.
+
+    A batch that is still being written is not among them. Nothing is deleted here, since only the
+    owner of a store knows when its slowest reader has finished.
+    """
+    folder = Folder(spark, path)
+    tables = [Folder(spark, f"{folder.path}/{name}") for name in folder.names() if folder.has(f"{name}/data")]
+    unused = []
+    for table in [folder] if folder.has("data") else tables:
+        commits = _Commits(table)
+        used = set(_folders_of(commits.latest()))
+        past = (f"data/{change}" for change in table.names("data") if int(change.partition("-")[0]) < commits.count)
+        written = (f"{change}/{partition}" for change in past for partition in table.names(change))
+        unused += [f"{table.path}/{name}" for name in written if name not in used]
+    return unused

@@ -7,32 +7,44 @@ without any batch cut changing the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapetalk.functions.times import from_epoch, from_instant, hours, whole_seconds
+from tapetalk.functions.times import SECONDS_PER_DAY, from_epoch, hours, whole_seconds
 from tapetalk.operators.comments import dated, real_comments
-from tapetalk.operators.mentions import per_stock, with_matches
-from tapetalk.operators.scoring import score_comments
+from tapetalk.operators.filters import likely_among
+from tapetalk.operators.mentions import Matcher, per_stock
+from tapetalk.operators.scoring import scored_matches
 from tapetalk.operators.sentiment import DAILY_TOTALS, DAY_KEY, add_totals, mention_totals, with_average
 from tapetalk.stores.batches import BatchId
+from tapetalk.stores.files import Folder
+from tapetalk.stores.scratch import stored
+from tapetalk.stores.versioned import VersionedTable
 from tapetalk.streaming.copies import drop_copies
 from tapetalk.streaming.runner import for_each_batch
-from tapetalk.streaming.views import MergedView, WindowedView
+from tapetalk.streaming.views import LiveView, MergedView, append_stateful
 
 ON_TIME_HOURS = 24
 
 # A row exactly at the watermark counts as late, hence the extra second.
 _WATERMARK_DELAY = f"{ON_TIME_HOURS} hours 1 second"
 
+# A watermark starts at 1970 and drops whatever is older. Inside a stream, times are therefore moved
+# forward by two thousand years, which is a whole number of weeks and so keeps windows aligned.
+_SHIFT_SECONDS = 730_485 * SECONDS_PER_DAY
+
 
 def on_time(rows: DataFrame) -> DataFrame:
-    """Posts or comments fetched within a day of their creation, with that as ``event_time``."""
+    """Posts or comments fetched within a day of their creation, with that as a shifted ``event_time``."""
     seconds = whole_seconds("created_utc")
     written = from_epoch(seconds)
     timely = rows.where(F.col("fetched_at").between(written, written + hours(ON_TIME_HOURS)))
-    return timely.withColumn("event_time", F.timestamp_seconds(seconds))
+    return timely.withColumn("event_time", F.timestamp_seconds(seconds + _SHIFT_SECONDS))
+
+
+def _true_time(event_time: Column | str) -> Column:
+    return from_epoch(F.unix_seconds(event_time) - _SHIFT_SECONDS)
 
 
 def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
@@ -42,33 +54,45 @@ def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
 class LiveSentiment(MergedView):
     """Daily sentiment per stock, revised as comments land in any order and however late.
 
-    No copy is too late either, so the ids of comments that name a stock are remembered for good.
-    Each batch adds its exact totals to the days that it touches.
+    A batch is scored where it is read, and adds its exact totals to the days that it touches. No copy
+    is too late either, so the ids of the comments that were ``counted`` are kept in a table.
     """
 
     SCHEMA = DAILY_TOTALS
-    TIME = "comment_date"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.counted = VersionedTable(spark, f"{path}/counted", "comment_id bigint")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return add_totals(rows, *DAY_KEY)
 
-    def writers(
-        self, comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame
-    ) -> list[DataStreamWriter]:
-        texts = dated(real_comments(comments)).select("comment_id", "comment_date", "body")
-        fresh = drop_copies(with_matches(texts, watchlist), ["comment_id"])
+    def writers(self, comments: DataFrame, watchlist: DataFrame, lexicon: DataFrame) -> list[DataStreamWriter]:
+        matcher = Matcher(watchlist)
 
-        def add(matched: DataFrame, batch: BatchId) -> None:
-            self.merge(mention_totals(per_stock(score_comments(matched, lexicon)), *DAY_KEY), batch)
+        def add(texts: DataFrame, batch: BatchId) -> None:
+            # The ids are committed last, so a batch that was cut short finds the same comments new.
+            if self.counted.has(batch):
+                return
+            fresh = stored(scored_matches(texts, matcher, lexicon))
+            if not self.counted.is_empty():
+                fresh = fresh.join(likely_among(self.counted.read(), fresh, "comment_id"), "comment_id", "left_anti")
+            self.table.append(mention_totals(per_stock(fresh), *DAY_KEY), batch)
+            self.counted.append(fresh, batch)
 
-        return [for_each_batch(fresh, add, self.checkpoint)]
+        texts = dated(real_comments(comments)).select("comment_id", "comment_date", "body")
+        return [for_each_batch(texts, add, self.checkpoint)]
 
     def read(self) -> DataFrame:
         return with_average(self.table.read())
 
 
-class SlidingMentions(WindowedView):
-    """Comments and mentions per stock in sliding windows. Open windows show their count so far."""
+class SlidingMentions(MergedView):
+    """Comments and mentions per stock in sliding windows. Open windows show their count so far.
+
+    Each batch adds its counts to the stored windows. So the stream holds no window in its state, only
+    the ids of the comments whose copies may still come.
+    """
 
     SCHEMA = "stock string, window_start timestamp_ntz, comment_count bigint, mention_count bigint"
 
@@ -76,45 +100,64 @@ class SlidingMentions(WindowedView):
         super().__init__(spark, path)
         self._window = F.window("event_time", length, slide)
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("comment_count", "mention_count"))
+        return rows.groupBy("stock", "window_start").agg(*sums)
+
     def writers(self, comments: DataFrame, watchlist: DataFrame) -> list[DataStreamWriter]:
+        matcher = Matcher(watchlist)
+
+        def add(screened: DataFrame, batch: BatchId) -> None:
+            windows = per_stock(matcher.resolve(screened)).select("stock", "mention_count", self._window)
+            counts = windows.withColumns({"window_start": _true_time("window.start"), "comment_count": F.lit(1)})
+            self.merge(counts, batch)
+
         texts = on_time(real_comments(comments)).select("comment_id", "event_time", "body")
-        matched = _distinct(with_matches(texts, watchlist).drop("body"), "comment_id")
-        counts = (
-            per_stock(matched)
-            .groupBy("stock", self._window)
-            .agg(F.count("*").alias("comment_count"), F.sum("mention_count").alias("mention_count"))
-            .select("stock", from_instant("window.start").alias("window_start"), "comment_count", "mention_count")
-        )
-        return [self._appending(counts)]
+        return [for_each_batch(_distinct(matcher.screen(texts).drop("body"), "comment_id"), add, self.checkpoint)]
 
-    def from_state(self, state: DataFrame) -> DataFrame:
-        return state.select("key.stock", from_instant("key.window.start"), "value.count", "value.sum")
 
+class ThreadBursts(LiveView):
+    """Each post's comments cut into bursts wherever they pause for more than ``pause``.
 
-class ThreadBursts(WindowedView):
-    """Each post's comments cut into bursts wherever they pause for more than ``pause``."""
+    A burst is stored once, when the watermark closes it. Those still open are read from the query's state.
+    """
 
     SCHEMA = "post_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, comment_count bigint"
 
     def __init__(self, spark: SparkSession, path: str, pause: str = "30 minutes"):
         super().__init__(spark, path)
+        self._closed = VersionedTable(spark, f"{path}/rows", f"{self.SCHEMA}, batch bigint")
         self._pause = pause
 
     def writers(self, comments: DataFrame) -> list[DataStreamWriter]:
+        def close(bursts: DataFrame, batch: BatchId) -> None:
+            append_stateful(self._closed, bursts.withColumn("batch", F.lit(batch.number)), batch)
+
         times = on_time(real_comments(comments)).select("comment_id", "post_id", "event_time")
         bursts = (
             _distinct(times, "comment_id")
             .groupBy("post_id", F.session_window("event_time", self._pause))
             .agg(
-                F.min(from_instant("event_time")).alias("first_at"),
-                F.max(from_instant("event_time")).alias("last_at"),
+                F.min(_true_time("event_time")).alias("first_at"),
+                F.max(_true_time("event_time")).alias("last_at"),
                 F.count("*").alias("comment_count"),
             )
         )
-        return [self._appending(bursts.drop("session_window"))]
+        return [for_each_batch(bursts, close, self.checkpoint)]
 
-    def from_state(self, state: DataFrame) -> DataFrame:
-        return state.select("value.post_id", "value.min", "value.max", "value.count")
+    def closed(self) -> DataFrame:
+        """The bursts that are final."""
+        return self._closed.read().drop("batch")
+
+    def read(self) -> DataFrame:
+        """Closed and open bursts as of one batch, so that none is missed or repeated while the view runs."""
+        finished = [int(name) for name in Folder(self.spark, self.checkpoint).names("commits")]
+        closed = self._closed.read().where(F.col("batch") <= max(finished, default=-1)).drop("batch")
+        if not finished:
+            return closed
+        state = self.spark.read.format("statestore").options(operatorId=0, batchId=max(finished)).load(self.checkpoint)
+        aggregates = state.select("value.*").drop("session_window", "post_id").columns
+        return closed.union(state.select("value.*").select("post_id", *aggregates))
 
 
 class FirstHourResponse(MergedView):
@@ -125,8 +168,6 @@ class FirstHourResponse(MergedView):
     """
 
     SCHEMA = "post_id bigint, posted_at timestamp_ntz, comment_count bigint, first_reply_seconds bigint"
-    TIME = "posted_at"
-    PERIOD = "week"
 
     def __init__(self, spark: SparkSession, path: str, salts: int = 16):
         super().__init__(spark, path)
@@ -159,12 +200,12 @@ class FirstHourResponse(MergedView):
             & (replied < posted + hours(1)),
         ).select(
             "post_id",
-            from_instant(posted).alias("posted_at"),
+            _true_time(posted).alias("posted_at"),
             F.lit(1).cast("bigint").alias("comment_count"),
             (F.unix_seconds(replied) - F.unix_seconds(posted)).alias("first_reply_seconds"),
         )
         # Listing every post with a count of zero shows it at once, without waiting for replies.
         silent = listed.select(
-            "post_id", from_instant("event_time").alias("posted_at"), F.lit(0).alias("comment_count")
+            "post_id", _true_time("event_time").alias("posted_at"), F.lit(0).alias("comment_count")
         )
         return [self._merging(early.unionByName(silent, allowMissingColumns=True))]

@@ -9,18 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_copies(
-    stream: DataFrame, keys: Sequence[str], event_time: str | None = None, delay: str | None = None
-) -> DataFrame:
+def drop_copies(stream: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> DataFrame:
     """Pass on the first row of each key.
 
-    An ``event_time`` column is part of the key, which is then forgotten once it lies ``delay``
-    behind the newest time seen. Without one, keys are remembered for good.
+    The ``event_time`` column is part of the key, which is forgotten once it lies ``delay`` behind
+    the newest time seen.
 
     Spark's streaming deduplication has no map-side step, so a flood of copies would all be
     shuffled to one task. Each task therefore drops the copies within its own Arrow batches first.
     """
-    keys = [*keys, event_time] if event_time else list(keys)
+    keys = [*keys, event_time]
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -29,4 +27,4 @@ def drop_copies(
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     thinned = stream.mapInArrow(first_of_each, stream.schema)
-    return (thinned.withWatermark(event_time, delay) if event_time else thinned).dropDuplicates(keys)
+    return thinned.withWatermark(event_time, delay).dropDuplicates(keys)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import inf
 
 import numpy as np
 import pandas as pd
@@ -17,11 +16,11 @@ from tapetalk.operators.alerts import ALERTS, ANCHORS, advance_anchors, latest_a
 from tapetalk.operators.quotes import QUOTES, as_quotes, base_price
 from tapetalk.stores.batches import BatchId
 from tapetalk.stores.versioned import VersionedTable
-from tapetalk.streaming.runner import for_each_batch
-from tapetalk.streaming.views import AppendedView, LiveView
+from tapetalk.streaming.runner import for_each_batch, to_parquet
+from tapetalk.streaming.views import LiveView
 
 
-class LiveQuotes(AppendedView):
+class LiveQuotes(LiveView):
     """Quotes made from a stream of finished daily closes, equal to those computed in batch.
 
     Each ticker remembers its last date and unrounded close. A close dated at or before that is
@@ -44,29 +43,28 @@ class LiveQuotes(AppendedView):
             .withColumn("trade_date", F.date_from_unix_date("day"))
             .withColumn("prev_close", base_price(F.col("last_close"), F.col("close_price")))
         )
-        return [self._appending(as_quotes(paired))]
+        return [to_parquet(as_quotes(paired), f"{self.path}/rows", self.checkpoint)]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/rows")
 
 
 def _pair_with_last_close(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Give each new close the last one of its month. A month's first close gets itself."""
-    # One entry per day, so the calendar bounds what a ticker holds however often it is resent.
-    by_day: dict[int, float] = dict([state.get]) if state.exists else {}
-    last_day = max(by_day, default=-inf)
+    last_day, last_close = state.get if state.exists else (np.iinfo(np.int32).min, np.nan)
+    days, closes = np.array([last_day]), np.array([last_close])
     for chunk in chunks:
-        for day, close in zip(chunk["day"].tolist(), chunk["close_price"].tolist()):
-            if day > last_day:
-                by_day.setdefault(day, close)
+        # One entry per day, so the calendar bounds what a ticker holds however often it is resent.
+        sent_days, sent_closes = chunk["day"].to_numpy(), chunk["close_price"].to_numpy()
+        fresh = sent_days > last_day
+        days, firsts = np.unique(np.append(days, sent_days[fresh].astype(int)), return_index=True)
+        closes = np.append(closes, sent_closes[fresh])[firsts]
 
-    in_order = sorted(by_day.items())
-    days, closes = map(np.array, zip(*in_order))
     months = days.astype("datetime64[D]").astype("datetime64[M]")
-    last_closes = np.append(closes[0], np.where(months[1:] == months[:-1], closes[:-1], closes[1:]))
-    new = days > last_day
-    if new.any():
-        state.update(in_order[-1])
-        yield pd.DataFrame(
-            {"ticker": key[0], "day": days[new], "close_price": closes[new], "last_close": last_closes[new]}
-        )
+    if len(days) > 1:
+        state.update((int(days[-1]), float(closes[-1])))
+        last_closes = np.where(months[1:] == months[:-1], closes[:-1], closes[1:])
+        yield pd.DataFrame({"ticker": key[0], "day": days[1:], "close_price": closes[1:], "last_close": last_closes})
 
 
 class PriceAlerts(LiveView):
@@ -77,7 +75,7 @@ class PriceAlerts(LiveView):
     def __init__(self, spark: SparkSession, path: str, move: float = 0.05):
         super().__init__(spark, path)
         self.alerts = VersionedTable(spark, f"{path}/rows", self.SCHEMA, month_text("ts"))
-        self.anchors = VersionedTable(spark, f"{path}/anchors", ANCHORS)
+        self.anchors = VersionedTable(spark, f"{path}/anchors", ANCHORS, combine=latest_anchors)
         self._move = move
 
     def process(self, bars: DataFrame, batch: BatchId) -> None:
@@ -86,7 +84,7 @@ class PriceAlerts(LiveView):
             return
         alerts, advanced = advance_anchors(bars, self.anchors.read(), self._move)
         self.alerts.append(alerts, batch)
-        self.anchors.merge(advanced, latest_anchors, batch)
+        self.anchors.append(advanced, batch)
 
     def writers(self, bars: DataFrame) -> list[DataStreamWriter]:
         prices = bars.select("ticker", "ts", "seq", "close_price")

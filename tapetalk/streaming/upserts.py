@@ -45,7 +45,6 @@ class LatestQuotes(_LatestRecords):
     """The newest usable quote of each ticker and date, and how many messages gave one."""
 
     SCHEMA = f"ticker string, quote_date date, {_QUOTE}, message_count bigint"
-    TIME = "quote_date"
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return newest(rows, QUOTE_KEY, QUOTE_NUMBERS, F.sum("message_count").alias("message_count"))
@@ -63,7 +62,6 @@ class LatestSentiment(_LatestRecords):
     """The newest usable sentiment record of each stock and day."""
 
     SCHEMA = f"stock string, comment_date date, {_SENTIMENT}"
-    TIME = "comment_date"
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return newest(rows, DAY_KEY, SENTIMENT_VALUES)
@@ -85,7 +83,6 @@ class QuotesWithSentiment(MergedView):
     """
 
     SCHEMA = f"stock string, calendar_date date, quote struct<{_QUOTE}>, talk struct<{_SENTIMENT}>"
-    TIME = "calendar_date"
     _KEY = ("stock", "calendar_date")
 
     def combine(self, rows: DataFrame) -> DataFrame:

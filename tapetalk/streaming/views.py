@@ -5,14 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapetalk.functions.times import day_of
 from tapetalk.stores.batches import BatchId
-from tapetalk.stores.files import Folder
 from tapetalk.stores.versioned import VersionedTable
-from tapetalk.streaming.runner import for_each_batch, run, to_parquet
+from tapetalk.streaming.runner import for_each_batch, run
 
 
 class LiveView(ABC):
@@ -38,61 +35,30 @@ class LiveView(ABC):
         return run(self.spark, *self.writers(*inputs), follow=follow)
 
 
-class AppendedView(LiveView):
-    """A view whose rows never change once they are written."""
-
-    def _appending(self, rows: DataFrame) -> DataStreamWriter:
-        return to_parquet(rows, f"{self.path}/rows", self.checkpoint)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/rows")
-
-
-class WindowedView(AppendedView):
-    """A view of time windows, each of which is written once, when the watermark closes it.
-
-    Windows that are still open are read from the state of the query's last aggregation, so
-    :meth:`read` is complete whenever the query has caught up.
-    """
-
-    @abstractmethod
-    def from_state(self, state: DataFrame) -> DataFrame:
-        """The view's columns, from the ``key`` and ``value`` of the open windows."""
-
-    def closed(self) -> DataFrame:
-        """The windows that are final."""
-        return super().read()
-
-    def read(self) -> DataFrame:
-        if not Folder(self.spark, self.checkpoint).names("commits"):
-            return self.closed()
-        state = self.spark.read.format("statestore").option("operatorId", 0).load(self.checkpoint)
-        return self.closed().union(self.from_state(state))
+def append_stateful(table: VersionedTable, rows: DataFrame, batch: BatchId) -> None:
+    """Append a batch. A replayed one is not stored again, but has to run for its query's state to advance."""
+    if table.has(batch):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.append(rows, batch)
 
 
 class MergedView(LiveView):
     """A view with one row per key, into which every batch is merged exactly once.
 
-    Rows are stored by the ``PERIOD`` of their ``TIME`` column, and a batch rewrites only its own periods.
+    A batch writes one row for each key that it changes, and reads nothing that is stored.
     """
 
-    TIME: str
-    PERIOD = "month"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/rows", self.SCHEMA, F.trunc(day_of(self.TIME), self.PERIOD))
+        self.table = VersionedTable(spark, f"{path}/rows", self.SCHEMA, combine=self.combine)
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored and new rows to one row per key."""
+        """Reduce any of the stored and new rows to one row per key."""
 
     def merge(self, changes: DataFrame, batch: BatchId) -> None:
-        if self.table.has(batch):
-            # A replayed batch is not stored again, but it has to run for the query's state to advance.
-            changes.write.format("noop").mode("append").save()
-        else:
-            self.table.merge(changes, self.combine, batch)
+        append_stateful(self.table, changes, batch)
 
     def _merging(self, changes: DataFrame) -> DataStreamWriter:
         return for_each_batch(changes, self.merge, self.checkpoint)

@@ -10,11 +10,17 @@ from tapetalk.jobs.comment_upkeep import CommentStore, SentimentHistory
 from tapetalk.schemas import COMMENT_EDITS, COMMENTS
 from tests.builders import NOON, comment, edit, frame
 from tests.compare import assert_rows
+from tests.sessions import rows_read
 
 EARLIER = [edit(1, 1), edit(2, 1, "changed"), edit(3, 0, "no later than the comment"), edit(99, 1, "unknown")]
 LATER = [edit(1, 2, "restored"), edit(2, 2), edit(4, 2, "a stub")]
 
 
+def written_since(spark, table, files: list[str]):
+    assert set(files) <= set(table.read().inputFiles())
+    return spark.read.parquet(*set(table.read().inputFiles()) - set(files))
+
+
 @pytest.mark.parametrize("crawls", [(EARLIER, LATER, LATER), (LATER, EARLIER), (EARLIER + LATER,)])
 def test_the_order_and_repetition_of_changes_do_not_matter(spark, tmp_path, crawls):
     store = CommentStore(spark, str(tmp_path))
@@ -36,9 +42,24 @@ def test_a_refresh_inserts_updates_and_deletes_only_what_it_touches(spark, tmp_p
     early_edit = edit(4, 1, "BRK-B")
     first = refresh(0, [comment(1, "AAPL good"), comment(2, "TSLA"), next_day], [early_edit])
     assert_rows(first, [("AAPL", 0.4588, 1), ("TSLA", 0.0, 1), ("INTC", 0.0, 1)])
-    untouched = history.days.read(["2024-10-02"]).inputFiles()
+    before = history.days.read().inputFiles()
 
     for load in (1, 1, 2):
         refreshed = refresh(load, [comment(4, "TSLA love"), next_day], [edit(1, 3, "AAPL terrible"), edit(2, 3)])
         assert_rows(refreshed, [("AAPL", -0.4588, 1), ("BRK-B", 0.0, 1), ("INTC", 0.0, 1)])
-    assert untouched and history.days.read(["2024-10-02"]).inputFiles() == untouched
+    assert_rows(written_since(spark, history.days, before).select("stock"), [("AAPL",), ("TSLA",), ("BRK-B",)])
+
+
+def test_a_small_change_reads_and_writes_little_of_a_large_store(spark, tmp_path, watchlist, lexicon):
+    store, history = CommentStore(spark, f"{tmp_path}/a"), SentimentHistory(spark, f"{tmp_path}/b", watchlist, lexicon)
+    for load, ids in enumerate((range(100), range(100, 5_000))):
+        comments = frame(spark, COMMENTS, [comment(n, "AAPL") for n in ids])
+        store.add(comments)
+        history.refresh(comments, frame(spark, COMMENT_EDITS, []), load)
+    texts, ledger = store.comments.read().inputFiles(), history.ledger.read().inputFiles()
+
+    edits = frame(spark, COMMENT_EDITS, [edit(7, 1, "TSLA"), edit(9, 1)])
+    assert 0 < rows_read(spark, lambda: store.merge_edits(edits)) < 500
+    assert 0 < rows_read(spark, lambda: history.refresh(frame(spark, COMMENTS, []), edits, 2)) < 500
+    assert store.comments.read().inputFiles() == texts
+    assert store.edits.read().count() == written_since(spark, history.ledger, ledger).count() == 2

@@ -10,10 +10,11 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tapetalk.jobs.consumers import QuoteStores, SentimentStores, consume
+from tapetalk.jobs.consumers import QuoteStores, SentimentStores, consume, run_sentiment_chain
 from tapetalk.jobs.quote_upkeep import compact_quote_lake, reconcile_quote_stores
 from tapetalk.plans import delivery, delivery_sql
 from tapetalk.schemas import MESSAGES
+from tapetalk.sources.tables import Tables
 from tapetalk.sources.topics import MessageFolder
 from tapetalk.stores import layouts
 from tapetalk.stores.relational import Database
@@ -47,7 +48,7 @@ def quote_stores(tmp_path, database):
 def test_quote_stores_neither_lose_nor_repeat_after_a_crash(spark, feed, topic, quote_stores):
     feed.land(message(0, quote(day="2024-03-01")), message(1, b"junk"))
     consume(spark, topic, quote_stores)
-    for store in ("lake", "table", "rejects"):
+    for store in ("lake", "table"):
         forget_last_commit(f"{quote_stores.checkpoint}/{store}")
     feed.land(message(2, quote("TSLA", day="2023-12-31")))
     consume(spark, topic, quote_stores)
@@ -89,6 +90,18 @@ def test_a_database_error_fails_the_job_and_each_store_resumes_on_its_own(spark,
     assert_rows(layouts.read_sentiment_lake(spark, stores.lake), expected)
 
 
+def test_restarting_after_the_sentiment_chain_adds_no_rows(spark, awkward_folder, topic, database, tmp_path):
+    stores = SentimentStores(f"{tmp_path}/progress", f"{tmp_path}/lake", layouts.sentiment_table(database, "talk"))
+    tables = Tables(spark, awkward_folder)
+    inputs = (tables.posts, tables.threads, tables.watchlist, tables.lexicon)
+    run_sentiment_chain(*inputs, delivery.RECENT_POSTS, topic, stores)
+    for store in ("lake", "table"):
+        forget_last_commit(f"{stores.checkpoint}/{store}")
+    consume(spark, topic, stores)
+    in_lake = layouts.read_sentiment_lake(spark, stores.lake)
+    assert stores.table.read(spark).count() == in_lake.count() == topic.retained(spark).count() > 0
+
+
 def test_both_sentiment_stores_hold_every_message(spark, awkward_folder, duck):
     stored = delivery.sentiment_to_table_and_lake(spark, awkward_folder)
     assert_matches_sql(stored.drop("row_id"), duck(awkward_folder), delivery_sql.STORED_SENTIMENT_RECORDS)

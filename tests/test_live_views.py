@@ -6,14 +6,16 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tapetalk.jobs.live import update_view
+from tapetalk.operators.sentiment import daily_sentiment
 from tapetalk.schemas import COMMENTS, MESSAGES, POSTS, PRICE_BARS
 from tapetalk.streaming.comments import FirstHourResponse, LiveSentiment, SlidingMentions, ThreadBursts
 from tapetalk.streaming.consumers import DistinctQuotes
 from tapetalk.streaming.prices import LiveQuotes, PriceAlerts
 from tapetalk.streaming.runner import LARGE_STATE
 from tapetalk.streaming.upserts import LatestQuotes, LatestSentiment, QuotesWithSentiment
-from tests.builders import NOON, Feed, bar, comment, forget_last_commit, message, post, quote, sentiment
-from tests.compare import assert_rows
+from tests.builders import NOON, Feed, bar, comment, forget_last_commit, frame, message, post, quote, sentiment
+from tests.compare import assert_rows, rows_of
 from tests.sessions import session_with
 
 
@@ -74,7 +76,7 @@ def test_sliding_windows_take_comments_up_to_a_day_late_and_are_then_forgotten(s
 
     windows = view.read().where("stock = 'AAPL'")
     assert_rows(windows, [("AAPL", later(minutes=-15 * n), 2, 3) for n in range(4)])
-    assert rows_in_state(queries) == [4, 1]
+    assert rows_in_state(queries) == [1]
 
 
 @pytest.mark.parametrize("state_store", [{}, LARGE_STATE], ids=["in memory", "on disk"])
@@ -110,9 +112,46 @@ def test_a_retry_is_dropped_across_batches_and_a_rerun_is_kept(spark, feed, path
     topic, view = feed(MESSAGES), DistinctQuotes(spark, path)
     unset_clock = datetime(1970, 1, 1)
     view.update(topic.land(message(0, quote()), message(1, None), message(0, quote(), unset_clock, partition=2)))
-    queries = view.update(topic.land(message(0, quote(), partition=1), message(2, quote(), later(days=7))))
+    view.update(topic.land(message(0, quote(), partition=1), message(2, quote(), later(days=7))))
     assert_rows(view.read().select("sent_at"), [(unset_clock,), (NOON,), (later(days=7),)])
-    assert rows_in_state(queries) == [1]
+    assert view.remembered.read().count() == 1
+
+
+@pytest.mark.parametrize(("settings", "kept", "set_aside"), [({}, 1, [(1,)]), ({"max_disorder": "2 hours"}, 2, [])])
+def test_a_late_quote_is_kept_or_set_aside(spark, feed, path, settings, kept, set_aside):
+    topic = feed(MESSAGES)
+    for offset, sent in enumerate((NOON, later(hours=-2))):
+        topic.land(message(offset, quote(), sent))
+        view = update_view(spark, "distinct-quotes", path, [str(topic.folder)], settings=settings)
+        forget_last_commit(view.checkpoint)
+    assert view.read().count() == kept
+    assert_rows(view.late.read().select("msg_offset"), set_aside)
+
+
+def test_comments_at_and_before_1970_count(spark, feed, path, watchlist):
+    posts, comments, times = feed(POSTS, "posts"), feed(COMMENTS), [datetime(1969, 12, 31, 22), datetime(1970, 1, 1)]
+    sliding, bursts = SlidingMentions(spark, f"{path}/a"), ThreadBursts(spark, f"{path}/b")
+    first_hour = FirstHourResponse(spark, f"{path}/c", salts=1)
+    for number, time in enumerate(times):
+        sliding.update(comments.land(comment(number, "AAPL", time, post_id=number)), watchlist)
+        bursts.update(comments.stream)
+        first_hour.update(posts.land(post(number, time)), comments.stream)
+
+    assert_rows(sliding.read(), [("AAPL", time - timedelta(minutes=15 * n), 1, 1) for time in times for n in range(4)])
+    assert_rows(bursts.read(), [(number, time, time, 1) for number, time in enumerate(times)])
+    assert_rows(first_hour.read(), [(number, time, 1, 0) for number, time in enumerate(times)])
+
+
+def test_streams_match_a_watchlist_of_fifty_thousand_entries(spark, feed, path, lexicon):
+    entries = spark.range(50_000).selectExpr("'T' || id", "'The ' || id || ' Co'", "id")
+    watchlist = entries.toDF("ticker", "company", "list_pos")
+    rows = [comment(1, "T7 and the 49999 co look good"), comment(2, "the 7 CO, not T50000"), comment(3, "the t7")]
+    stream = feed(COMMENTS).land(*rows)
+    daily, sliding = LiveSentiment(spark, f"{path}/a"), SlidingMentions(spark, f"{path}/b")
+    daily.update(stream, watchlist, lexicon)
+    sliding.update(stream, watchlist)
+    assert_rows(daily.read(), rows_of(daily_sentiment(frame(spark, COMMENTS, rows), watchlist, lexicon)))
+    assert_rows(sliding.read().drop("window_start"), [("T7", 2, 2), ("T49999", 1, 1)] * 4)
 
 
 def test_an_older_or_unusable_quote_never_overwrites_a_newer_one(spark, feed, path):

@@ -1,4 +1,4 @@
-"""Mention matching, by pattern and by join, against hand-worked cases and a plain scan."""
+"""Mention matching, with a broadcast watchlist and with a shuffled one, against hand-worked cases and a plain scan."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapetalk.operators.mentions import PATTERN_LIMIT, find_mentions, with_matches
+from tapetalk.operators.mentions import find_mentions, with_matches, with_name_owners
 from tapetalk.schemas import WATCHLIST
 from tests import awkward_tables
 from tests.builders import frame
 from tests.compare import assert_rows
-from tests.sessions import session_with
+from tests.sessions import AS_IF_LARGE, session_with
 
 TEXTS = "comment_id bigint, body string"
 
@@ -34,9 +34,9 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module", params=["by pattern", "by join"])
+@pytest.fixture(scope="module", params=["broadcast", "shuffled"])
 def session(request, spark):
-    return session_with(spark, {PATTERN_LIMIT: "0"} if request.param == "by join" else {})
+    return session_with(spark, AS_IF_LARGE if request.param == "shuffled" else {})
 
 
 def scan(text: str, terms: list[tuple[str, str]]) -> list[str]:
@@ -71,6 +71,11 @@ def test_the_first_listed_term_wins_even_if_it_is_shorter(session):
     assert_rows(matched.select("by_symbol", "by_name"), [(["AB", "XY-Z"], ["AB", "XY-Z"])])
 
 
+def test_a_name_belongs_to_its_first_ticker(spark):
+    watchlist = frame(spark, WATCHLIST, [("C", "ÉCLAIR", 9), ("B", "Éclair", 3), ("A", "Éclair ", 5)])
+    assert_rows(with_name_owners(watchlist).select("ticker", "name_owner"), [("C", "B"), ("B", "B"), ("A", "A")])
+
+
 def test_letters_with_special_lower_case_forms_match_in_any_case(session):
     watchlist = frame(session, WATCHLIST, [("A", "Οδός", 0), ("B", "İzmir", 1)])
     comments = frame(session, TEXTS, [(1, "ΟΔΌΣ οδός ΟΔΌΣ's IZMIR İZMİR İİzmir")])
@@ -100,4 +105,4 @@ def test_matching_equals_a_plain_scan(session, bodies):
 
     watchlist = frame(session, WATCHLIST, [(*entry, place) for place, entry in enumerate(entries)])
     matched = with_matches(frame(session, TEXTS, list(enumerate(bodies))), watchlist)
-    assert_rows(matched.drop("body"), [row for row in expected if row[1] or row[2]])
+    assert_rows(matched, [row for row in expected if row[1] or row[2]])

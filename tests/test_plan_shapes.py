@@ -29,10 +29,18 @@ def test_bars_are_reduced_before_they_are_shuffled(plan_of):
     assert "partial_max_by" in plan_of(prices.daily_returns).rpartition("Exchange")[2]
 
 
-def test_a_comment_is_scanned_three_times_and_its_text_is_not_shuffled(plan_of):
-    plan = plan_of(forum.daily_sentiment_history)
-    assert plan.count("regexp_extract_all(") == 3
-    assert not re.search(r"(Exchange hashpartitioning|Aggregate)\(.*body#", plan)
+def test_a_comment_is_scanned_once_for_mentions_and_once_for_its_score(plan_of):
+    assert plan_of(forum.daily_sentiment_history).count("regexp_extract_all(body") == 2
+
+
+@pytest.mark.parametrize("query", [forum.comment_mentions, forum.daily_sentiment_history, stages.daily_stock_sentiment])
+def test_no_text_is_shuffled_however_many_posts_there_are(spark, awkward_folder, capsys, query):
+    query(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), awkward_folder).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("body" in columns or "_tokens" in columns for columns in shuffled)
+    assert not re.search(r"Keys \[\d+\]: .*candidates", plan)
+    assert not re.search(r"BroadcastExchange\nInput .*post_id", plan)
 
 
 def test_a_message_is_parsed_once(plan_of):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapetalk.stores import layouts, scratch
 from tapetalk.stores.batches import BatchId
 from tapetalk.stores.relational import Database, RelationalTable
-from tapetalk.stores.versioned import VersionedTable
+from tapetalk.stores.versioned import VersionedTable, unused_folders
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 
@@ -62,6 +62,14 @@ def test_rows_staged_twice_by_a_repeated_task_are_stored_once(spark, quotes, mon
     assert_rows(quotes.read(spark), [QUOTE])
 
 
+def test_one_far_date_does_not_unbalance_the_read(spark, quotes):
+    days = [date(2024, 10, 1 + n % 28) for n in range(280)] + [date(9999, 12, 31), date(1600, 1, 1)]
+    rows = [(*QUOTE[:4], day) for day in days]
+    quotes.append(frame(spark, QUOTE_ROWS, rows), BatchId("a", 0))
+    assert_rows(quotes.read(spark), rows)
+    assert max(size for _, size in rows_of(quotes.read(spark).groupBy(F.spark_partition_id()).count())) < 90
+
+
 def test_sentiment_rows_get_ids_and_keep_odd_values(spark, database):
     table = layouts.sentiment_table(database, "sentiment")
     table.create_if_absent(spark)
@@ -84,24 +92,37 @@ def test_credentials_come_from_the_environment_and_are_never_printed(monkeypatch
     assert database.properties["password"] == "sesame" and "sesame" not in repr(database)
 
 
-def counts_table(spark, path) -> VersionedTable:
-    return VersionedTable(spark, str(path), COUNTS, F.col("day"))
+def counts_table(spark, path, combine=None) -> VersionedTable:
+    return VersionedTable(spark, str(path), COUNTS, F.col("day"), combine)
 
 
 def add_up(rows):
     return rows.groupBy("day").agg(F.sum("total").alias("total"))
 
 
-def test_a_merge_rewrites_only_its_partitions_and_ignores_a_replay(spark, tmp_path):
-    table = counts_table(spark, tmp_path)
-    table.merge(frame(spark, COUNTS, [("mon", 1), ("tue", 2)]), add_up, BatchId("a", 0))
-    monday = table.read(["mon"]).inputFiles()
+def test_an_update_writes_only_its_own_keys_and_ignores_a_replay(spark, tmp_path):
+    table = counts_table(spark, tmp_path, add_up)
+    table.append(frame(spark, COUNTS, [("mon", 1), ("tue", 2)]), BatchId("a", 0))
+    before = set(table.read().inputFiles())
     for _ in range(2):
-        counts_table(spark, tmp_path).merge(frame(spark, COUNTS, [("tue", 5), ("wed", 1)]), add_up, BatchId("a", 1))
+        changes = frame(spark, COUNTS, [("tue", 2), ("tue", 3), ("wed", 1)])
+        counts_table(spark, tmp_path, add_up).append(changes, BatchId("a", 1))
 
     assert_rows(table.read(), [("mon", 1), ("tue", 7), ("wed", 1)])
-    assert table.read(["mon"]).inputFiles() == monday
-    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["tue"]
+    assert_rows(spark.read.parquet(*set(table.read().inputFiles()) - before), [("tue", 5), ("wed", 1)])
+    assert unused_folders(spark, str(tmp_path)) == []
+
+
+def test_gathering_leaves_a_large_folder_alone_and_names_those_it_replaced(spark, tmp_path):
+    table = counts_table(spark, tmp_path / "rows")
+    table.append(frame(spark, COUNTS, [("mon", number) for number in range(20_000)]))
+    large = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(frame(spark, COUNTS, [("mon", 0)]), most_folders=3)
+
+    current, unused = table.read().inputFiles(), unused_folders(spark, str(tmp_path))
+    assert large < set(current) and table.read().count() == 20_003
+    assert len(unused) == 2 and not any(folder in file for folder in unused for file in current)
 
 
 def test_many_appends_do_not_pile_up_folders(spark, tmp_path):
@@ -112,11 +133,11 @@ def test_many_appends_do_not_pile_up_folders(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 1
 
 
-def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     table, rows = counts_table(spark, tmp_path), frame(spark, COUNTS, [("mon", 1)])
     table.append(rows)
     with pytest.raises(SparkRuntimeException, match="lost"):
-        table.merge(rows, lambda both: both.where(F.raise_error("lost").cast("boolean")), BatchId("a", 0))
+        table.replace(table.read().where(F.raise_error("lost").cast("boolean")), BatchId("a", 0))
     assert_rows(table.read(), [("mon", 1)])
     assert not table.has(BatchId("a", 0))
 
