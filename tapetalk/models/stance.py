@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +24,6 @@ from tapetalk.stores.scratch import checkpointed
 _PRIOR_TERM = ""
 _SCORE_BAND_UNITS = 3_400
 _WEIGHT_UNITS = 1_000_000
-_MOST_STANCES = 100
 
 
 def with_roles(comments: DataFrame, labels: DataFrame, train_before: date | datetime) -> DataFrame:
@@ -99,37 +96,17 @@ class StanceModel:
     def load(cls, spark: SparkSession, path: str) -> StanceModel:
         return cls(spark.read.schema("term string, weights map<string, bigint>").parquet(path))
 
-    def stances(self) -> list[str]:
-        prior = self.weights.where(F.col("term") == _PRIOR_TERM)
-        found = prior.select(F.explode(F.map_keys("weights"))).limit(_MOST_STANCES + 1).collect()
-        if len(found) > _MOST_STANCES:
-            raise ValueError(f"The labels name more than {_MOST_STANCES} different stances.")
-        return sorted(row[0] for row in found)
-
     def predict(self, comments: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
         """Each comment's ``predicted_stance`` and its ``confidence``; null if nothing was learnt."""
-        stances = self.stances()
-        if not stances:
-            unknown = ["string(NULL) AS predicted_stance", "double(NULL) AS confidence"]
-            return comments.selectExpr("comment_id", *keep, *unknown).distinct()
-
-        names = {stance: f"_evidence{number}" for number, stance in enumerate(stances)}
-        weights = self.weights.select("term", *(F.col("weights")[s].alias(name) for s, name in names.items()))
-        totals = list(map(F.col, names.values()))
-        best = F.array_max(
-            F.array(*(F.struct(t.alias("sum"), F.lit(s).alias("stance")) for t, s in zip(totals, stances)))
-        )
-        odds = reduce(add, (F.exp((total - F.col("_best.sum")) / _WEIGHT_UNITS) for total in totals))
-        terms = _terms(comments, lexicon, *keep)
+        weighed = join_lookup(_terms(comments, lexicon, *keep), self.weights, ["term"], "left", spread_by="comment_id")
+        best = F.col("best.sum")
+        odds = F.aggregate("sums", F.lit(0.0), lambda so_far, own: so_far + F.exp((own - best) / _WEIGHT_UNITS))
         return (
-            join_lookup(terms, weights, ["term"], "left", spread_by="comment_id")
+            weighed.select("comment_id", *keep, F.explode_outer("weights").alias("option", "weight"))
+            .groupBy("comment_id", *keep, "option")
+            .agg(F.sum("weight").alias("sum"))
             .groupBy("comment_id", *keep)
-            .agg(*(F.sum(name).alias(name) for name in names.values()))
-            .withColumn("_best", best)
-            .select(
-                "comment_id",
-                *keep,
-                F.col("_best.stance").alias("predicted_stance"),
-                (1 / odds).alias("confidence"),
-            )
+            .agg(F.max(F.struct("sum", "option")).alias("best"), F.sort_array(F.collect_list("sum")).alias("sums"))
+            .withColumns({"predicted_stance": F.col("best.option"), "confidence": F.try_divide(F.lit(1), odds)})
+            .drop("best", "sums")
         )

@@ -18,7 +18,6 @@ from tapetalk.stores.scratch import checkpointed
 
 HISTORY_DAYS = (7, 14, 28)
 YESTERDAY_WEIGHTS = (0.0, 0.1, 0.25, 0.5, 1.0)
-TRAINING_DAYS = 364
 
 
 @dataclass(frozen=True)
@@ -37,19 +36,17 @@ class VolumeModel:
 
 
 def forecast_volume(counts: DataFrame, watchlist: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Train on the days before ``first_day``, then forecast each day from there one day ahead.
+    """Train on all days before ``first_day``, then forecast each day from there one day ahead.
 
     ``counts`` has a ``comment_count`` per ``stock`` and ``comment_date``; silent days count as 0.
     """
     day = F.col("comment_date")
-    earliest = first_day - timedelta(days=TRAINING_DAYS)
-    counts = checkpointed(counts.where(day.between(earliest, last_day)))
+    counts = checkpointed(counts.where(day <= last_day))
     totals = dict(counts.where(day < first_day).groupBy(day).agg(F.sum("comment_count")).collect())
     start = min(totals, default=first_day)
     factors = _weekday_factors(totals, start, first_day)
 
-    calendar = F.explode(F.sequence(F.lit(start), F.lit(last_day))).alias("comment_date")
-    grid = watchlist.select(F.col("ticker").alias("stock"), calendar)
+    grid = _telling_days(counts, watchlist, first_day, last_day).where(day.between(start, last_day))
     grid = grid.join(counts, ["stock", "comment_date"], "left").fillna(0, ["comment_count"])
     days = checkpointed(_with_history(grid, factors))
 
@@ -65,6 +62,24 @@ def forecast_volume(counts: DataFrame, watchlist: DataFrame, first_day: date, la
     )
 
 
+def _telling_days(counts: DataFrame, watchlist: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each tracked stock's days within the longest history of a mention or of a day to forecast.
+
+    On any other day every model forecasts the 0 that comes, so one stray date costs weeks, not centuries.
+    """
+    span = max(HISTORY_DAYS)
+    stocks = watchlist.select(F.col("ticker").alias("stock"))
+    forecast = stocks.withColumn("comment_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    block = F.floor(F.unix_date("comment_date") / span).cast("int")
+    first = F.date_from_unix_date(F.col("block") * span)
+    return (
+        forecast.union(counts.join(stocks, "stock").select("stock", "comment_date"))
+        .select("stock", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+        .distinct()
+        .select("stock", F.explode(F.sequence(first, first + (span - 1))).alias("comment_date"))
+    )
+
+
 def _weekday_factors(totals: dict[date, int], start: date, end: date) -> tuple[float, ...]:
     """Each weekday's mean total over the overall mean. One average day is added to each."""
     by_weekday: list[list[int]] = [[] for _ in range(7)]

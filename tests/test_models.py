@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tapetalk.models.senses import drop_false_mentions, judge_mentions
 from tapetalk.models.stance import StanceModel
 from tapetalk.models.themes import stock_themes
 from tapetalk.models.volume import forecast_volume
-from tapetalk.plans import models, signals_sql
+from tapetalk.plans import forum_sql, models, signals_sql
 from tapetalk.schemas import COMMENTS, WATCHLIST
 from tests.builders import comment, frame
 from tests.compare import assert_rows, rows_of
@@ -52,6 +53,13 @@ def test_a_saved_stance_model_learns_slang_and_treats_equal_texts_alike(spark, l
     assert (single[0], bearish[0], blank[1]) == ("bullish", "bearish", 0.5)
 
 
+def test_any_number_of_stances_can_be_learnt(spark, lexicon):
+    examples = [(n, f"word{n % 101}", f"stance {n % 101}") for n in range(303)]
+    labelled = frame(spark, "comment_id bigint, body string, stance string", examples)
+    predicted = StanceModel.fit(labelled, lexicon).predict(labelled, lexicon)
+    assert_rows(predicted.drop("confidence"), [(n, stance) for n, _, stance in examples])
+
+
 def test_the_direction_model_is_the_penalised_optimum(spark, duck, awkward_folder):
     sql = f"SELECT * FROM ({signals_sql.SENTIMENT_BEFORE_TRADING_DAY}) WHERE prior_sentiment IS NOT NULL"
     days = duck(awkward_folder).sql(sql).fetchall()
@@ -121,6 +129,36 @@ def test_volume_forecasts_beat_yesterday_and_never_look_ahead(spark, watchlist):
     assert all(flooded[key][1] == found[key][1] for key in found if key[1] <= days_on(65))
 
 
+def test_all_history_reaches_the_training_of_the_forecast(spark, watchlist):
+    long_ago = [days_on(-n) for n in range(500, 730)]
+    rows = [("TSLA", day, 100 if day.weekday() == 0 else 1) for day in long_ago] + [("TSLA", date(1970, 1, 1), 1)]
+    rows += [("AAPL", days_on(-n), 10) for n in range(40)]
+    counts = frame(spark, "stock string, comment_date date, comment_count bigint", rows)
+    forecasts = forecast_volume(counts, watchlist, DAY, days_on(1)).where("stock = 'AAPL'")
+    (*_, sunday), (*_, monday) = sorted(rows_of(forecasts))
+    assert monday > 5 * sunday
+
+
+def test_volume_forecasts_beat_yesterday_on_the_samples(spark, duck, sample_folder):
+    sql = f"SELECT stock, comment_date, comment_count FROM ({forum_sql.DAILY_COUNTS})"
+    counts = {row[:2]: row[2] for row in duck(sample_folder).sql(sql).fetchall()}
+    found = rows_of(models.mention_volume_forecast(spark, sample_folder))
+    naive = sum(abs(actual - counts.get((stock, day - timedelta(days=1)), 0)) for stock, day, actual, _ in found)
+    assert sum(abs(actual - predicted) for *_, actual, predicted in found) <= naive
+
+
+def test_a_quiet_theme_is_found_among_hundreds_of_louder_words(spark):
+    loud = ["".join(letters) for letters in product("abcdefghi", repeat=3)]
+    themes = [(loud[:350], 40), (loud[350:700], 40), (["barrels", "rigs", "wells", "crude"], 3)]
+    tickers = [f"ST{n}" for n in range(12)]
+    bodies = [" ".join([ticker, *words]) for ticker, (words, times) in zip(tickers, themes * 4) for _ in range(times)]
+    comments = frame(spark, COMMENTS, [comment(n, body) for n, body in enumerate(bodies)])
+    watchlist = frame(spark, WATCHLIST, [(ticker, "", n) for n, ticker in enumerate(tickers)])
+
+    leading = dict(rows_of(stock_themes(comments, watchlist, topics=8, per_stock=1), "stock", "top_words"))
+    assert all(set(leading[ticker].split()[:4]) == set(themes[2][0]) for ticker in tickers[2::3])
+
+
 def test_planted_themes_are_found(spark):
     chance = random.Random(4)
     themes = [["chips", "wafers", "fabs", "nodes"], ["barrels", "rigs", "wells", "crude"]]
