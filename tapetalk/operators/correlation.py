@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +22,13 @@ _PAIRS = "ticker_a string, ticker_b string, common_days int, correlation double"
 
 
 def return_correlations(
-    returns: DataFrame, ticker_count: int, min_days: int = 20, block_size: int = 128
+    returns: DataFrame, ticker_count: int, min_days: int = 20, block_size: int = 128, at_least: float | None = None
 ) -> DataFrame:
     """Pearson correlation of every two tickers over the days that both have a return.
 
     Pairs with fewer than ``min_days`` such days are left out, and a constant side gives null.
-    ``ticker_count`` is about how many tickers there are; it only sizes the tiles.
+    ``ticker_count`` is about how many tickers there are; it only sizes the tiles. With ``at_least``, a
+    tile emits only the pairs whose correlation reaches that.
     """
     blocks = max(1, math.ceil(ticker_count / block_size))
     day = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
@@ -42,7 +44,8 @@ def return_correlations(
     )
 
     def correlate(tile: pa.Table) -> pa.Table:
-        return _correlate_tile(tile, min_days)
+        pairs = _correlate_tile(tile, min_days)
+        return pairs if at_least is None else pairs.filter(pc.greater_equal(pairs["correlation"], at_least))
 
     return tiles.applyInArrow(correlate, _PAIRS)
 
@@ -95,15 +98,10 @@ def _masked_pearson(one: np.ndarray, others: np.ndarray, shared: np.ndarray) ->
         return np.clip((x * y).sum(axis=1) / spread, -1.0, 1.0)
 
 
-def co_moving_groups(
-    correlations: DataFrame, watchlist: DataFrame, min_correlation: float = 0.6
-) -> DataFrame:
-    """Group the tracked stocks that strong correlations link, through any number of steps."""
-    links = stored(
-        correlations.where(F.col("correlation") >= min_correlation).select(
-            F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b")
-        )
-    )
+def co_moving_groups(returns: DataFrame, watchlist: DataFrame, min_correlation: float = 0.6) -> DataFrame:
+    """Group the tracked stocks that strongly correlated returns link, through any number of steps."""
+    strong = return_correlations(returns, watchlist.count(), at_least=min_correlation)
+    links = stored(strong.select(F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b")))
     degrees = (
         links.select(F.explode(F.array("a", "b")).alias("ticker"))
         .groupBy("ticker")

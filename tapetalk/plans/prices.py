@@ -180,5 +180,5 @@ def co_moving_stock_groups(spark: SparkSession, folder: str) -> DataFrame:
     A correlation of 0.6 is a link. A group is named after its first ticker, and shows which holdings do
     not diversify one another.
     """
-    pairs = return_correlation_pairs(spark, folder)
-    return correlation.co_moving_groups(pairs, Tables(spark, folder).watchlist)
+    tables = Tables(spark, folder)
+    return correlation.co_moving_groups(bars.daily_returns(tracked_bars_of(tables)), tables.watchlist)
