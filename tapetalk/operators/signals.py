@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import SCORE_UNITS, mean_score, pearson, varies
-from tapetalk.functions.times import from_epoch, hours, month_of, whole_seconds
+from tapetalk.functions.times import day_of, from_epoch, hours, month_of, whole_seconds
 from tapetalk.operators.bars import by_trade_date, usable_bars
 from tapetalk.operators.ordered import SLICE, asof_join, in_slices, running_sum, top_rows
 from tapetalk.operators.scoring import LEANING_UNITS
+from tapetalk.operators.sentiment import add_totals, mention_totals
 
 _LEANING = LEANING_UNITS / SCORE_UNITS
 _COLLINEAR = 0.999999
@@ -236,3 +237,37 @@ def regress_returns(days: DataFrame, market: DataFrame, min_days: int = 20) -> D
     return moments.where(F.col("day_count") >= min_days).select(
         "ticker", "day_count", *(F.when(solvable, value).alias(name) for name, value in fitted.items())
     )
+
+
+def backtest(returns: DataFrame, mentions: DataFrame, days: int = 7) -> DataFrame:
+    """Trade each return on the sentiment that was known when its holding period began.
+
+    ``mentions`` need ``comment_date`` and ``fetched_at``. A position is decided at the start of
+    ``prev_date``, from the comments of the ``days`` before that had been fetched by then. It is long
+    if they lean bullish and short if they lean bearish. Positions weigh equally and cost nothing.
+    """
+    by_arrival = mention_totals(mentions, "stock", "comment_date", day_of("fetched_at").alias("fetched_on"))
+    decisions = F.sequence(F.date_add("comment_date", 1), F.date_add("comment_date", days))
+    usable = by_arrival.withColumn("prev_date", F.explode(decisions)).where("fetched_on < prev_date")
+    units, leaning = F.col("weighted_units"), F.col("mention_count") * LEANING_UNITS
+    positions = add_totals(usable, F.col("stock").alias("ticker"), "prev_date").withColumn(
+        "side", F.when(units >= leaning, 1).when(units <= -leaning, -1)
+    )
+    side, change = F.col("side"), F.col("daily_return")
+    trading_days = (
+        returns.join(positions, ["ticker", "prev_date"], "left")
+        .groupBy("trade_date")
+        .agg(
+            F.count_if(side > 0).cast("int").alias("long_count"),
+            F.count_if(side < 0).cast("int").alias("short_count"),
+            F.coalesce(F.avg(side * change), F.lit(0.0)).alias("strategy_return"),
+            F.avg(change).alias("held_return"),
+        )
+    )
+
+    def grown(daily: str) -> Column:
+        # This window sees one row per trading day.
+        return F.product(1 + F.col(daily)).over(Window.orderBy("trade_date"))
+
+    equities = {"equity": grown("strategy_return"), "benchmark_equity": grown("held_return")}
+    return trading_days.withColumns(equities).drop("held_return")

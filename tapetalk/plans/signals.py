@@ -102,3 +102,12 @@ def sentiment_return_regression(spark: SparkSession, folder: str) -> DataFrame:
     """
     market = signals.market_returns(daily_returns(Tables(spark, folder).bars))
     return signals.regress_returns(sentiment_before_trading_day(spark, folder), market)
+
+
+def sentiment_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading the tracked stocks on a week of sentiment would have earned, next to holding them all.
+
+    A decision sees only the comments that had been fetched by then, so late arrivals cannot flatter it.
+    """
+    tables = Tables(spark, folder)
+    return signals.backtest(daily_returns(tracked_bars_of(tables)), dated_mentions(*talk_inputs(tables), "fetched_at"))

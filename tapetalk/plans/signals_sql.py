@@ -114,3 +114,17 @@ SELECT ticker, day_count, CASE WHEN solvable THEN intercept END AS intercept,
     CASE WHEN solvable THEN r_squared END AS r_squared
 FROM fits
 """
+
+SENTIMENT_STRATEGY_BACKTEST = f"""
+WITH positions AS (
+    SELECT trade_date, daily_return, CASE WHEN sum(units * mention_count) >= 500 * sum(mention_count) THEN 1
+        WHEN sum(units * mention_count) <= -500 * sum(mention_count) THEN -1 END AS side
+    FROM ({prices.TRACKED_RETURNS}) LEFT JOIN ({forum.DATED_MENTIONS})
+        ON stock = ticker AND comment_date >= prev_date - 7 AND comment_date < prev_date AND fetched_at < prev_date
+    GROUP BY ticker, trade_date, daily_return)
+SELECT trade_date, (count(*) FILTER (side > 0))::INT AS long_count, (count(*) FILTER (side < 0))::INT AS short_count,
+    coalesce(avg(side * daily_return), 0) AS strategy_return,
+    product(1 + strategy_return) OVER (ORDER BY trade_date) AS equity,
+    product(1 + avg(daily_return)) OVER (ORDER BY trade_date) AS benchmark_equity
+FROM positions GROUP BY trade_date
+"""
