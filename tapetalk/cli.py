@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
@@ -11,20 +12,22 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.jobs import consumers, live, producers, quote_upkeep
+from tapetalk.jobs import consumers, ingest, live, producers, quote_upkeep
 from tapetalk.jobs.comment_upkeep import CommentStore, SentimentHistory
 from tapetalk.operators import quality
 from tapetalk.operators.bars import bars_of_frames
 from tapetalk.operators.full_scoring import score_comments_fully
 from tapetalk.operators.scoring import score_comments
 from tapetalk.plans.catalog import all_queries
+from tapetalk.schemas import MESSAGES
 from tapetalk.session import build_session
 from tapetalk.sources.lexicon import load_lexicon
 from tapetalk.sources.tables import Tables
-from tapetalk.sources.topics import Topic, open_topic
+from tapetalk.sources.topics import FOLDER_PARTITIONS, Topic, open_topic
 from tapetalk.sources.watchlist import load_watchlist
 from tapetalk.stores import layouts
 from tapetalk.stores.relational import Database
+from tapetalk.stores.versioned import unused_folders
 
 Arguments = argparse.Namespace
 
@@ -39,6 +42,14 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _view_setting(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 _VIEW_INPUTS = "; ".join(f"{name}: {' '.join(inputs)}" for name, (_, inputs) in live.VIEWS.items())
 
 _OPTIONS: dict[str, dict] = {
@@ -77,6 +88,17 @@ _OPTIONS: dict[str, dict] = {
     "load": {"required": True, "type": int, "help": "number of this load, higher than those before"},
     "view": {"required": True, "choices": live.VIEWS},
     "inputs": {"required": True, "nargs": "+", "metavar": "ADDRESS", "help": _VIEW_INPUTS},
+    "view-option": {
+        "action": "append",
+        "default": [],
+        "type": _view_setting,
+        "metavar": "NAME=VALUE",
+        "help": "setting of the view, such as max_disorder='6 hours' or move=0.1",
+    },
+    "source": {"required": True, "help": "file or folder to read"},
+    "bars": {"required": True, "help": "table of price bars to append to, made if absent"},
+    "ticker": {"help": "ticker of frames with plain fields; default: that of their folder ticker=<name>"},
+    "partitions": {"type": int, "default": FOLDER_PARTITIONS, "help": "partitions of a message folder"},
     "name": {"required": True, "help": "query to run; see the list command"},
     "output": {"help": "new Parquet folder for the result; default: print its first rows"},
 }
@@ -227,8 +249,30 @@ def refresh_sentiment(spark: SparkSession, args: Arguments) -> None:
 
 def update_view(spark: SparkSession, args: Arguments) -> None:
     """Bring a live view up to date with its streams."""
-    view = live.update_view(spark, args.view, args.store, args.inputs, args.follow, dict(args.kafka_option))
-    _deliver(view.read(), args)
+    options = dict(args.kafka_option), dict(args.view_option)
+    _deliver(live.update_view(spark, args.view, args.store, args.inputs, args.follow, *options).read(), args)
+
+
+def list_unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a store or view that have been replaced and may be deleted."""
+    for folder in unused_folders(spark, args.store):
+        print(folder)
+
+
+def ingest_crawl(spark: SparkSession, args: Arguments) -> None:
+    """Flatten a nested JSON crawl of any depth into a table of comments."""
+    ingest.ingest_crawl(spark, args.source, args.target)
+
+
+def ingest_frames(spark: SparkSession, args: Arguments) -> None:
+    """Append downloaded CSV frames, of one ticker or of many, to a table of price bars."""
+    ingest.ingest_frames(spark, args.source, args.bars, args.ticker)
+
+
+def republish(spark: SparkSession, args: Arguments) -> None:
+    """Publish archived messages to a topic, each key in one partition and in the order of sending."""
+    topic = open_topic(args.topic, dict(args.kafka_option), args.partitions)
+    producers.republish(spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(args.source), topic)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -254,7 +298,11 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     inspect_quotes: ("dataset", "month"),
     merge_comments: ("tables", "store", "output"),
     refresh_sentiment: ("tables", "watchlist", "store", "load", "output"),
-    update_view: ("view", "store", "inputs", "kafka-option", "follow", "output"),
+    update_view: ("view", "store", "inputs", "view-option", "kafka-option", "follow", "output"),
+    list_unused: ("store",),
+    ingest_crawl: ("source", "target"),
+    ingest_frames: ("source", "ticker", "bars"),
+    republish: ("source", *_TOPIC, "partitions"),
     query: ("name", "tables", "output"),
 }
 

@@ -45,7 +45,7 @@ SENTIMENT_FIELDS = (
 )
 
 
-def threads(levels: int = 4) -> str:
+def threads(levels: int) -> str:
     """Schema of whole reply trees that are nested ``levels`` deep."""
     node = "comment_id bigint, created_utc double, body string, is_placeholder boolean"
     replies = f"array<struct<{node}>>"

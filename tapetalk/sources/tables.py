@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapetalk import schemas
 
@@ -49,7 +50,13 @@ class Tables:
 
     @property
     def threads(self) -> DataFrame:
-        return self._read("forum_threads", schemas.threads())
+        """Whole reply trees, declared to as many levels as the deepest file has."""
+        node = self.spark.read.option("mergeSchema", True).parquet(self.path("forum_threads")).schema
+        levels = 0
+        while isinstance(node, StructType) and "replies" in node.names:
+            node = getattr(node["replies"].dataType, "elementType", None)
+            levels += isinstance(node, StructType)
+        return self._read("forum_threads", schemas.threads(levels))
 
     @property
     def edits(self) -> DataFrame:

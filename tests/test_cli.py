@@ -69,6 +69,24 @@ def test_a_chain_stores_all_that_it_publishes(run, spark, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/lake").count() == published.count() > 0
 
 
+def test_downloads_and_crawls_become_tables(run, spark, tmp_path, capsys):
+    # The prices and the comment are made up for the test.
+    (tmp_path / "frame.csv").write_text("Date,Close\n2024-10-01,2.0\n2024-10-02,3.0\n2024-10-03,3.3\n")
+    (tmp_path / "stocks.json").write_text('{"ABC": "Alpha"}')
+    (tmp_path / "crawl.json").write_text('{"post_id": 1, "replies": [{"comment_id": 2, "body": "hello"}]}')
+    run("ingest-crawl --source ~/crawl.json --target ~/comments")
+    run("ingest-frames --source ~/frame.csv --ticker ABC --bars ~/price_bars.parquet")
+    run("publish-quotes --tables ~ --watchlist ~/stocks.json --months 2024-10 --topic ~/topic")
+    run("republish --source ~/topic --topic ~/moved --partitions 1")
+    run("update-view --view price-alerts --store ~/v --inputs ~/price_bars.parquet --view-option move=0.2 --output ~/a")
+    run("list-unused --store ~/v")
+
+    assert rows_of(spark.read.parquet(f"{tmp_path}/comments"), "body") == [("hello",)]
+    assert rows_of(MessageFolder(f"{tmp_path}/moved").retained(spark), "msg_partition") == [(0,)] * 3
+    assert rows_of(spark.read.parquet(f"{tmp_path}/a"), "close_price") == [(3.0,)]
+    assert capsys.readouterr().out == ""
+
+
 def test_a_backfilled_month_needs_no_corrections(run, spark, tmp_path):
     run("backfill-quotes --tables TABLES --dataset ~/quotes --month 2024-09")
     run("restate-quotes --tables TABLES --dataset ~/quotes --output ~/corrections")
