@@ -6,6 +6,8 @@ from fractions import Fraction
 from math import ceil
 from random import Random
 
+import pytest
+
 from tapetalk.llm.line_dedup import drop_recurring_lines, recurring_lines
 from tapetalk.llm.queries import texts_without_recurring_lines
 from tests.builders import frame
