@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,7 @@ from tapetalk.operators.sizes import on_all_cores
 TOKEN_ID = np.dtype("<u4")
 
 _LARGEST_DEFINITION_BYTES = 64 << 20
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 
 
 def installed_tokenizer(name: str) -> str:
@@ -49,8 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         for batch in batches:
-            for part in slices(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][part])
+            parts = list(slices(batch["text"]))
+            for part, (ids, bounds) in zip(parts, encoder.encode([batch["text"][part] for part in parts])):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_length)
 
@@ -75,10 +74,10 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once, where that cannot change the ids.
+    """A tokenizer that encodes each distinct word of a batch once, where that cannot change the ids.
 
-    A plain byte-level vocabulary never merges across the place where a word meets the white space
-    after it. Any other kind of tokenizer is given whole texts.
+    A plain byte-level vocabulary never merges across the place where a word meets the white space,
+    full stop or comma after it. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -86,50 +85,57 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_after_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the bounds of each text's."""
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each part of a batch, the ids of its texts in one array and the bounds of each text's."""
         if not self._by_word:
-            return self._encode_whole(texts.to_pylist())
-        data, text_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _ends_visible_character(data)[:-1] & is_blank(data[1:])
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        first_words = cuts.searchsorted(text_bounds)
-        words = cut_bytes(data, cuts).dictionary_encode()
-
-        # A text's first and last word lack the white space or the visible end that keeps them apart.
-        outer = words.take(np.concatenate([first_words[first_words < len(words)], first_words[first_words > 0] - 1]))
-        encoded = self._look_up(words.dictionary.to_pylist(), set(outer.to_pylist()))
-        ids, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return ids.view(TOKEN_ID), word_bounds[first_words] // TOKEN_ID.itemsize
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(np.array([len(own) for own in ids], int))
-
-    def _look_up(self, words: list[bytes], outer: set[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        alone = [word for word in outer if word not in self._known]
-        self._remember(alone, *self._encode_whole([word.decode() for word in alone]))
-
-        new = [word for word in words if word not in self._known]
-        runs = [b"".join(new[at : at + _WORDS_PER_CALL]).decode() for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids, _ = self._encode_whole(runs)
-        word_bounds = bounds_of(np.array([len(word) for word in new], int))
-        self._remember(new, ids, bounds_of(self._token_bytes[ids]).searchsorted(word_bounds))
-        return [self._known[word] for word in words]
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, bounds: np.ndarray) -> None:
-        self._known.update(zip(words, cut_bytes(ids, bounds).to_pylist()))
+            yield from map(self._encode_whole, parts)
+            return
+        split = [_split_after_words(texts) for texts in parts]
+        words = pa.chunked_array([own for own, _ in split], pa.binary()).dictionary_encode().combine_chunks()
+        encoded, done = self._encode_words(words.dictionary), 0
+        for own, first_words in split:
+            ids, word_bounds = flat_bytes(encoded.take(words.indices[done : done + len(own)]))
+            done += len(own)
+            yield ids.view(TOKEN_ID), word_bounds[first_words] // TOKEN_ID.itemsize
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        ids = [np.array(encode([text.as_py()], add_special_tokens=False)[0].ids, TOKEN_ID) for text in texts]
+        return np.concatenate([np.empty(0, TOKEN_ID), *ids]), bounds_of(np.array([len(own) for own in ids], int))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes.
+
+        Words that start with white space and end visibly stay apart when they are run together, which
+        saves most calls. A token's length in bytes then shows where each word's ids end.
+        """
+        data, bounds = flat_bytes(words)
+        stays_apart = is_blank(data[bounds[:-1]]) & _ends_visible_character(data)[bounds[1:] - 1]
+        data, bounds = flat_bytes(words.filter(stays_apart))
+        runs = cut_bytes(data, np.append(bounds[:-1:_WORDS_PER_CALL], len(data)))
+        ids, _ = self._encode_whole(runs.cast(pa.string()))
+        together = cut_bytes(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
+        alone = cut_bytes(*self._encode_whole(words.filter(~stays_apart).cast(pa.string())))
+        places = np.where(stays_apart, np.cumsum(stays_apart), len(together) + np.cumsum(~stays_apart)) - 1
+        return pa.concat_arrays([together, alone]).take(places)
+
+
+def _split_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts as words with the white space before them, and the number of each text's first word."""
+    data, text_bounds = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _ends_visible_character(data)[:-1] & is_blank(data[1:])
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), cuts.searchsorted(text_bounds)
 
 
 def _splits_after_words(definition: dict) -> bool:
@@ -142,7 +148,7 @@ def _splits_after_words(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            all("!" <= letter <= "~" for letter in added["content"]) and not (added["lstrip"] or added["rstrip"])
+            re.fullmatch(r"(?a)[\w<|>/\[\]]+", added["content"]) and not (added["lstrip"] or added["rstrip"])
             for added in definition.get("added_tokens", [])
         )
     )

@@ -57,19 +57,21 @@ def test_the_plan_equals_textbook_best_fit(counts, capacity):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
-def test_remembering_words_does_not_change_ids(name):
+def test_encoding_each_word_once_does_not_change_ids(name):
     random = Random(4)
-    bits = [*"aé漢😀1.'s   \n\t\r\x0b\x1c\x85  　", "the", "'ll", "<|endoftext|>"]
+    bits = [*"aé漢😀1.,'s   \n\t\r\x0b\x1c\x85  　", "the", "'ll", "<|endoftext|>"]
     encoder = Encoder(Path(installed_tokenizer(name)).read_text("utf-8"))
-    for texts in ([""], ["".join(random.choices(bits, k=random.randrange(30))) for _ in range(3000)], ["the a", ""]):
-        ids, bounds = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
+    jumbled = ["".join(random.choices(bits, k=random.randrange(30))) for _ in range(3000)]
+    for parts in ([[""]], [[""], jumbled, ["the a", ""]]):
+        for texts, (ids, bounds) in zip(parts, encoder.encode(list(map(pa.array, parts))), strict=True):
+            assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
 
 
 def test_documents_can_be_read_back_from_the_sequences(sharded_spark):
     texts = ODD_TEXTS + [prose(seed, seed) for seed in range(1, 40)] + ["the same length"] * 200
     packed = pack(token_pieces(documents(sharded_spark, texts), installed_tokenizer(TOKENIZER), 2, 32), 32)
-    content = {number: np.frombuffer(ids, "<u4").tolist() for number, ids in rows_of(sequences(packed), "sequence_id", "ids")}
+    assembled = rows_of(sequences(packed), "sequence_id", "ids")
+    content = {number: np.frombuffer(ids, "<u4").tolist() for number, ids in assembled}
     read_back = [[] for _ in texts]
     columns = ("doc_id", "piece", "start", "length", "sequence_id", "offset")
     for doc_id, piece, start, length, sequence, offset in sorted(rows_of(packed, *columns)):
