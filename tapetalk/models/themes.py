@@ -25,6 +25,9 @@ from tapetalk.stores.scratch import checkpointed, stored_with_totals
 
 _RESULT = "stock string, topic_rank int, topic int, topic_share double, top_words string"
 
+# The words of a pool of this size count half. Without that, the busiest stocks would claim every topic.
+_HALF_WEIGHT_SIZE = 500
+
 
 def stock_themes(
     comments: DataFrame,
@@ -45,11 +48,12 @@ def stock_themes(
     if not known["size"]:
         return comments.sparkSession.createDataFrame([], _RESULT).limit(0)
 
-    bag = F.sort_array(F.collect_list(F.struct("index", "uses")))
+    weights = F.transform("bag.uses", lambda uses: uses * _HALF_WEIGHT_SIZE / (_HALF_WEIGHT_SIZE + F.col("size")))
     pools = (
         join_dictionary(counts, vocabulary, "term")
         .groupBy("stock", "month")
-        .agg(F.sum("uses").alias("size"), _sparse_vector(known["size"], bag["index"], bag["uses"]).alias("features"))
+        .agg(F.sum("uses").alias("size"), F.sort_array(F.collect_list(F.struct("index", "uses"))).alias("bag"))
+        .select("stock", "month", "size", _sparse_vector(known["size"], F.col("bag.index"), weights).alias("features"))
     )
     pools = checkpointed(laid_out(pools, seen["size"], "stock", "month"))
     model = LDA(k=topics, seed=seed, maxIter=25, subsamplingRate=1.0, learningOffset=1.0).fit(pools)
