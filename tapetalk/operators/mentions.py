@@ -39,22 +39,24 @@ class Matcher:
         scans = "stack(2, 'by_symbol', ticker, 'by_name', company) AS (scan, term)"
         terms = watchlist.selectExpr("list_pos", "ticker", scans).where("term <> ''")
         self._terms = terms.selectExpr(f"{fold_case('term')} AS _folded", "struct(scan, list_pos, ticker) AS _term")
-        keys = f"explode(array({_opening_key('pieces[0]')}, {_phrase_key('term')})) AS key"
-        keyed = terms.selectExpr("term", f"{pieces('term')} AS pieces").selectExpr("pieces", keys)
-        self._filter = KeyFilter.of(keyed, "key", "size(pieces)")
+        opening = _opening_key("pieces[0]")
+        keys = f"explode(array({opening}, xxhash64({opening}, size(pieces)), {_phrase_key('term')}))"
+        self._filter = KeyFilter.of(terms.selectExpr("term", f"{pieces('term')} AS pieces"), keys, "size(pieces)")
 
     def screen(self, comments: DataFrame) -> DataFrame:
         """Keep the comments that may name a stock, and add the phrases in question as ``candidates``.
 
+        A phrase has to pass the filter with its first piece, with that and its length, and as a whole.
         This step works row by row, so it serves tables and streams alike.
         """
         may_hold = self._filter.may_hold
         lengths = [length for low, high in self._filter.ranges for length in range(low, high + 1)] or [1]
-        openings = f"""array_compact(transform(transform(_pieces, piece -> {_opening_key("piece")}),
-            (key, start) -> if({may_hold("key")} AND {_is_no_word("start - 1")}, start, NULL)))"""
+        keys = f"""transform(_pieces, piece -> if(piece = ' ', {_opening_key("' '")}, {_opening_key("piece")}))"""
+        fitting = f"filter(array({', '.join(map(str, lengths))}), length -> {may_hold('xxhash64(key, length)')})"
         phrase = "array_join(transform(sequence(start, start + length - 1), place -> get(_pieces, place)), '')"
-        stretches = f"""flatten(transform({openings}, start -> transform(array({", ".join(map(str, lengths))}),
-            length -> struct(start, start + length AS end, {phrase} AS phrase))))"""
+        stretches = f"""flatten(array_compact(transform({keys}, (key, start) ->
+            CASE WHEN {may_hold("key")} AND {_is_no_word("start - 1")}
+                THEN transform({fitting}, length -> struct(start, start + length AS end, {phrase} AS phrase)) END)))"""
         candidates = f"""filter({stretches}, stretch -> {may_hold(_phrase_key("stretch.phrase"))}
             AND stretch.end <= size(_pieces) AND {_is_no_word("stretch.end")})"""
         # Going through generators keeps Spark from computing a step again wherever it is used.
@@ -87,7 +89,7 @@ def _opening_key(piece: str) -> str:
 
 
 def _phrase_key(phrase: str) -> str:
-    """Unlike its opening key, so that a term of one word is put to two independent tests."""
+    """Unlike its opening key, so that a term of one word is put to independent tests."""
     return f"xxhash64({_opening_key(phrase)})"
 
 
