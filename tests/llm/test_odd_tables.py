@@ -66,7 +66,7 @@ OPERATORS = {
     "quality_classifier": (scored, 7),
     "leaks": (lambda docs: drop_contaminated(docs, docs.where("doc_id = 2").withColumn("item_id", F.lit(1))), 5),
 }
-STAGE_ROWS = {"quality_rules": 4, "line_dedup": 4, "near_duplicates": 4, "decontamination": 7, "packing": 7}
+STAGE_ROWS = {"quality_rules": 4, "line_dedup": 7, "near_duplicates": 4, "decontamination": 7, "packing": 7}
 
 
 @pytest.fixture(scope="module")

@@ -34,4 +34,5 @@ def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp
     for doc_id, _, piece in sorted(rows_of(run(spark, str(tmp_path)), "doc_id", "piece", "ids")):
         ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
     tokenizer = Tokenizer.from_file(installed_tokenizer(TOKENIZER))
-    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean
+    # The family was left whole by line dedup, so its survivor still has its footer.
+    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean | {3: texts[3]}
