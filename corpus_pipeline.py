@@ -35,6 +35,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A text that consists mostly of such lines is a near copy, and is left whole for the next stage.
     Cutting it here would erase the original and leave scraps that no longer resemble one another.
+    The price is that the one survivor of a large family keeps its boilerplate.
     """
     return _as_documents(drop_recurring_lines(docs, max_lost_share=0.5), "text")
 
