@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import binascii
 import json
+import re
 
 # ASN.1 tags (ITU-T X.690), and the bit that marks a value made of further values.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -20,6 +21,14 @@ _PASSWORD_SCHEMES = (_PKCS + b"\x05", _PKCS + b"\x0c")
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The header of an encrypted PEM block (RFC 1421): a cipher, and a start vector as long as its block.
+_CIPHER = re.compile(r"DEK-Info: *[A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})")
+
+# OpenPGP (RFC 9580): the tag of a secret key packet, its versions, and the checksum that ends armour.
+_SECRET_KEY_PACKET = 5
+_KEY_VERSIONS = range(3, 7)
+_ARMOUR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
+
 # Signature sizes in bytes for the token algorithms of RFC 7518 that fix one. RSA needs 128 or more.
 _SIGNATURE_BYTES = {"HS256": 32, "HS384": 48, "HS512": 64, "ES256": 64, "ES384": 96, "ES512": 132}
 _SHORTEST_SIGNATURE = 32
@@ -34,6 +43,15 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def armoured_key_kind(lines: list[str]) -> str | None:
+    """The kind of private key in the lines between ``BEGIN`` and ``END``: any headers, then base64."""
+    body = "".join("".join(line.split()) for line in lines if ":" not in line)
+    data = from_base64(_ARMOUR_CHECKSUM.sub("", body))
+    if cipher := next(filter(None, (_CIPHER.fullmatch(line.strip()) for line in lines)), None):
+        return "encrypted_key" if data and len(data) % (len(cipher[1]) // 2) == 0 else None
+    return "openpgp_key" if _is_openpgp_key(data) else private_key_kind(data)
+
+
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that some bytes encode. Public keys and certificates have none."""
     if data.startswith(_OPENSSH_MAGIC):
@@ -102,14 +120,42 @@ def _algorithm(identifier: memoryview) -> bytes:
     return bytes(values[0][1]) if values and values[0][0] == _OBJECT_ID else b""
 
 
+def _is_openpgp_key(data: bytes) -> bool:
+    """A secret key packet, and after it further packets that fill the bytes exactly."""
+    at = 0
+    while at < len(data) - 1 and data[at] & 0x80:
+        tag, start, length = _packet_header(data, at)
+        if at == 0 and (tag != _SECRET_KEY_PACKET or _number(data, start, 1) not in _KEY_VERSIONS):
+            return False
+        at = start + length
+    return 0 < at == len(data)
+
+
+def _packet_header(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of an OpenPGP packet in the legacy or the current format, and its body's start and length."""
+    first, second = data[at], data[at + 1]
+    if not first & 0x40:
+        width = 1 << (first & 3)
+        return first >> 2 & 0x0F, at + 1 + width, _number(data, at + 1, width)
+    if second < 192:
+        return first & 0x3F, at + 2, second
+    if second < 224:
+        return first & 0x3F, at + 3, _number(data, at + 1, 2) - (192 << 8) + 192
+    return first & 0x3F, at + 6, _number(data, at + 2, 4)
+
+
+def _number(data: bytes, at: int, width: int) -> int:
+    return int.from_bytes(data[at : at + width], "big")
+
+
 def _is_openssh_key(data: bytes) -> bool:
     """Cipher, key derivation and its options, a count, that many public keys, and the private part."""
 
     def skip(at: int, fields: int) -> int:
         while fields and at <= len(data):
-            at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
+            at, fields = at + 4 + _number(data, at, 4), fields - 1
         return at
 
     at = skip(0, 3)
-    count = int.from_bytes(data[at : at + 4], "big")
+    count = _number(data, at, 4)
     return count > 0 and skip(at + 4, count + 1) == len(data)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import with_fields
-from tapetalk.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from tapetalk.llm.key_formats import armoured_key_kind, from_base64, is_signed_token, private_key_kind
 from tapetalk.llm.texts import per_text
 from tapetalk.operators.sizes import on_all_cores
 
@@ -30,6 +30,7 @@ CONFIRMED_KINDS = (
     "pkcs8_key",
     "encrypted_key",
     "openssh_key",
+    "openpgp_key",
     "signed_token",
     "encoded_credential",
 )
@@ -42,8 +43,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Candidates. An armoured body may have real line breaks or escaped ones, as inside a JSON string.
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\\\s]+)-----END [A-Z0-9 ]+-----", re.ASCII)
-_LINE_BREAK = re.compile(r"\s|\\[nr]")
+_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([^-]*(?:-[^-]+)*)-----END [A-Z0-9 ]+-----")
+_LINE_BREAK = re.compile(r"[\n\r]|\\[nr]")
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{24,}={0,2}")
 _ANY_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 _DOTTED = re.compile(r"(?<![\w-])(?=([\w-]{16,}\.[\w-]+\.[\w-]{43,}))", re.ASCII)
@@ -107,7 +108,7 @@ def _confirmed(text: str) -> Iterator[Span]:
             yield Span("signed_token", *found.span(1))
     searched_to = 0
     for block in _ARMOURED.finditer(text):
-        if kind := private_key_kind(from_base64(_LINE_BREAK.sub("", block[1]))):
+        if kind := armoured_key_kind(_LINE_BREAK.split(block[1])):
             yield from _unarmoured(text, searched_to, block.start())
             yield Span(kind, *block.span())
             searched_to = block.end()

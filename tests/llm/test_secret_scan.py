@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tapetalk.llm.key_formats import private_key_kind
+from tapetalk.llm.key_formats import armoured_key_kind, private_key_kind
 from tapetalk.llm.queries import document_secrets
 from tapetalk.llm.secret_scan import BASE_KINDS, redacted, with_secrets
 from tests.compare import assert_rows
@@ -31,8 +31,8 @@ def prefixed(*fields: bytes) -> bytes:
     return b"".join(len(field).to_bytes(4, "big") + field for field in fields)
 
 
-def armoured(data: bytes, label: str = "PRIVATE KEY") -> str:
-    return f"-----BEGIN {label}-----\n{base64.encodebytes(data).decode()}-----END {label}-----"
+def armoured(data: bytes, label: str = "PRIVATE KEY", headers: str = "", checksum: str = "") -> str:
+    return f"-----BEGIN {label}-----\n{headers}{base64.encodebytes(data).decode()}{checksum}-----END {label}-----"
 
 
 def dotted(header: bytes, signature_bytes: int) -> str:
@@ -50,6 +50,17 @@ KEYS = {
     "openssh_key": b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + b"\0\0\0\1" + prefixed(NOISE[:51], NOISE),
 }
 
+# A secret key packet with each form of header, and the packet of a user id.
+SECRET_PACKETS = [
+    b"\x94\x59\4" + NOISE[:88],
+    b"\x95\x01\x91\4" + NOISE,
+    b"\xc5\x59\6" + NOISE[:88],
+    b"\xc5\xc0\xd1\4" + NOISE,
+    b"\xc5\xff\0\0\x01\x91\4" + NOISE,
+]
+USER_PACKET = b"\xb4\x06nobody"
+ENCRYPTION = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{NOISE[:16].hex().upper()}\n\n"
+
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -99,10 +110,29 @@ def test_structures_are_confirmed_in_every_encoding(spark):
     assert confirmed == [[(kind, 3, 3 + len(spelling))] for kind, spelling in cases]
 
 
+def test_armour_may_have_headers_and_a_checksum(spark):
+    cases = [("encrypted_key", armoured(NOISE, "RSA PRIVATE KEY", ENCRYPTION))] + [
+        ("openpgp_key", armoured(packet + USER_PACKET, "PGP PRIVATE KEY BLOCK", "Comment: made-up\n\n", checksum))
+        for packet in SECRET_PACKETS
+        for checksum in ("", "=AAAA\n")
+    ]
+    cases += [(kind, spelling.replace("\n", ending)) for kind, spelling in cases for ending in ("\\n", "\r\n  ")]
+    found = scan(spark, [f"é😀 {spelling}\nmore" for _, spelling in cases])
+    assert found == [[(kind, 3, 3 + len(spelling))] for kind, spelling in cases]
+
+
+@pytest.mark.parametrize("packet", SECRET_PACKETS, ids=lambda packet: packet[:2].hex())
+def test_packets_must_fill_their_armour(packet):
+    damaged = [*(packet[:end] for end in range(len(packet))), packet + b"\0", packet + USER_PACKET[:-1]]
+    assert not any(armoured_key_kind([base64.b64encode(data).decode()]) for data in damaged)
+
+
 def test_look_alikes_are_not_reported(spark):
     public_key = der(0x30, CURVE, der(3, b"\0" + NOISE[:32]))
     texts = [
         armoured(NOISE),
+        armoured(NOISE[:-1], "RSA PRIVATE KEY", ENCRYPTION),
+        armoured(b"\x98\x59\4" + NOISE[:88] + USER_PACKET, "PGP PUBLIC KEY BLOCK"),
         armoured(public_key, "PUBLIC KEY"),
         armoured(KEYS["ec_key"].replace(b"\x06\x05", b"\x06\x06")),
         base64.b64encode(b"an ordinary sentence with nothing to hide").decode(),
