@@ -29,26 +29,30 @@ def drop_recurring_lines(
     """Remove from ``text`` the lines of :func:`recurring_lines`, and add ``n_lines`` and ``n_dropped``.
 
     By default every such line goes. A text that would lose more than ``max_lost_share`` of its
-    characters is left whole instead, which suits a near copy that a later step will judge as a whole.
+    characters is taken for a near copy, which a later step will judge as a whole. It loses only its
+    boilerplate: the lines that are over twice as widespread as its median recurring line. If even
+    those are too much, it is left whole.
 
     Every row is returned, including repeated rows and those with a null id. A null text stays null
     and has no lines, blank lines are never dropped, and an empty table stays empty.
     """
     doomed = recurring_lines(docs, min_documents, leading_tokens, similarity)
-    key, numbers, split, rest = (unused_name(docs, name) for name in ("row_key", "numbers", "lines", "rest"))
-    by_row = doomed.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(F.collect_set("line_no").alias(numbers))
+    key, found, split, numbers = (unused_name(docs, name) for name in ("row_key", "found", "lines", "numbers"))
+    rarest_first = F.sort_array(F.collect_set(F.struct("n_documents", "line_no")))
+    by_row = doomed.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(rarest_first.alias(found))
     joined = with_fields(docs.join(by_row, _row_key() == by_row[key], "left"), F.struct(lines_of("text").alias(split)))
-
     lines = F.col(split)
+    judged = with_fields(joined, F.struct(_to_drop(F.col(found), lines, max_lost_share).alias(numbers)))
+
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-    is_cut = F.length(rest) >= F.length("text") * (1 - max_lost_share)
+    is_cut = F.col(numbers).isNotNull()
     results = {
-        "text": F.when(is_cut, F.col(rest)).otherwise(F.col("text")),
+        "text": F.when(is_cut, shortened).otherwise(F.col("text")),
         "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("bigint"),
         "n_dropped": F.when(is_cut, F.size(numbers)).otherwise(0).cast("bigint"),
     }
-    return with_fields(joined, F.struct(shortened.alias(rest))).withColumns(results).drop(key, numbers, split, rest)
+    return judged.withColumns(results).drop(key, found, split, numbers)
 
 
 def recurring_lines(
@@ -78,6 +82,18 @@ def recurring_lines(
     return found.select("doc_id", "text_hash", "line_no", "template", "n_documents")
 
 
+def _to_drop(rarest_first: Column, lines: Column, max_lost_share: float) -> Column:
+    """The numbers of the recurring lines that a text can afford to lose, or null if it is left whole."""
+
+    def if_affordable(chosen: Column) -> Column:
+        lost = F.aggregate(chosen, F.lit(0), lambda total, line: total + F.length(lines[line["line_no"]]) + 1)
+        return F.when(F.least(lost, F.length("text")) <= F.length("text") * max_lost_share, chosen["line_no"])
+
+    median = F.get(rarest_first, F.shiftright(F.size(rarest_first) - 1, 1))["n_documents"]
+    boilerplate = F.filter(rarest_first, lambda line: line["n_documents"] > 2 * median)
+    return F.when(rarest_first.isNotNull(), F.coalesce(if_affordable(rarest_first), if_affordable(boilerplate)))
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 

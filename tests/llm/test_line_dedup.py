@@ -77,3 +77,9 @@ def test_copies_count_once_and_a_text_can_be_left_whole(spark, max_lost_share, l
     found = drop_recurring_lines(frame(spark, "doc_id bigint, text string", rows), 3, max_lost_share=max_lost_share)
     expected = [(1, "first"), (2, "second"), (2, "second"), (2, "third"), (None, left), *copies]
     assert_rows(found.select("doc_id", "text"), expected)
+
+
+def test_near_copies_lose_their_boilerplate_and_keep_their_body(spark):
+    bodies = [f"{prose(0, 72)}\n{prose(seed, 5)}" for seed in range(1, 6)] + [prose(seed, 72) for seed in range(6, 12)]
+    found = drop_recurring_lines(documents(spark, [f"{body}\nfoot" for body in bodies]), max_lost_share=0.5)
+    assert_rows(found.select("text", "n_dropped"), [(body, 1) for body in bodies])

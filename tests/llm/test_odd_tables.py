@@ -36,7 +36,7 @@ ROWS = [
 CLASHING = (
     "fields fields_ Lines row_key numbers place key row rank lane count shard score margin secrets kept n_words "
     "clean_text lang_pred n_dropped n_lines tokens leaf size digest component_id offset sequence_id filled part "
-    "speaker reach _slice target input item_id text_hash quality rest"
+    "speaker reach _slice target input item_id text_hash quality rest found n_documents"
 ).split()
 
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import by_id, documents, prose, words
 
 def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp_path):
     item = prose(99, 20)
-    clean = {doc_id: prose(doc_id, 400) for doc_id in range(8)}
+    clean = {doc_id: prose(doc_id, 400) for doc_id in range(10)}
     texts = {doc_id: f"{text}\nThis page was seen {doc_id} times." for doc_id, text in clean.items()}
     texts |= {10: None, 11: " | ".join(words(prose(11, 90))), 12: texts[1], 13: texts[2].replace(" ", " new ", 2)}
     texts[14] = f"{prose(14, 90)} {item.replace(' ', '-', 3)}"
@@ -34,5 +34,4 @@ def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp
     for doc_id, _, piece in sorted(rows_of(run(spark, str(tmp_path)), "doc_id", "piece", "ids")):
         ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
     tokenizer = Tokenizer.from_file(installed_tokenizer(TOKENIZER))
-    # The family was left whole by line dedup, so its survivor still has its footer.
-    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean | {3: texts[3]}
+    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean
