@@ -33,9 +33,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines. Every row stays, and a null or empty text stays as it is.
 
-    A text that consists mostly of such lines is a near copy, and is left whole for the next stage.
-    Cutting it here would erase the original and leave scraps that no longer resemble one another.
-    The price is that the one survivor of a large family keeps its boilerplate.
+    A text that consists mostly of such lines is a near copy. It loses only the lines that are far more
+    widespread than its own body, and the next stage judges the rest. Cutting the body here would
+    erase the original and leave scraps that no longer resemble one another.
     """
     return _as_documents(drop_recurring_lines(docs, max_lost_share=0.5), "text")
 
