@@ -9,10 +9,14 @@
 4. A tile stores its sets in a trie and traverses it (:mod:`tapetalk.llm.set_trie`). A pair counts
    in the cell that owns its first common token, hence exactly once.
 5. Tiles emit a link count and one spanning link per set, never the pairs.
+
+Counting the links of a family takes all its tiles, whose number is the square of its size. Finding
+only its component does not: sets that are already connected need not be compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from hashlib import blake2b
 from math import ceil
@@ -20,7 +24,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import unused_name
@@ -43,9 +47,12 @@ _TOP_LEVEL = 63
 
 _TOKENS_PER_TILE_SET = 1000
 
+# Connecting a cell first sends each set to three tiles, so it only pays with more blocks than that.
+_FEW_BLOCKS = 3
+
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = 256
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = 256, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -57,6 +64,9 @@ def jaccard_components(
     links lead to, itself included) and ``n_links``. Rows without an id are left out, and rows that
     share an id are one document with their greatest text. Other columns are ignored, and an empty
     table gives no rows. ``tile_sets`` bounds the work of one task and has no effect on the result.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, and a large family
+    of near copies costs its size rather than the square of that.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")
@@ -66,16 +76,15 @@ def jaccard_components(
     classes = stored(candidates.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
     leaders = candidates.withColumnRenamed("doc_id", "set_id").join(classes.drop("digest"), "set_id")
 
-    tiles = _tiles(_cells(leaders), tile_sets).join(leaders.select("set_id", "copies", "tokens"), "set_id")
-    found = stored(
-        tiles.groupBy("cell", "low", "high").applyInArrow(
-            lambda tile: _join_tile(tile, ratio), "set_id bigint, root bigint, links bigint"
-        )
-    )
-    spanning = found.where("set_id <> root").select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    components = connected_components(spanning).toDF("set_id", "component")
-    outcomes = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id")
-    return _per_document(sets, stored(classes.join(outcomes, "set_id", "left")))
+    def compare(tiles: DataFrame) -> DataFrame:
+        filled = tiles.join(leaders.select("set_id", "copies", "tokens"), "set_id").groupBy("cell", "low", "high")
+        schema = "set_id bigint, root bigint, links bigint"
+        return stored(filled.applyInArrow(lambda tile: _join_tile(tile, ratio), schema))
+
+    members = _in_blocks(_cells(leaders).withColumn("connected", F.lit(False)), tile_sets)
+    outcomes = _merged(compare(_tiles(members))) if count_links else _connect(members, compare, tile_sets)
+    result = _per_document(sets, stored(classes.join(outcomes, "set_id", "left")))
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -83,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     That is the row with the least id, and among those the greatest text.
     """
-    keepers = jaccard_components(docs, shingle_words, threshold).where("doc_id = component_id")
+    keepers = jaccard_components(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
     place = unused_name(docs, "place")
     distinct = top_rows(docs, ["doc_id"], [F.col("text").desc()], 1, place).drop(place)
     return distinct.join(keepers.select(F.col("doc_id").alias(place)), F.col("doc_id") == F.col(place), "left_semi")
@@ -165,20 +174,68 @@ def _cells(leaders: DataFrame) -> DataFrame:
     return stored(placed.groupBy("cell", "set_id", "size").agg(F.collect_list("token").alias("owned")))
 
 
-def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
-    """Cut cells into blocks, and send a set to each tile ``(low, high)`` that has its block."""
-    weight = F.sum(F.greatest("size", F.lit(_TOKENS_PER_TILE_SET)))
-    blocks = F.least(F.ceil(weight / (tile_sets * _TOKENS_PER_TILE_SET)), F.count("*"))
-    cells = stored(members.groupBy("cell").agg(blocks.alias("blocks")))
-    sized = join_lookup(members, cells, ["cell"], spread_by="set_id")
-    return (
-        sized.withColumn("block", F.pmod(F.xxhash64("set_id", "cell"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+def _in_blocks(members: DataFrame, tile_sets: int) -> DataFrame:
+    """Add how many blocks a cell needs for the sets that are ``connected`` to each other, and for the rest."""
+
+    def blocks(counted: Column) -> Column:
+        weight = F.sum(F.when(counted, F.greatest("size", F.lit(_TOKENS_PER_TILE_SET))).otherwise(0))
+        return F.least(F.ceil(weight / (tile_sets * _TOKENS_PER_TILE_SET)), F.count_if(counted))
+
+    connected = F.col("connected")
+    cells = members.groupBy("cell").agg(blocks(~connected).alias("open"), blocks(connected).alias("closed"))
+    return join_lookup(members, stored(cells), ["cell"], spread_by="set_id")
+
+
+def _block(blocks: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("set_id", "cell", F.lit(deal)), F.col(blocks))
+
+
+def _sent(members: DataFrame, block: Column, others: Column) -> DataFrame:
+    """Send each set to the tiles ``(low, high)`` in which its block meets the others."""
+    paired = members.withColumn("block", block).withColumn("other", F.explode(others))
+    return paired.selectExpr(
+        "cell", "set_id", "size", "owned", "block", "least(block, other) AS low", "greatest(block, other) AS high"
     )
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which any two sets of a cell meet once, unless both are ``connected``."""
+    connected = F.col("connected")
+    block = F.when(connected, F.col("open") + _block("closed")).otherwise(_block("open"))
+    return _sent(members.where("open > 0"), block, F.expr("sequence(0, open + if(connected, 0, closed) - 1)"))
+
+
+def _connect(members: DataFrame, compare: Callable[[DataFrame], DataFrame], tile_sets: int) -> DataFrame:
+    """Find enough of the links for exact components.
+
+    A large cell is dealt into blocks in two different ways, and each block meets only itself. The
+    blocks of the two deals overlap, so that connects a family. What is then outside the cell's
+    largest component is still compared with everything.
+    """
+    is_large = F.col("open") > _FEW_BLOCKS
+    large = members.where(is_large)
+    dealt_twice = _sent(large, F.explode(F.array(_block("open"), F.col("open") + _block("open", 1))), F.array("block"))
+    known = _merged(compare(_tiles(members.where(~is_large)).union(dealt_twice)))
+    if large.isEmpty():
+        return known
+
+    known = stored(known)
+    rooted = large.drop("open", "closed").join(known.drop("links"), "set_id", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "set_id")))
+    sizes = rooted.groupBy("cell", "root").count()
+    largest = stored(sizes.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
+    marked = join_lookup(rooted, largest, ["cell"], spread_by="set_id")
+    remaining = _tiles(_in_blocks(marked.withColumn("connected", F.expr("root = largest")), tile_sets))
+    return _merged(known.unionByName(compare(remaining)))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """One row per linked set, with all its ``links`` and as ``root`` the least set of its component."""
+    spanning = found.where("set_id <> root").select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(spanning).toDF("set_id", "root")
+    return found.groupBy("set_id").agg(F.sum("links").alias("links")).join(roots, "set_id")
+
+
 def _join_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     """Each linked set of a tile, with its number of linked documents and the least set it reaches."""
     tile = tile.sort_by("block")
@@ -212,7 +269,7 @@ def _per_document(sets: DataFrame, classes: DataFrame) -> DataFrame:
     classed = join_lookup(sets.where(F.col("digest").isNotNull()), classes, ["digest"], spread_by="doc_id")
     everyone = classed.unionByName(sets.where(F.col("digest").isNull()), allowMissingColumns=True)
     links = F.coalesce("links", F.lit(0)) + F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0)
-    component = F.when(links > 0, F.coalesce("component", "set_id")).otherwise(F.col("doc_id"))
+    component = F.when(links > 0, F.coalesce("root", "set_id")).otherwise(F.col("doc_id"))
     return everyone.select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), links.alias("n_links")
     )

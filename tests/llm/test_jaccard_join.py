@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapetalk.llm import jaccard_join
 from tapetalk.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tapetalk.llm.queries import near_duplicate_components
 from tapetalk.llm.set_trie import OrderedSets, similar_sets
@@ -57,6 +58,30 @@ def test_components_and_links_equal_all_pairs(sharded_spark, width, threshold, t
     assert_rows(found, all_pairs(texts, width, threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold", "tile_sets"), [(3, "0.9", 2), (5, "0.8", 6)])
+def test_components_are_the_same_without_link_counts(sharded_spark, width, threshold, tile_sets):
+    texts = families()
+    found = jaccard_components(documents(sharded_spark, texts), width, float(threshold), tile_sets, count_links=False)
+    assert_rows(found, [row[:3] for row in all_pairs(texts, width, threshold)])
+
+
+def test_a_family_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    random, send, sent = Random(2), jaccard_join._sent, []
+    family = [reworded(prose(60, 300), 2, random) for _ in range(2000)]
+    family = [f"{text} pair{number // 2}" for number, text in enumerate(family)]
+
+    def counted(*arguments):
+        tiles = send(*arguments)
+        sent.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_sent", counted)
+    found = jaccard_components(documents(spark, family), tile_sets=20, count_links=False)
+    assert_rows(found.select("component_id").distinct(), [(0,)])
+    # There are a thousand different sets or more, so all tiles would take each of them fifty times.
+    assert len(family) <= sum(sent) <= 4 * len(family)
+
+
 def test_sample_corpus_equals_all_pairs(spark, sample_folder, sample_texts):
     assert_rows(near_duplicate_components(spark, sample_folder), all_pairs(sample_texts, 3, "0.9"))
 
