@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import lines_of, valid_text
+from tapetalk.llm.memory import in_small_batches, release_memory
 from tapetalk.operators.joins import join_lookup
-from tapetalk.operators.sizes import on_all_cores
 from tapetalk.stores.scratch import stored
 
 Item = tuple[int | None, str]
@@ -42,7 +42,7 @@ def find_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must lie in [0, 1).")
-    texts = on_all_cores(docs.select("doc_id", "text"))
+    texts = in_small_batches(docs.select("doc_id", "text"))
     found = [_search(texts, block, error_rate) for block in _blocks(items, max(min_chars, 1), block_chars)]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
@@ -120,6 +120,7 @@ def _search(docs: DataFrame, block: list[Item], error_rate: float) -> DataFrame:
                 for item_id, distance in matcher.find(_normalised(text.as_py()))
             ]
             yield pa.RecordBatch.from_pylist(hits, types)
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     found = stored(texts.mapInArrow(search, "doc_id bigint, item_id bigint, distance int"))

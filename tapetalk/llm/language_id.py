@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import valid_text, with_fields
+from tapetalk.llm.memory import in_small_batches
 from tapetalk.llm.texts import per_text, places_in_runs, run_starts, slices
 from tapetalk.operators.ordered import top_rows
-from tapetalk.operators.sizes import on_all_cores
 
 UNDETERMINED = "und"
 
@@ -38,7 +38,7 @@ def learn_profiles(labelled: DataFrame, profile_size: int = 1000) -> dict[str, l
     ``profile_size`` n-grams per language, and can be saved as JSON.
     """
     known = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), valid_text().alias("text"))
-    counts = on_all_cores(known).mapInArrow(_count_by_language, "lang string, gram bigint, uses bigint")
+    counts = in_small_batches(known).mapInArrow(_count_by_language, "lang string, gram bigint, uses bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     leading = top_rows(totals, ["lang"], [F.desc("uses"), "gram"], profile_size, "rank")
     profiles: dict[str, list[str]] = {}
@@ -79,7 +79,7 @@ def with_language(docs: DataFrame, profiles: Profiles, document_size: int = 300)
         names = pa.array([*languages, UNDETERMINED]).take(chosen)
         return pa.StructArray.from_arrays([names, best, best - second], ["lang_pred", "score", "margin"])
 
-    return with_fields(on_all_cores(docs), per_text(predict, "lang_pred string, score double, margin double"))
+    return with_fields(in_small_batches(docs), per_text(predict, "lang_pred string, score double, margin double"))
 
 
 def _code(gram: str) -> int:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import with_fields
 from tapetalk.llm.factorisation import FactorisationMachine, SparseRows, Training
+from tapetalk.llm.memory import in_small_batches
 from tapetalk.llm.text_statistics import SYMBOLS, Lines, repeated_words
 from tapetalk.llm.texts import Words, bounds_of, cut_bytes, flat_bytes, per_text, run_starts
-from tapetalk.operators.sizes import on_all_cores
 
 # Features are numbered in one space: structure statistics, then hashed metadata, then hashed words.
 _WIDTH = 1 << 16
@@ -75,7 +75,7 @@ def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
         return pa.array(FactorisationMachine(*machine.value).probabilities(_features(texts, categories)))
 
     scores = per_text(score, "double", "text", _categories(model.metadata))
-    return with_fields(on_all_cores(docs), F.struct(scores.alias("score")))
+    return with_fields(in_small_batches(docs), F.struct(scores.alias("score")))
 
 
 def _categories(metadata: Sequence[str]) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import with_fields
+from tapetalk.llm.memory import in_small_batches
 from tapetalk.llm.text_statistics import SYMBOLS, Lines, repeated_words
 from tapetalk.llm.texts import Words, bounds_of, per_text
-from tapetalk.operators.sizes import on_all_cores
 
 RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -69,7 +69,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *(f"n_{r}_lines" for r in RULES)]
     returns = "clean_text string, lost_share double, " + ", ".join(f"{name} bigint" for name in counts)
-    measured = with_fields(on_all_cores(docs), per_text(lambda texts: _clean(texts, rules), returns))
+    measured = with_fields(in_small_batches(docs), per_text(lambda texts: _clean(texts, rules), returns))
     words = F.col("n_words")
     failed = (words < rules.min_words) | (F.col("n_repeat_words") > words * rules.max_repeat_share)
     kept = ~failed & (F.col("lost_share") <= rules.max_lost_share)

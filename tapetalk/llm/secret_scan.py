@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import with_fields
 from tapetalk.llm.key_formats import armoured_key_kind, from_base64, is_signed_token, private_key_kind
+from tapetalk.llm.memory import in_small_batches
 from tapetalk.llm.texts import per_text
-from tapetalk.operators.sizes import on_all_cores
 
 BASE_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = (
@@ -67,7 +67,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     A null or empty text has no spans. Repeated rows stay repeated, and an empty table stays empty.
     """
     found = per_text(_scan, "array<struct<kind:string,start:bigint,end:bigint>>")
-    return with_fields(on_all_cores(docs), F.struct(found.alias("secrets")))
+    return with_fields(in_small_batches(docs), F.struct(found.alias("secrets")))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import valid_text
+from tapetalk.llm.memory import release_memory
 from tapetalk.llm.texts import cut_bytes, flat_bytes, run_starts
 
 # A task needs about 30 times this in Python memory. Larger shards make for longer packed arrays.
@@ -105,7 +106,9 @@ class ShardedCorpus:
             docs = docs.sort_by("doc_id")
             answers = [_in_asked_order(replies, step) for step in range(steps)]
             shard = Shard(docs["doc_id"].to_numpy(), docs["text"].combine_chunks(), answers)
-            return compute(docs["shard"][0].as_py(), shard)
+            rows = compute(docs["shard"][0].as_py(), shard)
+            release_memory()
+            return rows
 
         shards = self._docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self._count))).groupBy("shard")
         if not answered:

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import valid_text
+from tapetalk.llm.memory import release_memory
 
 # Working arrays are many times the size of their text, so batches are processed in slices.
 SLICE_BYTES = 1 << 20
@@ -37,7 +38,9 @@ def per_text(compute: Callable[..., pa.Array], returns: str, text: Column | str
     """A column with one value per text. ``compute`` sees small slices of texts, without nulls, and of the others."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
+        values = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
+        release_memory()
+        return values
 
     # Declaring it nondeterministic keeps Spark from running it again for a pushed-down filter.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(valid_text(text), *others)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapetalk.llm.columns import valid_text
+from tapetalk.llm.memory import in_small_batches, release_memory
 from tapetalk.llm.texts import bounds_of, cut_bytes, flat_bytes, is_blank, places_in_runs, slices
-from tapetalk.operators.sizes import on_all_cores
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -49,11 +49,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
         encoder = Encoder(definition.value)
         for batch in batches:
             parts = list(slices(batch["text"]))
-            for part, (ids, bounds) in zip(parts, encoder.encode([batch["text"][part] for part in parts])):
+            for (ids, bounds), part in zip(encoder.encode([batch["text"][part] for part in parts]), parts):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_length)
+            release_memory()
 
-    texts = on_all_cores(docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
+    texts = in_small_batches(docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
