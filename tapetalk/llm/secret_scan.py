@@ -1,6 +1,6 @@
 """Finding credentials in text, by pattern and by structural confirmation.
 
-Three base kinds are reported on sight: the value that is assigned to a name such as ``password``,
+Three base kinds are reported on sight: the assignment of a value to a name such as ``password``,
 cloud access key ids, and long runs of hex. Any other base64 or hex candidate is decoded, and is
 reported only if its bytes parse as a private key or a signed token, or spell out a credential.
 """
@@ -55,6 +55,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    label_chars: int = 0
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:
@@ -62,16 +63,20 @@ def with_secrets(docs: DataFrame) -> DataFrame:
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then by
     kind as listed in ``BASE_KINDS`` and ``CONFIRMED_KINDS``. Those of different kinds may overlap.
-    The span of an assignment is its value, which must have six characters or more.
+    An assignment runs from its name to the end of its value, which must have six characters or more.
+    Its ``label_chars`` count what stands before the value; other kinds have none.
 
     A null or empty text has no spans. Repeated rows stay repeated, and an empty table stays empty.
     """
-    found = per_text(_scan, "array<struct<kind:string,start:bigint,end:bigint>>")
+    found = per_text(_scan, "array<struct<kind:string,start:bigint,end:bigint,label_chars:bigint>>")
     return with_fields(in_small_batches(docs), F.struct(found.alias("secrets")))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """The text with one mark in place of each stretch that its secrets cover."""
+    """The text with one mark in place of each stretch that its secrets cover. Their labels stay."""
+
+    def without_label(span: Column) -> Column:
+        return F.struct((span["start"] + span["label_chars"]).alias("start"), span["end"].alias("end"))
 
     def cover(done: Column, span: Column) -> Column:
         before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
@@ -80,11 +85,14 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
         return F.struct(F.coalesce(longer, done["text"]).alias("text"), reach.alias("end"))
 
     nothing = F.struct(F.lit(""), F.lit(0)).cast("struct<text:string,end:bigint>")
-    return F.aggregate(secrets, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    values = F.sort_array(F.transform(secrets, without_label))
+    return F.aggregate(values, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
 
 
 def _assignments(text: str) -> Iterator[Span]:
-    return (Span("assign", *found.span(2)) for found in _ASSIGN.finditer(text) if len(found[2]) >= _SHORTEST_ASSIGNED)
+    for found in _ASSIGN.finditer(text):
+        if len(found[2]) >= _SHORTEST_ASSIGNED:
+            yield Span("assign", *found.span(), label_chars=found.start(2) - found.start())
 
 
 def _access_keys(text: str) -> Iterator[Span]:
@@ -143,4 +151,5 @@ def _scan(texts: pa.Array) -> pa.Array:
             spans[row] += find(texts[row].as_py())
     kinds = BASE_KINDS + CONFIRMED_KINDS
     ordered = [sorted(found, key=lambda span: (span.start, kinds.index(span.kind))) for found in spans]
-    return pa.array(ordered, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+    fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "label_chars": pa.int64()}
+    return pa.array(ordered, pa.list_(pa.struct(fields)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from hashlib import sha256
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -66,7 +67,7 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, pattern, group, shortest in rules
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= shortest
@@ -76,7 +77,7 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def scan(spark, texts: list[str | None]) -> list[list[tuple]]:
     found = by_id(with_secrets(documents(spark, texts)))
-    return [[tuple(span.values()) for span in found[doc_id]["secrets"]] for doc_id in range(len(texts))]
+    return [list(map(itemgetter("kind", "start", "end"), found[doc_id]["secrets"])) for doc_id in range(len(texts))]
 
 
 def test_base_spans_equal_plain_patterns(spark):
@@ -156,6 +157,14 @@ def test_damaged_keys_never_raise(key, at, damage):
     assert private_key_kind(key[:at] + damage + key[at + len(damage) :]) in (None, *KEYS)
 
 
+def test_an_assignment_spans_its_name_and_only_its_value_is_redacted(spark):
+    # The second text's run of hex reaches into the name.
+    texts = ['my "Api_Key" = "opens-nothing"', f"{'0' * 24}apikey: opens-nothing"]
+    assert scan(spark, texts) == [[("assign", 4, 29)], [("hex", 0, 25), ("assign", 24, 45)]]
+    hidden = with_secrets(documents(spark, texts)).select(redacted(F.col("text"), F.col("secrets"), "?"))
+    assert_rows(hidden, [('my "Api_Key" = "?"',), ("?pikey: ?",)])
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     docs = with_secrets(documents(spark, [f"😀 token={'ab' * 12}zz and AKIA{'A' * 16}.", "plain", None]))
     hidden = docs.select(redacted(F.col("text"), F.col("secrets")))
