@@ -5,7 +5,8 @@ surroundings look like, against the background of all text. Each spelling of a t
 gets the share of stock senses that best explains the surroundings of all its uses. A spelling with
 a high share is trusted everywhere. For the others, such as "apple", every use is judged on its own.
 
-Cashtags and names of several words are taken at face value.
+A match is false from the outset if it only opens another stock's longer ticker or name, as "BRK"
+does in "BRK-B". Otherwise cashtags and names of several words are taken at face value.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tapetalk.functions.text import NO_WORD_AFTER, NO_WORD_BEFORE, WORD_CHARACTER
 from tapetalk.operators.comments import real_comments, texts_of
 from tapetalk.operators.joins import join_dictionary, join_lookup
-from tapetalk.operators.mentions import MATCH_COLUMNS, per_stock, with_matches
+from tapetalk.operators.mentions import MATCH_COLUMNS, find_mentions, per_stock, with_matches
 from tapetalk.stores.scratch import checkpointed, stored, stored_with_totals
 
 # A word with any leading dollar sign and inner hyphens or dots, but without a possessive ending.
@@ -42,7 +43,8 @@ def judge_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     ``lowest_probability`` is that of the most doubtful match meaning the stock.
     """
-    matched = with_matches(texts_of(real_comments(comments)), watchlist, keep_text=True)
+    comments = real_comments(comments)
+    matched = with_matches(texts_of(comments), _with_link_spellings(watchlist), keep_text=True, longest_first=True)
     matched = checkpointed(matched.withColumn("pieces", F.regexp_extract_all("body", F.lit(_PIECE), 1)).drop("body"))
     words = _in_context(matched)
     uses, seen = stored_with_totals(_uses_of_stock_words(words, watchlist), cashtags=F.count_if("is_cashtag"))
@@ -57,15 +59,19 @@ def judge_mentions(comments: DataFrame, watchlist: DataFrame) -> DataFrame:
         .groupBy("comment_id", "stock")
         .agg(F.count_if(probability < 0.5).alias("false"), F.min(probability).alias("lowest"))
     )
+    whole = per_stock(matched.drop("pieces")).selectExpr("comment_id", "stock", "mention_count AS whole")
+    true_count = F.least(F.greatest(F.col("whole") - F.col("false"), F.lit(0)), "mention_count")
     return (
-        per_stock(matched.drop("pieces"))
+        find_mentions(comments, watchlist)
+        .join(whole, ["comment_id", "stock"], "left")
         .join(verdicts, ["comment_id", "stock"], "left")
+        .fillna({"whole": 0, "false": 0, "lowest": 1.0})
         .select(
             "comment_id",
             "stock",
             "mention_count",
-            F.least(F.coalesce("false", F.lit(0)), "mention_count").cast("int").alias("false_count"),
-            F.coalesce("lowest", F.lit(1.0)).alias("lowest_probability"),
+            (F.col("mention_count") - true_count).cast("int").alias("false_count"),
+            F.expr("if(whole < mention_count, 0D, lowest)").alias("lowest_probability"),
         )
     )
 
@@ -76,6 +82,12 @@ def drop_false_mentions(judged: DataFrame) -> DataFrame:
     return judged.withColumn("mention_count", remaining).where(F.col("mention_count") > 0)
 
 
+def _with_link_spellings(watchlist: DataFrame) -> DataFrame:
+    """List each name of several words again with hyphens, as the address of a page spells it."""
+    spaced = watchlist.where(F.col("company").contains(" "))
+    return watchlist.union(spaced.withColumn("company", F.translate("company", " ", "-")))
+
+
 def _in_context(matched: DataFrame) -> DataFrame:
     """One row per word of each comment, with its neighbours in ``context``."""
     neighbours = [F.coalesce(F.get("pieces", F.col("place") + offset), F.lit(_BREAK)) for offset in _OFFSETS]

@@ -21,7 +21,7 @@ from tapetalk.operators.joins import join_dictionary
 
 MATCH_COLUMNS = ("by_symbol", "by_name")
 
-# Of one scan's hits, ordered by start and then by place on the list, those that overlap no earlier choice.
+# Of one scan's hits, ordered by start and then by rank, those that overlap no earlier choice.
 _CHOSEN = """
 aggregate(
     filter(_hits, hit -> hit.scan = '{scan}'),
@@ -66,16 +66,18 @@ class Matcher:
             .where("array_size(candidates) > 0")
         )
 
-    def resolve(self, screened: DataFrame) -> DataFrame:
+    def resolve(self, screened: DataFrame, longest_first: bool = False) -> DataFrame:
         """Replace ``candidates`` with ``by_symbol`` and ``by_name``, which hold a ticker for each match.
 
-        Comments without a match are dropped, and copies of a comment give one row.
+        Comments without a match are dropped, and copies of a comment give one row. With
+        ``longest_first``, the watchlist's order only decides between terms that are equally long.
         """
         parts = screened.selectExpr("* EXCEPT (candidates)", "posexplode_outer(candidates) AS (_place, _candidate)")
         parts = parts.withColumn("_folded", F.expr(fold_case("_candidate.phrase")))
-        hit = F.expr("""
+        rank = "-_candidate.end AS reach, _term.list_pos" if longest_first else "_term.list_pos"
+        hit = F.expr(f"""
             CASE WHEN _term.scan = 'by_name' OR _term.ticker = _candidate.phrase
-                THEN struct(_candidate.start, _term.list_pos, _term.ticker, _term.scan, _candidate.end) END
+                THEN struct(_candidate.start, {rank}, _term.ticker, _term.scan, _candidate.end) END
         """)
         kept = [name for name in screened.columns if name != "candidates"]
         hits = F.sort_array(F.collect_set(hit)).alias("_hits")
@@ -104,14 +106,16 @@ def with_name_owners(watchlist: DataFrame) -> DataFrame:
     return named.join(owners, "_name", "left").drop("_name")
 
 
-def with_matches(comments: DataFrame, watchlist: DataFrame, keep_text: bool = False) -> DataFrame:
+def with_matches(
+    comments: DataFrame, watchlist: DataFrame, keep_text: bool = False, longest_first: bool = False
+) -> DataFrame:
     """One row per comment that names a stock, with the tickers that each scan found.
 
     The ``body`` is dropped before the shuffle unless ``keep_text`` asks for it.
     """
     matcher = Matcher(watchlist)
     screened = matcher.screen(comments)
-    return matcher.resolve(screened if keep_text else screened.drop("body"))
+    return matcher.resolve(screened if keep_text else screened.drop("body"), longest_first)
 
 
 def per_stock(matched: DataFrame) -> DataFrame:

@@ -185,3 +185,11 @@ def test_everyday_uses_of_a_name_are_dropped(spark, watchlist):
     comments = frame(spark, COMMENTS, [comment(*entry) for entry in enumerate(about_stocks + about_fruit)])
     kept = drop_false_mentions(judge_mentions(comments, watchlist))
     assert_rows(kept.select("comment_id"), [(n,) for n in range(len(about_stocks))])
+
+
+def test_the_start_of_another_stocks_term_is_a_false_mention(spark):
+    watchlist = frame(spark, WATCHLIST, [("ACM", "Acme", 0), ("ACM-W", "Acme Foods", 1)])
+    bodies = ["$ACM-W", "acme foods", "https://news.example/acme-foods/", "$ACM-W or $ACM", "$ACM-related"]
+    comments = frame(spark, COMMENTS, [comment(*entry) for entry in enumerate(bodies)])
+    judged = judge_mentions(comments, watchlist).select("comment_id", "stock", "mention_count", "false_count")
+    assert_rows(judged, [(0, "ACM", 1, 1), (1, "ACM", 1, 1), (2, "ACM", 1, 1), (3, "ACM", 2, 1), (4, "ACM", 1, 0)])
