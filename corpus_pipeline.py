@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.llm.boilerplate import drop_boilerplate
 from tapetalk.llm.decontamination import drop_contaminated, with_long_lines
 from tapetalk.llm.jaccard_join import drop_near_duplicates
-from tapetalk.llm.line_dedup import drop_recurring_lines
 from tapetalk.llm.packing import pack
 from tapetalk.llm.quality_rules import clean_lines
 from tapetalk.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, read_table
@@ -19,6 +19,7 @@ from tapetalk.llm.tokens import installed_tokenizer, token_pieces
 from tapetalk.stores.scratch import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+NEAR_COPIES = {"shingle_words": 5, "threshold": 0.8}
 
 
 def _as_documents(rows: DataFrame, text: str) -> DataFrame:
@@ -33,11 +34,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines. Every row stays, and a null or empty text stays as it is.
 
-    A text that consists mostly of such lines is a near copy. It loses only the lines that are far more
-    widespread than its own body, and the next stage judges the rest. Cutting the body here would
-    erase the original and leave scraps that no longer resemble one another.
+    Only near copies that the next stage will link keep the body that they share. Every other text
+    loses all its recurring lines, however much of it they are.
     """
-    return _as_documents(drop_recurring_lines(docs, max_lost_share=0.5), "text")
+    return _as_documents(drop_boilerplate(docs, **NEAR_COPIES), "text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     One row stays of those that share an id, and none of those without one.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs.select(*COLUMNS), **NEAR_COPIES)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

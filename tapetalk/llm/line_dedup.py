@@ -29,14 +29,18 @@ def drop_recurring_lines(
     """Remove from ``text`` the lines of :func:`recurring_lines`, and add ``n_lines`` and ``n_dropped``.
 
     By default every such line goes. A text that would lose more than ``max_lost_share`` of its
-    characters is taken for a near copy, which a later step will judge as a whole. It loses only its
-    boilerplate: the lines that are over twice as widespread as its median recurring line. If even
-    those are too much, it is left whole.
+    characters loses only the lines that are over twice as widespread as its median recurring line.
+    If even those are too much, it is left whole. That share says nothing about near copies; to spare
+    those, use :func:`tapetalk.llm.boilerplate.drop_boilerplate`.
 
     Every row is returned, including repeated rows and those with a null id. A null text stays null
     and has no lines, blank lines are never dropped, and an empty table stays empty.
     """
-    doomed = recurring_lines(docs, min_documents, leading_tokens, similarity)
+    return without_lines(docs, recurring_lines(docs, min_documents, leading_tokens, similarity), max_lost_share)
+
+
+def without_lines(docs: DataFrame, doomed: DataFrame, max_lost_share: float = 1.0) -> DataFrame:
+    """Like :func:`drop_recurring_lines`, for a selection of the rows of :func:`recurring_lines`."""
     key, found, split, numbers = (unused_name(docs, name) for name in ("row_key", "found", "lines", "numbers"))
     rarest_first = F.sort_array(F.collect_set(F.struct("n_documents", "line_no")))
     by_row = doomed.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(rarest_first.alias(found))

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, line_dedup, near_duplicates, run
 from tapetalk.llm.queries import TOKENIZER, read_table
 from tapetalk.llm.tokens import installed_tokenizer
 from tapetalk.stores.scratch import stored
@@ -35,3 +35,27 @@ def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp
         ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
     tokenizer = Tokenizer.from_file(installed_tokenizer(TOKENIZER))
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean
+
+
+def test_only_real_near_copies_keep_a_recurring_passage(spark):
+    # All pages are made up for the test. The first ones differ, though they share 60% of their text.
+    passage = prose(100, 120)
+    expected = {doc_id: prose(doc_id, 80) for doc_id in range(12)}
+    texts = {doc_id: f"{own}\n{passage}" for doc_id, own in expected.items()}
+    texts |= {12: texts[0], 13: texts[1].replace(" ", " new ", 1)}
+
+    # These are 80% alike only for as long as they hold the passage.
+    for doc_id in range(20, 26):
+        expected[doc_id] = prose(doc_id, 16)
+        texts[doc_id] = f"{passage}\n{prose(101, 72)}\n{expected[doc_id]}"
+
+    # Near copies keep their body, and the different pages that quote it do not.
+    body = prose(102, 120)
+    texts |= {doc_id: f"{body}\n{prose(doc_id, 4)}" for doc_id in range(30, 38)}
+    expected[30] = texts[30]
+    for doc_id in range(40, 45):
+        expected[doc_id] = prose(doc_id, 80)
+        texts[doc_id] = f"{expected[doc_id]}\n{body}"
+
+    cut = stored(line_dedup(spark, documents(spark, texts), ""))
+    assert dict(rows_of(near_duplicates(spark, cut, ""), "doc_id", "text")) == expected
