@@ -8,6 +8,7 @@ bounded size, and no document is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -25,6 +26,10 @@ from tapetalk.stores.scratch import stored
 
 Item = tuple[int | None, str]
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces, so a word may end at any of their letters.
+_SPACED_LETTER = r"[^\W฀-໿က-႟ក-៿々-ヿ㐀-鿿\U00020000-\U0003ffff]"
+_INSIDE_WORD = re.compile(f"(?<={_SPACED_LETTER}){_SPACED_LETTER}")
+
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, error_rate: float = 0.1, min_chars: int = 30, block_chars: int = 1_000_000
@@ -36,14 +41,15 @@ def find_leaks(
     insertions, deletions and substitutions of it. The corpus is read once per ``block_chars``
     characters of benchmark.
 
-    Items shorter than ``min_chars``, which would match by chance, and null texts match nothing. Null
+    Items shorter than ``min_chars`` would match by chance if edits were allowed, so they are found
+    only unchanged and between word boundaries. Null and blank texts match nothing. Null
     ids are reported as null, and each pair of ids comes once however often its rows are repeated.
     Other columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must lie in [0, 1).")
     texts = in_small_batches(docs.select("doc_id", "text"))
-    found = [_search(texts, block, error_rate) for block in _blocks(items, max(min_chars, 1), block_chars)]
+    found = [_search(texts, block, error_rate, min_chars) for block in _blocks(items, block_chars)]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
@@ -90,13 +96,13 @@ def _normalised(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _blocks(items: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[Item]]:
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     """The normalised items, one block at a time. There is always at least one block."""
     block: list[Item] = []
     size = 0
     for item_id, raw in items.select(F.col("item_id").cast("bigint"), valid_text()).distinct().toLocalIterator():
         text = _normalised(raw)
-        if len(text) < min_chars:
+        if not text:
             continue
         if block and size + len(text) > block_chars:
             yield block
@@ -106,12 +112,12 @@ def _blocks(items: DataFrame, min_chars: int, block_chars: int) -> Iterator[list
     yield block
 
 
-def _search(docs: DataFrame, block: list[Item], error_rate: float) -> DataFrame:
+def _search(docs: DataFrame, block: list[Item], error_rate: float, min_chars: int) -> DataFrame:
     """Search for one block and store the hits, so that the block can be released."""
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(shared.value, error_rate)
+        matcher = _Matcher(shared.value, error_rate, min_chars)
         types = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "distance": pa.int32()})
         for batch in batches:
             hits = [
@@ -143,9 +149,9 @@ class _Piece(NamedTuple):
 
 
 class _Matcher:
-    def __init__(self, items: Sequence[Item], error_rate: float):
-        self._items = items
-        self._budgets = [int(round(len(text) * error_rate, 9)) for _, text in items]
+    def __init__(self, items: Sequence[Item], error_rate: float, min_chars: int):
+        self._items, self._min_chars = items, min_chars
+        self._budgets = [int(round(len(text) * error_rate, 9)) if len(text) >= min_chars else 0 for _, text in items]
         pieces: dict[str, list[_Piece]] = defaultdict(list)
         for number, ((_, text), budget) in enumerate(zip(items, self._budgets)):
             for spelling, piece in _split(number, text, budget):
@@ -165,6 +171,10 @@ class _Matcher:
                     alignments[item].add(last + 1 - end)
         for item, starts in alignments.items():
             (item_id, pattern), budget = self._items[item], self._budgets[item]
+            if len(pattern) < self._min_chars:
+                if any(_is_whole_words(text, start, start + len(pattern)) for start in starts):
+                    yield item_id, 0
+                continue
             stretches = [text[start:end] for start, end in _merged(starts, len(pattern), budget)]
             if any(pattern in stretch for stretch in stretches):
                 yield item_id, 0
@@ -172,6 +182,10 @@ class _Matcher:
                 yield item_id, distance
 
 
+def _is_whole_words(text: str, start: int, end: int) -> bool:
+    return not (_INSIDE_WORD.match(text, start) or _INSIDE_WORD.match(text, end))
+
+
 def _split(number: int, text: str, budget: int) -> Iterator[tuple[str, _Piece]]:
     count = budget + 1
     cuts = [len(text) * place // count for place in range(count + 1)]

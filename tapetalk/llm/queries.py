@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.chat_format import rotate_perspectives
 from tapetalk.llm.columns import words_of
-from tapetalk.llm.decontamination import find_leaks
+from tapetalk.llm.decontamination import find_leaks, with_long_lines
 from tapetalk.llm.jaccard_join import jaccard_components
 from tapetalk.llm.language_id import learn_profiles, with_language
 from tapetalk.llm.line_dedup import drop_recurring_lines
@@ -108,9 +108,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Say of every document whether it holds benchmark items, and which of them is the closest."""
+    """Say of every document whether it holds benchmark items or long lines of them, and which is the closest."""
     docs = read_table(spark, folder)
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
+    leaks = find_leaks(docs, with_long_lines(read_table(spark, folder, "benchmark")))
     by_document = leaks.groupBy("doc_id").agg(
         F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("closest")
     )

@@ -57,6 +57,7 @@ def test_leaks_equal_every_pair_measured(spark, percent, block_chars):
     expected = [(d, i, distance) for d, i, distance in distances if distance <= len(items[i]) * percent // 100]
     benchmark = frame(spark, ITEMS, [*enumerate(items), (0, items[0]), (90, None), (91, ""), (92, "one")])
     assert 50 < len(expected) < 250
+    expected += [(texts.index(text), 92, 0) for text in ("one", "ONE")]
     assert_rows(find_leaks(documents(spark, texts), benchmark, percent / 100, block_chars=block_chars), expected)
 
 
@@ -74,3 +75,19 @@ def test_a_question_is_found_without_its_answer(sharded_spark):
     docs = frame(sharded_spark, "doc_id bigint, text string", rows)
     assert_rows(drop_contaminated(docs, items), [(1, question), (2, "clean")])
     assert_rows(drop_contaminated(docs, with_long_lines(items)), [(2, "clean")])
+
+
+def test_short_items_are_found_exactly_and_on_word_boundaries(spark):
+    # The items and the texts, one of them misspelt, are made up for the test.
+    items = frame(spark, ITEMS, [(1, "Name the red planet"), (2, "2+2?"), (3, "首都"), (4, " ")])
+    leaks = ["name the red planet", 'Quiz: "NAME the\nred  planet".', "12+2? No, 2+2?Four", "法国的首都是哪里"]
+    clean = ["rename the red planet", "name the red planets", "name the rad planet", "12+2?", ""]
+    assert_rows(find_leaks(documents(spark, leaks + clean), items), [(0, 1, 0), (1, 1, 0), (2, 2, 0), (3, 3, 0)])
+
+
+def test_the_report_counts_a_question_without_its_answer(spark, tmp_path):
+    question, answer = prose(1, 20), prose(2, 20)
+    documents(spark, [question, f"{question} {answer}", "clean"]).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, ITEMS, [(7, f"{question}\n{answer}")]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = [(0, True, 1, 7, 0), (1, True, 1, 7, 0), (2, False, 0, None, None)]
+    assert_rows(benchmark_contamination(spark, str(tmp_path)), expected)
