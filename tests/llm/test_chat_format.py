@@ -21,6 +21,8 @@ def turn_by_turn(turns: list[tuple], part_chars: int = 10**6) -> list[tuple]:
         reach[conv] += len(f"<|im_start|>user name={role}\n{text}<|im_end|>\n")
     rows = []
     for (conv, part), spoken in parts.items():
+        if part and parts[conv, 0][0][0] == "system":
+            spoken = [parts[conv, 0][0], *spoken]
         for speaker in {role for role, _ in spoken} - {"system"} or [None]:
             rendered, mask = "", []
             for role, text in spoken:
@@ -55,6 +57,16 @@ def test_long_conversations_with_ties_and_nulls_are_cut_into_parts(sharded_spark
     assert_rows(rotate_perspectives(frame(sharded_spark, TURNS, turns), part_chars=700), turn_by_turn(turns, 700))
 
 
+def test_every_part_begins_with_the_opening_system_turn(spark):
+    said = [("system", "Be brief."), ("ann", "a" * 100), ("bo", "b" * 100), ("system", "Go on."), ("ann", "c" * 100)]
+    turns = [(conv, number, *turn) for conv in (1, None) for number, turn in enumerate(said)]
+    turns += [(2, number, *turn) for number, turn in enumerate(said[1:])]
+    found = rotate_perspectives(frame(spark, TURNS, turns), part_chars=100)
+    for conv, text in rows_of(found, "conv_id", "text"):
+        assert text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n") == (conv != 2)
+    assert_rows(found, turn_by_turn(turns, 100))
+
+
 def test_sample_conversations(spark, sample_folder):
     turns = rows_of(read_table(spark, sample_folder, "conversations"), "conv_id", "turn", "role", "text")
     assert_rows(chat_perspectives(spark, sample_folder), turn_by_turn(turns))
