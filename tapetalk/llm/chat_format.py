@@ -29,7 +29,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1_000_000
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int | None = None
 ) -> DataFrame:
     """Render each conversation for every participant, with that speaker as the assistant.
 
@@ -39,10 +39,12 @@ def rotate_perspectives(
     Gives ``conv_id``, ``part``, ``speaker``, ``n_turns``, the rendered ``text``, and the loss ``mask``:
     the spans of the speaker's own words with their end marks, in code points from 0, end exclusive.
 
-    A conversation is one part unless it runs past ``part_chars`` characters. Then it is cut between
-    turns, and if its first turn is a system turn, that opens every part and counts in ``n_turns``. So no
-    task holds more than that size and two turns. Each part is rendered for those who speak in it, as
-    anyone else's mask would be empty. A part in which nobody speaks comes once, with a null speaker.
+    A conversation of any length is rendered whole, as part 0. One in which nobody speaks comes once,
+    with a null speaker.
+
+    To get shorter training examples instead, pass ``part_chars``. Conversations are then cut between
+    turns every so many characters, and each part is rendered like a conversation of its own. If the
+    first turn is a system turn, that opens every part and counts in ``n_turns``.
 
     Turns are ordered by number, then role, then text, and those without a number come last. Repeated
     rows count once. A null role is the speaker ``unknown``, a null text is empty, and rows with a null
@@ -55,8 +57,11 @@ def rotate_perspectives(
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    marks = len(template.start + template.named_user + template.end) + 2
-    parts = _in_parts(spoken, F.length("text") + F.length("role") + marks, part_chars)
+    if part_chars is None:
+        parts = spoken.repartition("conv_id").distinct().withColumn("part", F.lit(0).cast("bigint"))
+    else:
+        marks = len(template.start + template.named_user + template.end) + 2
+        parts = _in_parts(spoken, F.length("text") + F.length("role") + marks, part_chars)
 
     in_part = Window.partitionBy("conv_id", "part")
     speakers = F.collect_set(F.nullif(F.col("role"), F.lit(SYSTEM))).over(in_part)

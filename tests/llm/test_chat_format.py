@@ -67,6 +67,16 @@ def test_every_part_begins_with_the_opening_system_turn(spark):
     assert_rows(found, turn_by_turn(turns, 100))
 
 
+def test_a_very_long_conversation_is_rendered_whole_for_every_participant(spark, tmp_path):
+    said = [("system", "Be brief."), ("cy", "Bye."), *[("ann", "a" * 400_000), ("bo", "b" * 400_000)] * 3]
+    turns = [(1, number, *turn) for number, turn in enumerate(said)] + [(2, 0, "ann", "Hi")]
+    frame(spark, TURNS, turns).write.parquet(str(tmp_path / "conversations.parquet"))
+    found = chat_perspectives(spark, str(tmp_path))
+    shapes = [(1, 0, "ann", 8), (1, 0, "bo", 8), (1, 0, "cy", 8), (2, 0, "ann", 1)]
+    assert_rows(found.select("conv_id", "part", "speaker", "n_turns"), shapes)
+    assert_rows(found, turn_by_turn(turns, 10**18))
+
+
 def test_sample_conversations(spark, sample_folder):
     turns = rows_of(read_table(spark, sample_folder, "conversations"), "conv_id", "turn", "role", "text")
     assert_rows(chat_perspectives(spark, sample_folder), turn_by_turn(turns))
