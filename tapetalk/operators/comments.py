@@ -55,9 +55,9 @@ def dated(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("comment_date").isNotNull())
 
 
-def labelled(comments: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+def labelled(comments: DataFrame, labels: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
     """Add the ``stance`` that readers gave to comments."""
-    return join_lookup(comments, labels, ["comment_id"], how, spread_by="comment_id")
+    return join_lookup(comments, labels, ["comment_id"], how, spread_by="comment_id", tasks=tasks)
 
 
 def texts_of(comments: DataFrame, *keep: str) -> DataFrame:

@@ -16,13 +16,15 @@ import pytest
 from tapetalk.models.direction import forecast_direction
 from tapetalk.models.risk import risk_segments
 from tapetalk.models.senses import drop_false_mentions, judge_mentions
-from tapetalk.models.stance import StanceModel
+from tapetalk.models.stance import TASK_BYTES, StanceModel
 from tapetalk.models.themes import stock_themes
 from tapetalk.models.volume import forecast_volume
+from tapetalk.operators.sizes import BROADCAST_LIMIT
 from tapetalk.plans import forum_sql, models, signals_sql
 from tapetalk.schemas import COMMENTS, WATCHLIST
 from tests.builders import comment, frame
 from tests.compare import assert_rows, rows_of
+from tests.sessions import session_with
 
 DAY = date(2024, 9, 1)
 
@@ -60,6 +62,22 @@ def test_any_number_of_stances_can_be_learnt(spark, lexicon):
     assert_rows(predicted.drop("confidence"), [(n, stance) for n, _, stance in examples])
 
 
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT: "-1"}])
+def test_a_stance_task_gets_a_bounded_number_of_comments(spark, lexicon, tmp_path, settings):
+    # The comments are made up for the test.
+    count = 200 * spark.sparkContext.defaultParallelism
+    columns = ["id AS comment_id", "concat('word', id % 2) AS body", "string(id % 2) AS stance"]
+    spark.range(count).selectExpr(*columns).write.parquet(f"{tmp_path}/comments")
+    size = sum(file.stat().st_size for file in tmp_path.glob("comments/*.parquet"))
+    session = session_with(spark, settings | {TASK_BYTES: str(50 * size // count)})
+    comments = session.read.parquet(f"{tmp_path}/comments")
+
+    predicted = StanceModel.fit(comments, lexicon).predict(comments, lexicon)
+    rows = rows_of(predicted.selectExpr("comment_id", "predicted_stance", "spark_partition_id() AS task"))
+    assert sorted(row[:2] for row in rows) == [(n, str(n % 2)) for n in range(count)]
+    assert max(Counter(task for *_, task in rows).values()) < 100
+
+
 def test_the_direction_model_is_the_penalised_optimum(spark, duck, awkward_folder):
     sql = f"SELECT * FROM ({signals_sql.SENTIMENT_BEFORE_TRADING_DAY}) WHERE prior_sentiment IS NOT NULL"
     days = duck(awkward_folder).sql(sql).fetchall()
