@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapetalk.llm.jaccard_join import jaccard_components
 from tapetalk.llm.line_dedup import recurring_lines, without_lines
 from tapetalk.operators.joins import join_lookup
-from tapetalk.stores.scratch import stored
+from tapetalk.stores.scratch import stored, stored_compactly
 
 
 def drop_boilerplate(
@@ -36,7 +36,7 @@ def drop_boilerplate(
     # A family that loses lines may fall apart, so it is compared again. Every pass spares fewer lines.
     while True:
         components = stored(jaccard_components(compared, shingle_words, threshold, count_links=False))
-        judged = stored(_judged(uses, components, min_documents))
+        judged = stored_compactly(_judged(uses, components, min_documents))
         uses = judged.withColumn("spared", F.col("stays")).select(*uses.columns)
         is_shaken = F.expr("bool_or(stays) AND bool_or(spared AND NOT stays)")
         if judged.groupBy("family").agg(is_shaken.alias("is_shaken")).where("is_shaken").isEmpty():
@@ -59,8 +59,8 @@ def _judged(uses: DataFrame, components: DataFrame, min_documents: int) -> DataF
     """Add to each line its text's ``family``, null without a partner, and whether the line ``stays``."""
     followers = components.where("doc_id <> component_id").selectExpr("doc_id", "component_id AS family")
     families = followers.union(followers.selectExpr("family AS doc_id", "family").distinct())
-    placed = stored(uses.join(families, "doc_id", "left"))
-    spread = (
+    placed = stored_compactly(uses.join(families, "doc_id", "left"))
+    spread = stored_compactly(
         placed.groupBy("template", F.coalesce("family", "doc_id").alias("user"))
         .agg(F.count_distinct("doc_id").alias("texts"))
         .groupBy("template")
@@ -71,4 +71,4 @@ def _judged(uses: DataFrame, components: DataFrame, min_documents: int) -> DataF
     )
     is_body = (F.col("users") < min_documents) | F.col("owner").eqNullSafe(F.col("family"))
     stays = F.col("spared") & F.col("family").isNotNull() & is_body
-    return join_lookup(placed, stored(spread), ["template"], spread_by="doc_id").withColumn("stays", stays)
+    return join_lookup(placed, spread, ["template"], spread_by="doc_id").withColumn("stays", stays)

@@ -16,7 +16,7 @@ only its component does not: sets that are already connected need not be compare
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from hashlib import blake2b
 from math import ceil
@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from tapetalk.llm.columns import unused_name
 from tapetalk.llm.set_trie import OrderedSets, similar_sets
 from tapetalk.llm.shards import Questions, Shard, ShardedCorpus
-from tapetalk.llm.texts import Words, bounds_of, run_starts, window_hashes
+from tapetalk.llm.texts import Words, bounds_of, run_starts, slices, window_hashes
 from tapetalk.operators.graphs import connected_components
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.ordered import top_rows
-from tapetalk.stores.scratch import stored
+from tapetalk.stores.scratch import stored, stored_compactly
 
 # A shard reports a shingle as 28 bits of its hash over the rounded logarithm of its count. The
 # counts only decide the order, so neither the rounding nor a clash of hashes can change a result.
@@ -73,7 +73,9 @@ def jaccard_components(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     sets = stored(_ordered_sets(docs, shingle_words, ratio))
     candidates = sets.where(F.col("digest").isNotNull())
-    classes = stored(candidates.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
+    classes = stored_compactly(
+        candidates.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+    )
     leaders = candidates.withColumnRenamed("doc_id", "set_id").join(classes.drop("digest"), "set_id")
 
     def compare(tiles: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def jaccard_components(
 
     members = _in_blocks(_cells(leaders).withColumn("connected", F.lit(False)), tile_sets)
     outcomes = _merged(compare(_tiles(members))) if count_links else _connect(members, compare, tile_sets)
-    result = _per_document(sets, stored(classes.join(outcomes, "set_id", "left")))
+    result = _per_document(sets, stored_compactly(classes.join(outcomes, "set_id", "left")))
     return result if count_links else result.drop("n_links")
 
 
@@ -102,16 +104,7 @@ class _Shingles:
     """The distinct shingles of each document in a shard, grouped by hash."""
 
     def __init__(self, shard: Shard, width: int):
-        words = Words(pc.ascii_lower(shard.texts))
-        hashes = words.hashes()
-        windows = window_hashes(hashes, width)
-        sets = []
-        for start, stop in zip(words.bounds, words.bounds[1:]):
-            if stop - start >= width:
-                ordered = np.sort(windows[start : stop - width + 1])
-                sets.append(ordered[run_starts(ordered)])
-            else:
-                sets.append(window_hashes(hashes[start:stop], max(stop - start, 1)))
+        sets = [own for part in slices(shard.texts) for own in _shingle_sets(shard.texts[part], width)]
         self.sizes = np.array([len(shingles) for shingles in sets])
         self.keys, self.groups = np.unique(np.concatenate(sets), return_inverse=True)
 
@@ -120,6 +113,18 @@ class _Shingles:
         return Questions(self.keys, self.keys.astype(_TALLY) << _COUNT_BITS | exponents.astype(_TALLY))
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    words = Words(pc.ascii_lower(texts))
+    hashes = words.hashes()
+    windows = window_hashes(hashes, width)
+    for start, stop in zip(words.bounds, words.bounds[1:]):
+        if stop - start >= width:
+            ordered = np.sort(windows[start : stop - width + 1])
+            yield ordered[run_starts(ordered)]
+        else:
+            yield window_hashes(hashes[start:stop], max(stop - start, 1))
+
+
 def _frequency_levels(tallies: np.ndarray) -> np.ndarray:
     _, group = np.unique(tallies >> _COUNT_BITS, return_inverse=True)
     frequencies = np.bincount(group, 1 << tallies % 2**_COUNT_BITS)
@@ -167,11 +172,12 @@ def _cells(leaders: DataFrame) -> DataFrame:
     """
     postings = stored(leaders.select("set_id", "size", F.explode("prefix").alias("token")))
     meeting = postings.groupBy("token").agg(F.min("set_id").alias("nearest"), F.count("*").alias("sets"))
-    met = join_lookup(postings, stored(meeting.where("sets > 1").drop("sets")), ["token"], spread_by="set_id")
-    met = stored(met.withColumn("nearest", F.min("nearest").over(Window.partitionBy("set_id"))))
-    owners = stored(met.groupBy("token").agg(F.min("nearest").alias("cell")))
+    shared = stored_compactly(meeting.where("sets > 1").drop("sets"))
+    met = join_lookup(postings, shared, ["token"], spread_by="set_id")
+    met = stored_compactly(met.withColumn("nearest", F.min("nearest").over(Window.partitionBy("set_id"))))
+    owners = stored_compactly(met.groupBy("token").agg(F.min("nearest").alias("cell")))
     placed = join_lookup(met, owners, ["token"], spread_by="set_id")
-    return stored(placed.groupBy("cell", "set_id", "size").agg(F.collect_list("token").alias("owned")))
+    return stored_compactly(placed.groupBy("cell", "set_id", "size").agg(F.collect_list("token").alias("owned")))
 
 
 def _in_blocks(members: DataFrame, tile_sets: int) -> DataFrame:
@@ -183,7 +189,7 @@ def _in_blocks(members: DataFrame, tile_sets: int) -> DataFrame:
 
     connected = F.col("connected")
     cells = members.groupBy("cell").agg(blocks(~connected).alias("open"), blocks(connected).alias("closed"))
-    return join_lookup(members, stored(cells), ["cell"], spread_by="set_id")
+    return join_lookup(members, stored_compactly(cells), ["cell"], spread_by="set_id")
 
 
 def _block(blocks: str, deal: int = 0) -> Column:
@@ -219,11 +225,11 @@ def _connect(members: DataFrame, compare: Callable[[DataFrame], DataFrame], tile
     if large.isEmpty():
         return known
 
-    known = stored(known)
+    known = stored_compactly(known)
     rooted = large.drop("open", "closed").join(known.drop("links"), "set_id", "left")
-    rooted = stored(rooted.withColumn("root", F.coalesce("root", "set_id")))
+    rooted = stored_compactly(rooted.withColumn("root", F.coalesce("root", "set_id")))
     sizes = rooted.groupBy("cell", "root").count()
-    largest = stored(sizes.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
+    largest = stored_compactly(sizes.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
     marked = join_lookup(rooted, largest, ["cell"], spread_by="set_id")
     remaining = _tiles(_in_blocks(marked.withColumn("connected", F.expr("root = largest")), tile_sets))
     return _merged(known.unionByName(compare(remaining)))

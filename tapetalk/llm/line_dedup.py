@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapetalk.llm.columns import lines_of, unused_name, with_fields, words_of
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.sizes import on_all_cores
-from tapetalk.stores.scratch import stored
+from tapetalk.stores.scratch import stored, stored_compactly
 
 WILDCARD = "<*>"
 
@@ -74,7 +74,7 @@ def recurring_lines(
         raise ValueError("A template needs two documents or more, and a similarity in (0, 1].")
     docs = docs.select("doc_id", "text")
     lines = stored(_in_busy_leaves(docs, min_documents, leading_tokens))
-    shapes = stored(_templates(lines, min_documents, similarity))
+    shapes = stored_compactly(_templates(lines, min_documents, similarity))
     uses = stored(join_lookup(lines.drop("leaf", "tokens"), shapes.drop("template"), ["shape"], spread_by="doc_id"))
     recurring = (
         uses.groupBy("template_id")
@@ -82,7 +82,7 @@ def recurring_lines(
         .where(F.col("n_documents") >= min_documents)
         .join(shapes.select("template_id", "template").distinct(), "template_id")
     )
-    found = join_lookup(uses, stored(recurring), ["template_id"], spread_by="doc_id")
+    found = join_lookup(uses, stored_compactly(recurring), ["template_id"], spread_by="doc_id")
     return found.select("doc_id", "text_hash", "line_no", "template", "n_documents")
 
 
@@ -124,7 +124,7 @@ def _in_busy_leaves(docs: DataFrame, min_documents: int, leading_tokens: int) ->
     tokenised = with_fields(numbered, F.struct(_tokens(F.col("line")).alias("tokens")))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens))
     paths = stored(tokenised.where(F.size("tokens") > 0).select("row_key.*", "line_no", leaf.alias("leaf")))
-    busy = stored(paths.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
+    busy = stored_compactly(paths.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
     wanted = (
         join_lookup(paths, busy, ["leaf"], "left_semi", spread_by="doc_id")
         .groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
@@ -141,10 +141,11 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
     """The template of each distinct token sequence, or ``shape``, that has enough in common with others."""
     weights = lines.groupBy("shape").agg(F.count_distinct("text_hash").alias("weight"))
     shapes = lines.select("shape", "leaf", "tokens").dropDuplicates(["shape"]).join(weights, "shape")
-    cells = stored(shapes).select("shape", "weight", "leaf", F.posexplode("tokens").alias("place", "token"))
+    cells = stored_compactly(shapes).select("shape", "weight", "leaf", F.posexplode("tokens").alias("place", "token"))
     cells = cells.withColumn("slot", F.xxhash64("leaf", "place", "token"))
     common = cells.groupBy("slot").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_documents)
-    supported = join_lookup(cells, stored(common), ["slot"], "left", spread_by="shape").fillna({"support": 0})
+    supported = join_lookup(cells, stored_compactly(common), ["slot"], "left", spread_by="shape")
+    supported = supported.fillna({"support": 0})
 
     # A line's level is the support that the required share of its tokens reaches.
     required = F.ceil(F.size("cells") * F.lit(similarity).cast("decimal(7,6)")).cast("int")

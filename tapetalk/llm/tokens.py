@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapetalk.llm.columns import valid_text
-from tapetalk.llm.memory import in_small_batches, release_memory
+from tapetalk.llm.memory import gathered, in_small_batches, release_memory
 from tapetalk.llm.texts import bounds_of, cut_bytes, flat_bytes, is_blank, places_in_runs, slices
 
 TOKEN_ID = np.dtype("<u4")
@@ -23,6 +23,9 @@ TOKEN_ID = np.dtype("<u4")
 _LARGEST_DEFINITION_BYTES = 64 << 20
 _WORDS_PER_CALL = 64
 
+# A word is encoded once for so much text.
+_BYTES_PER_ENCODING = 12 << 20
+
 
 def installed_tokenizer(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -46,18 +49,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
-        for batch in batches:
-            parts = list(slices(batch["text"]))
-            for (ids, bounds), part in zip(encoder.encode([batch["text"][part] for part in parts]), parts):
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_length)
-            release_memory()
+        yield from _cut_batches(batches, Encoder(definition.value), end_id, max_length)
+        # Only now are the tokenizer and the last texts free.
+        release_memory()
 
     texts = in_small_batches(docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
+def _cut_batches(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, max_length: int
+) -> Iterator[pa.RecordBatch]:
+    for run in gathered(batches, _BYTES_PER_ENCODING):
+        parts = [batch[part] for batch in run for part in slices(batch["text"])]
+        for (ids, bounds), part in zip(encoder.encode([part["text"] for part in parts]), parts):
+            ended = np.insert(ids, bounds[1:], end_id)
+            yield _pieces(part["doc_id"], ended, np.diff(bounds) + 1, max_length)
+        release_memory()
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length: int) -> pa.RecordBatch:
     counts = (totals + max_length - 1) // max_length
     owners, piece = np.repeat(np.arange(len(totals)), counts), places_in_runs(counts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.sizes import laid_out
-from tapetalk.stores.scratch import checkpointed_with_totals, stored, stored_with_totals
+from tapetalk.stores.scratch import checkpointed_with_totals, in_few_files, stored, stored_with_totals
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -36,7 +36,7 @@ def find_roots(nodes: DataFrame, inherited: Sequence[str] = ()) -> DataFrame:
     taken_over = ["root", "done", *inherited]
     counts = {"done": F.count_if("done"), "open": F.count_if(~F.col("done"))}
 
-    current, seen = stored_with_totals(start, **counts)
+    current, seen = stored_with_totals(in_few_files(start), **counts)
     finished = [current.where("done")]
     # The shallowest open node of a rooted chain finishes in every pass. When none does, only
     # cycles are left.
@@ -133,7 +133,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = stored(_relabel(labels, "component", roots, "node"))
         contracted = _relabel(_relabel(links, "a", roots, "b"), "b", roots, "a")
         contracted = contracted.where(F.col("a") != F.col("b")).distinct()
-        links, seen = stored_with_totals(contracted, left=F.count("*"))
+        links, seen = stored_with_totals(in_few_files(contracted), left=F.count("*"))
         if not seen["left"]:
             return labels.select("node", "component")
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
-from tapetalk.llm.memory import BATCH_BYTES, in_small_batches
+from tapetalk.llm.memory import BATCH_BYTES, gathered, in_small_batches
 from tests.compare import rows_of
 from tests.sessions import session_with
 
@@ -16,3 +16,13 @@ def test_long_texts_reach_python_in_bounded_batches(spark, settings, most):
     texts = session_with(spark, settings).range(400, numPartitions=1).selectExpr("rpad(string(id), 100000) AS text")
     found = [size for (size,) in rows_of(in_small_batches(texts).mapInArrow(sizes, "size bigint"))]
     assert max(found) < most and sum(found) >= 40_000_000
+
+
+def test_batches_cross_to_python_small_and_can_be_gathered_there(spark):
+    def sizes(batches):
+        return (pa.record_batch({"sizes": [[batch.nbytes for batch in run]]}) for run in gathered(batches, 8 << 20))
+
+    texts = spark.newSession().range(200, numPartitions=1).selectExpr("rpad(string(id), 100000) AS text")
+    runs = [run for (run,) in rows_of(in_small_batches(texts).mapInArrow(sizes, "sizes array<bigint>"))]
+    assert max(map(max, runs)) < 2 << 20 and sum(map(sum, runs)) >= 20_000_000
+    assert [8 << 20 <= sum(run) < 10 << 20 for run in runs] == [True, True, False]

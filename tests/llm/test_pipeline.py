@@ -6,10 +6,11 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES, line_dedup, near_duplicates, run
 from tapetalk.llm.queries import TOKENIZER, read_table
 from tapetalk.llm.tokens import installed_tokenizer
-from tapetalk.stores.scratch import stored
+from tapetalk.stores.scratch import stored, stored_compactly
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, documents, prose, words
+from tests.sessions import AS_IF_LARGE, session_with
 
 
 def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp_path):
@@ -59,3 +60,11 @@ def test_only_real_near_copies_keep_a_recurring_passage(spark):
 
     cut = stored(line_dedup(spark, documents(spark, texts), ""))
     assert dict(rows_of(near_duplicates(spark, cut, ""), "doc_id", "text")) == expected
+
+
+def test_a_small_working_table_is_not_spread_over_every_partition(spark):
+    cores = spark.sparkContext.defaultParallelism
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(10 * cores)})
+    counts = stored_compactly(stored(session.range(1000)).groupBy("id").count())
+    assert len(counts.inputFiles()) <= cores
+    assert sorted(rows_of(counts)) == [(number, 1) for number in range(1000)]
