@@ -3,6 +3,7 @@
 The lines of a much copied document recur too. Cutting them would erase the original and leave scraps
 that no longer resemble one another. So a family of near copies keeps its body, provided that it is
 still a family without its other recurring lines, and will therefore be reduced to one document.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.llm.jaccard_join import jaccard_components
+from tapetalk.llm.jaccard_families import jaccard_families
 from tapetalk.llm.line_dedup import recurring_lines, without_lines
 from tapetalk.operators.joins import join_lookup
-from tapetalk.stores.scratch import stored, stored_compactly
+from tapetalk.stores.scratch import stored, stored_alone, stored_compactly
 
 
 def drop_boilerplate(
@@ -21,7 +22,7 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Remove all lines of :func:`recurring_lines` but the bodies of near copies.
 
-    A family is a component of :func:`jaccard_components` with two or more of the different texts
+    A family is one of :func:`jaccard_families`, with two or more of the different texts
     that have recurring lines. A text outside every family loses all such lines. A family keeps a line
     if it has most of the line's users, or if those are under ``min_documents`` with each family
     counted once. With one text left per family, no such line has ``min_documents`` users any more.
@@ -29,36 +30,43 @@ def drop_boilerplate(
     Adds ``n_lines`` and ``n_dropped``. Every row is returned, and equal texts are cut alike whatever
     their ids. Null and empty texts stay as they are, and an empty table stays empty.
     """
-    lines = stored(recurring_lines(docs, min_documents).withColumn("template", F.unhex(F.md5("template"))))
+    return without_lines(docs, stored_alone(_boilerplate_lines, docs, min_documents, shingle_words, threshold))
+
+
+def _boilerplate_lines(docs: DataFrame, min_documents: int, shingle_words: int, threshold: float) -> DataFrame:
+    """The recurring lines that no family keeps."""
+    digest = F.unhex(F.md5("template"))
+    lines = stored_alone(lambda: recurring_lines(docs, min_documents).withColumn("template", digest))
     texts = compared = stored(_different_texts(docs, lines))
     uses = lines.withColumns({"doc_id": F.col("text_hash"), "spared": F.lit(True)}).distinct()
 
     # A family that loses lines may fall apart, so it is compared again. Every pass spares fewer lines.
     while True:
-        components = stored(jaccard_components(compared, shingle_words, threshold, count_links=False))
-        judged = stored_compactly(_judged(uses, components, min_documents))
+        families = stored_alone(jaccard_families, compared, shingle_words, threshold)
+        judged = stored_compactly(_judged(uses, families, min_documents))
         uses = judged.withColumn("spared", F.col("stays")).select(*uses.columns)
         is_shaken = F.expr("bool_or(stays) AND bool_or(spared AND NOT stays)")
         if judged.groupBy("family").agg(is_shaken.alias("is_shaken")).where("is_shaken").isEmpty():
             break
-        members = texts.join(uses.where("spared"), "doc_id", "left_semi")
-        compared = stored(without_lines(members, uses.where("NOT spared")).select("doc_id", "text"))
+        members = stored_compactly(uses.where("spared").select("doc_id").distinct())
+        texts = stored(join_lookup(texts, members, ["doc_id"], "left_semi", spread_by="doc_id"))
+        compared = stored(without_lines(texts, uses.where("NOT spared")).select("doc_id", "text"))
 
     bodies = stored(uses.where("spared").select("text_hash", "line_no"))
-    return without_lines(docs, join_lookup(lines, bodies, bodies.columns, "left_anti", spread_by="doc_id"))
+    return join_lookup(lines.drop("template"), bodies, bodies.columns, "left_anti", spread_by="doc_id")
 
 
 def _different_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The texts that have recurring lines, with their hash as ``doc_id``, so that exact copies are one."""
     firsts = lines.groupBy("text_hash").agg(F.struct(F.min("doc_id").alias("doc_id"), "text_hash").alias("row_key"))
+    firsts = stored_compactly(firsts.select("row_key"))
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key"), "text")
-    return keyed.join(firsts, "row_key", "left_semi").select(F.col("row_key.text_hash").alias("doc_id"), "text")
+    chosen = join_lookup(keyed, firsts, ["row_key"], "left_semi", spread_by="row_key")
+    return chosen.select(F.col("row_key.text_hash").alias("doc_id"), "text")
 
 
-def _judged(uses: DataFrame, components: DataFrame, min_documents: int) -> DataFrame:
+def _judged(uses: DataFrame, families: DataFrame, min_documents: int) -> DataFrame:
     """Add to each line its text's ``family``, null without a partner, and whether the line ``stays``."""
-    followers = components.where("doc_id <> component_id").selectExpr("doc_id", "component_id AS family")
-    families = followers.union(followers.selectExpr("family AS doc_id", "family").distinct())
     placed = stored_compactly(uses.join(families, "doc_id", "left"))
     spread = stored_compactly(
         placed.groupBy("template", F.coalesce("family", "doc_id").alias("user"))

@@ -34,7 +34,7 @@ from tapetalk.llm.texts import Words, bounds_of, run_starts, slices, window_hash
 from tapetalk.operators.graphs import connected_components
 from tapetalk.operators.joins import join_lookup
 from tapetalk.operators.ordered import top_rows
-from tapetalk.stores.scratch import stored, stored_compactly
+from tapetalk.stores.scratch import stored, stored_alone, stored_compactly
 
 # A shard reports a shingle as 28 bits of its hash over the rounded logarithm of its count. The
 # counts only decide the order, so neither the rounding nor a clash of hashes can change a result.
@@ -94,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     That is the row with the least id, and among those the greatest text.
     """
-    keepers = jaccard_components(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
+    components = stored_alone(lambda: jaccard_components(docs, shingle_words, threshold, count_links=False))
+    keepers = components.where("doc_id = component_id")
     place = unused_name(docs, "place")
     distinct = top_rows(docs, ["doc_id"], [F.col("text").desc()], 1, place).drop(place)
     return distinct.join(keepers.select(F.col("doc_id").alias(place)), F.col("doc_id") == F.col(place), "left_semi")

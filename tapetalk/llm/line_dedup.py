@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.columns import lines_of, unused_name, with_fields, words_of
 from tapetalk.operators.joins import join_lookup
-from tapetalk.operators.sizes import on_all_cores
+from tapetalk.operators.sizes import is_small, on_all_cores
 from tapetalk.stores.scratch import stored, stored_compactly
 
 WILDCARD = "<*>"
@@ -44,6 +44,7 @@ def without_lines(docs: DataFrame, doomed: DataFrame, max_lost_share: float = 1.
     key, found, split, numbers = (unused_name(docs, name) for name in ("row_key", "found", "lines", "numbers"))
     rarest_first = F.sort_array(F.collect_set(F.struct("n_documents", "line_no")))
     by_row = doomed.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(rarest_first.alias(found))
+    by_row = F.broadcast(by_row) if is_small(doomed) else by_row
     joined = with_fields(docs.join(by_row, _row_key() == by_row[key], "left"), F.struct(lines_of("text").alias(split)))
     lines = F.col(split)
     judged = with_fields(joined, F.struct(_to_drop(F.col(found), lines, max_lost_share).alias(numbers)))

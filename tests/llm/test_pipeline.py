@@ -1,17 +1,26 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
+import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, line_dedup, near_duplicates, run
 from tapetalk.llm.queries import TOKENIZER, read_table
 from tapetalk.llm.tokens import installed_tokenizer
-from tapetalk.stores.scratch import stored, stored_compactly
+from tapetalk.stores import scratch
+from tapetalk.stores.scratch import stored, stored_alone, stored_compactly
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, documents, prose, words
 from tests.sessions import AS_IF_LARGE, session_with
 
+# These pages are made up for the tests: six near copies and eight different ones, all with one footer.
+BODIES = [f"{prose(0, 120)}\n{prose(seed, 4)}" for seed in range(1, 7)] + [prose(seed, 80) for seed in range(7, 15)]
+PAGES = [f"{body}\nfoot of the page" for body in BODIES]
+
 
 def test_each_stage_takes_effect_and_clean_text_reaches_the_sequences(spark, tmp_path):
     item = prose(99, 20)
@@ -68,3 +77,38 @@ def test_a_small_working_table_is_not_spread_over_every_partition(spark):
     counts = stored_compactly(stored(session.range(1000)).groupBy("id").count())
     assert len(counts.inputFiles()) <= cores
     assert sorted(rows_of(counts)) == [(number, 1) for number in range(1000)]
+
+
+def test_line_dedup_runs_no_python_in_its_tasks(spark, monkeypatch, capsys):
+    docs, write = stored(documents(spark, PAGES)), DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert sorted(rows_of(stored(line_dedup(spark, docs, "")), "doc_id", "text")) == list(enumerate(BODIES))
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans
+    assert [kind for kind in ("Arrow", "Pandas", "Python") if kind in plans] == []
+
+
+@pytest.fixture
+def scratch_folder(tmp_path, monkeypatch) -> Path:
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    return tmp_path / "tapetalk"
+
+
+@pytest.mark.parametrize(("stage", "rows"), [(line_dedup, 14), (near_duplicates, 9)])
+def test_a_stage_leaves_only_the_table_that_its_result_reads(spark, scratch_folder, stage, rows):
+    result = stage(spark, documents(spark, PAGES), "")
+    assert len(list(scratch_folder.iterdir())) == 1
+    assert len(result.collect()) == rows
+
+
+def test_a_step_removes_only_its_own_working_tables(spark, scratch_folder):
+    earlier = stored(spark.range(4))
+    result = stored_alone(lambda: stored_alone(lambda: stored(earlier.where("id > 0"))).where("id < 3"))
+    assert len(list(scratch_folder.iterdir())) == 2
+    assert sorted(rows_of(result)) == [(1,), (2,)]
+    assert len(earlier.collect()) == 4
