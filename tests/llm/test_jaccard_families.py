@@ -3,9 +3,11 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapetalk.llm import jaccard_families as module
 from tapetalk.llm.jaccard_families import jaccard_families
+from tapetalk.operators.graphs import connected_components
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, reworded
@@ -43,3 +45,29 @@ def test_neither_a_large_family_nor_a_common_template_is_compared_in_full(spark,
     templated = [f"{prose(61, 170)} {prose(seed, 30)}" for seed in range(100, 600)]
     monkeypatch.setattr(module, "_tile_links", lambda *_: pytest.fail("The pivots should have settled every set."))
     assert_rows(jaccard_families(documents(spark, family + templated)), [(doc_id, 0) for doc_id in range(500)])
+
+
+def test_a_family_that_its_pivots_miss_is_connected_by_few_links(spark, monkeypatch):
+    copies, body = 200, [f"w{number}" for number in range(100)]
+    texts = {doc_id: " ".join([*body, f"own{doc_id}"]) for doc_id in range(copies + 1)}
+    # An excerpt is the smallest set and draws the first lot, but it is too short for a link.
+    excerpt = spark.range(len(texts)).orderBy(F.xxhash64("id")).first()["id"]
+    texts[excerpt] = " ".join(body[:75])
+    link_counts = []
+
+    def counted(links):
+        link_counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(module, "connected_components", counted)
+    assert_rows(jaccard_families(documents(spark, texts), 1, 0.8), linked(texts, 1, "0.8"))
+    assert link_counts[0] == 0
+    assert max(link_counts) < 4 * copies
+
+
+def test_chains_within_one_tile_lose_no_link(spark):
+    random = Random(4)
+    texts = {doc_id: " ".join(random.sample("abcdefghijklmnopqr", 9)) for doc_id in range(600)}
+    expected = linked(texts, 1, "0.8")
+    assert 10 < len({family for _, family in expected}) < len(expected) / 3
+    assert_rows(jaccard_families(documents(spark, texts), 1, 0.8, tile_sets=1000), expected)
